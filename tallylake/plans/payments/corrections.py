@@ -94,8 +94,9 @@ def trace_disputes(requests: DataFrame, log: DataFrame, state: DataFrame) -> Dat
     # Read twice below. As a stored side it also lets Spark split a hot transaction's log rows in the join.
     disputed = checkpoint(counted.join(state.selectExpr(*KEY, "status AS current_status"), list(KEY), "left"))
 
-    events = log.selectExpr(*KEY, "event_id", "status AS event_status", "amount", "event_timestamp")
-    trail = number_per_key(events.join(disputed, list(KEY)).distinct(), KEY, ["event_timestamp", "event_id"], "event_no")
+    logged = log.selectExpr(*KEY, "event_id", "status AS event_status", "amount", "event_timestamp")
+    events = logged.join(disputed, list(KEY)).distinct()
+    trail = number_per_key(events, KEY, ["event_timestamp", "event_id"], "event_no")
     silent = disputed.join(trail.where("event_no = 1"), list(KEY), "left_anti").withColumn("event_no", F.lit(0))
     return trail.unionByName(silent, allowMissingColumns=True).select(
         *KEY, "event_no", "requests", "current_status", "event_id", "event_status", "amount", "event_timestamp"

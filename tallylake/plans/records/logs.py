@@ -37,7 +37,8 @@ def append_valid(records: DataFrame, root: str) -> VersionedTable:
     spark, invalid = records.sparkSession, is_invalid()
     table = log_table(spark, root)
     quarantine = VersionedTable.create(spark, f"{root}/quarantined_logs", LOG_RECORD.toNullable())
-    run_together(spark, lambda: table.append(records.where(~invalid)), lambda: quarantine.append(records.where(invalid)))
+    valid, rejected = records.where(~invalid), records.where(invalid)
+    run_together(spark, lambda: table.append(valid), lambda: quarantine.append(rejected))
     return table
 
 
@@ -78,5 +79,8 @@ def logs_error_scan(spark: SparkSession, data_dir: str, *, level: str = "error")
     """List the error records with just what is needed to triage them: time, message, stack depth and top frame."""
     records = read_input(spark, data_dir, "app_logs").where(F.col("level") == level)
     return records.select(
-        "event_time", "message", F.array_size("call_stack").alias("stack_depth"), F.get("call_stack", 0).alias("top_frame")
+        "event_time",
+        "message",
+        F.array_size("call_stack").alias("stack_depth"),
+        F.get("call_stack", 0).alias("top_frame"),
     )

@@ -50,7 +50,9 @@ def count_boroughs(**tables: DataFrame) -> DataFrame:
     return tagged.groupBy("borough").agg(*(F.count_if(F.col("origin") == name).alias(name) for name in tables))
 
 
-def audited_insert(table: VersionedTable, permits: DataFrame, expected: Sequence[str] = REMAINING_BOROUGHS) -> DataFrame:
+def audited_insert(
+    table: VersionedTable, permits: DataFrame, expected: Sequence[str] = REMAINING_BOROUGHS
+) -> DataFrame:
     """Insert permits by position under a session id, publish them if the audit passes, and expire the session.
 
     Returns each borough's finding, with its rows as staged and as finally published.

@@ -94,7 +94,8 @@ class SettlementSink(Sink):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.ledger = MergedTable(VersionedTable.create(spark, f"{root}/ledger", self.LEDGER), model.winning_deliveries)
-        self.totals = MergedTable(VersionedTable.create(spark, f"{root}/settlement", self.TOTALS), _summed("merchant_id"))
+        totals = VersionedTable.create(spark, f"{root}/settlement", self.TOTALS)
+        self.totals = MergedTable(totals, _summed("merchant_id"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """The ledger is committed last, so a repeated batch is always compared with the ledger as it was before."""

@@ -38,7 +38,7 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
 
 
 def _sort_key(row: Sequence) -> list:
-    return [(0, "") if cell is None else (1, f"{cell + 0.0:.7e}" if isinstance(cell, float) else str(cell)) for cell in row]
+    return [(cell is not None, f"{cell + 0.0:.7e}" if isinstance(cell, float) else str(cell)) for cell in row]
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
@@ -52,7 +52,8 @@ def rows_of(frame: DataFrame, *names: str) -> list[tuple]:
 
 def _same(found: object, expected: object) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
-        return math.isclose(found, expected, rel_tol=1e-11, abs_tol=1e-11) or (math.isnan(found) and math.isnan(expected))
+        both_nan = math.isnan(found) and math.isnan(expected)
+        return both_nan or math.isclose(found, expected, rel_tol=1e-11, abs_tol=1e-11)
     return found == expected
 
 
