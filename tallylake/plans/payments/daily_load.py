@@ -7,8 +7,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake import schemas
 from tallylake.jobs import job
 from tallylake.operators.audits import fingerprint, require_equal
+from tallylake.operators.schema import conform
 from tallylake.plans.payments import model
 from tallylake.plans.payments.feed import JsonFeed, TableFeed
 from tallylake.plans.payments.loader import DailyLoader, read_state
@@ -45,7 +47,7 @@ def daily_event_log_load(spark: SparkSession, data_dir: str, *, output: str | No
     loader.load_log(feed, feed.days)
     log = loader.log.read()
     require_equal("log rows after a second run", log.count(), first_run)
-    return log
+    return conform(log, schemas.EVENT)
 
 
 @job

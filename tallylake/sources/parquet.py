@@ -6,10 +6,11 @@ knowing its layout, layouts can be mixed, and values that paths cannot tell apar
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from typing import Literal, NamedTuple
-from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql.types import DataType, DateType, StringType, StructType, Timest
 from tallylake.functions.times import utc_clock, utc_date, utc_hour
 from tallylake.operators.schema import as_stored, under_current_names
 from tallylake.schemas import columns
-from tallylake.session import default_settings, small_frame
+from tallylake.session import default_settings
 from tallylake.sources.folders import written_parts
 
 WRITE_SETTINGS = {
@@ -31,7 +32,26 @@ PARTITIONED_WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 _PART = "labelled"
-_EMPTY_LABEL = "__HIVE_DEFAULT_PARTITION__"
+_PLAIN_NAME = r"[a-z0-9-][a-z0-9_.-]{0,63}"
+_NOT_ALPHANUMERIC = r"[^A-Za-z0-9]"
+
+
+def folder_name(text: str) -> str:
+    """The name that stands for a value in a path.
+
+    Dates, numbers and plain words stand for themselves. Anything else gets a hint and a hash, which is short, is the
+    same on every file system, and differs for values that differ only in case.
+    """
+    if re.fullmatch(_PLAIN_NAME, text):
+        return text
+    return f"{re.sub(_NOT_ALPHANUMERIC, '', text)[:24]}~{hashlib.sha256(text.encode()).hexdigest()[:32]}"
+
+
+def folder_name_of(value: Column) -> Column:
+    """`folder_name` as a column expression."""
+    text = value.cast("string")
+    hint, digest = F.regexp_replace(text, _NOT_ALPHANUMERIC, "").substr(1, 24), F.sha2(text, 256).substr(1, 32)
+    return F.when(text.rlike(rf"\A{_PLAIN_NAME}\z"), text).otherwise(F.concat(hint, F.lit("~"), digest))
 
 
 class PartitionField(NamedTuple):
@@ -54,8 +74,7 @@ class PartitionField(NamedTuple):
             return utc_date(value)
         if self.grain == "hour":
             return utc_clock(utc_hour(value))
-        encoded = F.url_encode(value.cast("string"))
-        return F.when(F.length(encoded) <= 64, encoded).otherwise(F.md5(encoded))
+        return folder_name_of(value)
 
 
 Layout = Sequence[PartitionField]
@@ -82,26 +101,21 @@ def write_parquet(rows: DataFrame, path: str, layout: Layout = (), rows_per_file
     _write(rows, path, partition_columns(layout), rows_per_file)
 
 
-def _label(folder_name: str) -> str:
-    text = unquote_plus(unquote(folder_name.removeprefix(f"{_PART}=")))
-    return "" if text == _EMPTY_LABEL else text
-
-
 def write_parts(rows: DataFrame, path: str, label: str, layout: Layout = (), keep_label: bool = True) -> dict[str, str]:
-    """Write one subfolder per value of the column `label` in a single job, and return their names by value as text.
+    """Write one subfolder per value of the column `label` in a single job, and return their paths by `folder_name`.
 
     Labels name units of work, such as days, batches or stages, so there are few of them.
     """
-    labelled = rows.withColumn(_PART, F.url_encode(F.col(label).cast("string")))
+    is_plain = isinstance(rows.schema[label].dataType, DateType | IntegralType)
+    labelled = rows.withColumn(_PART, F.col(label) if is_plain else folder_name_of(F.col(label)))
     _write(labelled if keep_label else labelled.drop(label), path, {_PART: F.col(_PART), **partition_columns(layout)})
-    return {_label(name): name for name in written_parts(rows.sparkSession, path)}
+    return {name.removeprefix(f"{_PART}="): f"{path}/{name}" for name in written_parts(rows.sparkSession, path)}
 
 
 def count_parts(scan: DataFrame) -> dict[str, int]:
     """The number of rows under each label in a scan of such subfolders. Only the files' footers are read."""
     files = scan.groupBy("_metadata.file_path").count()
-    folder = F.url_decode(F.regexp_extract("file_path", f".*/({_PART}=[^/]*)/", 1))
-    return {_label(name): rows for name, rows in files.groupBy(folder).sum("count").collect()}
+    return dict(files.groupBy(F.regexp_extract("file_path", f".*/{_PART}=([^/]*)/", 1)).sum("count").collect())
 
 
 def _read(spark: SparkSession, paths: Sequence[str], schema: StructType, **options: bool) -> DataFrame:
@@ -113,8 +127,6 @@ def _read(spark: SparkSession, paths: Sequence[str], schema: StructType, **optio
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """Read folders of any layouts, written under `schema` or an earlier form of it, in one scan."""
-    if not paths:
-        return small_frame(spark, [], schema.toNullable())
     return under_current_names(_read(spark, paths, as_stored(schema), recursiveFileLookup=True), schema)
 
 

@@ -67,7 +67,7 @@ def replay_table(
     spark, inbox, outbox = rows.sparkSession, f"{root}/inbox", new_folder(root, "outbox")
     parts = parquet.write_parts(rows.withColumn("wave", _wave(rows, position, waves)), outbox, "wave", keep_label=False)
     for wave in sorted(parts, key=int):
-        hand_over(spark, f"{outbox}/{parts[wave]}", f"{inbox}/wave-{wave}")
+        hand_over(spark, parts[wave], f"{inbox}/wave-{wave}")
         open_sink(spark, root).catch_up(watch_parquet(spark, inbox, rows.schema))
     return open_sink(spark, root).read()
 

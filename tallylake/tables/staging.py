@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallylake.functions.times import stamp_time
 from tallylake.schemas import LONG, STRING, TIMESTAMP, columns
+from tallylake.sources.parquet import folder_name
 from tallylake.tables.versioned import Folder, VersionedTable
 
 
@@ -29,12 +30,15 @@ class StagingTable:
 
     def read(self, stage_id: str | None = None) -> DataFrame:
         """The rows of one stage, or of all."""
-        return self.stored.read_folders(each for each in self.stored.head.folders if stage_id in (None, each.label))
+        if stage_id is None:
+            return self.stored.read()
+        label = folder_name(stage_id)
+        return self.stored.read_folders(folder for folder in self.stored.head.folders if folder.label == label)
 
     def stage(self, changes: DataFrame, stage_id: str, base_batch_id: int, at: datetime | None = None) -> None:
         """Store changes under a name, with the batch that they were worked out from."""
         tags = {"stage_id": F.lit(stage_id), "base_batch_id": F.lit(base_batch_id), "staged_at": stamp_time(at)}
-        folder = self.stored.write(changes.withColumns(tags))._replace(label=stage_id)
+        folder = self.stored.write(changes.withColumns(tags))._replace(label=folder_name(stage_id))
         self.stored.commit("stage", folders=(*self._without([stage_id]), folder))
 
     def import_rows(self, staged: DataFrame) -> StagingTable:
@@ -55,4 +59,5 @@ class StagingTable:
         return [] if left == self.stored.head.folders else self.stored.commit("discard", folders=left).expire()
 
     def _without(self, stage_ids: Collection[str]) -> tuple[Folder, ...]:
-        return tuple(folder for folder in self.stored.head.folders if folder.label not in stage_ids)
+        labels = set(map(folder_name, stage_ids))
+        return tuple(folder for folder in self.stored.head.folders if folder.label not in labels)

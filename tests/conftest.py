@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from tallylake.session import build_session
+from tests.odd_tables import OddTables
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +37,16 @@ def many_slices(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("odd"), **OddTables(seed=1).tables())
+
+
+@pytest.fixture(scope="session", params=["sample", "odd", "empty"])
+def data_dir(request, tmp_path_factory) -> str:
+    """Each of three data folders in turn: ordinary tables, awkward ones, and ones without rows."""
+    if request.param == "sample":
+        return str(request.getfixturevalue("data_root") / "sf0.001")
+    return request.getfixturevalue("odd_dir") if request.param == "odd" else write_inputs(tmp_path_factory.mktemp("none"))
