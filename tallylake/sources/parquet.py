@@ -14,7 +14,7 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructType, TimestampNTZType
 
 from tallylake.functions.times import utc_clock, utc_date, utc_hour
 from tallylake.operators.schema import as_stored, under_current_names
