@@ -1,4 +1,4 @@
-"""The command line: load a feed, report from the loaded tables, or run any job by name."""
+"""The command line: load or follow a feed, correct and report from the loaded tables, or run any job by name."""
 
 from __future__ import annotations
 
@@ -18,11 +18,14 @@ from tallylake.functions.times import format_epoch_millis
 from tallylake.jobs import Job, all_jobs
 from tallylake.plans.payments.daily_load import days_between
 from tallylake.plans.payments.feed import JsonFeed
-from tallylake.plans.payments.loader import DailyLoader, read_state
+from tallylake.plans.payments.loader import DailyLoader, open_state, read_state
+from tallylake.plans.payments.refunds import compare_versions, refund_loaded
 from tallylake.plans.payments.settlement import ranked_settlement
-from tallylake.session import build_session
+from tallylake.session import build_session, small_frame
+from tallylake.sizing import MIB
 from tallylake.sources.parquet import write_parquet
-from tallylake.tables.maintenance import MIB, compact_files
+from tallylake.streaming.sinks import SINKS
+from tallylake.tables.maintenance import compact_files
 from tallylake.tables.versioned import VersionedTable
 
 
@@ -54,7 +57,7 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _state(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     version = arguments.version
     if arguments.at:
-        version = VersionedTable.open(spark, f"{arguments.tables}/state").version_at(arguments.at).number
+        version = open_state(spark, arguments.tables).stored.version_at(arguments.at).number
     return read_state(spark, arguments.tables, version)
 
 
@@ -68,6 +71,33 @@ def _lookup(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return _deliver(_state(spark, arguments).where(F.col("transaction_id").isin(arguments.transactions)), arguments)
 
 
+def _refund(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Mark transactions as refunded in the loaded state, and print the number of the new version."""
+    requests = small_frame(spark, [(name,) for name in arguments.transactions], "transaction_id string")
+    if arguments.requests:
+        requests = requests.union(spark.read.parquet(arguments.requests).select("transaction_id"))
+    elif not arguments.transactions:
+        raise TallylakeError("name some transactions, or a table of requests")
+    print(refund_loaded(open_state(spark, arguments.tables), requests, arguments.at))
+    return 0
+
+
+def _diff(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """List the transactions that differ between two versions of the loaded state, before and after."""
+    return _deliver(compare_versions(spark, arguments.tables, arguments.before, arguments.after), arguments)
+
+
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Keep tables current from the files that arrive in a folder, resuming where the last run stopped."""
+    sink = SINKS[arguments.sink](spark, arguments.tables)
+    options = {"maxFilesPerTrigger": arguments.max_files} if arguments.max_files else {}
+    if arguments.every:
+        sink.start(sink.watch(arguments.inbox, **options), processingTime=arguments.every).awaitTermination()
+    else:
+        sink.catch_up(arguments.inbox, **options)
+    return _deliver(sink.read(), arguments)
+
+
 def _versions(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """List a stored table's readable versions."""
     commits = VersionedTable.open(spark, arguments.table).commit_log()
@@ -82,9 +112,8 @@ def _rollback(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Merge the small files of the loaded event log, and rewrite the loaded state with one row per transaction."""
-    loader = DailyLoader(spark, arguments.tables)
-    compact_files(loader.log, arguments.target_mib * MIB)
-    loader.state.compact()
+    compact_files(VersionedTable.open(spark, f"{arguments.tables}/event_log"), arguments.target_mib * MIB)
+    open_state(spark, arguments.tables).compact()
     return 0
 
 
@@ -148,6 +177,19 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--keep-going", action="store_true", help="pass over days that cannot be read")
     command(_settle, loaded, earlier, result)
     command(_lookup, loaded, earlier, result).add_argument("transactions", nargs="+", metavar="TRANSACTION_ID")
+    refund = command(_refund, loaded)
+    refund.add_argument("transactions", nargs="*", metavar="TRANSACTION_ID")
+    refund.add_argument("--requests", metavar="PARQUET", help="a table with a column transaction_id")
+    refund.add_argument("--at", type=instant, help="time of the correction; by default now")
+    diff = command(_diff, loaded, result)
+    diff.add_argument("before", type=int)
+    diff.add_argument("after", type=int, nargs="?", help="by default the newest version")
+    stream = command(_stream, result)
+    stream.add_argument("sink", choices=SINKS)
+    stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
+    stream.add_argument("--tables", required=True, help="folder for this stream's own tables and progress")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; by default catch up once")
+    stream.add_argument("--max-files", type=int, help="files per micro-batch")
     command(_versions, table, result)
     command(_rollback, table).add_argument("version", type=int)
     command(_compact, loaded).add_argument("--target-mib", type=int, default=256)

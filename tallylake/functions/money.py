@@ -1,11 +1,13 @@
 """Exact money arithmetic over amounts that are stored as doubles.
 
 A sum of doubles depends on the order of its terms, and so on how Spark happened to partition them. Amounts are
-therefore turned into decimals before they are added, and back into doubles only in a report's last step.
+therefore turned into whole cents before they are added, and back into doubles only in a report's last step.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -13,23 +15,37 @@ from pyspark.sql.types import DecimalType
 from tallylake.functions import ColumnOrName, as_column
 from tallylake.functions.numbers import is_finite
 
-MONEY = DecimalType(38, 2)
+CENTS = DecimalType(38, 0)
+# Below this, an amount with two decimals has at most the 15 digits that a double always keeps.
+_EXACT_LIMIT = 1e13
 
 
-def exact_amount(amount: ColumnOrName, where: Column | None = None) -> Column:
-    """The amount as a decimal rounded to cents, halves away from zero.
+def to_cents(amount: ColumnOrName, where: Column | None = None) -> Column:
+    """The amount in whole cents, with halves rounded away from zero.
 
-    It is 0 if the amount is null or not finite, or if `where` is given and not true.
+    It is 0 if the amount is null or not finite, or if `where` is given and not true. Casting a double to a decimal
+    is slow, so only the rare amounts that really need rounding take that way.
     """
-    counted = is_finite(amount) if where is None else where & is_finite(amount)
-    return F.when(counted, as_column(amount).cast(MONEY.simpleString())).otherwise(0)
+    amount = as_column(amount)
+    nearest = F.rint(amount * 100)
+    cents = (
+        F.when((F.abs(amount) < _EXACT_LIMIT) & (nearest / 100 == amount), nearest.cast("long"))
+        .when(is_finite(amount), (amount.cast("decimal(36, 2)") * 100).cast(CENTS.simpleString()))
+        .otherwise(0)
+    )
+    return cents if where is None else F.when(where, cents).otherwise(0)
+
+
+def from_cents(cents: ColumnOrName) -> Column:
+    """Whole cents as the nearest double amount."""
+    return (as_column(cents) * Decimal("0.01")).cast("double")
 
 
-def exact_sum(amount: ColumnOrName, where: Column | None = None) -> Column:
-    """Aggregate: the decimal sum of `exact_amount`, which is 0 for no rows."""
-    return F.coalesce(F.sum(exact_amount(amount, where)), F.lit(0))
+def sum_cents(amount: ColumnOrName, where: Column | None = None) -> Column:
+    """Aggregate: the sum of `to_cents`, which is 0 for no rows."""
+    return F.coalesce(F.sum(to_cents(amount, where)), F.lit(0))
 
 
-def reported_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: `exact_sum` as a double, for a figure that takes no further part in arithmetic."""
-    return exact_sum(amount).cast("double")
+def sum_amounts(amount: ColumnOrName, where: Column | None = None) -> Column:
+    """Aggregate: `sum_cents` as an amount, for a figure that takes no further part in arithmetic."""
+    return from_cents(sum_cents(amount, where))

@@ -23,3 +23,8 @@ def finite(value: ColumnOrName) -> Column:
 def safe_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient, or null if either side is null or the denominator is 0."""
     return F.try_divide(numerator, denominator)
+
+
+def floor_divide(value: Column, divisor: int) -> Column:
+    """A whole number divided by a positive one and rounded down, without the detour through a double."""
+    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallylake.functions import ColumnOrName, as_column
+from tallylake.functions.numbers import floor_divide
 
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
 _USUAL_INSTANT = rf"\A\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:{_ZONE})\z"
@@ -48,8 +49,7 @@ def format_epoch_millis(millis: ColumnOrName) -> Column:
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The time from `start` to `end` in seconds, rounded down also when it is negative."""
-    micros, per_second = F.unix_micros(end) - F.unix_micros(start), F.lit(1_000_000)
-    return F.call_function("div", micros - F.pmod(micros, per_second), per_second)
+    return floor_divide(F.unix_micros(end) - F.unix_micros(start), 1_000_000)
 
 
 def stamp_time(at: datetime | None = None) -> Column:

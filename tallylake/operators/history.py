@@ -111,6 +111,28 @@ def count_changes(history: DataFrame) -> DataFrame:
     return history.groupBy("batch_id").agg(*(F.count_if(F.col("op") == op).alias(name) for op, name in names.items()))
 
 
+def audit_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each batch, the number of changes that do not follow from their key's change before.
+
+    These are inserts of keys that were there, other changes to keys that were not, updates that change no value, and
+    changes that were loaded before the one that they follow. A batch has `passed` if it has none.
+    """
+    values = F.struct(*(name for name in history.columns if name not in (*keys, *BOOKKEEPING)))
+    order = in_batch_order(keys)
+    chained = history.withColumns(
+        {"_before": F.lag(F.when(is_live(), values)).over(order), "_loaded_before": F.lag("loaded_at").over(order)}
+    )
+    faults = {
+        "inserts_of_present_keys": (F.col("op") == "insert") & F.isnotnull("_before"),
+        "changes_to_absent_keys": (F.col("op") != "insert") & F.isnull("_before"),
+        "empty_updates": (F.col("op") == "update") & (F.col("_before") == values),
+        "loaded_out_of_order": F.col("loaded_at") < F.col("_loaded_before"),
+    }
+    counts = (F.count_if(fault).alias(name) for name, fault in faults.items())
+    per_batch = chained.groupBy("batch_id").agg(F.count("*").alias("changes"), *counts)
+    return per_batch.withColumn("passed", F.greatest(*faults) == 0)
+
+
 def collapse_history(history: DataFrame, keys: Sequence[str], batch_id: int, loaded_at: Column) -> DataFrame:
     """Replace all batches up to one by a single batch that inserts the state at it. Later states stay the same."""
     base = state_at_batch(history, keys, batch_id).withColumns(

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.ordering import running_max
-from tallylake.sources.folders import checkpoint
+from tallylake.functions.numbers import floor_divide
+from tallylake.operators.ordering import ROWS_PER_TASK, running_max
+from tallylake.session import run_together
+from tallylake.sizing import HotKeys
 
 
 def as_of_join(
@@ -19,20 +22,45 @@ def as_of_join(
     left_time: str,
     right_time: str,
     match: Column,
-    name: str = "match",
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Give each left row the greatest `match` among the right rows of its key at or before its time.
+    """Add to each left row the greatest `match` among the right rows of its key at or before its time.
 
     `match` is a struct over the right rows: the fields that decide come first and the wanted values follow. It is
     null without such a row, and null keys and times never match. Both sides are sorted into one timeline, so the
     work is that of a sort, also for a key that holds most rows of both.
     """
     offers = right.dropna(subset=[*keys, right_time]).select(
-        *keys, F.col(right_time).alias("_time"), F.lit(False).alias("_asks"), match.alias(name)
+        *keys, F.col(right_time).alias("_time"), F.lit(False).alias("_asks"), match.alias("match")
     )
     asks = left.withColumns({"_time": F.col(left_time), "_asks": F.lit(True)})
     timeline = asks.unionByName(offers, allowMissingColumns=True)
-    return running_max(timeline, keys, ["_time", "_asks"], name).where("_asks").select(*left.columns, name)
+    answered = running_max(timeline, keys, ["_time", "_asks"], "match", rows_per_task)
+    return answered.where("_asks").select(*left.columns, "match")
+
+
+def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """An inner join in which a hot key's rows are dealt out to shards, and the other side's are sent to each.
+
+    Spark's own skew handling goes by input bytes, so it would leave a small key with very many pairs in one task.
+    """
+    searches = (partial(HotKeys.find, side, keys, rows_per_task) for side in (left, right))
+    hot_left, hot_right = run_together(left.sparkSession, *searches)
+
+    def deal(rows: DataFrame, hot: HotKeys) -> Column:
+        return F.pmod(F.xxhash64(*rows.columns), hot.tasks_needed())
+
+    def repeat(hot: HotKeys) -> Column:
+        return F.explode(F.sequence(F.lit(0), hot.tasks_needed() - 1))
+
+    salts = []
+    if hot_left:
+        left, right = left.withColumn("_left", deal(left, hot_left)), right.withColumn("_left", repeat(hot_left))
+        salts.append("_left")
+    if hot_right:
+        left, right = left.withColumn("_right", repeat(hot_right)), right.withColumn("_right", deal(right, hot_right))
+        salts.append("_right")
+    return left.join(right, [*keys, *salts]).drop(*salts)
 
 
 def band_join(
@@ -42,29 +70,18 @@ def band_join(
     left_time: str,
     right_time: str,
     within: timedelta,
-    rows_per_shard: int = 2_000,
+    rows_per_task: int = 2_000,
 ) -> DataFrame:
     """Pair each left row with the right rows of its key that are 0 to `within` later, both ends included.
 
     The sides share no column names but the keys. Time is cut into cells as long as the band, so a left row meets only
-    the right rows of its own cell and the next. A crowded cell's left rows are dealt out to as many shards as they
-    need, and its right rows are sent to each.
+    the right rows of its own cell and the next, and no task gets much more than `rows_per_task` of a cell's side.
     """
     width = within // timedelta(microseconds=1)
     start, end = F.unix_micros(left_time), F.unix_micros(right_time)
-    cell_keys = [*keys, "_cell"]
-
-    def cell(micros: Column) -> Column:
-        length = F.lit(max(width, 1))
-        return F.call_function("div", micros - F.pmod(micros, length), length)
-
-    starts = left.dropna(subset=[*keys, left_time]).withColumn("_cell", cell(start))
-    ends = right.dropna(subset=[*keys, right_time]).withColumn("_cell", F.explode(F.array(cell(end) - 1, cell(end))))
-    crowded = starts.groupBy(*cell_keys).agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
-    crowded = checkpoint(crowded.where("_shards > 1"))
-    shards = F.coalesce("_shards", F.lit(1))
-
-    starts = starts.join(crowded, cell_keys, "left").withColumn("_shard", F.pmod(F.xxhash64(*left.columns), shards))
-    ends = ends.join(crowded, cell_keys, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    pairs = starts.drop("_shards").join(ends.drop("_shards"), [*cell_keys, "_shard"])
-    return pairs.where((end - start).between(0, width)).drop("_cell", "_shard")
+    start_cell, end_cell = floor_divide(start, max(width, 1)), floor_divide(end, max(width, 1))
+
+    starts = left.dropna(subset=[*keys, left_time]).withColumn("_cell", start_cell)
+    ends = right.dropna(subset=[*keys, right_time]).withColumn("_cell", F.explode(F.array(end_cell - 1, end_cell)))
+    pairs = _salted_join(starts, ends, [*keys, "_cell"], rows_per_task)
+    return pairs.where((end - start).between(0, width)).drop("_cell")

@@ -7,13 +7,18 @@ slice is worked on alone, and what crosses a boundary is settled from a summary
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallylake.functions import ColumnOrName
+from tallylake.sizing import HotKeys
 from tallylake.sources.folders import checkpoint
 
+# A key with more rows than this is not left to a single window.
+ROWS_PER_TASK = 50_000
+
 
 def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add `_slice` and a `_position` that counts up by one within it.
@@ -55,40 +60,63 @@ def rank_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     return numbered.join(F.broadcast(crossing), "_tie", "left").select(*rows.columns, rank.alias(name))
 
 
-def _running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    name: str,
-    aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """Replace the column `name` by its aggregate over the key's rows so far.
+class _Running(NamedTuple):
+    """An aggregate, and how its value over earlier slices, which may be null, combines with that over a later one."""
 
-    `combine` joins the aggregate of the key's earlier slices, which may be null, to that of the row's own.
-    """
-    so_far = Window.partitionBy(*keys, "_slice").orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
-    local = checkpoint(_sorted_slices(rows, [*keys, *order]).withColumn(name, aggregate(name).over(so_far)))
+    aggregate: Callable[[str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+_MAXIMUM = _Running(F.max, F.greatest)
+_TOTAL = _Running(F.sum, lambda carried, own: F.coalesce(carried + own, own))
+
+
+def _so_far(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _run_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, running: _Running
+) -> DataFrame:
+    within_slice = running.aggregate(name).over(_so_far([*keys, "_slice"], ["_position"]))
+    local = checkpoint(_sorted_slices(rows, [*keys, *order]).withColumn(name, within_slice))
     local = local.withColumn("_key", F.struct(*keys))
 
-    # Only a slice's last key can go on in the next, and only its first can have begun earlier.
+    # Only a slice's last key can go on in the next, and only its first can have begun earlier. So what is carried
+    # over, and broadcast, is one row per slice.
     ends = local.groupBy("_slice").agg(
         F.min("_key").alias("opening"), F.max("_key").alias("closing"), F.max_by(name, "_position").alias("total")
     )
     marks = ends.selectExpr("_slice", "stack(2, opening, false, NULL, closing, true, total) AS (_key, closes, total)")
-    earlier = aggregate("total").over(Window.partitionBy("_key").orderBy("_slice", "closes"))
+    earlier = running.aggregate("total").over(_so_far(["_key"], ["_slice", "closes"]))
     carried = marks.withColumn("_carried", earlier).where("NOT closes").select("_slice", "_key", "_carried")
 
     joined = local.join(F.broadcast(carried), ["_slice", "_key"], "left")
-    return joined.withColumn(name, combine(F.col("_carried"), F.col(name))).select(*rows.columns)
+    return joined.withColumn(name, running.combine(F.col("_carried"), F.col(name))).select(*rows.columns)
 
 
-def running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
+def _run_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, running: _Running, limit: int
+) -> DataFrame:
+    """Replace the column `name` by its aggregate over the key's rows so far.
+
+    Ordinary keys get a plain window; only those with more than `limit` rows pay for slices. The rows are read once
+    more to find these, so checkpoint them first if they are costly to compute.
+    """
+    hot = HotKeys.find(rows, keys, limit)
+    ordinary = rows.where(~hot.is_hot()).withColumn(name, running.aggregate(name).over(_so_far(keys, order)))
+    return ordinary.union(_run_in_slices(rows.where(hot.is_hot()), keys, order, name, running)) if hot else ordinary
+
+
+def running_max(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Replace the column `name` by its greatest non-null value among the key's rows up to this one."""
-    return _running(rows, keys, order, name, F.max, F.greatest)
+    return _run_per_key(rows, keys, order, name, _MAXIMUM, rows_per_task)
 
 
-def number_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
+def number_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Number each key's rows from 1, however many it has."""
-    ones = rows.withColumn(name, F.lit(1).cast("long"))
-    return _running(ones, keys, order, name, F.sum, lambda carried, own: F.coalesce(carried + own, own))
+    return _run_per_key(rows.withColumn(name, F.lit(1).cast("long")), keys, order, name, _TOTAL, rows_per_task)

@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from tallylake.functions import quoted
 from tallylake.functions.numbers import finite, is_finite, safe_ratio
+from tallylake.operators.merge import union_all
 from tallylake.sources.folders import checkpoint
 
+# Spark compiles an aggregate only if its state has at most 100 fields, and a profiled double takes 8.
+_COLUMNS_PER_PROFILE = 12
+
 
 class Spread(NamedTuple):
     """The range, mean and population standard deviation of some values; all None without values."""
@@ -44,7 +48,9 @@ def double_columns(rows: DataFrame) -> list[str]:
 def measure(rows: DataFrame, column: str) -> Spread:
     """The spread of a column, from one pass over it."""
     values = rows.select(column).where(is_finite(column))
-    return Spread(*values.agg(F.min(column), F.max(column), F.avg(column), F.stddev_pop(column)).first())
+    low, high, mean, deviation = values.agg(F.min(column), F.max(column), F.avg(column), F.stddev_pop(column)).first()
+    # Rounding can give equal values a tiny deviation, which a z-score would blow up.
+    return Spread(low, high, low, 0.0) if low is not None and low == high else Spread(low, high, mean, deviation)
 
 
 def with_statistics(rows: DataFrame, **aggregates: Column) -> DataFrame:
@@ -128,8 +134,7 @@ def sigma_clip(rows: DataFrame, column: str, limit: float = 3.0) -> list[Clippin
             return rounds
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per column with its type and counts and, for doubles, its range and spread; all from one pass."""
+def _profile(rows: DataFrame, first_column_no: int) -> DataFrame:
     figures = {"min_value": "min", "max_value": "max", "mean_value": "avg", "stddev_value": "stddev_pop"}
     profiles = []
     for name, data_type in rows.dtypes:
@@ -143,13 +148,21 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     names, types = (F.lit(list(texts)) for texts in zip(*rows.dtypes))
     return totals.select("row_count", F.posexplode("profiles")).select(
         F.get(names, "pos").alias("column_name"),
-        (F.col("pos") + 1).alias("column_no"),
+        (F.col("pos") + first_column_no).alias("column_no"),
         F.get(types, "pos").alias("data_type"),
         "row_count",
         "col.*",
     )
 
 
+def profile_columns(rows: DataFrame) -> DataFrame:
+    """One row per column with its type and counts and, for doubles, its range and spread. Each column is read once."""
+    return union_all(
+        _profile(rows.select(*map(quoted, rows.columns[start : start + _COLUMNS_PER_PROFILE])), start + 1)
+        for start in range(0, len(rows.columns), _COLUMNS_PER_PROFILE)
+    )
+
+
 def sketch_columns(rows: DataFrame, names: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """One row per numeric column with its exact count and sketched distinct count and quartiles, from one pass."""
     values = rows.select(*(finite(name).alias(name) for name in names))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake import schemas
-from tallylake.functions.money import exact_sum
+from tallylake.functions.money import from_cents, sum_cents
 from tallylake.functions.times import seconds_between, utc_date
 from tallylake.jobs import job
 from tallylake.plans.payments import model
+from tallylake.sizing import narrow_to_keys
+from tallylake.sources.folders import checkpoint
 from tallylake.sources.inputs import read_input
 
 # A redelivery is harmless if it agrees in these columns. Its arrival time is bound to differ.
@@ -38,41 +40,45 @@ def arrival_classes(deliveries: DataFrame) -> DataFrame:
 
 
 def redeliveries(deliveries: DataFrame, log: DataFrame) -> DataFrame:
-    """The events that came more than once, counting the log, and whether their copies disagree."""
-    content = F.struct(*_REDELIVERY_COLUMNS)
-    copies = deliveries.unionByName(log, allowMissingColumns=True).select("event_id", "dt", content.alias("content"))
-    # Copies within one day, and within the log, are equal. So an event has at most one row per day from here on.
-    per_day = copies.groupBy("event_id", "dt", "content").agg(F.count("dt").alias("rows"))
+    """The events that came more than once, counting the log, and whether their copies disagree.
+
+    Repeats are found from ids and days alone, so that few rows' other columns need to be compared.
+    """
+    copies = deliveries.unionByName(log, allowMissingColumns=True)
+    per_day = copies.groupBy("event_id", "dt").agg(F.count("dt").alias("rows"))
     events = per_day.groupBy("event_id").agg(
         F.sum("rows").alias("deliveries"),
         F.count("dt").alias("delivery_days"),
         F.min("dt").alias("first_dt"),
         F.max("dt").alias("last_dt"),
         F.bool_or(F.isnull("dt")).alias("already_logged"),
-        (F.min("content") != F.max("content")).alias("conflicting"),
     )
-    return events.where("deliveries > 1 OR deliveries = 1 AND already_logged")
+    repeated = checkpoint(events.where("deliveries > 1 OR deliveries = 1 AND already_logged"))
+
+    content = F.struct(*_REDELIVERY_COLUMNS)
+    compared = narrow_to_keys(copies, repeated, ["event_id"]).groupBy("event_id")
+    return repeated.join(compared.agg((F.min(content) != F.max(content)).alias("conflicting")), "event_id")
 
 
 def overwritten_by_older(deliveries: DataFrame) -> DataFrame:
     """The transactions whose last-arrived event is not their newest, with the difference that makes to the payout."""
-    effect = F.struct("event_id", "status", model.payout().alias("payout"))
     both = (
         model.with_transaction(deliveries)
-        .withColumn("effect", effect)
+        .withColumn("effect", F.struct("event_id", "status", "amount"))
         .groupBy(*model.KEY)
         .agg(
             F.max_by("effect", F.struct(*model.ARRIVAL_ORDER)).alias("applied"),
             F.max_by("effect", F.struct(*model.EVENT_TIME_ORDER)).alias("newest"),
         )
     )
-    return both.where("applied.event_id != newest.event_id").selectExpr(
+    applied, newest = (model.payout_cents(f"{side}.status", f"{side}.amount") for side in ("applied", "newest"))
+    return both.where("applied.event_id != newest.event_id").select(
         *model.KEY,
-        "applied.event_id AS applied_event_id",
-        "applied.status AS applied_status",
-        "newest.event_id AS newest_event_id",
-        "newest.status AS newest_status",
-        "double(applied.payout - newest.payout) AS payout_error",
+        F.col("applied.event_id").alias("applied_event_id"),
+        F.col("applied.status").alias("applied_status"),
+        F.col("newest.event_id").alias("newest_event_id"),
+        F.col("newest.status").alias("newest_status"),
+        from_cents(applied - newest).alias("payout_error"),
     )
 
 
@@ -80,12 +86,37 @@ def restatements(deliveries: DataFrame) -> DataFrame:
     """For each event day and arrival day: the sales that arrived, the total known by then, and what was yet to come."""
     sales = model.first_deliveries(deliveries).where(model.is_sale() & F.isnotnull("event_timestamp"))
     added = sales.groupBy(utc_date("event_timestamp").alias("event_day"), "dt").agg(
-        F.count("*").alias("event_count"), exact_sum("amount").alias("added")
+        F.count("*").alias("event_count"), sum_cents("amount").alias("added")
     )
     day = Window.partitionBy("event_day")
     known, final = F.sum("added").over(day.orderBy("dt")), F.sum("added").over(day)
     amounts = {"added_amount": F.col("added"), "known_amount": known, "outstanding_amount": final - known}
-    return added.withColumns({name: amount.cast("double") for name, amount in amounts.items()}).drop("added")
+    return added.withColumns({name: from_cents(cents) for name, cents in amounts.items()}).drop("added")
+
+
+def cutoff_losses(deliveries: DataFrame) -> DataFrame:
+    """Per payment method and number of days: the sales that came exactly so late, and those that came later still.
+
+    Each event counts once, as it first arrived. Sales without a time are left out, and early ones count as on time.
+    """
+    sales = model.first_deliveries(deliveries).where(model.is_sale() & F.isnotnull("event_timestamp"))
+    days_late = F.greatest(F.datediff("dt", utc_date("event_timestamp")), F.lit(0))
+    per_lag = sales.groupBy("payment_method", days_late.alias("wait_days")).agg(
+        F.count("*").alias("arrived_sales"), sum_cents("amount").alias("cents")
+    )
+    method = Window.partitionBy("payment_method")
+
+    def later(name: str) -> Column:
+        return F.sum(name).over(method) - F.sum(name).over(method.orderBy("wait_days"))
+
+    return per_lag.select(
+        "payment_method",
+        "wait_days",
+        "arrived_sales",
+        later("arrived_sales").alias("missed_sales"),
+        from_cents(later("cents")).alias("missed_amount"),
+        (later("arrived_sales") / F.sum("arrived_sales").over(method)).alias("missed_share"),
+    )
 
 
 def lag_quantiles(deliveries: DataFrame, rank_error: float = 0.0005) -> DataFrame:
@@ -125,6 +156,12 @@ def late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements(read_input(spark, data_dir, "payment_events"))
 
 
+@job
+def late_cutoff_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many sales each payment method would lose if a day's books were closed after so many days."""
+    return cutoff_losses(read_input(spark, data_dir, "payment_events"))
+
+
 @job
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, per day, the median and the tail of the delay between an event and its arrival."""

@@ -1,34 +1,22 @@
-"""Refunds, chargebacks and disputes: applying them, and showing what they changed."""
+"""Refunds, chargebacks and disputes: what they changed, and which sales they belong to."""
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallylake import schemas
 from tallylake.functions import is_true
-from tallylake.functions.times import seconds_between, stamp_time
+from tallylake.functions.money import from_cents, sum_cents, to_cents
+from tallylake.functions.times import seconds_between
 from tallylake.jobs import job
 from tallylake.operators.history import in_batch_order, is_live
 from tallylake.operators.joins import as_of_join
+from tallylake.operators.merge import unmatched
 from tallylake.operators.ordering import number_per_key
 from tallylake.plans.payments import model
 from tallylake.plans.payments.model import KEY
-from tallylake.sources.folders import checkpoint, work_folder
-from tallylake.sources.inputs import input_path, read_input
-from tallylake.tables.history import TrackedTable
-
-REFUND_RUN_TIME = datetime(2026, 1, 1, 6, tzinfo=UTC)
-
-
-def refund_changes(state: DataFrame, requests: DataFrame, at: datetime | None) -> DataFrame:
-    """The updates that mark the requested transactions as refunded at a time. Rows that say so already give none."""
-    stamp = stamp_time(at)
-    requested = state.join(requests.select(*KEY).distinct(), list(KEY), "left_semi")
-    pending = requested.where(~is_true((F.col("status") == "REFUNDED") & (F.col("last_updated_at") == stamp)))
-    return pending.withColumns({"status": F.lit("REFUNDED"), "last_updated_at": stamp, "op": F.lit("update")})
+from tallylake.sources.folders import checkpoint
+from tallylake.sources.inputs import read_input
 
 
 def audit_corrections(history: DataFrame) -> DataFrame:
@@ -62,9 +50,11 @@ def audit_corrections(history: DataFrame) -> DataFrame:
 
 def match_originals(events: DataFrame) -> DataFrame:
     """Each refund and chargeback among distinct events, with the last sale of its transaction up to that time."""
-    corrections = events.where(model.is_correction())
-    sale = F.struct("event_timestamp", "event_id", "amount", "merchant_id")
-    matched = as_of_join(corrections, events.where(model.is_sale()), KEY, "event_timestamp", "event_timestamp", sale)
+    fields = ("event_timestamp", "event_id", "amount", "merchant_id")
+    # Both sides of the join come from these rows.
+    events = checkpoint(events.where(model.is_sale() | model.is_correction()).select(*KEY, "status", *fields))
+    corrections, sales = events.where(model.is_correction()), events.where(model.is_sale())
+    matched = as_of_join(corrections, sales, KEY, "event_timestamp", "event_timestamp", F.struct(*fields))
     return matched.select(
         "event_id",
         *KEY,
@@ -77,6 +67,32 @@ def match_originals(events: DataFrame) -> DataFrame:
     )
 
 
+def overcorrected(events: DataFrame) -> DataFrame:
+    """The transactions whose refunds and chargebacks, among distinct events, add up to more than their largest sale.
+
+    The state cannot show this, since it keeps only the last correction. A transaction without a sale has sold 0.
+    """
+    totals = (
+        model.with_transaction(events)
+        .where(model.is_sale() | model.is_correction())
+        .groupBy(*KEY)
+        .agg(
+            F.count_if(model.is_sale()).alias("sales"),
+            F.count_if(model.is_correction()).alias("corrections"),
+            F.greatest(F.max(to_cents("amount", model.is_sale())), F.lit(0)).alias("sold"),
+            sum_cents("amount", model.is_correction()).alias("corrected"),
+        )
+    )
+    return totals.where("corrected > sold").select(
+        *KEY,
+        "sales",
+        "corrections",
+        from_cents("sold").alias("sale_amount"),
+        from_cents("corrected").alias("corrected_amount"),
+        from_cents(F.col("corrected") - F.col("sold")).alias("excess_amount"),
+    )
+
+
 def states_at_requests(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Each request with its transaction as it was published at the moment of the request."""
     version = F.struct("batch_id", is_live().alias("live"), "merchant_id", "status", "amount")
@@ -95,24 +111,16 @@ def trace_disputes(requests: DataFrame, log: DataFrame, state: DataFrame) -> Dat
     disputed = checkpoint(counted.join(state.selectExpr(*KEY, "status AS current_status"), list(KEY), "left"))
 
     logged = log.selectExpr(*KEY, "event_id", "status AS event_status", "amount", "event_timestamp")
-    events = logged.join(disputed, list(KEY)).distinct()
+    events = checkpoint(logged.join(disputed, list(KEY)).distinct())
     trail = number_per_key(events, KEY, ["event_timestamp", "event_id"], "event_no")
-    silent = disputed.join(trail.where("event_no = 1"), list(KEY), "left_anti").withColumn("event_no", F.lit(0))
+    silent = unmatched(disputed, events, KEY).withColumn("event_no", F.lit(0))
     return trail.unionByName(silent, allowMissingColumns=True).select(
         *KEY, "event_no", "requests", "current_status", "event_id", "event_status", "amount", "event_timestamp"
     )
 
 
-@job
-def apply_manual_refunds(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = REFUND_RUN_TIME, output: str | None = None
-) -> DataFrame:
-    """Mark the requested transactions as refunded, as a new and recorded version of the state, and return it."""
-    table = TrackedTable.create(spark, work_folder(spark, output), schemas.STATE, KEY)
-    table.start_from(input_path(data_dir, "transaction_state"))
-    requests = read_input(spark, data_dir, "correction_requests")
-    table.apply(refund_changes(table.state.read(), requests, run_time), run_time)
-    return table.state.read().drop("batch_id")
+def _known_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.known_events(read_input(spark, data_dir, "event_log"), read_input(spark, data_dir, "payment_events"))
 
 
 @job
@@ -131,8 +139,13 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def corrections_to_originals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every refund and chargeback to the sale that it corrects, across the log and the new deliveries."""
-    events = model.known_events(read_input(spark, data_dir, "event_log"), read_input(spark, data_dir, "payment_events"))
-    return match_originals(events.select("event_id", *KEY, "status", "amount", "merchant_id", "event_timestamp"))
+    return match_originals(_known_events(spark, data_dir))
+
+
+@job
+def excess_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the transactions on which more money went back than was ever taken, such as those refunded twice."""
+    return overcorrected(_known_events(spark, data_dir))
 
 
 @job

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, suppress
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +18,10 @@ from tallylake.plans.payments.feed import JsonFeed, TableFeed
 from tallylake.plans.payments.loader import DailyLoader, read_state
 from tallylake.plans.payments.settlement import settle
 from tallylake.session import run_together
-from tallylake.sources.folders import work_folder
-from tallylake.sources.inputs import read_input
+from tallylake.sizing import narrow_to_keys
+from tallylake.sources.folders import release, work_folder
+from tallylake.sources.inputs import input_path, read_input
+from tallylake.tables.versioned import Folder
 
 
 def days_between(first: date, last: date) -> list[date]:
@@ -25,26 +29,75 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
-def _loader_and_feed(spark: SparkSession, data_dir: str, output: str | None) -> tuple[DailyLoader, JsonFeed]:
+@contextmanager
+def _json_feed(spark: SparkSession, data_dir: str) -> Iterator[JsonFeed]:
+    """The stored feed lines as daily folders of JSON Lines, which last as long as the block."""
     feed = JsonFeed.from_lines(read_input(spark, data_dir, "payment_lines"))
-    return DailyLoader(spark, work_folder(spark, output)), feed
+    try:
+        yield feed
+    finally:
+        release(spark, feed.root)
+
+
+class _Interrupted(Exception):
+    """Stands for the death of the process in a rehearsal."""
+
+
+class _InterruptedLoader(DailyLoader):
+    """A loader that dies when one day has reached the log but not yet the state."""
+
+    def __init__(self, spark: SparkSession, root: str, stop_day: date) -> None:
+        super().__init__(spark, root)
+        self.stop_day = stop_day
+
+    def commit_state(self, day: date, upserts: Sequence[Folder]) -> None:
+        if day == self.stop_day:
+            raise _Interrupted
+        super().commit_state(day, upserts)
+
+
+def _check_replay(loader: DailyLoader, feed: TableFeed, day: date) -> None:
+    """Load a day again, and fail if the log grows or any of that day's transactions changes."""
+    delivered = feed.deliveries.where(F.col("dt") == day)
+
+    def state_rows() -> tuple[int, int]:
+        return fingerprint(loader.state.merge(narrow_to_keys(loader.state.stored.read(), delivered, model.KEY)))
+
+    def contents() -> list:
+        return run_together(loader.spark, loader.log.read().count, state_rows)
+
+    before = contents()
+    loader.load(feed, [day], replay=True)
+    require_equal(f"log and state after a replay of {day}", contents(), before)
 
 
 @job
 def daily_payment_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load the daily JSON files into the event log and the transaction state, and return the stored state."""
-    loader, feed = _loader_and_feed(spark, data_dir, output)
-    loader.load(feed)
+    loader = DailyLoader(spark, work_folder(spark, output))
+    with _json_feed(spark, data_dir) as feed:
+        loader.load(feed)
+    return read_state(spark, loader.root)
+
+
+@job
+def daily_pipeline(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Carry on from an existing log and state, attached as they lie, with the daily JSON files; return the state."""
+    loader = DailyLoader(spark, work_folder(spark, output))
+    loader.attach(input_path(data_dir, "event_log"), input_path(data_dir, "transaction_state"))
+    with _json_feed(spark, data_dir) as feed:
+        loader.load(feed)
     return read_state(spark, loader.root)
 
 
 @job
 def daily_event_log_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Build the event log from the daily JSON files, prove that a second run adds nothing, and return the log."""
-    loader, feed = _loader_and_feed(spark, data_dir, output)
-    loader.load_log(feed, feed.days)
-    first_run = loader.log.read().count()
-    loader.load_log(feed, feed.days)
+    loader = DailyLoader(spark, work_folder(spark, output))
+    with _json_feed(spark, data_dir) as feed:
+        loader.load_log(feed, feed.days)
+        first_run = loader.log.read().count()
+        loader.load_log(feed, feed.days)
     log = loader.log.read()
     require_equal("log rows after a second run", log.count(), first_run)
     return conform(log, schemas.EVENT)
@@ -60,16 +113,18 @@ def daily_load_report(
     output: str | None = None,
 ) -> DataFrame:
     """Load a calendar of days and any others that have input, go on past missing ones, and report what each did."""
-    loader, feed = _loader_and_feed(spark, data_dir, output)
-    loader.load(feed, [*days_between(first_day, last_day), *feed.days])
+    loader = DailyLoader(spark, work_folder(spark, output))
+    with _json_feed(spark, data_dir) as feed:
+        loader.load(feed, [*days_between(first_day, last_day), *feed.days])
     return loader.report().drop("error")
 
 
 @job
 def files_to_settlement(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load the daily JSON files, then settle each merchant as a separate reader of the stored state would."""
-    loader, feed = _loader_and_feed(spark, data_dir, output)
-    written = loader.state.read().count() + sum(day.transactions_inserted for day in loader.load(feed))
+    loader = DailyLoader(spark, work_folder(spark, output))
+    with _json_feed(spark, data_dir) as feed:
+        written = loader.state.read().count() + sum(day.transactions_inserted for day in loader.load(feed))
     state = read_state(spark, loader.root)
     require_equal("state rows that a reader sees", state.count(), written)
     return settle(state).drop("transactions")
@@ -86,21 +141,15 @@ def daily_load_restart(
     root = work_folder(spark, output)
     feed = TableFeed(read_input(spark, data_dir, "payment_events"))
 
-    interrupted = DailyLoader(spark, root)
-    interrupted.start_from(read_input(spark, data_dir, "event_log"), read_input(spark, data_dir, "transaction_state"))
-    interrupted.load(feed, [day for day in feed.days if day < stop_day])
-    if stop_day in feed.days:
-        interrupted.load_log(feed, [stop_day])
+    first = _InterruptedLoader(spark, root, stop_day)
+    first.start_from(read_input(spark, data_dir, "event_log"), read_input(spark, data_dir, "transaction_state"))
+    with suppress(_Interrupted):
+        first.load(feed, [day for day in feed.days if day <= stop_day])
 
     resumed = DailyLoader(spark, root)
     resumed.load(feed)
-
-    def contents() -> list[tuple[int, int]]:
-        return run_together(spark, lambda: fingerprint(resumed.log.read()), lambda: fingerprint(resumed.state.read()))
-
-    finished = contents()
-    resumed.load(feed, feed.days[-1:], replay=True)
-    require_equal("log and state after a replay of the last day", contents(), finished)
+    if feed.days:
+        _check_replay(resumed, feed, feed.days[-1])
 
     log_rows = resumed.log.read().groupBy(*model.KEY).agg(F.count("*").alias("log_rows"))
     state = read_state(spark, root).select(*model.KEY, "merchant_id", "status", "amount", "last_updated_at")

@@ -17,6 +17,7 @@ from tallylake.functions.json_values import framed_object, json_number, json_typ
 from tallylake.functions.times import parse_instant
 from tallylake.jobs import job
 from tallylake.session import cached
+from tallylake.sizing import spread
 from tallylake.sources.folders import scratch_folder, work_folder
 from tallylake.sources.inputs import read_input
 from tallylake.sources.json_files import list_days, read_daily_lines, write_daily_lines
@@ -114,7 +115,7 @@ class JsonFeed:
     @classmethod
     def from_lines(cls, lines: DataFrame) -> JsonFeed:
         """Lay (dt, line) rows out as daily folders in a scratch folder."""
-        root = f"{scratch_folder(lines.sparkSession)}/feed"
+        root = scratch_folder(lines.sparkSession)
         write_daily_lines(lines, root)
         return cls(lines.sparkSession, root)
 
@@ -123,6 +124,7 @@ class JsonFeed:
         return list_days(self.spark, self.root)
 
     def read(self, days: Sequence[date]) -> DataFrame:
+        """Some days' lines as `screen_lines` gives them."""
         return screen_lines(read_daily_lines(self.spark, self.root, days))
 
     def screened(self, days: Sequence[date]) -> AbstractContextManager[DataFrame]:
@@ -155,7 +157,7 @@ def read_payment_days(
 @job
 def payment_line_quarantine(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store by day, and list, the feed lines that cannot be loaded or that lose a value when loaded."""
-    lines = faulty(screen_lines(read_input(spark, data_dir, "payment_lines")))
+    lines = faulty(screen_lines(spread(read_input(spark, data_dir, "payment_lines"))))
     root = f"{work_folder(spark, output)}/quarantine"
     return VersionedTable.create_as(lines, root, [PartitionField("dt", "value")]).read()
 
@@ -163,5 +165,5 @@ def payment_line_quarantine(spark: SparkSession, data_dir: str, *, output: str |
 @job
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields and types the raw feed carries and when, so that a change upstream is noticed."""
-    fields = observed_fields(read_input(spark, data_dir, "payment_lines"))
+    fields = observed_fields(spread(read_input(spark, data_dir, "payment_lines")))
     return fields.withColumn("in_base_schema", F.col("field").isin(schemas.BASE_EVENT.names))

@@ -18,7 +18,7 @@ from tallylake.session import run_together, small_frame
 from tallylake.sources.folders import work_folder
 from tallylake.sources.inputs import input_path, read_input
 from tallylake.tables.merged import MergedTable
-from tallylake.tables.versioned import Folder, VersionedTable
+from tallylake.tables.versioned import VersionedTable
 
 GATE_REPORT = columns(
     dt=DATE, deliveries=LONG, bad_deliveries=LONG, published=BOOLEAN, state_rows=LONG, completed_rows=LONG
@@ -86,8 +86,8 @@ def audited_daily_load(
 ) -> DataFrame:
     """Stage and audit each daily batch before it reaches the state, and report each day's verdict."""
     root = work_folder(spark, output)
-    stored = VersionedTable.create(spark, f"{root}/state", STORED_STATE)
-    stored.commit("load", folders=(Folder(input_path(data_dir, "transaction_state")),))
+    stored = VersionedTable.create_new(spark, f"{root}/state", STORED_STATE)
+    stored.attach(input_path(data_dir, "transaction_state"))
     held = VersionedTable.create(spark, f"{root}/held_deliveries", schemas.DELIVERY)
     days = load_through_gate(state_table(stored), held, read_input(spark, data_dir, "payment_events"), max_bad_percent)
     return VersionedTable.create_as(small_frame(spark, days, GATE_REPORT), f"{root}/gate_report").read()

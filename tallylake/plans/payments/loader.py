@@ -8,7 +8,7 @@ for a single day. Both writes are idempotent, so any day may be loaded again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -20,19 +20,21 @@ from pyspark.sql import functions as F
 
 from tallylake import schemas
 from tallylake.operators.dedupe import latest_per_key
-from tallylake.operators.merge import unmatched
 from tallylake.operators.schema import add_columns
 from tallylake.plans.payments import model
 from tallylake.plans.payments.feed import Feed, accepted, faulty
-from tallylake.schemas import DATE, LONG, STRING, columns
+from tallylake.schemas import DATE, INT, LONG, STRING, columns
 from tallylake.session import run_together, small_frame
+from tallylake.sizing import narrow_to_batch
 from tallylake.tables.merged import MergedTable
 from tallylake.tables.versioned import Folder, VersionedTable
 
 logger = logging.getLogger(__name__)
 
-# A state row remembers its delivery, so that a replay of an earlier day cannot displace it.
-STORED_STATE = columns(schemas.STATE, dt=DATE, event_id=STRING)
+# A state row remembers its delivery and how often it has been corrected by hand since, so that no replay of that day
+# or an earlier one can displace it.
+STORED_STATE = columns(schemas.STATE, dt=DATE, event_id=STRING, correction_no=INT)
+_STORED_ORDER = ("dt", "correction_no", "last_updated_at", "event_id")
 LOAD_STATUS = columns(
     dt=DATE,
     outcome=STRING,
@@ -59,14 +61,19 @@ class DayStatus(NamedTuple):
     error: str | None = None
 
 
-def state_table(stored: VersionedTable, order: tuple[str, ...] = model.ARRIVAL_ORDER) -> MergedTable:
-    """A table of `STORED_STATE` rows in which each transaction's greatest delivery wins."""
-    return MergedTable(stored, partial(latest_per_key, keys=model.KEY, order_by=model.state_order(order)))
+def state_table(stored: VersionedTable) -> MergedTable:
+    """A table of `STORED_STATE` rows in which the last day's row wins, and within a day the newest event."""
+    return MergedTable(stored, partial(latest_per_key, keys=model.KEY, order_by=_STORED_ORDER))
+
+
+def open_state(spark: SparkSession, root: str) -> MergedTable:
+    """The state that a `DailyLoader` keeps under `root`. Nothing is created, changed or copied."""
+    return state_table(VersionedTable.open(spark, f"{root}/state"))
 
 
 def read_state(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
-    """The state that a `DailyLoader` keeps under `root`, read in place. Nothing is created, changed or copied."""
-    return state_table(VersionedTable.open(spark, f"{root}/state")).read(version).select(*schemas.STATE.names)
+    """The rows of `open_state`, read in place: the newest, or those of an earlier version."""
+    return open_state(spark, root).read(version).select(*schemas.STATE.names)
 
 
 class DailyLoader:
@@ -92,6 +99,14 @@ class DailyLoader:
         copies = ((self.log, log), (self.state.stored, state))
         run_together(self.spark, *(partial(table.append, rows) for table, rows in copies if not table.head.folders))
 
+    def attach(self, log_path: str, state_path: str) -> None:
+        """Like `start_from`, but use existing Parquet files as they lie. They are never changed or deleted."""
+        for table, path in ((self.log, log_path), (self.state.stored, state_path)):
+            if not table.head.folders:
+                present = self.spark.read.option("mergeSchema", True).parquet(path).columns
+                bank_fields = (field for field in schemas.BANK_FIELDS if field.name in present)
+                table.evolve(add_columns(table.head.schema, bank_fields)).attach(path)
+
     def load(
         self, feed: Feed, calendar: Iterable[date] | None = None, replay: bool = False, keep_going: bool = False
     ) -> list[DayStatus]:
@@ -102,25 +117,26 @@ class DailyLoader:
         """
         present = set(feed.days)
         wanted = (present if calendar is None else set(calendar)) - (set() if replay else self.loaded_days)
-        statuses = [DayStatus(day, "missing") for day in wanted - present]
+        statuses = {day: DayStatus(day, "missing") for day in wanted - present}
         days = sorted(wanted & present)
         passes = [days[start : start + self.days_per_pass] for start in range(0, len(days), self.days_per_pass)]
         try:
             while passes:
                 current = passes.pop(0)
                 try:
-                    statuses += self._load_pass(feed, current)
+                    for status in self._load_pass(feed, current):
+                        statuses[status.dt] = status
                 except (PySparkException, Py4JJavaError) as error:
                     if len(current) > 1:
                         passes[:0] = [[day] for day in current]
                         continue
-                    statuses.append(DayStatus(current[0], "failed", error=str(error)))
+                    statuses[current[0]] = DayStatus(current[0], "failed", error=str(error))
                     if not keep_going:
                         raise
         finally:
-            self._record(statuses)
+            self._record(sorted(statuses.values()))
         self.state.compact_if_due()
-        return sorted(statuses)
+        return sorted(statuses.values())
 
     def load_log(self, feed: Feed, days: Sequence[date]) -> None:
         """Do only the first half of a load: quarantine and log some days, and leave the state alone."""
@@ -131,22 +147,23 @@ class DailyLoader:
         """The stored status of each day's last attempt."""
         return latest_per_key(self.status.read(), ["dt"], ["attempt"]).drop("attempt")
 
-    def _load_pass(self, feed: Feed, days: Sequence[date]) -> list[DayStatus]:
+    def commit_state(self, day: date, upserts: Sequence[Folder]) -> None:
+        """The last step of a day: publish its rows, and in the same commit mark it as loaded."""
+        self.state.stored.add(*upserts, loaded_days=sorted(map(str, self.loaded_days | {day})))
+
+    def _load_pass(self, feed: Feed, days: Sequence[date]) -> Iterator[DayStatus]:
         """The state's files are written alongside the log's but committed after, so it is never ahead of the log."""
         with feed.screened(days) as screened:
             tally = _tally(screened)
             logged, (upserts, effects) = run_together(
                 self.spark,
                 lambda: self._write_log(screened, days, tally),
-                lambda: self._prepare_upserts(accepted(screened)),
+                lambda: self._prepare_upserts(accepted(screened), days),
             )
-        statuses = []
         for day in days:
-            written = [upserts[str(day)]] if str(day) in upserts else []
-            self.state.stored.add(*written, loaded_days=sorted(map(str, self.loaded_days | {day})))
+            self.commit_state(day, [upserts[str(day)]] if str(day) in upserts else [])
             lines = (tally[day].lines, tally[day].rejected) if day in tally else (0, 0)
-            statuses.append(DayStatus(day, "loaded", *lines, logged.get(str(day), 0), *effects.get(day, (0, 0))))
-        return statuses
+            yield DayStatus(day, "loaded", *lines, logged.get(str(day), 0), *effects.get(day, (0, 0)))
 
     def _write_log(self, screened: DataFrame, days: Sequence[date], tally: dict[date, Row]) -> dict[str, int]:
         """Quarantine faulty lines and log unseen events. Returns the number of events logged for each day."""
@@ -154,40 +171,47 @@ class DailyLoader:
         _, logged = run_together(
             self.spark,
             lambda: self.quarantine.replace_parts(faulty(screened), "dt", map(str, days)),
-            lambda: self._log_events(accepted(screened), first_bank_day),
+            lambda: self._log_events(accepted(screened), days, first_bank_day),
         )
         return logged
 
-    def _log_events(self, events: DataFrame, first_bank_day: date | None) -> dict[str, int]:
+    def _log_events(self, events: DataFrame, days: Sequence[date], first_bank_day: date | None) -> dict[str, int]:
         """The log gains the bank columns just before the first day that fills them, whichever day that is."""
         widened = add_columns(self.log.head.schema, schemas.BANK_FIELDS)
         parts: dict[str, Folder] = {}
         if first_bank_day is not None and widened != self.log.head.schema:
-            parts |= self._append_unseen(events.where(F.col("dt") < first_bank_day))
+            parts |= self._append_unseen(events, [day for day in days if day < first_bank_day])
             self.log.evolve(widened)
-            events = events.where(F.col("dt") >= first_bank_day)
-        parts |= self._append_unseen(events)
+            days = [day for day in days if day >= first_bank_day]
+        parts |= self._append_unseen(events, days)
         return self.log.count_parts(parts.values())
 
-    def _append_unseen(self, events: DataFrame) -> dict[str, Folder]:
-        unseen = unmatched(model.first_deliveries(events), self.log.read(), ["event_id"])
-        parts = self.log.write_parts(unseen.select(*self.log.head.schema.names, "dt"), "dt")
+    def _append_unseen(self, events: DataFrame, days: Sequence[date]) -> dict[str, Folder]:
+        if not days:
+            return {}
+        unseen = model.unlogged_events(self.log.read(), events.where(F.col("dt").between(min(days), max(days))))
+        parts = self.log.write_parts(unseen.select(*self.log.head.schema.names, "dt"), "dt", gather=len(days) > 1)
         for day, folder in parts.items():
             self.log.add(folder, last_day=day)
         return parts
 
-    def _prepare_upserts(self, events: DataFrame) -> tuple[dict[str, Folder], dict[date, tuple[int, int]]]:
+    def _prepare_upserts(
+        self, events: DataFrame, days: Sequence[date]
+    ) -> tuple[dict[str, Folder], dict[date, tuple[int, int]]]:
         """Write each day's winners to an uncommitted folder, and count the new and the known transactions in it."""
         stored = self.state.stored
-        parts = stored.write_parts(model.as_state(model.daily_winners(events), "dt", "event_id"), "dt")
-        sightings = stored.read_folders(parts.values()).select(*model.KEY, "dt")
-        sightings = sightings.unionByName(stored.read().select(*model.KEY), allowMissingColumns=True)
+        winners = model.as_state(model.daily_winners(events), "dt", "event_id")
+        parts = stored.write_parts(winners, "dt", gather=len(days) > 1)
+
+        delivered = stored.read_folders(parts.values()).select(*model.KEY, "dt")
+        known = narrow_to_batch(stored.read().select(*model.KEY), delivered, model.KEY)
+        sightings = delivered.unionByName(known, allowMissingColumns=True)
         is_new = F.row_number().over(Window.partitionBy(*model.KEY).orderBy("dt")) == 1
         counts = sightings.withColumn("new", is_new).groupBy("dt").agg(F.count_if("new"), F.count_if(~F.col("new")))
         return parts, {day: (inserted, updated) for day, inserted, updated in counts.collect()}
 
     def _record(self, statuses: Sequence[DayStatus]) -> None:
-        for status in sorted(statuses):
+        for status in statuses:
             logger.log(logging.INFO if status.outcome == "loaded" else logging.WARNING, "%s", status)
         if statuses:
             attempt = self.status.head.number + 1

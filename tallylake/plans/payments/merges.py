@@ -12,7 +12,7 @@ from tallylake.functions.times import stamp_time
 from tallylake.jobs import job
 from tallylake.operators.audits import require_unique
 from tallylake.operators.history import record_upserts
-from tallylake.operators.merge import merge_upsert, unmatched
+from tallylake.operators.merge import merge_upsert
 from tallylake.operators.schema import add_columns
 from tallylake.plans.payments import model
 from tallylake.session import run_together
@@ -44,8 +44,7 @@ def merge_new_events(spark: SparkSession, data_dir: str, *, output: str | None =
     log = VersionedTable.create_as(read_input(spark, data_dir, "event_log"), f"{work_folder(spark, output)}/event_log")
     logged = log.evolve(add_columns(log.head.schema, schemas.BANK_FIELDS)).read()
 
-    events = model.first_deliveries(read_input(spark, data_dir, "payment_events")).drop("dt")
-    log.append(unmatched(events, logged, ["event_id"]))
+    log.append(model.unlogged_events(logged, read_input(spark, data_dir, "payment_events")).drop("dt"))
     added = log.read_folders(log.head.folders[-1:])
     return logged.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
 

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake import schemas
-from tallylake.functions.money import exact_amount
+from tallylake.functions.money import to_cents
 from tallylake.operators.dedupe import earliest_per_key, latest_per_key
+from tallylake.operators.merge import unmatched
+from tallylake.sizing import narrow_to_batch
 
 # The codes that the feed is meant to carry, and the day on which the instant method and its bank fields began.
 STATUSES = ("INITIATED", "COMPLETED", "FAILED", "REFUNDED", "CHARGEBACK")
@@ -31,13 +33,14 @@ EVENT_TIME_ORDER = ("event_timestamp", "event_id", "dt")
 _STATE_NAMES = {"event_type": "last_event_type", "event_timestamp": "last_updated_at"}
 
 
-def is_sale() -> Column:
-    return F.col("status") == "COMPLETED"
+def is_sale(status: str = "status") -> Column:
+    """The status under which money is owed to the merchant."""
+    return F.col(status) == "COMPLETED"
 
 
-def is_correction() -> Column:
+def is_correction(status: str = "status") -> Column:
     """A status under which money goes back to the customer."""
-    return F.col("status").isin("REFUNDED", "CHARGEBACK")
+    return F.col(status).isin("REFUNDED", "CHARGEBACK")
 
 
 def undoes_sale() -> Column:
@@ -46,15 +49,17 @@ def undoes_sale() -> Column:
 
 
 def has_known_status() -> Column:
+    """Whether the status is spelled exactly like one of `STATUSES`; null for null."""
     return F.col("status").isin(*STATUSES)
 
 
-def payout() -> Column:
-    """What a row adds to its merchant's net payout, as an exact decimal.
+def payout_cents(status: str = "status", amount: str = "amount") -> Column:
+    """What a row adds to its merchant's net payout.
 
     A correction replaces its sale and is also subtracted, so a refunded sale of 100 nets -100.
     """
-    return exact_amount(F.when(is_sale(), F.col("amount")).when(is_correction(), -F.col("amount")))
+    cents = to_cents(amount)
+    return F.when(is_sale(status), cents).when(is_correction(status), -cents).otherwise(0)
 
 
 def with_transaction(events: DataFrame) -> DataFrame:
@@ -62,11 +67,6 @@ def with_transaction(events: DataFrame) -> DataFrame:
     return events.where("transaction_id IS NOT NULL")
 
 
-def state_order(order: tuple[str, ...]) -> list[str]:
-    """An order of events under the names that its columns have in the state."""
-    return [_STATE_NAMES.get(name, name) for name in order]
-
-
 def as_state(events: DataFrame, *extra: str) -> DataFrame:
     """Events in the shape of state rows, followed by some of their other columns."""
     return events.withColumnsRenamed(_STATE_NAMES).select(*schemas.STATE.names, *extra)
@@ -90,3 +90,8 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
 def known_events(log: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each event once: as logged, with a null `dt`, or else as it first arrived."""
     return first_deliveries(deliveries.unionByName(log, allowMissingColumns=True))
+
+
+def unlogged_events(log: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each delivered event that the log lacks, as it first arrived. For a small batch the log is not shuffled."""
+    return unmatched(first_deliveries(deliveries), narrow_to_batch(log, deliveries, ["event_id"]), ["event_id"])

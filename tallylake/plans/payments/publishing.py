@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallylake import schemas
 from tallylake.errors import AuditError, ConflictError
-from tallylake.functions.money import exact_sum
+from tallylake.functions.money import from_cents, sum_cents
 from tallylake.functions.times import stamp_time
 from tallylake.jobs import job
 from tallylake.operators.history import is_live, record_changes
@@ -49,24 +49,35 @@ def preview_statuses(state: DataFrame, staged: DataFrame) -> DataFrame:
     """
 
     def sums(rows: DataFrame, *groups: str) -> DataFrame:
-        return rows.groupBy(*groups).agg(F.count("*").alias("rows"), exact_sum("amount").alias("amount"))
+        return rows.groupBy(*groups).agg(F.count("*").alias("rows"), sum_cents("amount").alias("cents"))
 
     stage_ids = staged.agg(F.collect_set("stage_id")).scalar()
     published = sums(state, "status").withColumn("stages", stage_ids).withColumn("stage_id", F.explode("stages"))
     named = sums(staged.select("stage_id", *KEY).distinct().join(state, list(KEY)), "stage_id", "status")
     written = sums(staged.where(is_live()), "stage_id", "status")
     entries = union_all(
-        part.select("stage_id", "status", "rows", "amount", F.lit(before).alias("before"), F.lit(after).alias("after"))
+        part.select("stage_id", "status", "rows", "cents", F.lit(before).alias("before"), F.lit(after).alias("after"))
         for part, before, after in ((published, 1, 1), (named, 0, -1), (written, 0, 1))
     )
     return entries.groupBy("stage_id", "status").agg(
         F.expr("sum(rows * before) AS published_rows"),
         F.expr("sum(rows * after) AS preview_rows"),
-        F.expr("double(sum(amount * before)) AS published_amount"),
-        F.expr("double(sum(amount * after)) AS preview_amount"),
+        from_cents(F.expr("sum(cents * before)")).alias("published_amount"),
+        from_cents(F.expr("sum(cents * after)")).alias("preview_amount"),
     )
 
 
+def payout_impacts(state: DataFrame, staged: DataFrame) -> DataFrame:
+    """The change that each stage alone would make to each merchant's net payout, where it would make one."""
+    replaced = staged.select("stage_id", *KEY).distinct().join(state, list(KEY))
+    entries = union_all(
+        rows.select("stage_id", "merchant_id", cents.alias("cents"))
+        for rows, cents in ((replaced, -model.payout_cents()), (staged.where(is_live()), model.payout_cents()))
+    )
+    changes = entries.groupBy("stage_id", "merchant_id").agg(F.sum("cents").alias("cents")).where("cents != 0")
+    return changes.select("stage_id", "merchant_id", from_cents("cents").alias("payout_change"))
+
+
 def audit_payment_stages(staged: DataFrame, current_batch: int | None) -> DataFrame:
     """`audit_stages` with the rule for payments: every row but a delete needs a known status."""
     return audit_stages(staged, KEY, model.has_known_status(), current_batch)
@@ -148,6 +159,13 @@ def preview_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_statuses(state, staged)
 
 
+@job
+def stage_payout_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whose payout each unpublished stage would change and by how much, for the person who signs it off."""
+    state, staged = read_input(spark, data_dir, "transaction_state"), read_input(spark, data_dir, "staged_changes")
+    return payout_impacts(state, staged)
+
+
 @job
 def audit_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every unpublished stage for bad keys, unknown statuses and an outdated base."""

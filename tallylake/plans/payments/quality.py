@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.times import utc_date
+from tallylake.functions.money import sum_amounts
+from tallylake.functions.times import seconds_between, utc_date
 from tallylake.jobs import job
 from tallylake.operators.audits import audit_keys, audit_value_set
 from tallylake.operators.dedupe import latest_per_key, sample_per_key, top_per_key
@@ -60,6 +63,23 @@ def reconcile(log: DataFrame, state: DataFrame) -> DataFrame:
     return findings.where("finding IS NOT NULL")
 
 
+def age_pending(state: DataFrame, at: datetime) -> DataFrame:
+    """The transactions that are still only initiated at a time, counted by payment method and by their age."""
+    days = seconds_between("last_updated_at", F.lit(at)) / 86_400
+    age = (
+        F.when(days < 1, "under_a_day")
+        .when(days < 7, "under_a_week")
+        .when(days >= 7, "a_week_or_more")
+        .otherwise("unknown")
+    )
+    pending = state.where(F.col("status") == "INITIATED").groupBy("payment_method", age.alias("age"))
+    return pending.agg(
+        F.count("*").alias("transactions"),
+        sum_amounts("amount").alias("pending_amount"),
+        F.min("last_updated_at").alias("oldest_updated_at"),
+    )
+
+
 def sample_by_status(state: DataFrame, size: int, seed: int) -> DataFrame:
     """A repeatable uniform sample of each status, numbered by transaction, with the size of the status."""
     shown = (*KEY, "merchant_id", "amount", "last_updated_at")
@@ -90,6 +110,14 @@ def log_state_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(read_input(spark, data_dir, "event_log"), read_input(spark, data_dir, "transaction_state"))
 
 
+@job
+def pending_transaction_aging(
+    spark: SparkSession, data_dir: str, *, at: datetime = datetime(2026, 1, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Age the transactions that were initiated but never finished; old ones point to lost events or a stuck method."""
+    return age_pending(read_input(spark, data_dir, "transaction_state"), at)
+
+
 @job
 def largest_transactions(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """Pick the largest transactions of each status as repeatable examples for an audit."""

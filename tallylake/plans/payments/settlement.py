@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake import schemas
-from tallylake.functions.money import exact_sum
+from tallylake.functions.money import from_cents, sum_cents
 from tallylake.jobs import job
 from tallylake.operators.audits import fingerprint, require_equal
 from tallylake.operators.dedupe import latest_per_key
-from tallylake.operators.history import apply_changes, in_batch_order, is_live, state_at_batch
+from tallylake.operators.history import apply_changes, is_live, state_at_batch
 from tallylake.operators.ordering import number_rows
 from tallylake.plans.payments import model
 from tallylake.plans.payments.versions import tagged_batches
@@ -20,19 +20,19 @@ from tallylake.tables.versioned import VersionedTable
 
 
 def settlement_sums() -> list[Column]:
-    """Aggregates over state rows: their number, and the exact completed and corrected amounts."""
+    """Aggregates over state rows: their number, and the completed and corrected cents."""
     return [
         F.count("*").alias("transactions"),
-        exact_sum("amount", model.is_sale()).alias("completed_amount"),
-        exact_sum("amount", model.is_correction()).alias("corrected_amount"),
+        sum_cents("amount", model.is_sale()).alias("completed_cents"),
+        sum_cents("amount", model.is_correction()).alias("corrected_cents"),
     ]
 
 
 def with_net_payout(sums: DataFrame) -> DataFrame:
-    """Finish `settlement_sums`: subtract while the amounts are still exact, then report doubles."""
-    completed, corrected = F.col("completed_amount"), F.col("corrected_amount")
+    """Finish `settlement_sums`: subtract while the figures are still exact, then report amounts."""
+    completed, corrected = F.col("completed_cents"), F.col("corrected_cents")
     exact = {"completed_amount": completed, "corrected_amount": corrected, "net_payout": completed - corrected}
-    return sums.withColumns({name: amount.cast("double") for name, amount in exact.items()})
+    return sums.withColumns({name: from_cents(cents) for name, cents in exact.items()}).drop(completed, corrected)
 
 
 def settle(state: DataFrame) -> DataFrame:
@@ -46,34 +46,63 @@ def ranked_settlement(state: DataFrame) -> DataFrame:
     return number_rows(settle(state).drop("transactions"), order, "payout_rank")
 
 
+def payout_movements(versions: DataFrame, step: str) -> DataFrame:
+    """The `cents` by which each step changed each merchant's net payout, where that is not 0.
+
+    `versions` has a `merchant_id` and `cents` per transaction and step; a null step is the opening balance and gives no
+    row. No state is rebuilt: a version adds its cents in its own step and takes them back in the one that replaces it.
+    """
+    spans = versions.withColumn("replaced_in", F.lead(step).over(Window.partitionBy(*model.KEY).orderBy(step)))
+    entries = spans.where("cents != 0").selectExpr(
+        "merchant_id", f"stack(2, {step}, cents, replaced_in, -cents) AS ({step}, cents)"
+    )
+    movements = entries.where(F.isnotnull(step)).groupBy("merchant_id", step).agg(F.sum("cents").alias("cents"))
+    return movements.where("cents != 0")
+
+
 def payout_changes(history: DataFrame) -> DataFrame:
-    """Each merchant's net payout after every batch that changed it.
+    """Each merchant's net payout after every batch that changed it."""
+    versions = history.withColumn("cents", F.when(is_live(), model.payout_cents()))
+    net = F.sum("cents").over(Window.partitionBy("merchant_id").orderBy("batch_id"))
+    return payout_movements(versions, "batch_id").select(
+        "merchant_id", "batch_id", from_cents("cents").alias("payout_change"), from_cents(net).alias("net_payout")
+    )
 
-    No version of the state is rebuilt. A row adds its payout in its own batch and takes it back in the batch that
-    replaces it, and a running sum over each merchant's batches does the rest.
+
+def daily_payouts(state: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """What each merchant can be paid after each day's load, given that the opening state has been settled.
+
+    Nothing is ever clawed back. A day that lowers the net payout leaves a debt, which later days pay off first. So
+    the total paid by any day is the highest that the running balance has been.
     """
-    rows = history.select(*model.KEY, "merchant_id", "batch_id", F.when(is_live(), model.payout()).alias("payout"))
-    spans = rows.withColumn("replaced_in", F.lead("batch_id").over(in_batch_order(model.KEY))).where("payout != 0")
-    entries = spans.selectExpr("merchant_id", "stack(2, batch_id, payout, replaced_in, -payout) AS (batch_id, entry)")
-    changes = entries.where("batch_id IS NOT NULL").groupBy("merchant_id", "batch_id").agg(F.sum("entry").alias("net"))
-    return changes.where("net != 0").select(
+    days = model.as_state(model.daily_winners(deliveries), "dt")
+    versions = state.unionByName(days, allowMissingColumns=True).withColumn("cents", model.payout_cents())
+    so_far = Window.partitionBy("merchant_id").orderBy("dt")
+    balances = (
+        payout_movements(versions, "dt")
+        .withColumn("balance", F.sum("cents").over(so_far))
+        .withColumn("paid", F.greatest(F.max("balance").over(so_far), F.lit(0)))
+    )
+    return balances.select(
         "merchant_id",
-        "batch_id",
-        F.col("net").cast("double").alias("payout_change"),
-        F.sum("net").over(Window.partitionBy("merchant_id").orderBy("batch_id")).cast("double").alias("net_payout"),
+        "dt",
+        from_cents("cents").alias("payout_change"),
+        from_cents(F.col("paid") - F.lag("paid", 1, 0).over(so_far)).alias("paid_amount"),
+        from_cents(F.col("paid") - F.col("balance")).alias("carried_debt"),
     )
 
 
 def compare_payouts(pinned: DataFrame, refreshed: DataFrame) -> DataFrame:
     """Each merchant's transactions and net payout in two states, and the change between them."""
     both = pinned.withColumn("is_pinned", F.lit(True)).unionByName(refreshed.withColumn("is_pinned", F.lit(False)))
-    sums = both.withColumn("payout", model.payout()).groupBy("merchant_id")
-    return sums.agg(
+    before, after = F.expr("sum(if(is_pinned, cents, 0))"), F.expr("sum(if(is_pinned, 0, cents))")
+    per_merchant = both.withColumn("cents", model.payout_cents()).groupBy("merchant_id")
+    return per_merchant.agg(
         F.expr("count_if(is_pinned) AS pinned_transactions"),
         F.expr("count_if(NOT is_pinned) AS refreshed_transactions"),
-        F.expr("double(sum(if(is_pinned, payout, 0))) AS pinned_payout"),
-        F.expr("double(sum(if(is_pinned, 0, payout))) AS refreshed_payout"),
-        F.expr("double(sum(if(is_pinned, 0, payout)) - sum(if(is_pinned, payout, 0))) AS payout_change"),
+        from_cents(before).alias("pinned_payout"),
+        from_cents(after).alias("refreshed_payout"),
+        from_cents(after - before).alias("payout_change"),
     )
 
 
@@ -89,7 +118,7 @@ def settlement_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     winners = model.winning_deliveries(read_input(spark, data_dir, "payment_events"))
     per_merchant = winners.groupBy("currency", "merchant_id").agg(*settlement_sums())
     levels = per_merchant.groupingSets([["currency", "merchant_id"], ["currency"]], "currency", "merchant_id")
-    sums = (F.sum(name).alias(name) for name in ("transactions", "completed_amount", "corrected_amount"))
+    sums = (F.sum(name).alias(name) for name in ("transactions", "completed_cents", "corrected_cents"))
     return with_net_payout(levels.agg((F.grouping("merchant_id") == 1).alias("is_total"), *sums))
 
 
@@ -99,6 +128,13 @@ def settlement_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return payout_changes(read_input(spark, data_dir, "transaction_history"))
 
 
+@job
+def merchant_daily_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out what each merchant is paid after each daily load, carrying refunds that exceed its sales as a debt."""
+    state, deliveries = read_input(spark, data_dir, "transaction_state"), read_input(spark, data_dir, "payment_events")
+    return daily_payouts(state, deliveries)
+
+
 @job
 def pinned_version_refresh(
     spark: SparkSession, data_dir: str, *, reader: str = "warehouse", output: str | None = None

@@ -109,6 +109,12 @@ def history_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def audit_history_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check, batch by batch, that every recorded change follows from the one before, so that old states are sound."""
+    return histories.audit_history(read_input(spark, data_dir, "transaction_history"), KEY)
+
+
 @job
 def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the state's commits in order, with readable times and the number of rows that each changed."""

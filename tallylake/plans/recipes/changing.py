@@ -13,10 +13,10 @@ from tallylake.jobs import job
 from tallylake.operators import history, merge
 from tallylake.operators.schema import conform
 from tallylake.plans.payments import model
-from tallylake.plans.payments.corrections import REFUND_RUN_TIME, refund_changes
 from tallylake.plans.payments.merges import upsert_by_arrival
 from tallylake.plans.payments.model import KEY
 from tallylake.plans.payments.quality import last_logged_events
+from tallylake.plans.payments.refunds import REFUND_RUN_TIME, refund_changes
 from tallylake.plans.trips.evolution import RATIO, with_ratio
 from tallylake.plans.trips.loading import DROPOFF, PICKUP, read_trips
 from tallylake.sources.folders import scratch_folder

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tallylake.functions import numbers, times
 from tallylake.functions.json_values import framed_object, parse_framed
-from tallylake.functions.money import exact_amount
+from tallylake.functions.money import from_cents, to_cents
 from tallylake.jobs import job
 from tallylake.plans.payments import model
-from tallylake.plans.payments.corrections import REFUND_RUN_TIME
+from tallylake.plans.payments.refunds import REFUND_RUN_TIME
 from tallylake.plans.trips.loading import PICKUP, read_trips
+from tallylake.sizing import spread
 from tallylake.sources.inputs import read_input
 
 
@@ -21,7 +22,7 @@ from tallylake.sources.inputs import read_input
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the event time of every feed line that has one, as it was written and as the instant that it means."""
     frame = parse_framed("line", "struct<event_timestamp: string>")
-    lines = read_input(spark, data_dir, "payment_lines").select("dt", frame.alias("frame"))
+    lines = spread(read_input(spark, data_dir, "payment_lines")).select("dt", frame.alias("frame"))
     written = lines.select("dt", framed_object(F.col("frame"))["event_timestamp"].alias("written")).dropna()
     return written.withColumn("event_timestamp", times.parse_instant("written"))
 
@@ -67,8 +68,8 @@ def conditional_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "transaction_state").select(
         *model.KEY,
         "merchant_id",
-        exact_amount("amount", model.is_sale()).cast("double").alias("completed_amount"),
-        exact_amount("amount", model.is_correction()).cast("double").alias("corrected_amount"),
+        from_cents(to_cents("amount", model.is_sale())).alias("completed_amount"),
+        from_cents(to_cents("amount", model.is_correction())).alias("corrected_amount"),
     )
 
 

@@ -10,18 +10,19 @@ from tallylake.functions.times import utc_hour
 from tallylake.jobs import job
 from tallylake.operators import schema as evolve
 from tallylake.plans.recipes.reading import scratch_name
+from tallylake.sizing import MIB
 from tallylake.sources.catalog import NamedTable
 from tallylake.sources.folders import scratch_folder
 from tallylake.sources.inputs import input_path, read_input
 from tallylake.sources.parquet import PartitionField
 from tallylake.tables import maintenance
-from tallylake.tables.versioned import Folder, VersionedTable
+from tallylake.tables.versioned import VersionedTable
 
 
 def _table_over(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
     """A table whose first version is an input's own files."""
     table = VersionedTable.create(spark, scratch_folder(spark), schemas.INPUT_TABLES[name])
-    return table.add(Folder(input_path(data_dir, name)))
+    return table.attach(input_path(data_dir, name))
 
 
 @job
@@ -64,7 +65,7 @@ def union_schema_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def compact_files(spark: SparkSession, data_dir: str, *, target_file_bytes: int = 50 * maintenance.MIB) -> DataFrame:
+def compact_files(spark: SparkSession, data_dir: str, *, target_file_bytes: int = 50 * MIB) -> DataFrame:
     """Merge the many small files of a history that was stored batch by batch, and return its unchanged rows."""
     history = read_input(spark, data_dir, "transaction_history")
     table = VersionedTable.create(spark, scratch_folder(spark), history.schema).replace_parts(history, "batch_id")

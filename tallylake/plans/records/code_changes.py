@@ -36,7 +36,7 @@ def commits_append_upsert(spark: SparkSession, data_dir: str, *, output: str | N
     root = f"{work_folder(spark, output)}/code_changes"
     table = VersionedTable.create_new(spark, root, schemas.CODE_CHANGE, identifier=["id"])
 
-    earlier = table.write_parts(fetches.where(F.col("load_no") < latest), "load_no")
+    earlier = table.write_parts(fetches.where(F.col("load_no") < latest), "load_no", gather=False)
     for load_no in sorted(earlier, key=int):
         table.add(earlier[load_no], load_no=int(load_no))
     require_equal("rows after the appends", table.read().count(), sum(sizes.values()) - sizes.get(latest, 0))

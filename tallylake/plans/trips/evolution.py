@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from tallylake.errors import SchemaError
-from tallylake.functions.money import reported_sum
+from tallylake.functions.money import sum_amounts
 from tallylake.functions.numbers import safe_ratio
 from tallylake.jobs import job
 from tallylake.operators import schema as evolve
@@ -63,7 +63,7 @@ def summarise_versions(table: VersionedTable) -> DataFrame:
             F.lit(version.operation).alias("operation"),
             F.count("*").alias("row_count"),
             F.count(RATIO).alias("rows_with_ratio"),
-            reported_sum("fare_amount").alias("fare_sum"),
+            sum_amounts("fare_amount").alias("fare_sum"),
         )
         for version in table.versions()
         if version.number > 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.money import exact_amount
+from tallylake.functions.money import from_cents, to_cents
 from tallylake.functions.times import utc_date
 from tallylake.jobs import job
 from tallylake.operators.audits import require_equal
@@ -20,8 +20,9 @@ from tallylake.plans.trips.loading import (
     read_trips,
 )
 from tallylake.session import run_together
+from tallylake.sizing import MIB
 from tallylake.sources.folders import work_folder
-from tallylake.tables.maintenance import MIB, SMALL_FILE_SHARE, column_bounds, compact_files, file_totals, list_files
+from tallylake.tables.maintenance import SMALL_FILE_SHARE, column_bounds, compact_files, file_totals, list_files
 from tallylake.tables.versioned import VersionedTable
 
 
@@ -37,7 +38,7 @@ def summarise_months(trips: DataFrame) -> DataFrame:
     return different.groupBy("source_month").agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("distinct_rows"),
-        F.sum(exact_amount("total_amount") * F.col("copies")).cast("double").alias("total_sum"),
+        from_cents(F.sum(to_cents("total_amount") * F.col("copies"))).alias("total_sum"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake import schemas
-from tallylake.functions.money import reported_sum
+from tallylake.functions.money import sum_amounts
 from tallylake.functions.times import utc_date, utc_hour
 from tallylake.jobs import job
 from tallylake.operators.ordering import number_rows
@@ -49,7 +49,7 @@ def split_first_month(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def append_months(table: VersionedTable, trips: DataFrame) -> None:
     """Append each monthly file's trips as a commit of its own, in order. The input is read once for all of them."""
-    for month, folder in table.write_parts(trips, "source_month").items():
+    for month, folder in table.write_parts(trips, "source_month", gather=False).items():
         table.add(folder, last_month=month)
 
 
@@ -73,7 +73,7 @@ def taxi_repartition_hourly(spark: SparkSession, data_dir: str, *, output: str |
     table = empty_trip_table(spark, output, BY_PICKUP_DAY).append(read_trips(spark, data_dir))
     change_partitioning(table, BY_PICKUP_HOUR)
     hour = utc_hour(PICKUP).alias("pickup_hour")
-    return list_partitions(table.read(), [hour], reported_sum("total_amount").alias("total_sum"))
+    return list_partitions(table.read(), [hour], sum_amounts("total_amount").alias("total_sum"))
 
 
 @job
@@ -87,7 +87,7 @@ def taxi_partition_evolution(spark: SparkSession, data_dir: str, *, output: str
     return per_vendor.agg(
         F.count_if(~partitioned).alias("old_layout_rows"),
         F.count_if(partitioned).alias("new_layout_rows"),
-        reported_sum("total_amount").alias("total_sum"),
+        sum_amounts("total_amount").alias("total_sum"),
     )
 
 

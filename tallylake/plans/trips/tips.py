@@ -8,17 +8,19 @@ rules out the trip's total.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.numbers import finite, is_finite
-from tallylake.functions.times import seconds_between, utc_clock
+from tallylake.functions.numbers import finite, floor_divide, is_finite
+from tallylake.functions.times import seconds_between
 from tallylake.jobs import job
 from tallylake.plans.trips.loading import DROPOFF, PICKUP, read_trips
 from tallylake.session import small_frame
+from tallylake.sizing import spread
 from tallylake.sources.folders import new_folder, work_folder
 from tallylake.tables.versioned import VersionedTable
 
@@ -42,22 +44,27 @@ _PLAIN_FEATURES = (
     "pulocationid",
     "dolocationid",
 )
-
-
-def _features() -> dict[str, Column]:
-    return {
-        **{name: F.col(name) for name in _PLAIN_FEATURES},
-        "pickup_hour": F.hour(utc_clock(PICKUP)),
-        "pickup_weekday": F.weekday(utc_clock(PICKUP)),
+# What tipping habits are taken to depend on. All of these have few values, so many trips share each combination.
+_HABITS = ("payment_type", "vendorid", "ratecodeid", "pickup_hour", "pickup_weekday", "fare_band")
+_RANKED = (*_PLAIN_FEATURES, "pickup_hour", "pickup_weekday", "trip_minutes")
+
+
+def _features(names: Sequence[str]) -> dict[str, Column]:
+    """Some features as doubles without nulls, each under its name with a leading underscore."""
+    hours = floor_divide(F.unix_seconds(PICKUP), 3_600)
+    derived = {
+        "pickup_hour": F.pmod(hours, 24),
+        # Days are counted from a Thursday, and Monday is 0.
+        "pickup_weekday": F.pmod(floor_divide(hours, 24) + 3, 7),
         "trip_minutes": seconds_between(PICKUP, DROPOFF) / 60,
+        "fare_band": F.floor(2 * F.log2(finite("fare_amount"))),
     }
+    values = {name: derived.get(name, F.col(name)).cast("double") for name in names}
+    return {f"_{name}": F.coalesce(finite(value), F.lit(_UNKNOWN)) for name, value in values.items()}
 
 
-def _with_features(trips: DataFrame) -> DataFrame:
-    known = {
-        f"_{name}": F.coalesce(finite(value.cast("double")), F.lit(_UNKNOWN)) for name, value in _features().items()
-    }
-    return VectorAssembler(inputCols=list(known), outputCol="features").transform(trips.withColumns(known)).drop(*known)
+def _assemble(rows: DataFrame, features: Iterable[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
 def _tipped_fare() -> Column:
@@ -73,15 +80,24 @@ def usable_trips(trips: DataFrame) -> DataFrame:
 
 
 def train_tip_model(usable: DataFrame, path: str) -> None:
-    """Fit the model to at least one usable trip and save it. A tip above the fare counts as equal to it."""
-    labelled = _with_features(usable).withColumn("label", F.least(F.col("tip_amount") / _tipped_fare(), F.lit(1.0)))
-    tree = DecisionTreeRegressor(maxDepth=5, minInstancesPerNode=30, predictionCol="tip_share", seed=1)
-    tree.fit(labelled.select("features", "label")).save(path)
+    """Fit the model to at least one usable trip and save it. A tip above the fare counts as equal to it.
+
+    All trips are first averaged per combination of features. Weighted by their counts, these few rows give the same
+    tree as the trips themselves, which are therefore read once and not once per level.
+    """
+    habits = _features(_HABITS)
+    share = F.least(F.col("tip_amount") / _tipped_fare(), F.lit(1.0))
+    cells = usable.withColumns(habits).groupBy(*habits).agg(F.avg(share).alias("label"), F.count("*").alias("trips"))
+    tree = DecisionTreeRegressor(
+        maxDepth=4, weightCol="trips", minWeightFractionPerNode=0.002, predictionCol="tip_share", seed=1
+    )
+    tree.fit(_assemble(cells, habits)).save(path)
 
 
 def predict_tips(usable: DataFrame, path: str) -> DataFrame:
     """Add a finite `predicted_tip_per_mile` from the saved model."""
-    scored = DecisionTreeRegressionModel.load(path).transform(_with_features(usable))
+    habits = _features(_HABITS)
+    scored = DecisionTreeRegressionModel.load(path).transform(_assemble(usable.withColumns(habits), habits))
     prediction = F.coalesce(finite(F.col("tip_share") * _tipped_fare() / F.col("trip_distance")), F.lit(0.0))
     return scored.select(*usable.columns, prediction.alias("predicted_tip_per_mile"))
 
@@ -101,12 +117,13 @@ def rank_tip_features(usable: DataFrame) -> list[tuple[str, float]]:
 
     The forest learns the logarithm of the tip, so that a few enormous tips do not decide the ranking.
     """
-    names = list(_features())
     if usable.isEmpty():
-        return [(name, 0.0) for name in sorted(names)]
+        return [(name, 0.0) for name in sorted(_RANKED)]
+    features = _features(_RANKED)
+    examples = usable.withColumns(features).select(*features, F.log1p("tip_amount").alias("label"))
+    labelled = _assemble(spread(examples), features)
     forest = RandomForestRegressor(numTrees=12, maxDepth=6, minInstancesPerNode=10, featureSubsetStrategy="0.7", seed=1)
-    fitted = forest.fit(_with_features(usable).select("features", F.log1p("tip_amount").alias("label")))
-    shares = zip(names, map(float, fitted.featureImportances.toArray()))
+    shares = zip(_RANKED, map(float, forest.fit(labelled).featureImportances.toArray()))
     return sorted(shares, key=lambda share: (-share[1], share[0]))
 
 

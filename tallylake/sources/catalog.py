@@ -14,9 +14,9 @@ from tallylake.errors import ConflictError
 from tallylake.functions import quoted
 from tallylake.operators.schema import conform
 from tallylake.schemas import columns
-from tallylake.session import default_settings
 from tallylake.sources.folders import qualified
-from tallylake.sources.parquet import PARTITIONED_WRITE_SETTINGS, WRITE_SETTINGS, Layout, partition_columns
+from tallylake.sources.parquet import Layout, partition_columns
+from tallylake.sources.writers import writing
 
 
 def _literal(text: str) -> str:
@@ -67,11 +67,9 @@ class NamedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Append rows, repeats included, matching columns by name."""
-        rows = conform(rows, self.read().schema)
-        if partitions := partition_columns(self.layout):
-            rows = rows.withColumns(partitions).hint("rebalance", *partitions)
-        with default_settings(self.spark, PARTITIONED_WRITE_SETTINGS if partitions else WRITE_SETTINGS):
-            rows.write.insertInto(self.name)
+        partitions = partition_columns(self.layout)
+        with writing(conform(rows, self.read().schema).withColumns(partitions), gather_by=list(partitions)) as writer:
+            writer.insertInto(self.name)
 
     def insert(self, rows: DataFrame) -> None:
         """Append rows, matching columns by position."""

@@ -21,6 +21,16 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def file_options(spark: SparkSession) -> dict[str, str]:
+    """Write options that spare a mounted file system Hadoop's hidden .crc twin of every file.
+
+    They have no bearing on HDFS or object stores, and a `fs.file.impl` that the user has chosen is left alone.
+    """
+    if spark._jsc.hadoopConfiguration().get("fs.file.impl") or spark.conf.get("fs.file.impl", None):
+        return {}
+    return {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path in full, with its scheme, so that it means the same wherever it is stored."""
     system, located = _locate(spark, path)

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.schemas import FEED_LINE
-from tallylake.session import default_settings, small_frame
+from tallylake.session import small_frame
 from tallylake.sources.folders import list_names
-from tallylake.sources.parquet import PARTITIONED_WRITE_SETTINGS
+from tallylake.sources.writers import writing
 
 
 def write_daily_lines(lines: DataFrame, root: str) -> None:
     """Add rows of (dt, line) to the dt=YYYY-MM-DD folders under `root`. A large day is split into several files."""
-    with default_settings(lines.sparkSession, PARTITIONED_WRITE_SETTINGS):
-        lines.select("dt", "line").hint("rebalance", "dt").write.mode("append").partitionBy("dt").text(root)
+    with writing(lines.select("dt", "line"), gather_by=["dt"]) as writer:
+        writer.mode("append").partitionBy("dt").text(root)
 
 
 def list_days(spark: SparkSession, root: str) -> list[date]:
@@ -33,23 +33,25 @@ def read_daily_lines(spark: SparkSession, root: str, days: Sequence[date]) -> Da
     return reader.text([f"{root}/dt={day}" for day in days], lineSep="\n").select("dt", "line")
 
 
-def watch_daily_lines(spark: SparkSession, root: str) -> DataFrame:
+def watch_daily_lines(spark: SparkSession, root: str, **options: object) -> DataFrame:
     """A stream of the (dt, line) rows of every file that arrives in a day's folder."""
-    return spark.readStream.schema("line string, dt date").text(root, lineSep="\n").select("dt", "line")
+    reader = spark.readStream.schema("line string, dt date").options(**options)
+    return reader.text(root, lineSep="\n").select("dt", "line")
 
 
 def write_documents(rows: DataFrame, path: str, rows_per_document: int = 10_000) -> None:
     """Export rows as files that each hold one JSON array spread over many lines, with null fields left out.
 
-    Such a file cannot be split by its readers, so the rows are dealt out to as many documents as they need.
+    Such a file cannot be split by its readers, so each task's rows are cut into as many documents as they need. They
+    are put in a fixed order first, so that a task that is run again cuts them in the same places.
     """
-    documents = max(1, -(-rows.count() // rows_per_document))
-    objects = rows.repartition(documents).select(
-        F.spark_partition_id().alias("document"), F.to_json(F.struct("*"), {"ignoreNullFields": "true"}).alias("json")
-    )
+    objects = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "true"}).alias("json"))
+    objects = objects.withColumn("order", F.xxhash64("json")).sortWithinPartitions("order")
+    objects = objects.withColumn("document", F.expr(f"monotonically_increasing_id() DIV {rows_per_document}"))
     body = F.array_join(F.collect_list("json"), ",\n  ")
     arrays = objects.groupBy("document").agg(F.concat(F.lit("[\n  "), body, F.lit("\n]")).alias("text"))
-    arrays.select("text").write.option("maxRecordsPerFile", 1).text(path)
+    with writing(arrays.select("text")) as writer:
+        writer.option("maxRecordsPerFile", 1).text(path)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

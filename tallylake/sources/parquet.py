@@ -21,16 +21,8 @@ from tallylake.operators.schema import as_stored, under_current_names
 from tallylake.schemas import columns
 from tallylake.session import default_settings
 from tallylake.sources.folders import written_parts
+from tallylake.sources.writers import writing
 
-WRITE_SETTINGS = {
-    # Unlike the default INT96, this type has statistics that let a scan skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-PARTITIONED_WRITE_SETTINGS = {
-    **WRITE_SETTINGS,
-    # Opening files costs more than filling them when there are many small partitions, so keep all cores busy.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-}
 _PART = "labelled"
 _PLAIN_NAME = r"[a-z0-9-][a-z0-9_.-]{0,63}"
 _NOT_ALPHANUMERIC = r"[^A-Za-z0-9]"
@@ -85,30 +77,28 @@ def partition_columns(layout: Layout) -> dict[str, Column]:
     return {field.name: field.of(F.col(field.source)) for field in layout}
 
 
-def _write(rows: DataFrame, path: str, partitions: dict[str, Column], rows_per_file: int | None = None) -> None:
-    """Rebalancing gives a small partition one file and splits a hot one among many tasks."""
-    if partitions:
-        rows = rows.withColumns(partitions).hint("rebalance", *partitions)
-    writer = rows.write.partitionBy(*partitions)
-    if rows_per_file:
-        writer = writer.option("maxRecordsPerFile", rows_per_file)
-    with default_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS if partitions else WRITE_SETTINGS):
-        writer.parquet(path)
-
-
 def write_parquet(rows: DataFrame, path: str, layout: Layout = (), rows_per_file: int | None = None) -> None:
     """Write rows to a folder that does not exist yet."""
-    _write(rows, path, partition_columns(layout), rows_per_file)
+    partitions = partition_columns(layout)
+    with writing(rows.withColumns(partitions), gather_by=list(partitions)) as writer:
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy(*partitions).parquet(path)
 
 
-def write_parts(rows: DataFrame, path: str, label: str, layout: Layout = (), keep_label: bool = True) -> dict[str, str]:
+def write_parts(
+    rows: DataFrame, path: str, label: str, layout: Layout = (), keep_label: bool = True, gather: bool = True
+) -> dict[str, str]:
     """Write one subfolder per value of the column `label` in a single job, and return their paths by `folder_name`.
 
-    Labels name units of work, such as days, batches or stages, so there are few of them.
+    Labels name units of work, such as days, batches or stages, so there are few of them. Turn `gather` off to save
+    the shuffle where each task holds only a few labels anyway. Rows that have a layout are always gathered.
     """
     is_plain = isinstance(rows.schema[label].dataType, DateType | IntegralType)
-    labelled = rows.withColumn(_PART, F.col(label) if is_plain else folder_name_of(F.col(label)))
-    _write(labelled if keep_label else labelled.drop(label), path, {_PART: F.col(_PART), **partition_columns(layout)})
+    partitions = {_PART: F.col(label) if is_plain else folder_name_of(F.col(label)), **partition_columns(layout)}
+    labelled = rows.withColumns(partitions) if keep_label else rows.withColumns(partitions).drop(label)
+    with writing(labelled, gather_by=list(partitions) if gather or layout else ()) as writer:
+        writer.partitionBy(*partitions).parquet(path)
     return {name.removeprefix(f"{_PART}="): f"{path}/{name}" for name in written_parts(rows.sparkSession, path)}
 
 
@@ -152,3 +142,8 @@ def read_time_range(
     for name, low, high in bounds:
         rows = rows.where(F.col(name) >= low if high is None else F.col(name).between(low, high))
     return under_current_names(rows, schema)
+
+
+def watch_parquet(spark: SparkSession, inbox: str, schema: StructType, **options: object) -> DataFrame:
+    """A stream of the Parquet files that arrive anywhere under a folder, oldest first."""
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(inbox)

@@ -35,7 +35,7 @@ def stream_merchant_settlement(
     spark: SparkSession, data_dir: str, *, waves: int = WAVES, output: str | None = None
 ) -> DataFrame:
     """Keep merchant payouts current from a stream, taking back a transaction's earlier share when it is corrected."""
-    deliveries = read_input(spark, data_dir, "payment_events").select(*sinks.SettlementSink.LEDGER.names)
+    deliveries = read_input(spark, data_dir, "payment_events")
     return replay_table(deliveries, F.unix_date("dt"), sinks.SettlementSink, work_folder(spark, output), waves)
 
 
@@ -53,7 +53,7 @@ def stream_correction_pairs(
     spark: SparkSession, data_dir: str, *, waves: int = WAVES, output: str | None = None
 ) -> DataFrame:
     """Raise an alert from the stream for each sale that is refunded, charged back or failed within three days."""
-    deliveries = read_input(spark, data_dir, "payment_events").select(*sinks.CorrectionAlertSink.SIDES.names, "dt")
+    deliveries = read_input(spark, data_dir, "payment_events")
     return replay_table(deliveries, F.unix_date("dt"), sinks.CorrectionAlertSink, work_folder(spark, output), waves)
 
 
@@ -63,5 +63,4 @@ def stream_history_replica(
 ) -> DataFrame:
     """Follow the change history as a stream, so that a reader's copy of the state refreshes itself."""
     history = read_input(spark, data_dir, "transaction_history")
-    changes = history.select("transaction_id", "batch_id", "op", *sinks.HistoryReplicaSink.VALUES.names)
-    return replay_table(changes, F.col("batch_id"), sinks.HistoryReplicaSink, work_folder(spark, output), waves)
+    return replay_table(history, F.col("batch_id"), sinks.HistoryReplicaSink, work_folder(spark, output), waves)

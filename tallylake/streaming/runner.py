@@ -3,21 +3,29 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Iterable, Mapping
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallylake.sizing import spread
 from tallylake.sources import parquet
 from tallylake.sources.folders import hand_over, new_folder, written_parts
-from tallylake.sources.json_files import watch_daily_lines, write_daily_lines
+from tallylake.sources.json_files import write_daily_lines
+from tallylake.tables.merged import MergedTable
 from tallylake.tables.versioned import VersionedTable
 
 
 class Sink(ABC):
-    """Applies micro-batches to tables under `root`, where the stream's progress is saved as well."""
+    """Applies micro-batches to tables under `root`, where the stream's progress is saved as well.
+
+    `INPUT` declares the columns that it needs of the arriving rows.
+    """
+
+    INPUT: ClassVar[StructType]
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, root
@@ -30,14 +38,18 @@ class Sink(ABC):
     def read(self) -> DataFrame:
         """The result so far."""
 
+    def watch(self, inbox: str, **options: object) -> DataFrame:
+        """The stream of files that arrive under a folder. Options such as `maxFilesPerTrigger` go to Spark's reader."""
+        return parquet.watch_parquet(self.spark, inbox, self.INPUT, **options)
+
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
-        """Start or resume the stream. Without a trigger it runs until it is stopped."""
+        """Start or resume any stream of `INPUT` rows. Without a trigger it runs until it is stopped."""
         writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.root}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Apply what has arrived since the last run, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+    def catch_up(self, inbox: str, **options: object) -> None:
+        """Apply the files that have arrived since the last run, then stop."""
+        self.start(self.watch(inbox, **options), availableNow=True).awaitTermination()
 
 
 def is_pending(table: VersionedTable, number: int) -> bool:
@@ -45,10 +57,16 @@ def is_pending(table: VersionedTable, number: int) -> bool:
     return number > table.head.properties.get("micro_batch", -1)
 
 
-def watch_parquet(spark: SparkSession, inbox: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that arrive anywhere under a folder, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(inbox)
+def append_once(table: VersionedTable, rows: DataFrame, number: int) -> None:
+    """Append a micro-batch's rows unless the table has them already."""
+    if is_pending(table, number):
+        table.append(rows, micro_batch=number)
+
+
+def upsert_once(table: MergedTable, rows: DataFrame, number: int) -> None:
+    """Merge a micro-batch's rows unless the table has them already."""
+    if is_pending(table.stored, number):
+        table.upsert(rows, micro_batch=number)
 
 
 def _wave(rows: DataFrame, position: Column, waves: int) -> Column:
@@ -57,29 +75,27 @@ def _wave(rows: DataFrame, position: Column, waves: int) -> Column:
     return F.lit(0) if low is None else F.floor((position - low) / (high - low + 1) * waves)
 
 
-def replay_table(
-    rows: DataFrame, position: Column, open_sink: Callable[[SparkSession, str], Sink], root: str, waves: int
-) -> DataFrame:
-    """Deliver rows as Parquet files in waves of ascending `position`, and return what a sink makes of them.
+def _deliver(spark: SparkSession, waves: Iterable[Mapping[str, str]], sink: type[Sink], root: str) -> DataFrame:
+    """Move each wave's named folders into the inbox. The stream stops after each, and a new sink resumes it."""
+    for wave in waves:
+        for name, folder in wave.items():
+            hand_over(spark, folder, f"{root}/inbox/{name}")
+        sink(spark, root).catch_up(f"{root}/inbox")
+    return sink(spark, root).read()
 
-    The stream is stopped after each wave, and a new sink resumes it from what is stored.
-    """
-    spark, inbox, outbox = rows.sparkSession, f"{root}/inbox", new_folder(root, "outbox")
-    parts = parquet.write_parts(rows.withColumn("wave", _wave(rows, position, waves)), outbox, "wave", keep_label=False)
-    for wave in sorted(parts, key=int):
-        hand_over(spark, parts[wave], f"{inbox}/wave-{wave}")
-        open_sink(spark, root).catch_up(watch_parquet(spark, inbox, rows.schema))
-    return open_sink(spark, root).read()
+
+def replay_table(rows: DataFrame, position: Column, sink: type[Sink], root: str, waves: int) -> DataFrame:
+    """Deliver rows as Parquet files in waves of ascending `position`, and return what a sink makes of them."""
+    outgoing = spread(rows.select(*sink.INPUT.names, _wave(rows, position, waves).alias("wave")))
+    parts = parquet.write_parts(outgoing, new_folder(root, "outbox"), "wave", keep_label=False, gather=False)
+    return _deliver(rows.sparkSession, ({f"wave-{wave}": parts[wave]} for wave in sorted(parts, key=int)), sink, root)
 
 
-def replay_lines(lines: DataFrame, open_sink: Callable[[SparkSession, str], Sink], root: str, waves: int) -> DataFrame:
+def replay_lines(lines: DataFrame, sink: type[Sink], root: str, waves: int) -> DataFrame:
     """Like `replay_table` for (dt, line) rows, which arrive as daily folders of JSON Lines."""
-    spark, inbox, outbox = lines.sparkSession, f"{root}/inbox", new_folder(root, "outbox")
+    outbox = new_folder(root, "outbox")
     write_daily_lines(lines, outbox)
-    days = written_parts(spark, outbox)
-    per_wave = max(1, -(-len(days) // waves))
-    for start in range(0, len(days), per_wave):
-        for day in days[start : start + per_wave]:
-            hand_over(spark, f"{outbox}/{day}", f"{inbox}/{day}")
-        open_sink(spark, root).catch_up(watch_daily_lines(spark, inbox))
-    return open_sink(spark, root).read()
+    days = written_parts(lines.sparkSession, outbox)
+    size = max(1, -(-len(days) // waves))
+    folders = ({day: f"{outbox}/{day}" for day in days[start : start + size]} for start in range(0, len(days), size))
+    return _deliver(lines.sparkSession, folders, sink, root)

@@ -10,20 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake import schemas
-from tallylake.functions.money import MONEY, exact_amount
+from tallylake.functions.money import CENTS, from_cents, to_cents
 from tallylake.functions.times import utc_date, utc_hour
 from tallylake.operators.dedupe import latest_per_key
 from tallylake.operators.history import is_live
 from tallylake.operators.joins import band_join
-from tallylake.operators.merge import unmatched
 from tallylake.plans.payments import model
 from tallylake.plans.payments.feed import accepted, faulty, screen_deliveries, screen_lines
-from tallylake.plans.payments.loader import STORED_STATE, state_table
 from tallylake.plans.payments.model import KEY
 from tallylake.plans.payments.settlement import with_net_payout
 from tallylake.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TIMESTAMP, columns
 from tallylake.session import cached, run_together
-from tallylake.streaming.runner import Sink, is_pending
+from tallylake.sizing import narrow_to_batch
+from tallylake.sources.json_files import watch_daily_lines
+from tallylake.streaming.runner import Sink, append_once, is_pending, upsert_once
 from tallylake.tables.merged import MergedTable
 from tallylake.tables.versioned import VersionedTable
 
@@ -33,25 +33,17 @@ def _summed(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
-def _append_once(table: VersionedTable, rows: DataFrame, number: int) -> None:
-    if is_pending(table, number):
-        table.append(rows, micro_batch=number)
-
-
-def _upsert_once(table: MergedTable, rows: DataFrame, number: int) -> None:
-    if is_pending(table.stored, number):
-        table.upsert(rows, micro_batch=number)
-
-
 class EventLogSink(Sink):
     """Appends each event once, as it first arrived. Days must not arrive before earlier ones."""
 
+    INPUT = schemas.DELIVERY
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.log = VersionedTable.create(spark, f"{root}/event_log", schemas.DELIVERY)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        _append_once(self.log, unmatched(model.first_deliveries(batch), self.log.read(), ["event_id"]), number)
+        append_once(self.log, model.unlogged_events(self.log.read(), batch), number)
 
     def read(self) -> DataFrame:
         return self.log.read()
@@ -60,17 +52,21 @@ class EventLogSink(Sink):
 class CurrentStateSink(Sink):
     """Keeps each transaction's newest event, in whatever order deliveries arrive."""
 
+    INPUT = schemas.DELIVERY
+    STATE = columns(schemas.STATE, dt=DATE, event_id=STRING)
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.state = state_table(VersionedTable.create(spark, f"{root}/state", STORED_STATE), model.EVENT_TIME_ORDER)
+        newest = partial(latest_per_key, keys=KEY, order_by=["last_updated_at", "event_id", "dt"])
+        self.state = MergedTable(VersionedTable.create(spark, f"{root}/state", self.STATE), newest)
         self.quarantine = VersionedTable.create(spark, f"{root}/quarantine", schemas.QUARANTINED_LINE)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         screened = screen_deliveries(batch)
         run_together(
             self.spark,
-            partial(_append_once, self.quarantine, faulty(screened), number),
-            partial(_upsert_once, self.state, model.as_state(accepted(screened), "dt", "event_id"), number),
+            partial(append_once, self.quarantine, faulty(screened), number),
+            partial(upsert_once, self.state, model.as_state(accepted(screened), "dt", "event_id"), number),
         )
 
     def read(self) -> DataFrame:
@@ -80,7 +76,7 @@ class CurrentStateSink(Sink):
 class SettlementSink(Sink):
     """Keeps merchant payouts. A delivery that wins its transaction takes back what the one before it had added."""
 
-    LEDGER = columns(
+    INPUT = columns(
         transaction_id=STRING,
         dt=DATE,
         event_timestamp=TIMESTAMP,
@@ -89,11 +85,11 @@ class SettlementSink(Sink):
         status=STRING,
         amount=DOUBLE,
     )
-    TOTALS = columns(merchant_id=STRING, transactions=LONG, completed_amount=MONEY, corrected_amount=MONEY)
+    TOTALS = columns(merchant_id=STRING, transactions=LONG, completed_cents=CENTS, corrected_cents=CENTS)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.ledger = MergedTable(VersionedTable.create(spark, f"{root}/ledger", self.LEDGER), model.winning_deliveries)
+        self.ledger = MergedTable(VersionedTable.create(spark, f"{root}/ledger", self.INPUT), model.winning_deliveries)
         totals = VersionedTable.create(spark, f"{root}/settlement", self.TOTALS)
         self.totals = MergedTable(totals, _summed("merchant_id"))
 
@@ -101,8 +97,8 @@ class SettlementSink(Sink):
         """The ledger is committed last, so a repeated batch is always compared with the ledger as it was before."""
         ledger = self.ledger.stored
         if is_pending(ledger, number):
-            offered = ledger.write(self.ledger.merge(batch.select(*self.LEDGER.names)))
-            _upsert_once(self.totals, self._adjustments(ledger.read_folders([offered]), ledger.read()), number)
+            offered = ledger.write(self.ledger.merge(batch.select(*self.INPUT.names)))
+            upsert_once(self.totals, self._adjustments(ledger.read_folders([offered]), ledger.read()), number)
             ledger.add(offered, micro_batch=number)
             self.ledger.compact_if_due()
 
@@ -112,26 +108,24 @@ class SettlementSink(Sink):
     @staticmethod
     def _adjustments(offered: DataFrame, unmerged_ledger: DataFrame) -> DataFrame:
         entry = F.struct(*model.ARRIVAL_ORDER, "merchant_id", "status", "amount")
-        pairs = offered.select(*KEY, entry.alias("new")).join(
-            unmerged_ledger.select(*KEY, entry.alias("old")), list(KEY), "left"
-        )
+        earlier = narrow_to_batch(unmerged_ledger, offered, KEY).select(*KEY, entry.alias("old"))
+        pairs = offered.select(*KEY, entry.alias("new")).join(earlier, list(KEY), "left")
         winning = latest_per_key(pairs, KEY, ["old"]).where("old IS NULL OR new > old")
         moves = winning.selectExpr("stack(2, 1, new, -1, old) AS (sign, entry)").where("entry IS NOT NULL")
-        signed = F.col("sign") * F.col("amount")
-        return moves.select("sign", "entry.*").select(
+        signed = moves.selectExpr("sign", "entry.merchant_id", "entry.status", "sign * entry.amount AS amount")
+        return signed.select(
             "merchant_id",
             F.col("sign").alias("transactions"),
-            exact_amount(signed, model.is_sale()).alias("completed_amount"),
-            exact_amount(signed, model.is_correction()).alias("corrected_amount"),
+            to_cents("amount", model.is_sale()).alias("completed_cents"),
+            to_cents("amount", model.is_correction()).alias("corrected_cents"),
         )
 
 
 class HourlyVolumeSink(Sink):
     """Counts raw feed lines per event hour and payment method. Late lines are added to the hour that they belong to."""
 
-    VOLUME = columns(
-        event_hour=TIMESTAMP, payment_method=STRING, deliveries=LONG, late_deliveries=LONG, amount_sum=MONEY
-    )
+    INPUT = schemas.FEED_LINE
+    VOLUME = columns(event_hour=TIMESTAMP, payment_method=STRING, deliveries=LONG, late_deliveries=LONG, cents=CENTS)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -139,6 +133,10 @@ class HourlyVolumeSink(Sink):
         self.volume = MergedTable(stored, _summed("event_hour", "payment_method"))
         self.quarantine = VersionedTable.create(spark, f"{root}/quarantine", schemas.QUARANTINED_LINE)
 
+    def watch(self, inbox: str, **options: object) -> DataFrame:
+        """The lines of the JSON files that arrive in the dt=YYYY-MM-DD folders under a folder."""
+        return watch_daily_lines(self.spark, inbox, **options)
+
     def apply(self, batch: DataFrame, number: int) -> None:
         needed = (*schemas.QUARANTINED_LINE.names, "event_timestamp", "payment_method", "amount")
         with cached(screen_lines(batch).select(*needed)) as screened:
@@ -147,22 +145,22 @@ class HourlyVolumeSink(Sink):
                 "payment_method",
                 F.lit(1).alias("deliveries"),
                 F.when(F.col("dt") > utc_date("event_timestamp"), 1).otherwise(0).alias("late_deliveries"),
-                exact_amount("amount").alias("amount_sum"),
+                to_cents("amount").alias("cents"),
             )
             run_together(
                 self.spark,
-                partial(_append_once, self.quarantine, faulty(screened), number),
-                partial(_upsert_once, self.volume, figures, number),
+                partial(append_once, self.quarantine, faulty(screened), number),
+                partial(upsert_once, self.volume, figures, number),
             )
 
     def read(self) -> DataFrame:
-        return self.volume.read().withColumn("amount_sum", F.col("amount_sum").cast("double"))
+        return self.volume.read().withColumn("amount_sum", from_cents("cents")).drop("cents")
 
 
 class CorrectionAlertSink(Sink):
     """Appends one alert for each sale and each event that undoes it soon after, whichever of the two arrives first."""
 
-    SIDES = columns(transaction_id=STRING, event_id=STRING, event_timestamp=TIMESTAMP, status=STRING)
+    INPUT = columns(transaction_id=STRING, event_id=STRING, event_timestamp=TIMESTAMP, status=STRING)
     ALERTS = columns(
         transaction_id=STRING,
         completed_event_id=STRING,
@@ -175,16 +173,16 @@ class CorrectionAlertSink(Sink):
     def __init__(self, spark: SparkSession, root: str, within: timedelta = timedelta(hours=72)) -> None:
         super().__init__(spark, root)
         self.within = within
-        self.seen = VersionedTable.create(spark, f"{root}/seen_events", self.SIDES)
+        self.seen = VersionedTable.create(spark, f"{root}/seen_events", self.INPUT)
         self.alerts = VersionedTable.create(spark, f"{root}/alerts", self.ALERTS)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """A pair is new if either of its events is. They count as seen only once their alerts are stored."""
         if is_pending(self.seen, number):
-            old = self.seen.read()
-            relevant = batch.select(*self.SIDES.names).where(model.is_sale() | model.undoes_sale()).dropna().distinct()
-            fresh = self.seen.write(relevant.join(old, self.SIDES.names, "left_anti"))
-            _append_once(self.alerts, self._new_pairs(old, self.seen.read_folders([fresh])), number)
+            old = narrow_to_batch(self.seen.read(), batch, KEY)
+            relevant = batch.select(*self.INPUT.names).where(model.is_sale() | model.undoes_sale()).dropna().distinct()
+            fresh = self.seen.write(relevant.join(old, self.INPUT.names, "left_anti"))
+            append_once(self.alerts, self._new_pairs(old, self.seen.read_folders([fresh])), number)
             self.seen.add(fresh, micro_batch=number)
 
     def read(self) -> DataFrame:
@@ -211,6 +209,7 @@ class HistoryReplicaSink(Sink):
     """Follows the change history. A deleted transaction keeps a marked row, so that a late change cannot revive it."""
 
     VALUES = columns(merchant_id=STRING, status=STRING, amount=DOUBLE)
+    INPUT = columns(columns(transaction_id=STRING, batch_id=LONG, op=STRING), VALUES)
     REPLICA = columns(columns(transaction_id=STRING, batch_id=LONG, deleted=BOOLEAN), VALUES, changes_seen=LONG)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -220,7 +219,7 @@ class HistoryReplicaSink(Sink):
     def apply(self, batch: DataFrame, number: int) -> None:
         values = (F.when(is_live(), F.col(name)).alias(name) for name in self.VALUES.names)
         changes = batch.select(*KEY, "batch_id", (~is_live()).alias("deleted"), *values, F.lit(1).alias("changes_seen"))
-        _upsert_once(self.replica, changes, number)
+        upsert_once(self.replica, changes, number)
 
     def read(self) -> DataFrame:
         return self.replica.read()
@@ -230,3 +229,13 @@ class HistoryReplicaSink(Sink):
         last = F.max(F.struct("batch_id", "deleted", *cls.VALUES.names))
         merged = rows.groupBy(*KEY).agg(last.alias("last"), F.sum("changes_seen").alias("changes_seen"))
         return merged.select(*KEY, "last.*", "changes_seen")
+
+
+SINKS: dict[str, type[Sink]] = {
+    "event_log": EventLogSink,
+    "current_state": CurrentStateSink,
+    "merchant_settlement": SettlementSink,
+    "hourly_volume": HourlyVolumeSink,
+    "correction_pairs": CorrectionAlertSink,
+    "history_replica": HistoryReplicaSink,
+}

@@ -16,7 +16,7 @@ from tallylake.operators.dedupe import latest_per_key
 from tallylake.operators.history import apply_changes, collapse_history, compare_batches, state_at_batch
 from tallylake.schemas import LONG, STRING, TIMESTAMP, columns
 from tallylake.session import run_together
-from tallylake.tables.versioned import Folder, VersionedTable
+from tallylake.tables.versioned import VersionedTable
 
 
 @dataclass
@@ -140,7 +140,7 @@ class TrackedTable:
     def start_from(self, path: str) -> TrackedTable:
         """Let existing Parquet files, as they lie, be the state as of the history's last batch, if it has none yet."""
         if not self.state.head.folders:
-            self.state.add(Folder(path), last_batch=self.history.last_batch)
+            self.state.attach(path, last_batch=self.history.last_batch)
         return self
 
     def catch_up(self) -> None:

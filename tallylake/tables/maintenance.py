@@ -15,7 +15,6 @@ from tallylake.sources.folders import qualified
 from tallylake.sources.parquet import PartitionField
 from tallylake.tables.versioned import Folder, VersionedTable
 
-MIB = 1024 * 1024
 # A file below this share of the target size is worth merging with others.
 SMALL_FILE_SHARE = 0.75
 

@@ -8,8 +8,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from tallylake.sizing import estimated_bytes
 from tallylake.tables.versioned import VersionedTable
 
+_FULL_REWRITE_SHARE = 0.25
+
 
 @dataclass
 class MergedTable:
@@ -40,5 +43,12 @@ class MergedTable:
             self.stored.overwrite(self.read(), "compact")
 
     def compact_if_due(self) -> None:
-        if len(self.stored.head.folders) > self.max_folders:
+        """Keep the folders few. While the recent batches are small beside the first folder, only they are rewritten."""
+        folders = self.stored.head.folders
+        if len(folders) <= self.max_folders:
+            return
+        base, recent = self.stored.read_folders(folders[:1]), self.stored.read_folders(folders[1:])
+        if estimated_bytes(recent) < _FULL_REWRITE_SHARE * estimated_bytes(base):
+            self.stored.commit("compact", folders=(folders[0], self.stored.write(self.merge(recent))))
+        else:
             self.compact()
