@@ -49,13 +49,15 @@ def session_with(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSessi
 def default_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the user has left unset.
 
-    Blocks may overlap in several threads; a setting is withdrawn when the last of them ends.
+    Blocks may overlap, also in several threads. The first to apply a setting decides its value, and it is withdrawn
+    when the last of them ends.
     """
     with _settings_lock:
         held = [key for key in settings if _open_blocks[id(spark), key] or spark.conf.get(key, None) is None]
         for key in held:
+            if not _open_blocks[id(spark), key]:
+                spark.conf.set(key, str(settings[key]))
             _open_blocks[id(spark), key] += 1
-            spark.conf.set(key, str(settings[key]))
     try:
         yield
     finally:

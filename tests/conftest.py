@@ -3,12 +3,17 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from tallylake.session import build_session
 from tests.odd_tables import OddTables
 from tests.support import write_inputs
 
+# Every example runs Spark jobs, so there are few of them, each with many rows.
+hypothesis.settings.register_profile("spark", max_examples=8, deadline=None, derandomize=True, database=None)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -49,4 +54,12 @@ def data_dir(request, tmp_path_factory) -> str:
     """Each of three data folders in turn: ordinary tables, awkward ones, and ones without rows."""
     if request.param == "sample":
         return str(request.getfixturevalue("data_root") / "sf0.001")
-    return request.getfixturevalue("odd_dir") if request.param == "odd" else write_inputs(tmp_path_factory.mktemp("none"))
+    if request.param == "odd":
+        return request.getfixturevalue("odd_dir")
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def root(tmp_path) -> str:
+    """A place for one test's tables."""
+    return str(tmp_path / "tables")

@@ -20,7 +20,7 @@ ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 0.125, -0.125, -7
 ODD_TEXTS = [None, "", " ", "a/b=c%20+*", "Ärger", "\U0001f600", "￮", "__HIVE_DEFAULT_PARTITION__"]
 DAYS = [date(2025, 12, 31), *(date(2026, 1, day) for day in (1, 2, 19, 20, 21, 22, 30)), date(2026, 2, 3)]
 BATCHES = [1, 2, 4, 7, 8, 12, 13]
-BROKEN_LINES = ["", " \t", "null", "42", '"ping"', "[]", "{}", "timeout", '{"event_id": "e', '{"event_id": "x"} and more']
+BROKEN_LINES = ["", " \t", "null", "42", '"ping"', "[]", "{}", "timeout", '{"event_id": "e', '{"event_id": "x"} more']
 
 
 class OddTables:
@@ -102,13 +102,14 @@ class OddTables:
 
     def commits(self) -> list[dict]:
         tags = {2: {"pinned.by": "warehouse"}, 5: {"source.day": "2025-12-15"}, 9: {"pinned.by": "warehouse"}}
+        untagged = [None, {}, {"pinned.by": None}]
         return [
             {
                 "batch_id": batch_id,
                 "parent_batch_id": batch_id - 1 or None,
                 "committed_ms": 1_765_000_000_999 + batch_id * 86_400_000,
                 "operation": "overwrite",
-                "summary": tags.get(batch_id) or self.pick([{"wap.id": "job_01"}], [None, {}, {"pinned.by": None}], 0.6),
+                "summary": tags.get(batch_id) or self.pick([{"wap.id": "job_01"}], untagged, 0.6),
             }
             for batch_id in (1, 2, 3, 4, 5, 8, 9, 12, 13, 15)
         ]
@@ -143,7 +144,7 @@ class OddTables:
         boroughs = ["Manhattan", "Manhattan", "Queens", "Brooklyn", "Bronx"]
         texts = [*ODD_TEXTS, "007", 'A "B" AVENUE FROM C\r\nTO\\D']
         changes = [
-            {"id": key, "name": self.pick(["Fix"], ["fix"]), "state": "Open", "additions": 1, "deletes": 0, "load_no": no}
+            dict(id=key, name=self.pick(["Fix"], ["fix"]), state="Open", additions=1, deletes=0, load_no=no)
             for no in (2, 9, 10, 11)
             for key in self.random.sample(range(40), 15)
         ]
@@ -161,7 +162,7 @@ class OddTables:
             for _ in range(60)
         ]
         requests = [
-            {"request_id": no, "transaction_id": self.pick([self.transaction()]), "requested_at": self.time("2025-12-20")}
+            dict(request_id=no, transaction_id=self.pick([self.transaction()]), requested_at=self.time("2025-12-20"))
             for no in range(60)
         ]
         return {

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallylake.schemas import INPUT_TABLES
 
@@ -20,6 +22,47 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def january(day: int) -> date:
+    return date(2026, 1, day)
+
+
+def delivery(day: int, event_id: str, transaction_id: str | None, status: str, happened: str, **others) -> dict:
+    """A made-up delivery on a day of January 2026, of an event that happened at a time like '01T10:00' that month."""
+    return {
+        "dt": january(day),
+        "event_id": event_id,
+        "transaction_id": transaction_id,
+        "event_type": status,
+        "status": status,
+        "event_timestamp": utc(f"2026-01-{happened}"),
+        **others,
+    }
+
+
+def frame_of(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
+    """Rows given as mappings, with nulls in the columns that they leave out."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
+def write_feed(folder: Path, deliveries: Iterable[Mapping]) -> str:
+    """Add deliveries to the JSON Lines file in each one's daily folder."""
+    for row in deliveries:
+        fields = {name: value for name, value in row.items() if name != "dt"}
+        (day := folder / f"dt={row['dt']}").mkdir(parents=True, exist_ok=True)
+        with (day / "events.jsonl").open("a", encoding="utf-8") as file:
+            print(json.dumps(fields, default=datetime.isoformat), file=file)
+    return str(folder)
+
+
+def data_files(root: str | Path) -> set[Path]:
+    return {path for path in Path(root).rglob("*.parquet") if path.is_file()}
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, with the details of every step."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a data folder. Columns that a row leaves out are null, and tables that are left out are empty."""
     folder.mkdir(parents=True, exist_ok=True)

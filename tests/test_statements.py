@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallylake.jobs import all_jobs
 from tallylake.plans.trips import files, loading
 from tallylake.statements import statement, statement_of
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
+# Joins of every row with every row, Python functions, and ordered windows over a whole table.
+UNSCALABLE_STEPS = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|windowspecdefinition\([^,]* NULLS ")
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_statement(spark, data_dir, name):
     job = STATED_JOBS[name]
-    assert_matches_sql(job(spark, data_dir), data_dir, statement_of(job))
+    result = job(spark, data_dir)
+    assert_matches_sql(result, data_dir, statement_of(job))
+    assert not UNSCALABLE_STEPS.search(plan_of(result))
 
 
 @pytest.mark.parametrize(
