@@ -71,6 +71,14 @@ def _lookup(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return _deliver(_state(spark, arguments).where(F.col("transaction_id").isin(arguments.transactions)), arguments)
 
 
+def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Run Spark SQL over the loaded tables, which are named state, event_log, quarantine and load_status."""
+    _state(spark, arguments).createOrReplaceTempView("state")
+    for name in ("event_log", "quarantine", "load_status"):
+        VersionedTable.open(spark, f"{arguments.tables}/{name}").read().createOrReplaceTempView(name)
+    return _deliver(spark.sql(arguments.statement), arguments)
+
+
 def _refund(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Mark transactions as refunded in the loaded state, and print the number of the new version."""
     requests = small_frame(spark, [(name,) for name in arguments.transactions], "transaction_id string")
@@ -177,6 +185,7 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--keep-going", action="store_true", help="pass over days that cannot be read")
     command(_settle, loaded, earlier, result)
     command(_lookup, loaded, earlier, result).add_argument("transactions", nargs="+", metavar="TRANSACTION_ID")
+    command(_query, loaded, earlier, result).add_argument("statement", metavar="SQL")
     refund = command(_refund, loaded)
     refund.add_argument("transactions", nargs="*", metavar="TRANSACTION_ID")
     refund.add_argument("--requests", metavar="PARQUET", help="a table with a column transaction_id")

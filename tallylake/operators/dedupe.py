@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_TOP_SHARDS = 256
+from tallylake.sizing import task_shard
 
 
 def _first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
@@ -35,7 +35,7 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], c
     With few keys and very many input tasks, even the tasks' own winners would swamp one reducer. They are
     narrowed down in shards first.
     """
-    sharded = rows.withColumn("_shard", F.spark_partition_id() % _TOP_SHARDS)
+    sharded = rows.withColumn("_shard", task_shard())
     finalists = _first_rows(sharded, [*keys, "_shard"], order, count, rank).drop("_shard")
     return _first_rows(finalists, keys, order, count, rank)
 

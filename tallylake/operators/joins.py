@@ -4,17 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions import is_true
 from tallylake.functions.numbers import floor_divide
 from tallylake.operators.ordering import ROWS_PER_TASK, running_max
 from tallylake.session import run_together
 from tallylake.sizing import HotKeys
 
 
+def look_back(
+    rows: DataFrame, keys: Sequence[str], time: str, asks: Column, match: Column, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """The rows that ask, each with the greatest `match` among its key's other rows at or before its time.
+
+    `match` is a struct: the fields that decide come first and the wanted values follow. It is null without such a row,
+    and null keys and times never match. The work is that of a sort, also for a key that holds most of the rows.
+    """
+    offers = reduce(and_, map(F.isnotnull, [*keys, time]), ~is_true(asks))
+    timeline = rows.withColumns({"_asks": is_true(asks), "match": F.when(offers, match)})
+    return running_max(timeline, keys, [time, "_asks"], "match", rows_per_task).where("_asks").drop("_asks")
+
+
 def as_of_join(
     left: DataFrame,
     right: DataFrame,
@@ -24,19 +39,12 @@ def as_of_join(
     match: Column,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Add to each left row the greatest `match` among the right rows of its key at or before its time.
-
-    `match` is a struct over the right rows: the fields that decide come first and the wanted values follow. It is
-    null without such a row, and null keys and times never match. Both sides are sorted into one timeline, so the
-    work is that of a sort, also for a key that holds most rows of both.
-    """
-    offers = right.dropna(subset=[*keys, right_time]).select(
-        *keys, F.col(right_time).alias("_time"), F.lit(False).alias("_asks"), match.alias("match")
-    )
-    asks = left.withColumns({"_time": F.col(left_time), "_asks": F.lit(True)})
-    timeline = asks.unionByName(offers, allowMissingColumns=True)
-    answered = running_max(timeline, keys, ["_time", "_asks"], "match", rows_per_task)
-    return answered.where("_asks").select(*left.columns, "match")
+    """`look_back` from the rows of one frame to those of another, which are put on one timeline for it."""
+    asking = left.withColumns({"_time": F.col(left_time), "_left": F.lit(True)})
+    offered = right.select(*keys, F.col(right_time).alias("_time"), match.alias("match"))
+    timeline = asking.unionByName(offered, allowMissingColumns=True)
+    answered = look_back(timeline, keys, "_time", F.col("_left"), F.col("match"), rows_per_task)
+    return answered.select(*left.columns, "match")
 
 
 def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:

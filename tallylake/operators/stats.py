@@ -6,14 +6,13 @@ A statistic of a whole column is one row. It reaches the rows as a constant or a
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions import quoted
-from tallylake.functions.numbers import finite, is_finite, safe_ratio
+from tallylake.functions.numbers import is_finite, safe_ratio
 from tallylake.operators.merge import union_all
 from tallylake.sources.folders import checkpoint
 
@@ -161,28 +160,3 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         _profile(rows.select(*map(quoted, rows.columns[start : start + _COLUMNS_PER_PROFILE])), start + 1)
         for start in range(0, len(rows.columns), _COLUMNS_PER_PROFILE)
     )
-
-
-def sketch_columns(rows: DataFrame, names: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """One row per numeric column with its exact count and sketched distinct count and quartiles, from one pass."""
-    values = rows.select(*(finite(name).alias(name) for name in names))
-    sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            # Adding 0.0 turns -0.0 into 0.0 before it is hashed.
-            F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(F.col(name) + 0.0)), 12).alias("distinct"),
-            F.percentile_approx(name, [0.25, 0.5, 0.75], math.ceil(1 / rank_error)).alias("quartiles"),
-        )
-        for name in names
-    ]
-    return (
-        values.agg(F.array(*sketches).alias("sketches"))
-        .select(F.inline("sketches"))
-        .select(
-            "column_name",
-            "value_count",
-            F.hll_sketch_estimate("distinct").alias("distinct_values"),
-            *(F.get("quartiles", index).alias(name) for index, name in enumerate(("p25", "p50", "p75"))),
-        )
-    )

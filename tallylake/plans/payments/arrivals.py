@@ -9,6 +9,7 @@ from tallylake import schemas
 from tallylake.functions.money import from_cents, sum_cents
 from tallylake.functions.times import seconds_between, utc_date
 from tallylake.jobs import job
+from tallylake.operators.sketches import sketch_quantiles
 from tallylake.plans.payments import model
 from tallylake.sizing import narrow_to_keys
 from tallylake.sources.folders import checkpoint
@@ -119,17 +120,11 @@ def cutoff_losses(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def lag_quantiles(deliveries: DataFrame, rank_error: float = 0.0005) -> DataFrame:
+def lag_quantiles(deliveries: DataFrame) -> DataFrame:
     """Each day's sketched median, 95th and 99th percentile, and exact maximum, of the seconds from event to arrival."""
-    lags = deliveries.select("dt", seconds_between("event_timestamp", "ingested_at").alias("lag")).dropna()
-    per_day = lags.groupBy("dt").agg(
-        F.count("*").alias("deliveries"),
-        F.percentile_approx("lag", [0.5, 0.95, 0.99], round(1 / rank_error)).alias("quantiles"),
-        F.max("lag").alias("max_lag"),
-    )
-    return per_day.selectExpr(
-        "dt", "deliveries", "quantiles[0] AS p50_lag", "quantiles[1] AS p95_lag", "quantiles[2] AS p99_lag", "max_lag"
-    )
+    lags = deliveries.select("dt", seconds_between("event_timestamp", "ingested_at").alias("lag"))
+    per_day = sketch_quantiles(lags, ["dt"], "lag", {"p50_lag": 0.5, "p95_lag": 0.95, "p99_lag": 0.99})
+    return per_day.withColumnsRenamed({"value_count": "deliveries", "max_value": "max_lag"})
 
 
 @job

@@ -10,7 +10,7 @@ from tallylake.functions.money import from_cents, sum_cents, to_cents
 from tallylake.functions.times import seconds_between
 from tallylake.jobs import job
 from tallylake.operators.history import in_batch_order, is_live
-from tallylake.operators.joins import as_of_join
+from tallylake.operators.joins import as_of_join, look_back
 from tallylake.operators.merge import unmatched
 from tallylake.operators.ordering import number_per_key
 from tallylake.plans.payments import model
@@ -51,10 +51,8 @@ def audit_corrections(history: DataFrame) -> DataFrame:
 def match_originals(events: DataFrame) -> DataFrame:
     """Each refund and chargeback among distinct events, with the last sale of its transaction up to that time."""
     fields = ("event_timestamp", "event_id", "amount", "merchant_id")
-    # Both sides of the join come from these rows.
-    events = checkpoint(events.where(model.is_sale() | model.is_correction()).select(*KEY, "status", *fields))
-    corrections, sales = events.where(model.is_correction()), events.where(model.is_sale())
-    matched = as_of_join(corrections, sales, KEY, "event_timestamp", "event_timestamp", F.struct(*fields))
+    relevant = checkpoint(events.where(model.is_sale() | model.is_correction()).select(*KEY, "status", *fields))
+    matched = look_back(relevant, KEY, "event_timestamp", model.is_correction(), F.struct(*fields))
     return matched.select(
         "event_id",
         *KEY,

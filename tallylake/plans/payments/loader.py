@@ -63,7 +63,7 @@ class DayStatus(NamedTuple):
 
 def state_table(stored: VersionedTable) -> MergedTable:
     """A table of `STORED_STATE` rows in which the last day's row wins, and within a day the newest event."""
-    return MergedTable(stored, partial(latest_per_key, keys=model.KEY, order_by=_STORED_ORDER))
+    return MergedTable(stored, model.KEY, partial(latest_per_key, order_by=_STORED_ORDER))
 
 
 def open_state(spark: SparkSession, root: str) -> MergedTable:

@@ -55,20 +55,21 @@ def train_scorecard(sales: DataFrame, root: str) -> None:
 
     rate = (F.col("hits") + _PRIOR_SALES * overall) / (F.col("sales") + _PRIOR_SALES)
     weights = counts.where("value IS NOT NULL").withColumn("weight", F.log(rate / (1 - rate)) - base).drop("hits")
-    VersionedTable.create(sales.sparkSession, root, SCORECARD).overwrite(weights, "train", base_log_odds=base)
+    table = VersionedTable.create(sales.sparkSession, root, SCORECARD)
+    table.commit("train", {"base_log_odds": base}, folders=tuple(table.write_parts(weights, "feature").values()))
 
 
 def score_sales(sales: DataFrame, root: str) -> DataFrame:
     """Add the `risk`, between 0 and 1, that the stored scorecard gives each sale.
 
-    Spark broadcasts a feature's weights if it finds them small, and otherwise splits a hot merchant in the join.
+    Each feature's weights have their own files. Spark broadcasts those that it finds small, and otherwise splits a hot
+    merchant in the join.
     """
     scorecard = VersionedTable.open(sales.sparkSession, root)
-    weights = scorecard.read()
     scored = sales.withColumn("log_odds", F.lit(scorecard.head.properties["base_log_odds"]))
     for feature, value in _features().items():
-        own = weights.where(F.col("feature") == feature).select("value", "weight")
-        scored = scored.withColumn("value", value).join(own, "value", "left")
+        weights = scorecard.read_part(feature).select("value", "weight")
+        scored = scored.withColumn("value", value).join(weights, "value", "left")
         scored = scored.withColumn("log_odds", F.expr("log_odds + coalesce(weight, 0)")).drop("value", "weight")
     return scored.select(*sales.columns, (1 / (1 + F.exp(-F.col("log_odds")))).alias("risk"))
 

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from tallylake.functions.numbers import safe_ratio
 from tallylake.functions.times import utc_date
 from tallylake.jobs import job
+from tallylake.operators.sketches import distinct_sketch, estimate_distinct
 from tallylake.plans.payments import model
 from tallylake.sources.folders import work_folder
 from tallylake.sources.inputs import read_input
 from tallylake.tables.versioned import VersionedTable
 
-# A HyperLogLog sketch with 2 ** 12 registers takes at most 4 KiB and has a standard error of 1.6%.
-_SKETCH_BITS = 12
 _SKETCHED = {"customers": "customer_id", "transactions": "transaction_id"}
 
 
@@ -44,16 +43,13 @@ def weekly_correction_rates(events: DataFrame) -> DataFrame:
 
 def daily_sketches(deliveries: DataFrame) -> DataFrame:
     """Per merchant and day, a mergeable sketch of its customers and one of its transactions."""
-    # A sketch passes over empty strings, so each id gets a prefix.
-    sketches = (
-        F.hll_sketch_agg(F.concat(F.lit("#"), column), _SKETCH_BITS).alias(name) for name, column in _SKETCHED.items()
-    )
+    sketches = (distinct_sketch(column).alias(name) for name, column in _SKETCHED.items())
     return deliveries.groupBy("merchant_id", "dt").agg(*sketches)
 
 
 def estimate_reach(sketches: DataFrame, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
     """Each merchant's active days and estimated distinct customers and transactions, from `daily_sketches` alone."""
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHED)
+    estimates = (estimate_distinct(name).alias(name) for name in _SKETCHED)
     in_range = sketches.where(F.col("dt").between(str(first_day), str(last_day)))
     return in_range.groupBy("merchant_id").agg(F.count("*").alias("active_days"), *estimates)
 

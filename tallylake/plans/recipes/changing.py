@@ -17,10 +17,12 @@ from tallylake.plans.payments.merges import upsert_by_arrival
 from tallylake.plans.payments.model import KEY
 from tallylake.plans.payments.quality import last_logged_events
 from tallylake.plans.payments.refunds import REFUND_RUN_TIME, refund_changes
+from tallylake.plans.recipes.evolving import table_over
 from tallylake.plans.trips.evolution import RATIO, with_ratio
 from tallylake.plans.trips.loading import DROPOFF, PICKUP, read_trips
 from tallylake.sources.folders import scratch_folder
 from tallylake.sources.inputs import read_input
+from tallylake.tables.changes import update_rows
 from tallylake.tables.staging import StagingTable
 
 
@@ -51,11 +53,11 @@ def upsert_changed_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def update_where(spark: SparkSession, data_dir: str, *, run_time: datetime = REFUND_RUN_TIME) -> DataFrame:
-    """Respell statuses that are padded or in the wrong case, and stamp those rows with the time of the correction."""
+    """Respell a stored state's statuses that are padded or in the wrong case, and stamp those rows with the time."""
     respelled = F.upper(F.trim("status"))
     misspelled = ~model.has_known_status() & respelled.isin(*model.STATUSES)
-    state = read_input(spark, data_dir, "transaction_state")
-    return merge.update_where(state, misspelled, {"status": respelled, "last_updated_at": F.lit(run_time)})
+    table = table_over(spark, data_dir, "transaction_state")
+    return update_rows(table, misspelled, {"status": respelled, "last_updated_at": F.lit(run_time)}).read()
 
 
 @job

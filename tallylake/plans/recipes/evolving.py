@@ -19,7 +19,7 @@ from tallylake.tables import maintenance
 from tallylake.tables.versioned import VersionedTable
 
 
-def _table_over(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
+def table_over(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
     """A table whose first version is an input's own files."""
     table = VersionedTable.create(spark, scratch_folder(spark), schemas.INPUT_TABLES[name])
     return table.attach(input_path(data_dir, name))
@@ -38,21 +38,21 @@ def add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the code changes' existing files under clearer column names."""
-    table = _table_over(spark, data_dir, "code_commits")
+    table = table_over(spark, data_dir, "code_commits")
     return table.evolve(evolve.rename_columns(table.head.schema, {"name": "title", "deletes": "deletions"})).read()
 
 
 @job
 def widen_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the code changes' existing files with the fetch number widened from 32 to 64 bits."""
-    table = _table_over(spark, data_dir, "code_commits")
+    table = table_over(spark, data_dir, "code_commits")
     return table.evolve(evolve.widen_column(table.head.schema, "load_no", schemas.LONG)).read()
 
 
 @job
 def place_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the state's existing files with the status commented and moved to just after the key."""
-    table = _table_over(spark, data_dir, "transaction_state")
+    table = table_over(spark, data_dir, "transaction_state")
     commented = evolve.comment_column(table.head.schema, "status", "Decides how the transaction is settled")
     return table.evolve(evolve.place_column(commented, "status", after="transaction_id")).read()
 
@@ -60,7 +60,7 @@ def place_column(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def union_schema_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the old log by whatever columns the deliveries bring, append them, and read both as one table."""
-    table, deliveries = _table_over(spark, data_dir, "event_log"), read_input(spark, data_dir, "payment_events")
+    table, deliveries = table_over(spark, data_dir, "event_log"), read_input(spark, data_dir, "payment_events")
     return table.evolve(evolve.union_by_name(table.head.schema, deliveries.schema)).append(deliveries).read()
 
 
@@ -76,7 +76,7 @@ def compact_files(spark: SparkSession, data_dir: str, *, target_file_bytes: int
 @job
 def change_partitioning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the unpartitioned logs into hourly partitions, and count the rows of each."""
-    table = _table_over(spark, data_dir, "app_logs")
+    table = table_over(spark, data_dir, "app_logs")
     maintenance.change_partitioning(table, PartitionField("event_time", "hour"))
     return table.read().groupBy(utc_hour("event_time").alias("event_hour")).agg(F.count("*").alias("row_count"))
 

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from tallylake import schemas
 from tallylake.jobs import job
 from tallylake.operators.audits import audit_column_values
-from tallylake.operators.merge import delete_where, union_all
+from tallylake.operators.merge import union_all
 from tallylake.operators.schema import conform
 from tallylake.sources.catalog import NamedTable, create_namespace
 from tallylake.sources.folders import checkpoint, scratch_folder, work_folder
 from tallylake.sources.inputs import read_input
 from tallylake.sources.json_files import read_documents, write_documents
+from tallylake.tables.changes import delete_rows
 from tallylake.tables.versioned import VersionedTable
 
 # The borough whose permits are withdrawn, and those that must be left after that.
@@ -99,8 +100,7 @@ def permits_json_load(
 def permits_write_audit_publish(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Stage the deletion of one borough's permits, and publish it only if exactly the other four boroughs remain."""
     table, name = _published_permits(spark, data_dir, output), "withdraw_borough"
-    stage = table.create_branch(name)
-    stage.overwrite(delete_where(stage.read(), F.col("borough") == WITHDRAWN_BOROUGH), "delete")
+    stage = delete_rows(table.create_branch(name), F.col("borough") == WITHDRAWN_BOROUGH)
 
     while_staged = table.refresh().read()
     verdict = publish_if_boroughs_are(table, name, REMAINING_BOROUGHS)
@@ -116,8 +116,7 @@ def permits_abandon_branch(
 ) -> DataFrame:
     """Try a delete by borough pattern on a branch, compare it with the main table, and drop it unpublished."""
     table, name = _published_permits(spark, data_dir, output), "trial_delete"
-    branch = table.create_branch(name)
-    branch.overwrite(delete_where(branch.read(), F.col("borough").like(pattern)), "delete")
+    delete_rows(table.create_branch(name), F.col("borough").like(pattern))
 
     on_branch = checkpoint(count_boroughs(permits=table.open_branch(name).read()).toDF("surviving", "permits"))
     table.drop_branch(name)

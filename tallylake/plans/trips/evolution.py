@@ -14,6 +14,7 @@ from tallylake.operators import schema as evolve
 from tallylake.operators.audits import require_equal
 from tallylake.operators.merge import backfill_column, delete_where, union_all
 from tallylake.plans.trips.loading import BY_VENDOR, DROPOFF, PICKUP, append_months, empty_trip_table, read_trips
+from tallylake.tables.changes import delete_rows
 from tallylake.tables.versioned import VersionedTable
 
 RATIO = "fare_per_distance_unit"
@@ -95,7 +96,7 @@ def taxi_rollback(spark: SparkSession, data_dir: str, *, output: str | None = No
     rated = backfill_column(evolve.conform(table.read(), schema), RATIO, safe_ratio("fare_amount", "trip_distance"))
     table.overwrite(rated, "update", schema)
     for unwanted in (is_dear_or_long("trip_distance"), F.isnull(RATIO)):
-        table.overwrite(delete_where(table.read(), unwanted), "delete")
+        delete_rows(table, unwanted)
     return summarise_versions(table.rollback(loaded))
 
 

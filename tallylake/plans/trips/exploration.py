@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.jobs import job
 from tallylake.operators import stats
+from tallylake.operators.sketches import sketch_columns
 from tallylake.plans.trips.loading import PICKUP, read_trips, split_first_month
 from tallylake.session import small_frame
 from tallylake.sources.folders import work_folder
@@ -79,4 +80,4 @@ def taxi_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct count and the quartiles of each numeric trip column, in one pass and bounded memory."""
     trips = read_trips(spark, data_dir)
-    return stats.sketch_columns(trips, stats.double_columns(trips))
+    return sketch_columns(trips, stats.double_columns(trips))

@@ -120,8 +120,7 @@ def rank_tip_features(usable: DataFrame) -> list[tuple[str, float]]:
     if usable.isEmpty():
         return [(name, 0.0) for name in sorted(_RANKED)]
     features = _features(_RANKED)
-    examples = usable.withColumns(features).select(*features, F.log1p("tip_amount").alias("label"))
-    labelled = _assemble(spread(examples), features)
+    labelled = _assemble(usable.withColumns({**features, "label": F.log1p("tip_amount")}), features)
     forest = RandomForestRegressor(numTrees=12, maxDepth=6, minInstancesPerNode=10, featureSubsetStrategy="0.7", seed=1)
     shares = zip(_RANKED, map(float, forest.fit(labelled).featureImportances.toArray()))
     return sorted(shares, key=lambda share: (-share[1], share[0]))
@@ -154,6 +153,6 @@ def tip_per_mile_model(spark: SparkSession, data_dir: str, *, output: str | None
 @job
 def tip_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the trip features by how much they contribute to a random forest of the tip."""
-    shares = rank_tip_features(usable_trips(read_trips(spark, data_dir)))
+    shares = rank_tip_features(usable_trips(spread(read_trips(spark, data_dir))))
     ranked = [(name, share, rank) for rank, (name, share) in enumerate(shares, start=1)]
     return small_frame(spark, ranked, "feature string, importance double, importance_rank int")

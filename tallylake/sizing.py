@@ -16,9 +16,11 @@ MAX_BROADCAST_BYTES = 32 * MIB
 # Beyond this many, a key holds less than 0.05% of the rows and is handled like an ordinary one.
 MAX_HOT_KEYS = 2_000
 
+_DWARFING_RATIO = 8
 _ROW_GROUP_BYTES = 128 * MIB
 _ROW_OVERHEAD_BYTES = 32
 _SAMPLED_PER_HOT_KEY = 100
+_TASK_SHARDS = 256
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -26,13 +28,32 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores before costly work on each row. A large one is left as it is.
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores before costly work on each row, if it would leave most of them idle.
 
-    A Parquet row group cannot be split, so a table with fewer of them than there are cores leaves some idle.
+    That happens to small tables only, because a Parquet row group cannot be split. Large ones are not even looked at.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if MIB < estimated_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if not MIB < estimated_bytes(scan) < cores * _ROW_GROUP_BYTES:
+        return scan
+    busy_tasks = scan.select(F.spark_partition_id()).distinct().collect()
+    return scan.repartition(cores) if 2 * len(busy_tasks) < cores else scan
+
+
+def task_shard() -> Column:
+    """A salt that is the same for all rows of a task. It splits a group's reducer and costs the map side nothing."""
+    return F.spark_partition_id() % _TASK_SHARDS
+
+
+def dwarfs(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a table seems so much larger than a batch that sparing it a shuffle is worth a look at the batch."""
+    return estimated_bytes(stored.select(*keys)) >= _DWARFING_RATIO * estimated_bytes(batch.select(*keys))
+
+
+def broadcast_keys(rows: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame | None:
+    """The rows' keys, marked for a broadcast, if they are measured to fit in one; None if they do not."""
+    size = rows.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    return F.broadcast(rows.select(*keys)) if size <= max_bytes else None
 
 
 def narrow_to_keys(
@@ -40,21 +61,15 @@ def narrow_to_keys(
 ) -> DataFrame:
     """Some of the rows, among them all whose key is wanted: a filter to put before a join that does the exact work.
 
-    The wanted keys are measured. If they fit in a broadcast, the other rows are dropped in the scan and never shuffled.
-    If not, all rows are returned.
+    If the wanted keys fit in a broadcast, the other rows are dropped in the scan and never shuffled. If not, all stay.
     """
-    wanted = wanted.select(*keys)
-    size = wanted.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    if size > max_bytes:
-        return rows
-    return rows.join(F.broadcast(wanted), list(keys), "left_semi").select(*rows.columns)
-
-
-def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str], min_ratio: int = 8) -> DataFrame:
-    """`narrow_to_keys` for a table that grows batch by batch. It pays only once the table dwarfs the batch."""
-    if estimated_bytes(stored.select(*keys)) < min_ratio * estimated_bytes(batch.select(*keys)):
-        return stored
-    return narrow_to_keys(stored, batch, keys)
+    few = broadcast_keys(wanted, keys, max_bytes)
+    return rows if few is None else rows.join(few, list(keys), "left_semi").select(*rows.columns)
+
+
+def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`narrow_to_keys` for a table that grows batch by batch, once it has grown enough for that to pay."""
+    return narrow_to_keys(stored, batch, keys) if dwarfs(stored, batch, keys) else stored
 
 
 @dataclass(frozen=True)

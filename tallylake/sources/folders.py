@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.errors import ConflictError, TallylakeError
+from tallylake.session import SKEW_SETTINGS, default_settings
 
 _own_folders: set[str] = set()
 
@@ -56,7 +57,8 @@ def shared_root(spark: SparkSession) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them on shared storage, where they outlive any executor."""
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    with default_settings(rows.sparkSession, SKEW_SETTINGS):
+        return rows.checkpoint()
 
 
 def new_folder(parent: str, prefix: str) -> str:

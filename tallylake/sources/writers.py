@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tallylake.session import default_settings
+from tallylake.session import SKEW_SETTINGS, default_settings
 from tallylake.sizing import MIB, estimated_bytes
 from tallylake.sources.folders import file_options
 
@@ -23,7 +23,7 @@ def writing(rows: DataFrame, gather_by: Sequence[str] = ()) -> Iterator[DataFram
     """
     spark = rows.sparkSession
     # Unlike the default INT96, this type has statistics that let a scan skip row groups.
-    settings: dict[str, object] = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+    settings: dict[str, object] = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS", **SKEW_SETTINGS}
     if gather_by:
         share = estimated_bytes(rows) // spark.sparkContext.defaultParallelism
         settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = min(max(share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)

@@ -86,7 +86,7 @@ def _deliver(spark: SparkSession, waves: Iterable[Mapping[str, str]], sink: type
 
 def replay_table(rows: DataFrame, position: Column, sink: type[Sink], root: str, waves: int) -> DataFrame:
     """Deliver rows as Parquet files in waves of ascending `position`, and return what a sink makes of them."""
-    outgoing = spread(rows.select(*sink.INPUT.names, _wave(rows, position, waves).alias("wave")))
+    outgoing = spread(rows).select(*sink.INPUT.names, _wave(rows, position, waves).alias("wave"))
     parts = parquet.write_parts(outgoing, new_folder(root, "outbox"), "wave", keep_label=False, gather=False)
     return _deliver(rows.sparkSession, ({f"wave-{wave}": parts[wave]} for wave in sorted(parts, key=int)), sink, root)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -28,9 +28,9 @@ from tallylake.tables.merged import MergedTable
 from tallylake.tables.versioned import VersionedTable
 
 
-def _summed(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    """A merge that adds up all other columns per key."""
-    return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sum of every other column per key."""
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
 class EventLogSink(Sink):
@@ -57,8 +57,8 @@ class CurrentStateSink(Sink):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        newest = partial(latest_per_key, keys=KEY, order_by=["last_updated_at", "event_id", "dt"])
-        self.state = MergedTable(VersionedTable.create(spark, f"{root}/state", self.STATE), newest)
+        newest = partial(latest_per_key, order_by=["last_updated_at", "event_id", "dt"])
+        self.state = MergedTable(VersionedTable.create(spark, f"{root}/state", self.STATE), KEY, newest)
         self.quarantine = VersionedTable.create(spark, f"{root}/quarantine", schemas.QUARANTINED_LINE)
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -89,15 +89,16 @@ class SettlementSink(Sink):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.ledger = MergedTable(VersionedTable.create(spark, f"{root}/ledger", self.INPUT), model.winning_deliveries)
+        last_arrived = partial(latest_per_key, order_by=model.ARRIVAL_ORDER)
+        self.ledger = MergedTable(VersionedTable.create(spark, f"{root}/ledger", self.INPUT), KEY, last_arrived)
         totals = VersionedTable.create(spark, f"{root}/settlement", self.TOTALS)
-        self.totals = MergedTable(totals, _summed("merchant_id"))
+        self.totals = MergedTable(totals, ["merchant_id"], _add_up)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """The ledger is committed last, so a repeated batch is always compared with the ledger as it was before."""
         ledger = self.ledger.stored
         if is_pending(ledger, number):
-            offered = ledger.write(self.ledger.merge(batch.select(*self.INPUT.names)))
+            offered = ledger.write(self.ledger.merge(model.with_transaction(batch).select(*self.INPUT.names)))
             upsert_once(self.totals, self._adjustments(ledger.read_folders([offered]), ledger.read()), number)
             ledger.add(offered, micro_batch=number)
             self.ledger.compact_if_due()
@@ -130,7 +131,7 @@ class HourlyVolumeSink(Sink):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         stored = VersionedTable.create(spark, f"{root}/hourly_volume", self.VOLUME)
-        self.volume = MergedTable(stored, _summed("event_hour", "payment_method"))
+        self.volume = MergedTable(stored, ["event_hour", "payment_method"], _add_up)
         self.quarantine = VersionedTable.create(spark, f"{root}/quarantine", schemas.QUARANTINED_LINE)
 
     def watch(self, inbox: str, **options: object) -> DataFrame:
@@ -214,7 +215,7 @@ class HistoryReplicaSink(Sink):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.replica = MergedTable(VersionedTable.create(spark, f"{root}/replica", self.REPLICA), self._merge)
+        self.replica = MergedTable(VersionedTable.create(spark, f"{root}/replica", self.REPLICA), KEY, self._reduce)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         values = (F.when(is_live(), F.col(name)).alias(name) for name in self.VALUES.names)
@@ -225,10 +226,10 @@ class HistoryReplicaSink(Sink):
         return self.replica.read()
 
     @classmethod
-    def _merge(cls, rows: DataFrame) -> DataFrame:
+    def _reduce(cls, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         last = F.max(F.struct("batch_id", "deleted", *cls.VALUES.names))
-        merged = rows.groupBy(*KEY).agg(last.alias("last"), F.sum("changes_seen").alias("changes_seen"))
-        return merged.select(*KEY, "last.*", "changes_seen")
+        merged = rows.groupBy(*keys).agg(last.alias("last"), F.sum("changes_seen").alias("changes_seen"))
+        return merged.select(*keys, "last.*", "changes_seen")
 
 
 SINKS: dict[str, type[Sink]] = {

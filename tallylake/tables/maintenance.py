@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.errors import TallylakeError
 from tallylake.functions import ColumnOrName, quoted
 from tallylake.session import session_with
 from tallylake.sources.folders import qualified
@@ -55,8 +56,8 @@ def list_partitions(scan: DataFrame, partitions: Sequence[Column], *figures: Col
     return scan.groupBy(*partitions).agg(F.count("*").alias("row_count"), *figures, files)
 
 
-def _totals_by_folder(table: VersionedTable) -> dict[Folder, FileTotals]:
-    """`file_totals` for each of a table's folders that holds rows, from one pass over the files' footers."""
+def totals_by_folder(table: VersionedTable, where: Column | str = "true") -> dict[Folder, FileTotals]:
+    """`file_totals` for each of a table's folders that holds matching rows. For all rows only footers are read."""
     folders = table.head.folders
     if not folders:
         return {}
@@ -64,8 +65,12 @@ def _totals_by_folder(table: VersionedTable) -> dict[Folder, FileTotals]:
     # A scan reports its paths as URIs, in which a plus sign is not a space.
     path = F.url_decode(F.replace(F.concat("file_path", F.lit("/")), F.lit("+"), F.lit("%2B")))
     position = F.array_position(F.transform(prefixes, lambda prefix: path.startswith(prefix)), True)
-    totals = list_files(table.read()).groupBy(position).agg(F.count("*"), F.sum("size_bytes"), F.sum("record_count"))
-    return {folders[found - 1]: FileTotals(*figures) for found, *figures in totals.collect() if found}
+    files = list_files(table.read().where(where))
+    totals = files.groupBy(position).agg(F.count("*"), F.sum("size_bytes"), F.sum("record_count"))
+    by_position = {found: FileTotals(*figures) for found, *figures in totals.collect()}
+    if 0 in by_position:
+        raise TallylakeError(f"{by_position[0].files} files of {table.root} cannot be traced to any of its folders")
+    return {folders[found - 1]: by_position[found] for found in sorted(by_position)}
 
 
 def compact_files(table: VersionedTable, target_bytes: int) -> FileTotals:
@@ -74,7 +79,7 @@ def compact_files(table: VersionedTable, target_bytes: int) -> FileTotals:
     In an unpartitioned table the scan itself packs files into tasks of that size, so nothing is shuffled. Returns the
     table's totals from before.
     """
-    totals = _totals_by_folder(table)
+    totals = totals_by_folder(table)
     small = [each for each in totals if totals[each].size_bytes < SMALL_FILE_SHARE * target_bytes * totals[each].files]
     if sum(totals[each].files for each in small) > 1:
         packing = {

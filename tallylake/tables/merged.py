@@ -2,35 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallylake.sizing import estimated_bytes
-from tallylake.tables.versioned import VersionedTable
-
-_FULL_REWRITE_SHARE = 0.25
+from tallylake.sizing import broadcast_keys, dwarfs
+from tallylake.sources.parquet import read_parquet
+from tallylake.tables.versioned import Version, VersionedTable
 
 
 @dataclass
 class MergedTable:
-    """Batches are appended, and `merge` reduces them to one row per key when they are read or compacted.
+    """Batches are appended, and `reduce` brings them down to one row per key when they are read or compacted.
 
-    `merge` must give the same result however its input is ordered or pre-merged, as a latest row or a sum does.
+    `reduce` must give the same result however its input is ordered or pre-reduced, as a latest row or a sum does.
     Every folder holds a key at most once, so a table with one folder is plain Parquet that any engine can read.
     """
 
     stored: VersionedTable
-    merge: Callable[[DataFrame], DataFrame]
+    keys: Sequence[str]
+    reduce: Callable[[DataFrame, Sequence[str]], DataFrame]
     max_folders: int = 16
 
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Some rows of the table's shape, reduced to one per key."""
+        return self.reduce(rows, self.keys)
+
     def read(self, number: int | None = None) -> DataFrame:
-        """One row per key, at the head or at an earlier version."""
+        """One row per key, at the head or at an earlier version.
+
+        After a few small batches only the keys that they touch are merged, and the rest of the table is not shuffled.
+        """
         version = self.stored.head if number is None else self.stored.version(number)
-        rows = self.stored.read(number)
-        return self.merge(rows) if len(version.folders) > 1 else rows
+        if len(version.folders) <= 1:
+            return self.stored.read(number)
+        base, recent = self._base_and_recent(version)
+        if not dwarfs(base, recent, self.keys) or (touched := broadcast_keys(recent, self.keys)) is None:
+            return self.merge(base.union(recent))
+        # Keys are compared as structs, in which null equals null.
+        touched, same = touched.select(F.struct(*self.keys).alias("_key")), F.struct(*self.keys) == F.col("_key")
+        merged = self.merge(base.join(touched, same, "left_semi").union(recent))
+        return base.join(touched, same, "left_anti").unionByName(merged)
 
     def upsert(self, rows: DataFrame, **properties: Any) -> None:
         """Merge a batch into the table in one commit."""
@@ -44,11 +59,13 @@ class MergedTable:
 
     def compact_if_due(self) -> None:
         """Keep the folders few. While the recent batches are small beside the first folder, only they are rewritten."""
-        folders = self.stored.head.folders
-        if len(folders) <= self.max_folders:
+        head = self.stored.head
+        if len(head.folders) <= self.max_folders:
             return
-        base, recent = self.stored.read_folders(folders[:1]), self.stored.read_folders(folders[1:])
-        if estimated_bytes(recent) < _FULL_REWRITE_SHARE * estimated_bytes(base):
-            self.stored.commit("compact", folders=(folders[0], self.stored.write(self.merge(recent))))
-        else:
-            self.compact()
+        base, recent = self._base_and_recent(head)
+        kept, rewritten = (head.folders[:1], recent) if dwarfs(base, recent, self.keys) else ((), base.union(recent))
+        self.stored.commit("compact", folders=(*kept, self.stored.write(self.merge(rewritten))))
+
+    def _base_and_recent(self, version: Version) -> tuple[DataFrame, DataFrame]:
+        spark, paths = self.stored.spark, [folder.path for folder in version.folders]
+        return read_parquet(spark, paths[:1], version.schema), read_parquet(spark, paths[1:], version.schema)

@@ -30,10 +30,7 @@ class StagingTable:
 
     def read(self, stage_id: str | None = None) -> DataFrame:
         """The rows of one stage, or of all."""
-        if stage_id is None:
-            return self.stored.read()
-        label = folder_name(stage_id)
-        return self.stored.read_folders(folder for folder in self.stored.head.folders if folder.label == label)
+        return self.stored.read() if stage_id is None else self.stored.read_part(stage_id)
 
     def stage(self, changes: DataFrame, stage_id: str, base_batch_id: int, at: datetime | None = None) -> None:
         """Store changes under a name, with the batch that they were worked out from."""

@@ -49,14 +49,17 @@ def odd_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("odd"), **OddTables(seed=1).tables())
 
 
-@pytest.fixture(scope="session", params=["sample", "odd", "empty"])
-def data_dir(request, tmp_path_factory) -> str:
-    """Each of three data folders in turn: ordinary tables, awkward ones, and ones without rows."""
-    if request.param == "sample":
-        return str(request.getfixturevalue("data_root") / "sf0.001")
-    if request.param == "odd":
-        return request.getfixturevalue("odd_dir")
-    return write_inputs(tmp_path_factory.mktemp("empty"))
+@pytest.fixture(scope="session")
+def data_dirs(data_root, odd_dir, tmp_path_factory) -> dict[str, str]:
+    """Three data folders: ordinary tables, awkward ones, and ones without rows."""
+    empty_dir = write_inputs(tmp_path_factory.mktemp("empty"))
+    return {"sample": str(data_root / "sf0.001"), "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def data_dir(request, data_dirs) -> str:
+    """Each of the three in turn."""
+    return data_dirs[request.param]
 
 
 @pytest.fixture

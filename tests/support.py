@@ -100,10 +100,10 @@ def _same(found: object, expected: object) -> bool:
     return found == expected
 
 
-def _assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
+def _assert_same_rows(found: list[tuple], expected: list[tuple], where: str = "") -> None:
     for mine, theirs in zip(found, expected):
-        assert len(mine) == len(theirs) and all(map(_same, mine, theirs)), f"found {mine}, expected {theirs}"
-    assert len(found) == len(expected)
+        assert len(mine) == len(theirs) and all(map(_same, mine, theirs)), f"{where}found {mine}, expected {theirs}"
+    assert len(found) == len(expected), f"{where}found {len(found)} rows, expected {len(expected)}"
 
 
 def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
@@ -115,4 +115,4 @@ def assert_matches_sql(frame: DataFrame, data_dir: str | Path, statement: str) -
     """The frame has the columns, types and rows of a DuckDB statement over the tables in a folder."""
     found, expected = frame.toArrow(), run_sql(data_dir, statement)
     assert [(each.name, each.type) for each in found.schema] == [(each.name, each.type) for each in expected.schema]
-    _assert_same_rows(_tuples(found), _tuples(expected))
+    _assert_same_rows(_tuples(found), _tuples(expected), f"{data_dir}: ")

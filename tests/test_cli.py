@@ -37,6 +37,8 @@ def test_load_settle_refund_compare_and_roll_back(saved, root, tmp_path, capsys)
     assert saved("diff", *tables, "2", columns="transaction_id after_status") == [("t1", "REFUNDED")]
     assert saved("lookup", *tables, "t1", columns="status") == [("REFUNDED",)]
     assert saved("lookup", *tables, "t1", "--version", "2", columns="status") == [("COMPLETED",)]
+    unexplained = "SELECT event_id FROM event_log JOIN state USING (transaction_id) WHERE event_type != state.status"
+    assert saved("query", *tables, unexplained, columns="event_id") == [("e1",)]
 
     assert main(["rollback", *state, "2"]) == main(["compact", *tables]) == main(["expire", *state]) == 0
     assert saved("versions", *state, columns="version operation") == [(5, "compact"), (6, "expire")]

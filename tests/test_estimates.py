@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallylake import schemas
 from tallylake.operators.schema import conform
-from tallylake.operators.stats import sketch_columns
+from tallylake.operators.sketches import sketch_columns
 from tallylake.plans.payments import arrivals, quality, trends
 from tallylake.plans.recipes import evolving
 from tallylake.plans.trips import exploration, files, loading

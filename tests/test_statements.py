@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallylake.jobs import all_jobs
 from tallylake.plans.trips import files, loading
+from tallylake.session import run_together
 from tallylake.statements import statement, statement_of
 from tests.support import assert_matches_sql, plan_of
 
@@ -18,11 +20,13 @@ UNSCALABLE_STEPS = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|windo
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, data_dir, name):
-    job = STATED_JOBS[name]
-    result = job(spark, data_dir)
-    assert_matches_sql(result, data_dir, statement_of(job))
-    assert not UNSCALABLE_STEPS.search(plan_of(result))
+def test_job_matches_its_statement(spark, data_dirs, name):
+    def check(data_dir: str) -> None:
+        result = STATED_JOBS[name](spark, data_dir)
+        assert_matches_sql(result, data_dir, statement_of(STATED_JOBS[name]))
+        assert not UNSCALABLE_STEPS.search(plan_of(result))
+
+    run_together(spark, *(partial(check, data_dir) for data_dir in data_dirs.values()))
 
 
 @pytest.mark.parametrize(

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from tallylake.errors import ConflictError, SchemaError, VersionError
 from tallylake.operators.audits import fingerprint
 from tallylake.operators.dedupe import latest_per_key
+from tallylake.operators.schema import rename_columns
 from tallylake.sizing import MIB
 from tallylake.sources.parquet import PartitionField
 from tallylake.tables import maintenance
+from tallylake.tables.changes import delete_rows, update_rows
 from tallylake.tables.merged import MergedTable
 from tallylake.tables.versioned import VersionedTable
-from tests.support import assert_rows, data_files, utc
+from tests.support import assert_rows, data_files, plan_of, utc
 
 
 def ids(rows) -> list[int]:
@@ -110,6 +112,20 @@ def test_an_outdated_branch_is_refused_and_can_be_dropped_with_its_files(spark,
         table.open_branch("slow")
 
 
+@pytest.mark.parametrize("folder", ["plain", "a b+c%é"])
+def test_row_changes_rewrite_only_the_folders_that_they_touch(spark, tmp_path, folder):
+    table = VersionedTable.create_as(spark.range(2), str(tmp_path / folder)).append(spark.range(2, 5))
+    untouched = table.evolve(rename_columns(table.head.schema, {"id": "number"})).head.folders[0]
+    update_rows(table, F.col("number") == 3, {"number": F.lit(30)})
+    delete_rows(table, F.col("number") == 4)
+    assert untouched in table.head.folders
+    assert_rows(table.read(), zip([0, 1, 2, 30]))
+
+    files = data_files(tmp_path)
+    delete_rows(table, F.col("number") == 99)
+    assert data_files(tmp_path) == files and table.read().count() == 4
+
+
 def test_compaction_merges_small_files_and_leaves_large_ones(spark, root):
     noise = spark.range(60_000, numPartitions=1).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
     table = VersionedTable.create_as(noise, root)
@@ -129,16 +145,17 @@ def test_changing_the_partitioning_keeps_the_rows(root, table):
     assert ids(table.read()) == [0, 1]
 
 
-def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, root):
+def test_small_upserts_are_merged_without_rewriting_or_shuffling_a_large_table(spark, root):
     def batch(size: int, step: int):
-        return spark.range(size, numPartitions=1).withColumn("step", F.lit(step))
+        return spark.range(size, numPartitions=1).selectExpr("nullif(id, 0) AS id", f"{step} AS step")
 
     stored = VersionedTable.create_as(batch(50_000, 0), root)
     base = stored.head.folders[0]
-    table = MergedTable(stored, partial(latest_per_key, keys=["id"], order_by=["step"]), max_folders=2)
+    table = MergedTable(stored, ["id"], partial(latest_per_key, order_by=["step"]), max_folders=2)
     table.upsert(batch(2, 1))
     table.upsert(batch(1, 2))
     assert len(stored.head.folders) == 2 and base in stored.head.folders
+    assert "BroadcastHashJoin LeftAnti" in plan_of(table.read())
     assert_rows(table.read().groupBy("step").count(), [(0, 49_998), (1, 1), (2, 1)])
 
     table.upsert(batch(40_000, 3))
