@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,17 +12,24 @@ from pyspark.sql import functions as F
 from tallylake.functions import quoted
 
 MIB = 1024 * 1024
-MAX_BROADCAST_BYTES = 32 * MIB
 # Beyond this many, a key holds less than 0.05% of the rows and is handled like an ordinary one.
 MAX_HOT_KEYS = 2_000
+# About 200 MB as a broadcast, and enough for 67 million keys.
+MAX_FILTER_WORDS = 2**22
 
+_MIN_FILTER_WORDS = 2**14
+# At these loads about 2% and 16% of other keys pass a filter.
+_USUAL_KEYS_PER_WORD, _MAX_KEYS_PER_WORD = 6, 16
 _DWARFING_RATIO = 8
 _ROW_GROUP_BYTES = 128 * MIB
-_ROW_OVERHEAD_BYTES = 32
 _SAMPLED_PER_HOT_KEY = 100
 _TASK_SHARDS = 256
 
 
+def _hash_of(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys))})"
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate of a frame's size, which for a scan comes from that of its files. It runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -45,26 +52,52 @@ def task_shard() -> Column:
     return F.spark_partition_id() % _TASK_SHARDS
 
 
-def dwarfs(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a table seems so much larger than a batch that sparing it a shuffle is worth a look at the batch."""
-    return estimated_bytes(stored.select(*keys)) >= _DWARFING_RATIO * estimated_bytes(batch.select(*keys))
+@dataclass(frozen=True)
+class KeyFilter:
+    """A Bloom filter of some rows' keys, which lets all of them pass and few others. Null is a key like any other.
 
+    It is a table of 64-bit words. Each key sets three bits in one of them, so however many or long the keys are, no
+    more than `size` rows are broadcast. The rows that it filters are not shuffled.
+    """
+
+    source: DataFrame
+    keys: Sequence[str]
+    size: int
 
-def broadcast_keys(rows: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame | None:
-    """The rows' keys, marked for a broadcast, if they are measured to fit in one; None if they do not."""
-    size = rows.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    return F.broadcast(rows.select(*keys)) if size <= max_bytes else None
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], max_words: int = MAX_FILTER_WORDS) -> KeyFilter | None:
+        """Count the rows and size a filter for them; None if even the largest would let too many others pass."""
+        count = rows.count()
+        size = min(max(count // _USUAL_KEYS_PER_WORD, _MIN_FILTER_WORDS), max_words)
+        return cls(rows, keys, size) if count <= size * _MAX_KEYS_PER_WORD else None
 
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key may be one of the source's."""
+        return self._probe(rows, "left_semi")
 
-def narrow_to_keys(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """Some of the rows, among them all whose key is wanted: a filter to put before a join that does the exact work.
+    def stopped(self, rows: DataFrame) -> DataFrame:
+        """All other rows."""
+        return self._probe(rows, "left_anti")
 
-    If the wanted keys fit in a broadcast, the other rows are dropped in the scan and never shuffled. If not, all stay.
-    """
-    few = broadcast_keys(wanted, keys, max_bytes)
-    return rows if few is None else rows.join(few, list(keys), "left_semi").select(*rows.columns)
+    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
+        hashed = _hash_of(self.keys)
+        word = F.expr(f"shiftrightunsigned({hashed}, 18) % {self.size}")
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {start}) & 63))" for start in (0, 6, 12)))
+        # Equal numbers of different types have different hashes.
+        typed = self.source.select(*(F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys))
+        words = typed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), how)
+
+
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Some of the rows, among them all whose key is wanted: a filter to put before a join that does the exact work."""
+    key_filter = KeyFilter.of(wanted, keys)
+    return rows if key_filter is None else key_filter.passed(rows)
+
+
+def dwarfs(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a table seems so much larger than a batch that sparing it a shuffle is worth a look at the batch."""
+    return estimated_bytes(stored.select(*keys)) >= _DWARFING_RATIO * estimated_bytes(batch.select(*keys))
 
 
 def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,6 +105,16 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     return narrow_to_keys(stored, batch, keys) if dwarfs(stored, batch, keys) else stored
 
 
+def change_touched(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], change: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`change(stored)`, for a change that affects only a batch's keys. Most of a large table bypasses its shuffles."""
+    key_filter = KeyFilter.of(batch, keys) if dwarfs(stored, batch, keys) else None
+    if key_filter is None:
+        return change(stored)
+    return key_filter.stopped(stored).unionByName(change(key_filter.passed(stored)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that have too many rows for one task: for the hash of each, the number of tasks that it needs."""
@@ -93,13 +136,12 @@ class HotKeys:
 
     def is_hot(self) -> Column:
         """Whether a row's key is one of them; never null."""
-        return F.expr(f"{self._hash} IN ({', '.join(f'{key}L' for key in self.tasks)})") if self else F.lit(False)
+        hashes = ", ".join(f"{key}L" for key in self.tasks)
+        return F.expr(f"{_hash_of(self.keys)} IN ({hashes})") if self else F.lit(False)
 
     def tasks_needed(self) -> Column:
         """The number of tasks that a row's key needs, which is 1 for an ordinary key."""
+        if not self:
+            return F.lit(1)
         entries = ", ".join(f"{key}L, {tasks}" for key, tasks in self.tasks.items())
-        return F.when(self.is_hot(), F.expr(f"map({entries})[{self._hash}]")).otherwise(1) if self else F.lit(1)
-
-    @property
-    def _hash(self) -> str:
-        return f"xxhash64({', '.join(map(quoted, self.keys))})"
+        return F.when(self.is_hot(), F.expr(f"map({entries})[{_hash_of(self.keys)}]")).otherwise(1)

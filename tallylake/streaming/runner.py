@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallylake.session import default_settings
 from tallylake.sizing import spread
 from tallylake.sources import parquet
 from tallylake.sources.folders import hand_over, new_folder, written_parts
@@ -18,6 +19,8 @@ from tallylake.sources.json_files import write_daily_lines
 from tallylake.tables.merged import MergedTable
 from tallylake.tables.versioned import VersionedTable
 
+_MIN_ROWS_PER_FILE = 10_000
+
 
 class Sink(ABC):
     """Applies micro-batches to tables under `root`, where the stream's progress is saved as well.
@@ -69,12 +72,6 @@ def upsert_once(table: MergedTable, rows: DataFrame, number: int) -> None:
         table.upsert(rows, micro_batch=number)
 
 
-def _wave(rows: DataFrame, position: Column, waves: int) -> Column:
-    """Cut the range of a whole-number position into equal waves, numbered from 0."""
-    low, high = rows.agg(F.min(position), F.max(position)).first()
-    return F.lit(0) if low is None else F.floor((position - low) / (high - low + 1) * waves)
-
-
 def _deliver(spark: SparkSession, waves: Iterable[Mapping[str, str]], sink: type[Sink], root: str) -> DataFrame:
     """Move each wave's named folders into the inbox. The stream stops after each, and a new sink resumes it."""
     for wave in waves:
@@ -85,10 +82,18 @@ def _deliver(spark: SparkSession, waves: Iterable[Mapping[str, str]], sink: type
 
 
 def replay_table(rows: DataFrame, position: Column, sink: type[Sink], root: str, waves: int) -> DataFrame:
-    """Deliver rows as Parquet files in waves of ascending `position`, and return what a sink makes of them."""
-    outgoing = spread(rows).select(*sink.INPUT.names, _wave(rows, position, waves).alias("wave"))
-    parts = parquet.write_parts(outgoing, new_folder(root, "outbox"), "wave", keep_label=False, gather=False)
-    return _deliver(rows.sparkSession, ({f"wave-{wave}": parts[wave]} for wave in sorted(parts, key=int)), sink, root)
+    """Deliver rows as Parquet files, and return what a sink makes of them.
+
+    The range of the whole-number `position` is cut into equal waves, each with enough files to occupy all cores.
+    """
+    spark = rows.sparkSession
+    low, high, count = rows.agg(F.min(position), F.max(position), F.count("*")).first()
+    wave = F.floor((position - low) / (high - low + 1) * waves) if count else F.lit(0)
+    outgoing = spread(rows).select(*sink.INPUT.names, wave.alias("wave"))
+    rows_per_file = max(count // (waves * spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
+    with default_settings(spark, {"spark.sql.files.maxRecordsPerFile": rows_per_file}):
+        parts = parquet.write_parts(outgoing, new_folder(root, "outbox"), "wave", keep_label=False, gather=False)
+    return _deliver(spark, ({f"wave-{number}": parts[number]} for number in sorted(parts, key=int)), sink, root)
 
 
 def replay_lines(lines: DataFrame, sink: type[Sink], root: str, waves: int) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,12 @@ from tallylake.operators.dedupe import latest_per_key
 from tallylake.operators.history import apply_changes, collapse_history, compare_batches, state_at_batch
 from tallylake.schemas import LONG, STRING, TIMESTAMP, columns
 from tallylake.session import run_together
+from tallylake.sizing import MIB, change_touched, estimated_bytes
 from tallylake.tables.versioned import VersionedTable
 
+# Spark broadcasts so few keys by itself, which beats filtering the state for them first.
+_SMALL_BATCH_BYTES = 2 * MIB
+
 
 @dataclass
 class HistoryTable:
@@ -97,10 +102,12 @@ class HistoryTable:
         Folders of later batches are not rewritten. Returns what `VersionedTable.expire` does.
         """
         per_batch = self.read().groupBy("batch_id").agg(F.max("loaded_at").alias("at"))
-        batches = sorted(per_batch.select("batch_id", F.unix_micros("at"), F.col("at") >= F.lit(older_than)).collect())
-        if not batches:
+        first_recent = per_batch.where(F.col("at") >= F.lit(older_than)).orderBy("batch_id").limit(1)
+        last_few = per_batch.orderBy(F.desc("batch_id")).limit(max(retain_last, 1))
+        retained = first_recent.union(last_few).select("batch_id", F.unix_micros("at")).collect()
+        if not retained:
             return []
-        oldest, micros, _ = min([batch for batch in batches if batch[2]] + batches[-max(retain_last, 1) :])
+        oldest, micros = min(retained)
         kept = [each for each in self.stored.head.folders if each.label is not None and int(each.label) > oldest]
         old = self.stored.read_folders(each for each in self.stored.head.folders if each not in kept)
         base = self.stored.write(collapse_history(old, self.keys, oldest, F.timestamp_micros(F.lit(micros))))
@@ -146,9 +153,13 @@ class TrackedTable:
     def catch_up(self) -> None:
         """Apply all batches that the state lacks, in one rewrite."""
         applied, keys = self.state.head.properties["last_batch"], self.history.keys
-        if applied != self.history.last_batch:
-            changes = latest_per_key(self.history.changes_after(applied), keys, ["batch_id"])
-            self.state.overwrite(apply_changes(self.state.read(), changes, keys), last_batch=self.history.last_batch)
+        if applied == self.history.last_batch:
+            return
+        state, batches = self.state.read(), self.history.changes_after(applied)
+        apply = partial(apply_changes, changes=latest_per_key(batches, keys, ["batch_id"]), keys=keys)
+        is_small = estimated_bytes(batches.select(*keys)) < _SMALL_BATCH_BYTES
+        state = apply(state) if is_small else change_touched(state, batches, keys, apply)
+        self.state.overwrite(state, last_batch=self.history.last_batch)
 
     def apply(self, changes: DataFrame, at: datetime | None = None, source: str | None = None) -> int:
         """Record changes as the next batch, publish the state after it, and return the batch's id."""

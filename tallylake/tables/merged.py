@@ -7,9 +7,8 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallylake.sizing import broadcast_keys, dwarfs
+from tallylake.sizing import change_touched, dwarfs
 from tallylake.sources.parquet import read_parquet
 from tallylake.tables.versioned import Version, VersionedTable
 
@@ -40,12 +39,7 @@ class MergedTable:
         if len(version.folders) <= 1:
             return self.stored.read(number)
         base, recent = self._base_and_recent(version)
-        if not dwarfs(base, recent, self.keys) or (touched := broadcast_keys(recent, self.keys)) is None:
-            return self.merge(base.union(recent))
-        # Keys are compared as structs, in which null equals null.
-        touched, same = touched.select(F.struct(*self.keys).alias("_key")), F.struct(*self.keys) == F.col("_key")
-        merged = self.merge(base.join(touched, same, "left_semi").union(recent))
-        return base.join(touched, same, "left_anti").unionByName(merged)
+        return change_touched(base, recent, self.keys, lambda touched: self.merge(touched.union(recent)))
 
     def upsert(self, rows: DataFrame, **properties: Any) -> None:
         """Merge a batch into the table in one commit."""

@@ -2,19 +2,25 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tallylake.sizing import HotKeys, narrow_to_batch, narrow_to_keys, spread
+from tallylake.sizing import HotKeys, KeyFilter, change_touched, narrow_to_batch, narrow_to_keys, spread
 from tests.support import assert_rows, plan_of, rows_of
 
 
-def test_few_keys_filter_a_table_without_a_shuffle(spark):
-    narrowed = narrow_to_keys(spark.range(1_000), spark.range(2).union(spark.range(2)), ["id"])
-    assert "hashpartitioning" not in plan_of(narrowed)
-    assert_rows(narrowed, [(0,), (1,)])
+def test_wanted_keys_pass_whatever_their_type_and_null_is_one_of_them(spark):
+    rows = spark.range(1_000).selectExpr("nullif(id, 0) AS key")
+    wanted = spark.range(6).selectExpr("int(nullif(id % 3, 0)) AS key")
+    assert_rows(narrow_to_keys(rows, wanted, ["key"]), [(None,), (1,), (2,)])
 
 
-def test_keys_beyond_the_bound_are_not_broadcast(spark):
-    rows = spark.range(1_000)
-    assert narrow_to_keys(rows, spark.range(100), ["id"], max_bytes=1_000) is rows
+def test_a_full_filter_loses_no_key_and_still_stops_most_others(spark):
+    key_filter, rows = KeyFilter.of(spark.range(1_600), ["id"], max_words=100), spark.range(20_000)
+    passed, stopped = key_filter.passed(rows), key_filter.stopped(rows)
+    assert passed.where("id < 1600").count() == 1_600
+    assert 20_000 - passed.count() == stopped.count() > 0.8 * 18_400
+
+
+def test_too_many_keys_give_no_filter(spark):
+    assert KeyFilter.of(spark.range(1_601), ["id"], max_words=100) is None
 
 
 def test_only_a_table_that_dwarfs_the_batch_is_narrowed(spark):
@@ -23,6 +29,17 @@ def test_only_a_table_that_dwarfs_the_batch_is_narrowed(spark):
     assert narrow_to_batch(stored, spark.range(10), ["id"]).count() == 10
 
 
+def test_untouched_rows_bypass_a_change(spark):
+    batch, seen = spark.range(10), []
+
+    def delete(rows):
+        seen.append(rows.count())
+        return rows.join(batch, "id", "left_anti")
+
+    assert_rows(change_touched(spark.range(1_000), batch, ["id"], delete), zip(range(10, 1_000)))
+    assert seen == [10]
+
+
 def test_only_small_scans_are_spread(spark):
     small, huge = spark.range(10**6, numPartitions=1), spark.range(10**12)
     assert "RoundRobinPartitioning" in plan_of(spread(small)) or spark.sparkContext.defaultParallelism == 1
