@@ -157,6 +157,7 @@ def _add_job(jobs: argparse._SubParsersAction, name: str, job: Job, result: argp
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """Each command is named and described after the function that runs it."""
     parser = argparse.ArgumentParser(prog="tallylake", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit or the cluster's settings name one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -14,7 +14,7 @@ from tallylake.functions import is_true
 from tallylake.functions.numbers import floor_divide
 from tallylake.operators.ordering import ROWS_PER_TASK, running_max
 from tallylake.session import run_together
-from tallylake.sizing import HotKeys
+from tallylake.sizing import HotKeys, task_shard
 
 
 def look_back(
@@ -56,7 +56,7 @@ def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_pe
     hot_left, hot_right = run_together(left.sparkSession, *searches)
 
     def deal(rows: DataFrame, hot: HotKeys) -> Column:
-        return F.pmod(F.xxhash64(*rows.columns), hot.tasks_needed())
+        return F.pmod(F.xxhash64(*rows.columns, task_shard()), hot.tasks_needed())
 
     def repeat(hot: HotKeys) -> Column:
         return F.explode(F.sequence(F.lit(0), hot.tasks_needed() - 1))

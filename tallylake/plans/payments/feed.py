@@ -81,6 +81,15 @@ def faulty(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NOT NULL").select(*schemas.QUARANTINED_LINE.names)
 
 
+def faulty_lines(lines: DataFrame) -> DataFrame:
+    """`faulty` straight from (dt, line) rows.
+
+    A generator stands between the two steps. Without it Catalyst copies all the screening into the filter, which makes
+    the generated method too long for the JVM to compile.
+    """
+    return faulty(screen_lines(lines).select(F.inline(F.array(F.struct(*schemas.QUARANTINED_LINE.names)))))
+
+
 def observed_fields(lines: DataFrame) -> DataFrame:
     """Each top-level field and JSON type in the feed, with its number of lines and its first and last day."""
     framed = lines.select("dt", parse_framed("line", "map<string, variant>").alias("frame"))
@@ -157,7 +166,7 @@ def read_payment_days(
 @job
 def payment_line_quarantine(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store by day, and list, the feed lines that cannot be loaded or that lose a value when loaded."""
-    lines = faulty(screen_lines(spread(read_input(spark, data_dir, "payment_lines"))))
+    lines = faulty_lines(spread(read_input(spark, data_dir, "payment_lines")))
     root = f"{work_folder(spark, output)}/quarantine"
     return VersionedTable.create_as(lines, root, [PartitionField("dt", "value")]).read()
 

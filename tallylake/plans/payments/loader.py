@@ -60,6 +60,14 @@ class DayStatus(NamedTuple):
     transactions_updated: int = 0
     error: str | None = None
 
+    def __str__(self) -> str:
+        if self.outcome != "loaded":
+            return f"{self.dt} {self.outcome}: {self.error or 'there is no input'}"
+        return (
+            f"{self.dt} loaded: {self.lines_read} lines, {self.lines_rejected} rejected; {self.events_logged} events "
+            f"logged; {self.transactions_inserted} transactions inserted, {self.transactions_updated} updated"
+        )
+
 
 def state_table(stored: VersionedTable) -> MergedTable:
     """A table of `STORED_STATE` rows in which the last day's row wins, and within a day the newest event."""

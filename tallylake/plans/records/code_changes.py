@@ -17,12 +17,14 @@ from tallylake.tables.versioned import VersionedTable
 def upsert_changed(table: VersionedTable, rows: DataFrame) -> DataFrame:
     """Upsert rows on the table's `identifier`, leaving identical ones alone, and return each key's `outcome`.
 
-    Equal rows count once. If nothing differs, nothing is committed.
+    Equal rows count once. The upsert is one commit, which rewrites nothing if no row differs.
     """
     keys, stored = table.head.properties["identifier"], table.read()
     verdicts = checkpoint(classify_upsert(stored, rows.distinct(), keys))
     changed = verdicts.where("outcome != 'unchanged'").drop("outcome")
-    if not changed.isEmpty():
+    if changed.isEmpty():
+        table.commit("upsert")
+    else:
         table.overwrite(replace_keys(stored, changed, keys), "upsert")
     return verdicts.select(*keys, "outcome")
 

@@ -36,6 +36,7 @@ def with_ratio(schema: StructType, after: str) -> StructType:
 
 
 def is_dear_or_long(distance: str) -> Column:
+    """Whether a trip is above either limit, given the name of its distance column."""
     return (F.col(RATIO) > MAX_FARE_PER_MILE) | (F.col(distance) > MAX_MILES)
 
 

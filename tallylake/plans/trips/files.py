@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from tallylake.sources.folders import work_folder
 from tallylake.tables.maintenance import SMALL_FILE_SHARE, column_bounds, compact_files, file_totals, list_files
 from tallylake.tables.versioned import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 
 def monthly_inputs(trips: DataFrame) -> list[DataFrame]:
     """The trips of each monthly file, in order. The month is pushed down, so a scan skips the other months' rows."""
@@ -60,6 +64,7 @@ def taxi_compaction(
     before = compact_files(table, target_file_bytes)
     compacted = table.read()
     after = file_totals(compacted)
+    logger.info("compacted %s into %s", before, after)
     require_equal("rows after compaction", after.records, before.records)
     table.expire(retain_last=1)
 

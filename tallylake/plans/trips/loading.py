@@ -33,6 +33,7 @@ REPORT_NAMES = {
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips of all monthly files."""
     return read_input(spark, data_dir, "taxi_trips")
 
 

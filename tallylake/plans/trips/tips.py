@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.numbers import finite, floor_divide, is_finite
 from tallylake.functions.times import seconds_between
 from tallylake.jobs import job
+from tallylake.operators.sketches import sketch_columns
 from tallylake.plans.trips.loading import DROPOFF, PICKUP, read_trips
 from tallylake.session import small_frame
 from tallylake.sizing import spread
@@ -136,7 +137,7 @@ def tip_per_mile_model(spark: SparkSession, data_dir: str, *, output: str | None
     is_latest = F.col("source_month") == F.lit(trips.agg(F.max("source_month")).first()[0])
     training, latest = usable_trips(trips.where(~is_latest)), usable_trips(trips.where(is_latest))
 
-    median, path = training.agg(F.percentile_approx("tip_per_mile", 0.5)).first()[0], None
+    median, path = sketch_columns(training, ["tip_per_mile"]).first().p50, None
     if median is None:
         scored = latest.withColumn("predicted_tip_per_mile", F.lit(0.0))
     else:

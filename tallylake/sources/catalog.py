@@ -63,6 +63,7 @@ class NamedTable:
         return cls(spark, name)
 
     def read(self) -> DataFrame:
+        """The table's rows, without the partition columns."""
         return self.spark.table(self.name).drop(*(field.name for field in self.layout))
 
     def append(self, rows: DataFrame) -> None:

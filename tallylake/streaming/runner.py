@@ -12,13 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallylake.session import default_settings
-from tallylake.sizing import spread
+from tallylake.sizing import MIB, spread
 from tallylake.sources import parquet
 from tallylake.sources.folders import hand_over, new_folder, written_parts
 from tallylake.sources.json_files import write_daily_lines
+from tallylake.tables.maintenance import compact_files
 from tallylake.tables.merged import MergedTable
-from tallylake.tables.versioned import VersionedTable
+from tallylake.tables.versioned import Folder, VersionedTable
 
+BATCHES_PER_COMPACTION = 64
+_COMPACTED_FILE_BYTES = 128 * MIB
 _MIN_ROWS_PER_FILE = 10_000
 
 
@@ -60,10 +63,17 @@ def is_pending(table: VersionedTable, number: int) -> bool:
     return number > table.head.properties.get("micro_batch", -1)
 
 
+def commit_batch(table: VersionedTable, written: Folder, number: int) -> None:
+    """Append a micro-batch's folder. Now and then the small files that the batches leave are merged."""
+    table.add(written, micro_batch=number)
+    if (number + 1) % BATCHES_PER_COMPACTION == 0:
+        compact_files(table, _COMPACTED_FILE_BYTES)
+
+
 def append_once(table: VersionedTable, rows: DataFrame, number: int) -> None:
     """Append a micro-batch's rows unless the table has them already."""
     if is_pending(table, number):
-        table.append(rows, micro_batch=number)
+        commit_batch(table, table.write(rows), number)
 
 
 def upsert_once(table: MergedTable, rows: DataFrame, number: int) -> None:

@@ -23,7 +23,7 @@ from tallylake.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TIMESTAMP, co
 from tallylake.session import cached, run_together
 from tallylake.sizing import narrow_to_batch
 from tallylake.sources.json_files import watch_daily_lines
-from tallylake.streaming.runner import Sink, append_once, is_pending, upsert_once
+from tallylake.streaming.runner import Sink, append_once, commit_batch, is_pending, upsert_once
 from tallylake.tables.merged import MergedTable
 from tallylake.tables.versioned import VersionedTable
 
@@ -184,7 +184,7 @@ class CorrectionAlertSink(Sink):
             relevant = batch.select(*self.INPUT.names).where(model.is_sale() | model.undoes_sale()).dropna().distinct()
             fresh = self.seen.write(relevant.join(old, self.INPUT.names, "left_anti"))
             append_once(self.alerts, self._new_pairs(old, self.seen.read_folders([fresh])), number)
-            self.seen.add(fresh, micro_batch=number)
+            commit_batch(self.seen, fresh, number)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -51,6 +51,7 @@ class HistoryTable:
         return self.stored.head.properties["sources"]
 
     def read(self) -> DataFrame:
+        """The changes of all retained batches."""
         return self.stored.read()
 
     def changes_after(self, batch_id: int | None) -> DataFrame:

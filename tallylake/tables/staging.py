@@ -57,4 +57,4 @@ class StagingTable:
 
     def _without(self, stage_ids: Collection[str]) -> tuple[Folder, ...]:
         labels = set(map(folder_name, stage_ids))
-        return tuple(folder for folder in self.stored.head.folders if folder.label not in labels)
+        return tuple(folder for folder in self.stored.parts() if folder.label not in labels)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -79,6 +80,12 @@ def test_each_faulty_line_gets_its_first_reason(spark):
     assert_rows(screen_lines(lines).select("line", "reason"), [(why and line, why) for line, why in reasons.items()])
 
 
+def test_only_json_numbers_are_amounts(spark):
+    amounts = {"7": 7.0, "-1.5E2": -150.0, "0.1": 0.1, "9" * 45: 1e45, "1e999": math.inf, '"NaN"': None, "[1]": None}
+    lines = small_frame(spark, [(january(1), f'{{"amount": {text}}}') for text in amounts], schemas.FEED_LINE)
+    assert_rows(screen_lines(lines).select("amount"), zip(amounts.values()))
+
+
 @pytest.mark.parametrize("days_per_pass", [1, 31])
 def test_days_load_alike_one_by_one_and_in_one_pass(spark, root, feed, days_per_pass):
     loader = DailyLoader(spark, root, days_per_pass)

@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tallylake import schemas
+from tallylake import schemas, sizing
 from tallylake.sources.inputs import read_input
-from tallylake.statements import statement
-from tallylake.streaming.sinks import SINKS, SettlementSink
+from tallylake.statements import statement_of
+from tallylake.streaming import replays, runner
+from tallylake.streaming.sinks import SINKS, EventLogSink, SettlementSink
 from tallylake.tables.versioned import VersionedTable
 from tests.support import assert_matches_sql, assert_rows, delivery, frame_of
 
@@ -51,7 +52,7 @@ def test_shuffled_batches_with_a_crash_after_each_commit_give_the_same_result(sp
                 continue
         else:
             pytest.fail("a repeated batch was committed again")
-    assert_matches_sql(sink(spark, root).read(), odd_dir, statement(f"stream_{name}", "tallylake.streaming"))
+    assert_matches_sql(sink(spark, root).read(), odd_dir, statement_of(getattr(replays, f"stream_{name}")))
 
 
 @pytest.mark.usefixtures("crash_after_each_commit")
@@ -72,3 +73,19 @@ def test_a_failed_stream_resumes_from_its_saved_progress(spark, root, tmp_path,
     sink.catch_up(inbox, maxFilesPerTrigger=1)
     assert sink.totals.stored.head.properties["micro_batch"] == 2
     assert_rows(sink.read(), [("m2", 2, 5.0, 30.0, -25.0)])
+
+
+def test_a_long_stream_merges_its_small_files(spark, root, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
+    sink = EventLogSink(spark, root)
+    for number, event_id in enumerate(["e1", "e2", "e3", "e1"]):
+        sink.apply(frame_of(spark, [delivery(number + 1, event_id, "t1", "FAILED", "01T10:00")], sink.INPUT), number)
+    assert len(sink.log.head.folders) == 2
+    assert_rows(sink.read().select("event_id", F.day("dt")), [("e1", 1), ("e2", 2), ("e3", 3)])
+
+
+@pytest.mark.parametrize("name", SINKS)
+def test_filtering_the_stored_tables_for_each_batch_changes_no_result(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(sizing, "dwarfs", lambda *_: True)
+    job = getattr(replays, f"stream_{name}")
+    assert_matches_sql(job(spark, odd_dir, waves=2), odd_dir, statement_of(job))

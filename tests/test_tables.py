@@ -138,6 +138,22 @@ def test_compaction_merges_small_files_and_leaves_large_ones(spark, root):
     assert maintenance.file_totals(table.read()).files in (3, 4)
 
 
+def test_parts_are_replaced_by_label_until_they_are_mixed(spark, table, tmp_path):
+    parted = VersionedTable.create(spark, str(tmp_path / "parted"), table.head.schema)
+    parted.replace_parts(spark.range(3), "id").replace_parts(spark.range(2, 4), "id", cleared=["0"])
+    assert (ids(parted.read()), ids(parted.read_part("2"))) == ([1, 2, 3], [2])
+
+    maintenance.compact_files(parted, MIB)
+    with pytest.raises(ConflictError, match="without a label"):
+        parted.replace_parts(spark.range(3), "id")
+
+
+def test_the_newest_version_is_found_after_any_number_of_commits(spark, root, table):
+    for number in range(2, 19):
+        table.commit("nothing")
+        assert VersionedTable.open(spark, root).head.number == number
+
+
 def test_changing_the_partitioning_keeps_the_rows(root, table):
     maintenance.change_partitioning(table, PartitionField("id", "value"))
     table.expire()
