@@ -1,4 +1,8 @@
-"""Joins on time, which a plain join could only answer by trying every pair of rows that share a key."""
+"""Joins that stay balanced when one key holds much of a table: lookups, and joins on time.
+
+Spark splits a hot key by itself only where both sides of a join come straight from a shuffle, and it would answer a
+join on time by trying every pair of rows that share a key.
+"""
 
 from __future__ import annotations
 
@@ -10,11 +14,28 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.errors import SchemaError
 from tallylake.functions import is_true
 from tallylake.functions.numbers import floor_divide
-from tallylake.operators.ordering import ROWS_PER_TASK, running_max
+from tallylake.operators.ordering import running_max
 from tallylake.session import run_together
-from tallylake.sizing import HotKeys, task_shard
+from tallylake.sizing import ROWS_PER_TASK, HotKeys, task_shard
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """An inner, left, semi or anti join with a `lookup` that has each key at most once, under the same types.
+
+    Rows of hot keys are not shuffled at all. Their few lookup rows are broadcast to them.
+    """
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise SchemaError(f"the two sides differ in the types of {list(keys)}")
+    hot = HotKeys.find(rows, keys, rows_per_task)
+    ordinary = rows.where(~hot.is_hot()).join(lookup, list(keys), how)
+    if not hot:
+        return ordinary
+    return ordinary.union(rows.where(hot.is_hot()).join(F.broadcast(lookup.where(hot.is_hot())), list(keys), how))
 
 
 def look_back(
@@ -50,7 +71,7 @@ def as_of_join(
 def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
     """An inner join in which a hot key's rows are dealt out to shards, and the other side's are sent to each.
 
-    Spark's own skew handling goes by input bytes, so it would leave a small key with very many pairs in one task.
+    Shards are sized in rows, because a key with few bytes can still have very many pairs.
     """
     searches = (partial(HotKeys.find, side, keys, rows_per_task) for side in (left, right))
     hot_left, hot_right = run_together(left.sparkSession, *searches)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions import is_true
 from tallylake.operators.audits import require_unique
+from tallylake.operators.joins import lookup_join
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,13 +28,13 @@ def side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The source rows whose key the target lacks. Of the target only the distinct keys are read and shuffled."""
+    """The rows of a keyed source whose key the target lacks. Of the target only the distinct keys are shuffled."""
     return source.join(target.select(*keys).distinct(), list(keys), "left_anti").select(*source.columns)
 
 
 def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target plus the source rows whose key it lacks. As in SQL, repeats within the source all land."""
-    return target.unionByName(unmatched(source, target, keys))
+    return target.unionByName(lookup_join(source, target.select(*keys).distinct(), keys, "left_anti"))
 
 
 def merge_upsert(
@@ -79,8 +80,8 @@ def classify_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -
 
 
 def replace_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target with all rows of each source key replaced by the source's."""
-    return target.join(source.select(*keys), list(keys), "left_anti").select(*target.columns).unionByName(source)
+    """The target with all rows of each key in a keyed source replaced by the source's one."""
+    return lookup_join(target, source.select(*keys), keys, "left_anti").select(*target.columns).unionByName(source)
 
 
 def update_where(rows: DataFrame, predicate: Column, assignments: Mapping[str, Column]) -> DataFrame:

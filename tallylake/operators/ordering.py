@@ -13,12 +13,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallylake.functions import ColumnOrName
-from tallylake.sizing import HotKeys
+from tallylake.sizing import ROWS_PER_TASK, HotKeys
 from tallylake.sources.folders import checkpoint
 
-# A key with more rows than this is not left to a single window.
-ROWS_PER_TASK = 50_000
-
 
 def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add `_slice` and a `_position` that counts up by one within it.

@@ -10,7 +10,7 @@ from tallylake.functions.money import from_cents, sum_cents, to_cents
 from tallylake.functions.times import seconds_between
 from tallylake.jobs import job
 from tallylake.operators.history import in_batch_order, is_live
-from tallylake.operators.joins import as_of_join, look_back
+from tallylake.operators.joins import as_of_join, look_back, lookup_join
 from tallylake.operators.merge import unmatched
 from tallylake.operators.ordering import number_per_key
 from tallylake.plans.payments import model
@@ -105,11 +105,10 @@ def states_at_requests(requests: DataFrame, history: DataFrame) -> DataFrame:
 def trace_disputes(requests: DataFrame, log: DataFrame, state: DataFrame) -> DataFrame:
     """Each disputed transaction's current status and its logged events in order, or one row numbered 0 without any."""
     counted = model.with_transaction(requests).groupBy(*KEY).agg(F.count("*").alias("requests"))
-    # Read twice below. As a stored side it also lets Spark split a hot transaction's log rows in the join.
     disputed = checkpoint(counted.join(state.selectExpr(*KEY, "status AS current_status"), list(KEY), "left"))
 
     logged = log.selectExpr(*KEY, "event_id", "status AS event_status", "amount", "event_timestamp")
-    events = checkpoint(logged.join(disputed, list(KEY)).distinct())
+    events = checkpoint(lookup_join(logged, disputed, KEY, "inner").distinct())
     trail = number_per_key(events, KEY, ["event_timestamp", "event_id"], "event_no")
     silent = unmatched(disputed, events, KEY).withColumn("event_no", F.lit(0))
     return trail.unionByName(silent, allowMissingColumns=True).select(

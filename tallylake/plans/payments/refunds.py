@@ -16,6 +16,7 @@ from tallylake.functions.times import stamp_time
 from tallylake.jobs import job
 from tallylake.operators.dedupe import latest_per_key
 from tallylake.operators.history import compare_states
+from tallylake.operators.joins import lookup_join
 from tallylake.plans.payments import model
 from tallylake.plans.payments.loader import STORED_STATE, read_state, state_table
 from tallylake.plans.payments.model import KEY
@@ -75,7 +76,7 @@ def triage_requests(requests: DataFrame, state: DataFrame) -> DataFrame:
         .when(model.is_sale(), "refundable")
         .otherwise("not_a_sale")
     )
-    answered = requests.join(matches, list(KEY), "left")
+    answered = lookup_join(requests, matches, KEY)
     return answered.select("request_id", *KEY, "matched_id", "status", "amount", verdict.alias("verdict"))
 
 

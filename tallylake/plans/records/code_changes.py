@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallylake import schemas
 from tallylake.jobs import job
 from tallylake.operators.audits import require_equal
+from tallylake.operators.joins import lookup_join
 from tallylake.operators.merge import classify_upsert, replace_keys
 from tallylake.sources.folders import checkpoint, work_folder
 from tallylake.sources.inputs import read_input
@@ -44,4 +45,4 @@ def commits_append_upsert(spark: SparkSession, data_dir: str, *, output: str | N
     require_equal("rows after the appends", table.read().count(), sum(sizes.values()) - sizes.get(latest, 0))
 
     outcomes = upsert_changed(table, fetches.where(F.col("load_no") == latest).drop("load_no"))
-    return table.read().join(outcomes, "id", "left").fillna({"outcome": "kept"})
+    return lookup_join(table.read(), outcomes, ["id"]).fillna({"outcome": "kept"})

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tallylake.functions import quoted
 
 MIB = 1024 * 1024
+# A key with more rows than this is hot, unless an operator says otherwise.
+ROWS_PER_TASK = 50_000
 # Beyond this many, a key holds less than 0.05% of the rows and is handled like an ordinary one.
 MAX_HOT_KEYS = 2_000
 # About 200 MB as a broadcast, and enough for 67 million keys.
@@ -126,7 +128,7 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> HotKeys:
         """Estimate the keys' sizes from a sample that has about a hundred rows of a key that just fills a task."""
         fraction = min(1.0, _SAMPLED_PER_HOT_KEY / rows_per_task)
-        sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=1)
+        sampled = rows.select(F.expr(_hash_of(keys)).alias("key")).sample(fraction, seed=1)
         loads = sampled.groupBy("key").agg((F.count("*") / (rows_per_task * fraction)).alias("load"))
         hottest = loads.where("load > 1").orderBy(F.desc("load")).take(MAX_HOT_KEYS)
         return cls(keys, {key: math.ceil(load) for key, load in hottest})

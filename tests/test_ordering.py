@@ -1,4 +1,4 @@
-"""Numbering, ranking and joining on time, against brute force, on rows of which a third share one key."""
+"""Numbering, ranking and joining, against brute force, on rows of which a third share one key."""
 
 from __future__ import annotations
 
@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.operators.dedupe import earliest_per_key, latest_per_key, top_per_key
-from tallylake.operators.joins import as_of_join, band_join
+from tallylake.operators.joins import as_of_join, band_join, lookup_join
 from tallylake.operators.ordering import number_per_key, number_rows, rank_rows
 from tallylake.session import small_frame
-from tests.support import assert_rows, plan_of, utc
+from tests.support import assert_rows, plan_of, rows_of, utc
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 # Limits under which no key, one key and nearly all keys count as hot.
@@ -65,6 +65,14 @@ def test_each_key_is_numbered_by_itself(spark, rows_per_task):
     assert_rows(number_per_key(timed_frame(spark, rows), ["key"], ["time", "id"], "number", rows_per_task), expected)
 
 
+@each_limit
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_lookup_gives_the_rows_of_a_plain_join(spark, how, rows_per_task):
+    rows = timed_frame(spark, timed_rows(10))
+    lookup = small_frame(spark, [("hot", 1), ("", 2), (None, 3), ("7", None), ("unused", 5)], "key string, value int")
+    assert_rows(lookup_join(rows, lookup, ["key"], how, rows_per_task), rows_of(rows.join(lookup, "key", how)))
+
+
 @each_limit
 def test_as_of_join_finds_the_last_row_at_or_before(spark, rows_per_task):
     left, right = timed_rows(4), timed_rows(5, 60)
