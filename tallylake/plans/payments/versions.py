@@ -142,7 +142,7 @@ def restore_state(
     if pins.last is not None and newest is not None:
         batch_id = max(newest, pins.newest_commit) + 1
         history.restore(pins.last, batch_id)
-        left_over = histories.compare_batches(history.read(), KEY, pins.last, batch_id).count()
+        left_over = history.changes_back_to(pins.last).count()
         require_equal("transactions that differ from the restored version", left_over, 0)
     return history.changes_after(newest).drop("loaded_at")
 

@@ -11,8 +11,8 @@ from tallylake.session import SKEW_SETTINGS, default_settings
 from tallylake.sizing import MIB, estimated_bytes
 from tallylake.sources.folders import file_options
 
-# The bounds on what one task takes of a hot partition. Small inputs get small shares, so that all cores have work.
-_MIN_TASK_BYTES, _MAX_TASK_BYTES = 4 * MIB, 64 * MIB
+# The bounds on a piece of work that cannot be split further. Small inputs get small pieces, so all cores have one.
+_MIN_PIECE_BYTES, _MAX_PIECE_BYTES = 4 * MIB, 64 * MIB
 
 
 @contextmanager
@@ -22,11 +22,14 @@ def writing(rows: DataFrame, gather_by: Sequence[str] = ()) -> Iterator[DataFram
     Gathering by the partition columns gives a small partition one file and splits a hot one among many tasks.
     """
     spark = rows.sparkSession
+    per_core = estimated_bytes(rows) // spark.sparkContext.defaultParallelism
+    piece_bytes = min(max(per_core, _MIN_PIECE_BYTES), _MAX_PIECE_BYTES)
     # Unlike the default INT96, this type has statistics that let a scan skip row groups.
     settings: dict[str, object] = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS", **SKEW_SETTINGS}
+    if piece_bytes < _MAX_PIECE_BYTES:
+        settings["parquet.block.size"] = piece_bytes
     if gather_by:
-        share = estimated_bytes(rows) // spark.sparkContext.defaultParallelism
-        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = min(max(share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = piece_bytes
         # Opening files costs more than filling them when there are many small partitions.
         settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "16k"
         rows = rows.hint("rebalance", *gather_by)

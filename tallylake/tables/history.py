@@ -17,7 +17,7 @@ from tallylake.operators.dedupe import latest_per_key
 from tallylake.operators.history import apply_changes, collapse_history, compare_batches, state_at_batch
 from tallylake.schemas import LONG, STRING, TIMESTAMP, columns
 from tallylake.session import run_together
-from tallylake.sizing import MIB, change_touched, estimated_bytes
+from tallylake.sizing import MIB, change_touched, estimated_bytes, narrow_to_keys
 from tallylake.tables.versioned import VersionedTable
 
 # Spark broadcasts so few keys by itself, which beats filtering the state for them first.
@@ -67,6 +67,11 @@ class HistoryTable:
         self._require_retained(batch_id)
         return state_at_batch(self.read(), self.keys, batch_id)
 
+    def changes_back_to(self, batch_id: int) -> DataFrame:
+        """The changes that would turn the current state into an earlier one. Only keys changed since are shuffled."""
+        touched = narrow_to_keys(self.read(), self.changes_after(batch_id), self.keys)
+        return compare_batches(touched, self.keys, self.last_batch, batch_id).select(*self.keys, "new.*", "op")
+
     def import_rows(self, history: DataFrame) -> HistoryTable:
         """Take over, in one commit, the batches of another history that come after this one's last."""
         fresh = self._unseen(history)
@@ -93,9 +98,7 @@ class HistoryTable:
 
     def restore(self, target: int, batch_id: int | None = None, at: datetime | None = None) -> None:
         """Append a batch that undoes every change after `target`. All earlier states stay readable."""
-        self._require_retained(target)
-        undo = compare_batches(self.read(), self.keys, self.last_batch, target).select(*self.keys, "new.*", "op")
-        self.append(undo, self.next_batch if batch_id is None else batch_id, at)
+        self.append(self.changes_back_to(target), self.next_batch if batch_id is None else batch_id, at)
 
     def expire(self, older_than: datetime, retain_last: int = 1) -> list[str]:
         """Collapse the batches loaded before a time into the first retained one, always keeping the last few.

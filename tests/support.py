@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -58,6 +59,13 @@ def data_files(root: str | Path) -> set[Path]:
     return {path for path in Path(root).rglob("*.parquet") if path.is_file()}
 
 
+def documented_columns() -> dict[str, list[str]]:
+    """The columns that JOBS.md promises for each job."""
+    guide = (Path(__file__).parents[1] / "JOBS.md").read_text("utf-8")
+    entries = re.findall(r"^- `(\w+)`: .*\n  - Reads: .*\n  - Returns: (.*)$", guide, re.MULTILINE)
+    return {name: listed.split(", ") for name, listed in entries}
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan, with the details of every step."""
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")

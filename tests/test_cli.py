@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import re
-from pathlib import Path
-
 import pytest
 
 from tallylake import schemas
@@ -67,11 +64,6 @@ def test_every_job_can_be_named():
     assert all(parser.parse_args(["run", name, "--data", "."]).job is job for name, job in all_jobs().items())
 
 
-def test_every_job_is_listed_for_users():
-    listing = (Path(__file__).parents[1] / "JOBS.md").read_text("utf-8")
-    assert sorted(re.findall(r"^- `(\w+)`:", listing, re.MULTILINE)) == list(all_jobs())
-
-
 @pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize("command", [["settle"], ["compact"], ["refund", "t1"], ["load", "--feed", "nowhere"]])
 def test_a_wrong_folder_is_reported_and_nothing_is_written(root, capsys, command):

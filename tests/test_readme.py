@@ -1,12 +1,13 @@
-"""The README's example of working with the library runs as it is printed."""
+"""The guides stay true: the README's example runs as it is printed, and every job is listed."""
 
 from __future__ import annotations
 
 import re
 from pathlib import Path
 
+from tallylake.jobs import all_jobs
 from tallylake.session import small_frame
-from tests.support import assert_rows
+from tests.support import assert_rows, documented_columns
 
 
 def test_the_branch_example_publishes_the_merged_accounts(spark, root):
@@ -20,3 +21,7 @@ def test_the_branch_example_publishes_the_merged_accounts(spark, root):
     exec(example.replace("/lake", root), names)
     assert_rows(names["table"].read(), [(1, 0, False), (3, 1, None)])
     assert_rows(names["before"], [(1, 0, False), (2, 0, False)])
+
+
+def test_every_job_is_listed():
+    assert sorted(documented_columns()) == list(all_jobs())

@@ -12,7 +12,7 @@ from tallylake.jobs import all_jobs
 from tallylake.plans.trips import files, loading
 from tallylake.session import run_together
 from tallylake.statements import statement, statement_of
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, documented_columns, plan_of
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 # Joins of every row with every row, Python functions, and ordered windows over a whole table.
@@ -24,6 +24,7 @@ def test_job_matches_its_statement(spark, data_dirs, name):
     def check(data_dir: str) -> None:
         result = STATED_JOBS[name](spark, data_dir)
         assert_matches_sql(result, data_dir, statement_of(STATED_JOBS[name]))
+        assert result.columns == documented_columns()[name]
         assert not UNSCALABLE_STEPS.search(plan_of(result))
 
     run_together(spark, *(partial(check, data_dir) for data_dir in data_dirs.values()))
