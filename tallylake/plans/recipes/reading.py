@@ -43,8 +43,8 @@ def read_multiline_json(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def read_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the monthly trip files, and show the range of pickups that each really holds."""
-    trips = parquet.read_parquet(spark, [input_path(data_dir, "taxi_trips")], schemas.TRIP)
-    return trips.groupBy("source_month").agg(
+    months = read_trips(spark, data_dir).groupBy("source_month")
+    return months.agg(
         F.count("*").alias("row_count"), F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup")
     )
 

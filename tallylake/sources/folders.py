@@ -107,6 +107,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def folder_columns(spark: SparkSession, path: str) -> list[str]:
+    """The names in the nested name=value subfolders of a folder, outermost first."""
+    system, pattern = _locate(spark, f"{path}/*=*")
+    found = system.globStatus(pattern)
+    if not found:
+        return []
+    first = found[0].getPath().getName()
+    return [first.partition("=")[0], *folder_columns(spark, f"{path}/{first}")]
+
+
 def written_parts(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders that a write has just made in a new folder. Each may be released by itself."""
     names = list_names(spark, folder)

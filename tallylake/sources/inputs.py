@@ -13,5 +13,7 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema, which saves the job that would infer one."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
+    """An input table under its declared schema, which saves the job that would infer one. It may be partitioned."""
+    schema = INPUT_TABLES[name]
+    rows = spark.read.schema(schema).parquet(input_path(data_dir, name))
+    return rows if rows.columns == schema.names else rows.select(*schema.names)

@@ -116,7 +116,7 @@ def _read(spark: SparkSession, paths: Sequence[str], schema: StructType, **optio
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """Read folders of any layouts, written under `schema` or an earlier form of it, in one scan."""
+    """Read this module's folders of any layouts, written under `schema` or an earlier form of it, in one scan."""
     return under_current_names(_read(spark, paths, as_stored(schema), recursiveFileLookup=True), schema)
 
 
@@ -145,5 +145,5 @@ def read_time_range(
 
 
 def watch_parquet(spark: SparkSession, inbox: str, schema: StructType, **options: object) -> DataFrame:
-    """A stream of the Parquet files that arrive anywhere under a folder, oldest first."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(inbox)
+    """A stream of the Parquet files that arrive in a folder or in its name=value subfolders, oldest first."""
+    return spark.readStream.schema(schema).options(**options).parquet(inbox).select(*schema.names)

@@ -28,7 +28,8 @@ _MIN_ROWS_PER_FILE = 10_000
 class Sink(ABC):
     """Applies micro-batches to tables under `root`, where the stream's progress is saved as well.
 
-    `INPUT` declares the columns that it needs of the arriving rows.
+    `INPUT` declares the columns that it needs of the arriving rows. `dt` comes last, where Spark puts it if it is taken
+    from the names of daily folders.
     """
 
     INPUT: ClassVar[StructType]
@@ -103,7 +104,7 @@ def replay_table(rows: DataFrame, position: Column, sink: type[Sink], root: str,
     rows_per_file = max(count // (waves * spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
     with default_settings(spark, {"spark.sql.files.maxRecordsPerFile": rows_per_file}):
         parts = parquet.write_parts(outgoing, new_folder(root, "outbox"), "wave", keep_label=False, gather=False)
-    return _deliver(spark, ({f"wave-{number}": parts[number]} for number in sorted(parts, key=int)), sink, root)
+    return _deliver(spark, ({f"wave={number}": parts[number]} for number in sorted(parts, key=int)), sink, root)
 
 
 def replay_lines(lines: DataFrame, sink: type[Sink], root: str, waves: int) -> DataFrame:

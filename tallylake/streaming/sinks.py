@@ -78,12 +78,12 @@ class SettlementSink(Sink):
 
     INPUT = columns(
         transaction_id=STRING,
-        dt=DATE,
         event_timestamp=TIMESTAMP,
         event_id=STRING,
         merchant_id=STRING,
         status=STRING,
         amount=DOUBLE,
+        dt=DATE,
     )
     TOTALS = columns(merchant_id=STRING, transactions=LONG, completed_cents=CENTS, corrected_cents=CENTS)
 

@@ -13,10 +13,17 @@ from tallylake.schemas import STRING, columns
 from tallylake.session import default_settings, small_frame
 from tallylake.sources import folders, json_files
 from tallylake.sources.catalog import NamedTable, ViewColumn, create_namespace, replace_view
+from tallylake.sources.inputs import input_path, read_input
 from tallylake.sources.parquet import PartitionField, folder_name, folder_name_of, write_parquet
 from tallylake.tables.versioned import VersionedTable
 from tests.odd_tables import ODD_TEXTS
-from tests.support import assert_rows, data_files, utc
+from tests.support import assert_rows, data_files, rows_of, utc
+
+
+def test_a_partitioned_input_has_its_declared_columns(spark, odd_dir, tmp_path):
+    history = read_input(spark, odd_dir, "transaction_history")
+    history.write.partitionBy("batch_id").parquet(input_path(tmp_path, "transaction_history"))
+    assert_rows(read_input(spark, tmp_path, "transaction_history"), rows_of(history))
 
 
 def test_any_value_survives_as_a_partition(spark, root):

@@ -10,9 +10,9 @@ from tallylake import schemas, sizing
 from tallylake.sources.inputs import read_input
 from tallylake.statements import statement_of
 from tallylake.streaming import replays, runner
-from tallylake.streaming.sinks import SINKS, EventLogSink, SettlementSink
+from tallylake.streaming.sinks import SINKS, EventLogSink, HourlyVolumeSink, SettlementSink
 from tallylake.tables.versioned import VersionedTable
-from tests.support import assert_matches_sql, assert_rows, delivery, frame_of
+from tests.support import assert_matches_sql, assert_rows, delivery, frame_of, utc, write_feed
 
 INPUTS = {"hourly_volume": "payment_lines", "history_replica": "transaction_history"}
 
@@ -75,6 +75,29 @@ def test_a_failed_stream_resumes_from_its_saved_progress(spark, root, tmp_path,
     assert_rows(sink.read(), [("m2", 2, 5.0, 30.0, -25.0)])
 
 
+def test_a_running_stream_starts_on_an_empty_inbox_and_takes_up_each_new_day(spark, root, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    sink = HourlyVolumeSink(spark, root)
+    stream = sink.start(sink.watch(str(inbox)), processingTime="100 milliseconds")
+    try:
+        for day in (1, 2):
+            write_feed(tmp_path, [delivery(day, f"e{day}", "t1", "COMPLETED", "01T10:30", amount=2.5)])
+            (tmp_path / f"dt=2026-01-0{day}").rename(inbox / f"dt=2026-01-0{day}")
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(sink.read(), [(utc("2026-01-01T10:00"), None, 2, 1, 5.0)])
+
+
+def test_a_stream_takes_the_day_from_the_names_of_daily_folders(spark, root, tmp_path):
+    late_sale = delivery(2, "e1", "t1", "COMPLETED", "01T09:00", amount=5)
+    rows = frame_of(spark, [delivery(1, "e2", "t1", "FAILED", "01T10:00"), late_sale], schemas.DELIVERY)
+    rows.write.partitionBy("dt").parquet(inbox := str(tmp_path / "inbox"))
+    sink = SettlementSink(spark, root)
+    sink.catch_up(inbox)
+    assert_rows(sink.read().select("net_payout"), [(5.0,)])
+
+
 def test_a_long_stream_merges_its_small_files(spark, root, monkeypatch):
     monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
     sink = EventLogSink(spark, root)

@@ -85,6 +85,15 @@ def test_attached_files_are_never_deleted(spark, root, tmp_path):
     assert ids(spark.read.parquet(theirs)) == [0, 1, 2]
 
 
+@pytest.mark.parametrize(("folders", "copied"), [(["extra"], False), (["extra", "id"], True)])
+def test_attaching_keeps_a_column_that_is_only_in_folder_names(spark, root, tmp_path, folders, copied):
+    rows = spark.range(3).selectExpr("id", "id * 2 AS twice", "0 AS extra")
+    rows.write.partitionBy(*folders).parquet(theirs := str(tmp_path / "theirs"))
+    table = VersionedTable.create(spark, root, rows.drop("extra").schema.toNullable()).attach(theirs)
+    assert_rows(table.read(), [(0, 0), (1, 2), (2, 4)])
+    assert bool(data_files(root)) == copied
+
+
 def test_a_copied_table_stands_alone(spark, root, table, tmp_path):
     copy = VersionedTable.open(spark, shutil.copytree(root, str(tmp_path / "copy")))
     table.overwrite(spark.range(7, 8)).expire()
