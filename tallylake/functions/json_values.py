@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallylake.functions import ColumnOrName
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+# A field name that no line can know, so that none can close the frame around it and pass for whole.
+_SEAL = f"s{uuid.uuid4().hex[:12]}"
 
 
-def parse_framed(line: ColumnOrName, object_type: str) -> Column:
-    """Generator: parse a line once, as a struct or map of the given DDL type. Read it with `framed_object`.
+def parse_framed(line: ColumnOrName, fields: str | None = None) -> Column:
+    """Generator: parse a line once, as a struct of some DDL fields or else as a map of variants. See `framed_object`.
 
     `from_json` stops after the first value and would overlook text that follows it, so the line is framed as the
     first of two array elements. Being a generator keeps Catalyst from copying the parse into each later filter.
     """
-    frame = F.concat(F.lit('{"items":['), line, F.lit(",null]}"))
-    return F.explode(F.array(F.from_json(frame, f"items array<{object_type}>, corrupt string", _STRICT)))
+    element = f"struct<{fields}, {_SEAL}: int>" if fields else "map<string, variant>"
+    frame = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(f',{{"{_SEAL}":1}}]}}'))
+    return F.explode(F.array(F.from_json(frame, f"{_SEAL} array<{element}>, corrupt string", _STRICT)))
 
 
 def framed_object(frame: Column) -> Column:
     """The object that `parse_framed` read, or null if the line was not exactly one complete JSON object."""
-    return F.when(frame["corrupt"].isNull() & (F.size(frame["items"]) == 2), F.get(frame["items"], 0))
+    elements = frame[_SEAL]
+    return F.when(frame["corrupt"].isNull() & F.get(elements, 1)[_SEAL].isNotNull(), F.get(elements, 0))
 
 
 def json_type(value: ColumnOrName) -> Column:

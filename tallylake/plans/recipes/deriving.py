@@ -21,7 +21,7 @@ from tallylake.sources.inputs import read_input
 @job
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the event time of every feed line that has one, as it was written and as the instant that it means."""
-    frame = parse_framed("line", "struct<event_timestamp: string>")
+    frame = parse_framed("line", "event_timestamp: string")
     lines = spread(read_input(spark, data_dir, "payment_lines")).select("dt", frame.alias("frame"))
     written = lines.select("dt", framed_object(F.col("frame"))["event_timestamp"].alias("written")).dropna()
     return written.withColumn("event_timestamp", times.parse_instant("written"))

@@ -67,6 +67,8 @@ def test_each_faulty_line_gets_its_first_reason(spark):
         f"{{{ids}}} {{}}": "not_json_object",
         f"{{{ids}}}, {{}}": "not_json_object",
         f"[{{{ids}}}]": "not_json_object",
+        f"{{{ids}}}, null]}}": "not_json_object",
+        f'{{{ids}}}, {{}}], "more": [{{}}': "not_json_object",
         f'{{{ids}, "amount": NaN}}': "not_json_object",
         "{'event_id': 'e'}": "not_json_object",
         "null": "not_json_object",
