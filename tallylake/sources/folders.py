@@ -144,13 +144,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text_once(spark: SparkSession, path: str, text: str) -> None:
+def write_once(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Create a small file that appears whole or not at all, and refuse if it is already there."""
     system, located = _locate(spark, path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
     if system.exists(located) or not system.rename(draft, located):
