@@ -6,46 +6,91 @@ therefore turned into whole cents before they are added, and back into doubles o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallylake.functions import ColumnOrName, as_column
 from tallylake.functions.numbers import is_finite
+from tallylake.schemas import DOUBLE, columns
 
-CENTS = DecimalType(38, 0)
+# How a table stores `Money`.
+MONEY = columns(cents=DecimalType(38, 0), oversized=DOUBLE)
 # Below this, an amount with two decimals has at most the 15 digits that a double always keeps.
 _EXACT_LIMIT = 1e13
+# A trillion amounts below this still add up to cents of 38 digits.
+_OVERSIZED = 1e24
 
 
-def to_cents(amount: ColumnOrName, where: Column | None = None) -> Column:
-    """The amount in whole cents, with halves rounded away from zero.
+@dataclass(frozen=True)
+class Money:
+    """A sum as whole cents, and beside them, as a double, the amounts that are too large to be counted in cents.
 
-    It is 0 if the amount is null or not finite, or if `where` is given and not true. Casting a double to a decimal
-    is slow, so only the rare amounts that really need rounding take that way.
+    One absurd amount therefore neither overflows a sum nor, once it is taken back, leaves a trace in its cents.
     """
-    amount = as_column(amount)
-    nearest = F.rint(amount * 100)
-    cents = (
-        F.when((F.abs(amount) < _EXACT_LIMIT) & (nearest / 100 == amount), nearest.cast("long"))
-        .when(is_finite(amount), (amount.cast("decimal(36, 2)") * 100).cast(CENTS.simpleString()))
-        .otherwise(0)
-    )
-    return cents if where is None else F.when(where, cents).otherwise(0)
 
+    cents: Column
+    oversized: Column
 
-def from_cents(cents: ColumnOrName) -> Column:
-    """Whole cents as the nearest double amount."""
-    return (as_column(cents) * Decimal("0.01")).cast("double")
+    @classmethod
+    def of(cls, amount: ColumnOrName, where: Column | None = None) -> Money:
+        """An amount, with half cents rounded away from zero; 0 if it is null or not finite, or `where` is not true.
 
+        Casting a double to a decimal is slow, so only the rare amounts that really need rounding take that way.
+        """
+        amount = as_column(amount)
+        nearest, size = F.rint(amount * 100), F.abs(amount)
+        cents = (
+            F.when((size < _EXACT_LIMIT) & (nearest / 100 == amount), nearest.cast("long"))
+            .when(size < _OVERSIZED, (amount.cast("decimal(36, 2)") * 100).cast("decimal(38, 0)"))
+            .otherwise(0)
+        )
+        money = cls(cents, F.when((size >= _OVERSIZED) & is_finite(amount), amount).otherwise(0.0))
+        return money if where is None else money.only(where)
 
-def sum_cents(amount: ColumnOrName, where: Column | None = None) -> Column:
-    """Aggregate: the sum of `to_cents`, which is 0 for no rows."""
-    return F.coalesce(F.sum(to_cents(amount, where)), F.lit(0))
+    @classmethod
+    def at(cls, stored: ColumnOrName) -> Money:
+        """The money in a column of type `MONEY`."""
+        return cls(as_column(stored)["cents"], as_column(stored)["oversized"])
+
+    def stored(self) -> Column:
+        """This as a column of type `MONEY`."""
+        return F.struct(self.cents.alias("cents"), self.oversized.alias("oversized"))
+
+    def amount(self) -> Column:
+        """This as the nearest double, for a figure that takes no further part in arithmetic."""
+        return (self.cents * Decimal("0.01")).cast("double") + self.oversized
+
+    def is_zero(self) -> Column:
+        return (self.cents == 0) & (self.oversized == 0)
+
+    def only(self, condition: Column) -> Money:
+        """This where the condition is true, and 0 elsewhere."""
+        return self._each(lambda part: F.when(condition, part).otherwise(0))
+
+    def sum(self, over: WindowSpec | None = None) -> Money:
+        """Aggregate or window function: the sum, which is 0 for no rows."""
+        return self._each(lambda part: F.coalesce(F.sum(part) if over is None else F.sum(part).over(over), F.lit(0)))
+
+    def max(self, over: WindowSpec) -> Money:
+        """Window function: the largest value, or 0 if none is positive."""
+        largest = Money.at(F.max_by(self.stored(), F.struct(self.amount(), self.cents)).over(over))
+        return largest.only(largest.amount() > 0)
+
+    def __sub__(self, other: Money) -> Money:
+        return Money(self.cents - other.cents, self.oversized - other.oversized)
+
+    def __mul__(self, whole_number: Column | int) -> Money:
+        return self._each(lambda part: part * whole_number)
+
+    def _each(self, change: Callable[[Column], Column]) -> Money:
+        return Money(change(self.cents), change(self.oversized))
 
 
 def sum_amounts(amount: ColumnOrName, where: Column | None = None) -> Column:
-    """Aggregate: `sum_cents` as an amount, for a figure that takes no further part in arithmetic."""
-    return from_cents(sum_cents(amount, where))
+    """Aggregate: the sum of `Money.of`, as an amount."""
+    return Money.of(amount, where).sum().amount()

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake import schemas
-from tallylake.functions.money import from_cents, sum_cents
+from tallylake.functions.money import Money
 from tallylake.functions.times import seconds_between, utc_date
 from tallylake.jobs import job
 from tallylake.operators.sketches import sketch_quantiles
@@ -72,14 +72,14 @@ def overwritten_by_older(deliveries: DataFrame) -> DataFrame:
             F.max_by("effect", F.struct(*model.EVENT_TIME_ORDER)).alias("newest"),
         )
     )
-    applied, newest = (model.payout_cents(f"{side}.status", f"{side}.amount") for side in ("applied", "newest"))
+    applied, newest = (model.payout(f"{side}.status", f"{side}.amount") for side in ("applied", "newest"))
     return both.where("applied.event_id != newest.event_id").select(
         *model.KEY,
         F.col("applied.event_id").alias("applied_event_id"),
         F.col("applied.status").alias("applied_status"),
         F.col("newest.event_id").alias("newest_event_id"),
         F.col("newest.status").alias("newest_status"),
-        from_cents(applied - newest).alias("payout_error"),
+        (applied - newest).amount().alias("payout_error"),
     )
 
 
@@ -87,12 +87,12 @@ def restatements(deliveries: DataFrame) -> DataFrame:
     """For each event day and arrival day: the sales that arrived, the total known by then, and what was yet to come."""
     sales = model.first_deliveries(deliveries).where(model.is_sale() & F.isnotnull("event_timestamp"))
     added = sales.groupBy(utc_date("event_timestamp").alias("event_day"), "dt").agg(
-        F.count("*").alias("event_count"), sum_cents("amount").alias("added")
+        F.count("*").alias("event_count"), Money.of("amount").sum().stored().alias("added")
     )
     day = Window.partitionBy("event_day")
-    known, final = F.sum("added").over(day.orderBy("dt")), F.sum("added").over(day)
-    amounts = {"added_amount": F.col("added"), "known_amount": known, "outstanding_amount": final - known}
-    return added.withColumns({name: from_cents(cents) for name, cents in amounts.items()}).drop("added")
+    known, final = Money.at("added").sum(day.orderBy("dt")), Money.at("added").sum(day)
+    amounts = {"added_amount": Money.at("added"), "known_amount": known, "outstanding_amount": final - known}
+    return added.withColumns({name: money.amount() for name, money in amounts.items()}).drop("added")
 
 
 def cutoff_losses(deliveries: DataFrame) -> DataFrame:
@@ -103,20 +103,18 @@ def cutoff_losses(deliveries: DataFrame) -> DataFrame:
     sales = model.first_deliveries(deliveries).where(model.is_sale() & F.isnotnull("event_timestamp"))
     days_late = F.greatest(F.datediff("dt", utc_date("event_timestamp")), F.lit(0))
     per_lag = sales.groupBy("payment_method", days_late.alias("wait_days")).agg(
-        F.count("*").alias("arrived_sales"), sum_cents("amount").alias("cents")
+        F.count("*").alias("arrived_sales"), Money.of("amount").sum().stored().alias("arrived")
     )
     method = Window.partitionBy("payment_method")
-
-    def later(name: str) -> Column:
-        return F.sum(name).over(method) - F.sum(name).over(method.orderBy("wait_days"))
-
+    so_far, sales, arrived = method.orderBy("wait_days"), F.sum("arrived_sales"), Money.at("arrived")
+    missed_sales = sales.over(method) - sales.over(so_far)
     return per_lag.select(
         "payment_method",
         "wait_days",
         "arrived_sales",
-        later("arrived_sales").alias("missed_sales"),
-        from_cents(later("cents")).alias("missed_amount"),
-        (later("arrived_sales") / F.sum("arrived_sales").over(method)).alias("missed_share"),
+        missed_sales.alias("missed_sales"),
+        (arrived.sum(method) - arrived.sum(so_far)).amount().alias("missed_amount"),
+        (missed_sales / sales.over(method)).alias("missed_share"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions import is_true
-from tallylake.functions.money import from_cents, sum_cents, to_cents
+from tallylake.functions.money import Money
 from tallylake.functions.times import seconds_between
 from tallylake.jobs import job
 from tallylake.operators.history import in_batch_order, is_live
@@ -66,9 +66,9 @@ def match_originals(events: DataFrame) -> DataFrame:
 
 
 def overcorrected(events: DataFrame) -> DataFrame:
-    """The transactions whose refunds and chargebacks, among distinct events, add up to more than their largest sale.
+    """The transactions whose refunds and chargebacks, among distinct events, add up to more than their sales.
 
-    The state cannot show this, since it keeps only the last correction. A transaction without a sale has sold 0.
+    The state cannot show this, since it keeps only the last correction. Only positive sales have taken money.
     """
     totals = (
         model.with_transaction(events)
@@ -77,18 +77,19 @@ def overcorrected(events: DataFrame) -> DataFrame:
         .agg(
             F.count_if(model.is_sale()).alias("sales"),
             F.count_if(model.is_correction()).alias("corrections"),
-            F.greatest(F.max(to_cents("amount", model.is_sale())), F.lit(0)).alias("sold"),
-            sum_cents("amount", model.is_correction()).alias("corrected"),
+            Money.of("amount", model.is_sale() & (F.col("amount") > 0)).sum().stored().alias("sold"),
+            Money.of("amount", model.is_correction()).sum().stored().alias("corrected"),
         )
     )
-    return totals.where("corrected > sold").select(
+    sold, corrected = Money.at("sold"), Money.at("corrected")
+    return totals.select(
         *KEY,
         "sales",
         "corrections",
-        from_cents("sold").alias("sale_amount"),
-        from_cents("corrected").alias("corrected_amount"),
-        from_cents(F.col("corrected") - F.col("sold")).alias("excess_amount"),
-    )
+        sold.amount().alias("sale_amount"),
+        corrected.amount().alias("corrected_amount"),
+        (corrected - sold).amount().alias("excess_amount"),
+    ).where("excess_amount > 0")
 
 
 def states_at_requests(requests: DataFrame, history: DataFrame) -> DataFrame:

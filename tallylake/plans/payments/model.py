@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake import schemas
-from tallylake.functions.money import to_cents
+from tallylake.functions.money import Money
 from tallylake.operators.dedupe import earliest_per_key, latest_per_key
 from tallylake.operators.merge import unmatched
 from tallylake.sizing import narrow_to_batch
@@ -53,13 +53,12 @@ def has_known_status() -> Column:
     return F.col("status").isin(*STATUSES)
 
 
-def payout_cents(status: str = "status", amount: str = "amount") -> Column:
+def payout(status: str = "status", amount: str = "amount") -> Money:
     """What a row adds to its merchant's net payout.
 
     A correction replaces its sale and is also subtracted, so a refunded sale of 100 nets -100.
     """
-    cents = to_cents(amount)
-    return F.when(is_sale(status), cents).when(is_correction(status), -cents).otherwise(0)
+    return Money.of(amount) * F.when(is_sale(status), 1).when(is_correction(status), -1).otherwise(0)
 
 
 def with_transaction(events: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallylake import schemas
 from tallylake.errors import AuditError, ConflictError
-from tallylake.functions.money import from_cents, sum_cents
+from tallylake.functions.money import Money
 from tallylake.functions.times import stamp_time
 from tallylake.jobs import job
 from tallylake.operators.history import is_live, record_changes
@@ -49,21 +49,21 @@ def preview_statuses(state: DataFrame, staged: DataFrame) -> DataFrame:
     """
 
     def sums(rows: DataFrame, *groups: str) -> DataFrame:
-        return rows.groupBy(*groups).agg(F.count("*").alias("rows"), sum_cents("amount").alias("cents"))
+        return rows.groupBy(*groups).agg(F.count("*").alias("rows"), Money.of("amount").sum().stored().alias("money"))
 
     stage_ids = staged.agg(F.collect_set("stage_id")).scalar()
     published = sums(state, "status").withColumn("stages", stage_ids).withColumn("stage_id", F.explode("stages"))
     named = sums(staged.select("stage_id", *KEY).distinct().join(state, list(KEY)), "stage_id", "status")
     written = sums(staged.where(is_live()), "stage_id", "status")
     entries = union_all(
-        part.select("stage_id", "status", "rows", "cents", F.lit(before).alias("before"), F.lit(after).alias("after"))
+        part.select("stage_id", "status", "rows", "money", F.lit(before).alias("before"), F.lit(after).alias("after"))
         for part, before, after in ((published, 1, 1), (named, 0, -1), (written, 0, 1))
     )
     return entries.groupBy("stage_id", "status").agg(
         F.expr("sum(rows * before) AS published_rows"),
         F.expr("sum(rows * after) AS preview_rows"),
-        from_cents(F.expr("sum(cents * before)")).alias("published_amount"),
-        from_cents(F.expr("sum(cents * after)")).alias("preview_amount"),
+        (Money.at("money") * F.col("before")).sum().amount().alias("published_amount"),
+        (Money.at("money") * F.col("after")).sum().amount().alias("preview_amount"),
     )
 
 
@@ -71,11 +71,11 @@ def payout_impacts(state: DataFrame, staged: DataFrame) -> DataFrame:
     """The change that each stage alone would make to each merchant's net payout, where it would make one."""
     replaced = staged.select("stage_id", *KEY).distinct().join(state, list(KEY))
     entries = union_all(
-        rows.select("stage_id", "merchant_id", cents.alias("cents"))
-        for rows, cents in ((replaced, -model.payout_cents()), (staged.where(is_live()), model.payout_cents()))
+        rows.select("stage_id", "merchant_id", "status", (sign * F.col("amount")).alias("amount"))
+        for rows, sign in ((replaced, -1), (staged.where(is_live()), 1))
     )
-    changes = entries.groupBy("stage_id", "merchant_id").agg(F.sum("cents").alias("cents")).where("cents != 0")
-    return changes.select("stage_id", "merchant_id", from_cents("cents").alias("payout_change"))
+    changes = entries.groupBy("stage_id", "merchant_id").agg(model.payout().sum().amount().alias("payout_change"))
+    return changes.where("payout_change != 0")
 
 
 def audit_payment_stages(staged: DataFrame, current_batch: int | None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake import schemas
-from tallylake.functions.money import from_cents, sum_cents
+from tallylake.functions.money import Money
 from tallylake.jobs import job
 from tallylake.operators.audits import fingerprint, require_equal
 from tallylake.operators.dedupe import latest_per_key
@@ -20,19 +20,19 @@ from tallylake.tables.versioned import VersionedTable
 
 
 def settlement_sums() -> list[Column]:
-    """Aggregates over state rows: their number, and the completed and corrected cents."""
+    """Aggregates over state rows: their number, and the completed and corrected money."""
     return [
         F.count("*").alias("transactions"),
-        sum_cents("amount", model.is_sale()).alias("completed_cents"),
-        sum_cents("amount", model.is_correction()).alias("corrected_cents"),
+        Money.of("amount", model.is_sale()).sum().stored().alias("completed"),
+        Money.of("amount", model.is_correction()).sum().stored().alias("corrected"),
     ]
 
 
 def with_net_payout(sums: DataFrame) -> DataFrame:
     """Finish `settlement_sums`: subtract while the figures are still exact, then report amounts."""
-    completed, corrected = F.col("completed_cents"), F.col("corrected_cents")
+    completed, corrected = Money.at("completed"), Money.at("corrected")
     exact = {"completed_amount": completed, "corrected_amount": corrected, "net_payout": completed - corrected}
-    return sums.withColumns({name: from_cents(cents) for name, cents in exact.items()}).drop(completed, corrected)
+    return sums.withColumns({name: money.amount() for name, money in exact.items()}).drop("completed", "corrected")
 
 
 def settle(state: DataFrame) -> DataFrame:
@@ -47,25 +47,25 @@ def ranked_settlement(state: DataFrame) -> DataFrame:
 
 
 def payout_movements(versions: DataFrame, step: str) -> DataFrame:
-    """The `cents` by which each step changed each merchant's net payout, where that is not 0.
+    """The `change` that each step made to each merchant's net payout, where that is not 0.
 
-    `versions` has a `merchant_id` and `cents` per transaction and step; a null step is the opening balance and gives no
-    row. No state is rebuilt: a version adds its cents in its own step and takes them back in the one that replaces it.
+    `versions` has a merchant, status and amount per transaction and step; a null step is the opening balance and gives
+    no row. No state is rebuilt: a version adds its payout in its own step and takes it back in the one that replaces it.
     """
     spans = versions.withColumn("replaced_in", F.lead(step).over(Window.partitionBy(*model.KEY).orderBy(step)))
-    entries = spans.where("cents != 0").selectExpr(
-        "merchant_id", f"stack(2, {step}, cents, replaced_in, -cents) AS ({step}, cents)"
+    entries = spans.where(model.is_sale() | model.is_correction()).selectExpr(
+        "merchant_id", "status", f"stack(2, {step}, amount, replaced_in, -amount) AS ({step}, amount)"
     )
-    movements = entries.where(F.isnotnull(step)).groupBy("merchant_id", step).agg(F.sum("cents").alias("cents"))
-    return movements.where("cents != 0")
+    per_step = entries.where(F.isnotnull(step)).groupBy("merchant_id", step)
+    return per_step.agg(model.payout().sum().stored().alias("change")).where(~Money.at("change").is_zero())
 
 
 def payout_changes(history: DataFrame) -> DataFrame:
     """Each merchant's net payout after every batch that changed it."""
-    versions = history.withColumn("cents", F.when(is_live(), model.payout_cents()))
-    net = F.sum("cents").over(Window.partitionBy("merchant_id").orderBy("batch_id"))
+    versions, change = history.withColumn("status", F.when(is_live(), F.col("status"))), Money.at("change")
+    net = change.sum(Window.partitionBy("merchant_id").orderBy("batch_id"))
     return payout_movements(versions, "batch_id").select(
-        "merchant_id", "batch_id", from_cents("cents").alias("payout_change"), from_cents(net).alias("net_payout")
+        "merchant_id", "batch_id", change.amount().alias("payout_change"), net.amount().alias("net_payout")
     )
 
 
@@ -76,33 +76,29 @@ def daily_payouts(state: DataFrame, deliveries: DataFrame) -> DataFrame:
     the total paid by any day is the highest that the running balance has been.
     """
     days = model.as_state(model.daily_winners(deliveries), "dt")
-    versions = state.unionByName(days, allowMissingColumns=True).withColumn("cents", model.payout_cents())
     so_far = Window.partitionBy("merchant_id").orderBy("dt")
-    balances = (
-        payout_movements(versions, "dt")
-        .withColumn("balance", F.sum("cents").over(so_far))
-        .withColumn("paid", F.greatest(F.max("balance").over(so_far), F.lit(0)))
-    )
-    return balances.select(
+    change, balance = Money.at("change"), Money.at("balance")
+    paid, paid_before = balance.max(so_far), balance.max(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    movements = payout_movements(state.unionByName(days, allowMissingColumns=True), "dt")
+    return movements.withColumn("balance", change.sum(so_far).stored()).select(
         "merchant_id",
         "dt",
-        from_cents("cents").alias("payout_change"),
-        from_cents(F.col("paid") - F.lag("paid", 1, 0).over(so_far)).alias("paid_amount"),
-        from_cents(F.col("paid") - F.col("balance")).alias("carried_debt"),
+        change.amount().alias("payout_change"),
+        (paid - paid_before).amount().alias("paid_amount"),
+        (paid - balance).amount().alias("carried_debt"),
     )
 
 
 def compare_payouts(pinned: DataFrame, refreshed: DataFrame) -> DataFrame:
     """Each merchant's transactions and net payout in two states, and the change between them."""
     both = pinned.withColumn("is_pinned", F.lit(True)).unionByName(refreshed.withColumn("is_pinned", F.lit(False)))
-    before, after = F.expr("sum(if(is_pinned, cents, 0))"), F.expr("sum(if(is_pinned, 0, cents))")
-    per_merchant = both.withColumn("cents", model.payout_cents()).groupBy("merchant_id")
-    return per_merchant.agg(
+    before, after = (model.payout().only(F.col("is_pinned") == side).sum() for side in (True, False))
+    return both.groupBy("merchant_id").agg(
         F.expr("count_if(is_pinned) AS pinned_transactions"),
         F.expr("count_if(NOT is_pinned) AS refreshed_transactions"),
-        from_cents(before).alias("pinned_payout"),
-        from_cents(after).alias("refreshed_payout"),
-        from_cents(after - before).alias("payout_change"),
+        before.amount().alias("pinned_payout"),
+        after.amount().alias("refreshed_payout"),
+        (after - before).amount().alias("payout_change"),
     )
 
 
@@ -118,8 +114,9 @@ def settlement_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     winners = model.winning_deliveries(read_input(spark, data_dir, "payment_events"))
     per_merchant = winners.groupBy("currency", "merchant_id").agg(*settlement_sums())
     levels = per_merchant.groupingSets([["currency", "merchant_id"], ["currency"]], "currency", "merchant_id")
-    sums = (F.sum(name).alias(name) for name in ("transactions", "completed_cents", "corrected_cents"))
-    return with_net_payout(levels.agg((F.grouping("merchant_id") == 1).alias("is_total"), *sums))
+    sums = (Money.at(name).sum().stored().alias(name) for name in ("completed", "corrected"))
+    is_total = (F.grouping("merchant_id") == 1).alias("is_total")
+    return with_net_payout(levels.agg(is_total, F.sum("transactions").alias("transactions"), *sums))
 
 
 @job

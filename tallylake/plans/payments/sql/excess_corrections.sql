@@ -2,7 +2,7 @@ WITH totals AS (
     SELECT transaction_id,
            count(*) FILTER (status = 'COMPLETED') AS sales,
            count(*) FILTER (status IN ('REFUNDED', 'CHARGEBACK')) AS corrections,
-           greatest(max($exact_amount) FILTER (status = 'COMPLETED'), 0) AS sold,
+           coalesce(sum($exact_amount) FILTER (status = 'COMPLETED' AND amount > 0), 0) AS sold,
            sum($exact_amount) FILTER (status IN ('REFUNDED', 'CHARGEBACK')) AS corrected
     FROM ($known_events)
     WHERE transaction_id IS NOT NULL

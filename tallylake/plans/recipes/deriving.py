@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions import numbers, times
 from tallylake.functions.json_values import framed_object, parse_framed
-from tallylake.functions.money import from_cents, to_cents
+from tallylake.functions.money import Money
 from tallylake.jobs import job
 from tallylake.plans.payments import model
 from tallylake.plans.payments.refunds import REFUND_RUN_TIME
@@ -68,8 +68,8 @@ def conditional_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "transaction_state").select(
         *model.KEY,
         "merchant_id",
-        from_cents(to_cents("amount", model.is_sale())).alias("completed_amount"),
-        from_cents(to_cents("amount", model.is_correction())).alias("corrected_amount"),
+        Money.of("amount", model.is_sale()).amount().alias("completed_amount"),
+        Money.of("amount", model.is_correction()).amount().alias("corrected_amount"),
     )
 
 

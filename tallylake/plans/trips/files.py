@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.money import from_cents, to_cents
+from tallylake.functions.money import Money
 from tallylake.functions.times import utc_date
 from tallylake.jobs import job
 from tallylake.operators.audits import require_equal
@@ -42,7 +42,7 @@ def summarise_months(trips: DataFrame) -> DataFrame:
     return different.groupBy("source_month").agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("distinct_rows"),
-        from_cents(F.sum(to_cents("total_amount") * F.col("copies"))).alias("total_sum"),
+        (Money.of("total_amount") * F.col("copies")).sum().amount().alias("total_sum"),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake import schemas
-from tallylake.functions.money import CENTS, from_cents, to_cents
+from tallylake.functions.money import MONEY, Money
 from tallylake.functions.times import utc_date, utc_hour
 from tallylake.operators.dedupe import latest_per_key
 from tallylake.operators.history import is_live
@@ -30,7 +30,12 @@ from tallylake.tables.versioned import VersionedTable
 
 def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The sum of every other column per key."""
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+    sums = (
+        (Money.at(name).sum().stored() if kind == MONEY.simpleString() else F.sum(name)).alias(name)
+        for name, kind in rows.dtypes
+        if name not in keys
+    )
+    return rows.groupBy(*keys).agg(*sums)
 
 
 class EventLogSink(Sink):
@@ -85,7 +90,7 @@ class SettlementSink(Sink):
         amount=DOUBLE,
         dt=DATE,
     )
-    TOTALS = columns(merchant_id=STRING, transactions=LONG, completed_cents=CENTS, corrected_cents=CENTS)
+    TOTALS = columns(merchant_id=STRING, transactions=LONG, completed=MONEY, corrected=MONEY)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -117,8 +122,8 @@ class SettlementSink(Sink):
         return signed.select(
             "merchant_id",
             F.col("sign").alias("transactions"),
-            to_cents("amount", model.is_sale()).alias("completed_cents"),
-            to_cents("amount", model.is_correction()).alias("corrected_cents"),
+            Money.of("amount", model.is_sale()).stored().alias("completed"),
+            Money.of("amount", model.is_correction()).stored().alias("corrected"),
         )
 
 
@@ -126,7 +131,7 @@ class HourlyVolumeSink(Sink):
     """Counts raw feed lines per event hour and payment method. Late lines are added to the hour that they belong to."""
 
     INPUT = schemas.FEED_LINE
-    VOLUME = columns(event_hour=TIMESTAMP, payment_method=STRING, deliveries=LONG, late_deliveries=LONG, cents=CENTS)
+    VOLUME = columns(event_hour=TIMESTAMP, payment_method=STRING, deliveries=LONG, late_deliveries=LONG, money=MONEY)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -146,7 +151,7 @@ class HourlyVolumeSink(Sink):
                 "payment_method",
                 F.lit(1).alias("deliveries"),
                 F.when(F.col("dt") > utc_date("event_timestamp"), 1).otherwise(0).alias("late_deliveries"),
-                to_cents("amount").alias("cents"),
+                Money.of("amount").stored().alias("money"),
             )
             run_together(
                 self.spark,
@@ -155,7 +160,7 @@ class HourlyVolumeSink(Sink):
             )
 
     def read(self) -> DataFrame:
-        return self.volume.read().withColumn("amount_sum", from_cents("cents")).drop("cents")
+        return self.volume.read().withColumn("amount_sum", Money.at("money").amount()).drop("money")
 
 
 class CorrectionAlertSink(Sink):

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallylake.functions import times
-from tallylake.functions.money import sum_amounts, to_cents
+from tallylake.functions.money import Money, sum_amounts
 from tallylake.functions.numbers import finite, floor_divide, safe_ratio
 from tallylake.session import small_frame
 from tests.support import assert_rows, utc
@@ -20,7 +20,7 @@ AMOUNTS = st.floats(-1e20, 1e20) | st.integers(-(10**17), 10**17).map(lambda tho
 @example(amounts=[0.125, -0.125, 1.005, 2.675, 0.004, -0.0, 19.99, 9_999_999_999_999.99, 1e13, 1e20])
 @example(amounts=[4.711114811897469e16])
 def test_cents_are_those_of_decimal_arithmetic(spark, amounts):
-    for amount, cents in small_frame(spark, zip(amounts), "x double").select("x", to_cents("x")).collect():
+    for amount, cents in small_frame(spark, zip(amounts), "x double").select("x", Money.of("x").cents).collect():
         if abs(amount) < 2**53:
             assert cents == (Decimal(repr(amount)) * 100).quantize(1, ROUND_HALF_UP)
         else:
