@@ -1,34 +1,102 @@
-"""Strict reading of JSON text, with Spark's own parser."""
+"""Strict reading of JSON objects, with Spark's own functions.
+
+Spark's parser refuses some valid JSON: numbers of over 1,000 digits, nesting over 1,000 deep, and within a variant a
+repeated name. The few lines that it refuses although they look like an object are therefore read again, token by token.
+"""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
+from typing import Literal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions import ColumnOrName
+from tallylake.functions import ColumnOrName, quoted
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 # A field name that no line can know, so that none can close the frame around it and pass for whole.
 _SEAL = f"s{uuid.uuid4().hex[:12]}"
 
+# JSON's strings, its other plain values, and its grammar. The grammar is a stack of states, in which the top state and
+# the kind of the next token (s for a string, n for another plain value) give what replaces that state. An object wants
+# a first name (o), a further name (k), a colon (c), a value (v) or a comma (e). An array wants a first value (a), a
+# further one (w) or a comma (f). A whole line leads from 0 to z.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_PLAIN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null"
+_MOVES = {"0{": "oz", "os": "c", "ks": "c", "c:": "v", "e,": "k", "o}": "", "e}": "", "f,": "w", "a]": "", "f]": ""} | {
+    state + kind: opened + after
+    for state, after in ("ve", "af", "wf")
+    for kind, opened in (("s", ""), ("n", ""), ("{", "o"), ("[", "a"))
+}
 
-def parse_framed(line: ColumnOrName, fields: str | None = None) -> Column:
-    """Generator: parse a line once, as a struct of some DDL fields or else as a map of variants. See `framed_object`.
 
-    `from_json` stops after the first value and would overlook text that follows it, so the line is framed as the
-    first of two array elements. Being a generator keeps Catalyst from copying the parse into each later filter.
-    """
-    element = f"struct<{fields}, {_SEAL}: int>" if fields else "map<string, variant>"
-    frame = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(f',{{"{_SEAL}":1}}]}}'))
-    return F.explode(F.array(F.from_json(frame, f"{_SEAL} array<{element}>, corrupt string", _STRICT)))
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that computes a value once, for a body that uses it several times."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _members(line: str) -> str:
+    """SQL for the source text of an object's names and values, alternating; null if the line is not one object."""
+    moves = ", ".join(f"'{seen}', '{states}'" for seen, states in _MOVES.items())
+    kind = f"""CASE WHEN token LIKE '"_%' THEN 's' WHEN token RLIKE r'^(?:{_PLAIN})$' THEN 'n'
+        WHEN contains('[]{{}}:,', token) THEN token END"""
+    members = """CASE
+        WHEN seen.stack IN ('oz', 'kz', 'vz') AND token <> '}' THEN array_append(seen.members, token)
+        WHEN length(seen.stack) > 2 THEN array_append(
+            slice(seen.members, 1, size(seen.members) - 1), element_at(seen.members, -1) || token)
+        ELSE seen.members END"""
+    stack = f"try_element_at(map({moves}), left(seen.stack, 1) || {kind}) || substr(seen.stack, 2)"
+    return rf"""aggregate(
+        regexp_extract_all({line}, r'{_STRING}|{_PLAIN}|[^ \t\r\n]', 0),
+        named_struct('stack', '0', 'members', CAST(array() AS array<string>)),
+        (seen, token) -> named_struct('stack', {stack}, 'members', {members}),
+        seen -> if(seen.stack = 'z', seen.members, NULL))"""
+
 
+def _as_type(source: str, kind: str) -> str:
+    """SQL for a value's source text as a string, or as a variant in which objects and arrays are left empty."""
+    text = f"""if({source} LIKE '"%', get_json_object('[' || {source} || ']', '$[0]'), nullif({source}, 'null'))"""
+    variant = f"""CASE left({source}, 1) WHEN '{{' THEN parse_json('{{}}') WHEN '[' THEN parse_json('[]')
+        ELSE nvl(CAST(try_cast({source} AS double) AS variant), try_parse_json({source})) END"""
+    return text if kind == "string" else variant
 
-def framed_object(frame: Column) -> Column:
-    """The object that `parse_framed` read, or null if the line was not exactly one complete JSON object."""
-    elements = frame[_SEAL]
-    return F.when(frame["corrupt"].isNull() & F.get(elements, 1)[_SEAL].isNotNull(), F.get(elements, 0))
+
+def _read_by_tokens(line: str, fields: Mapping[str, str] | None) -> Column:
+    name = _as_type("members[place]", "string")
+    entries = f"""transform(filter(sequence(0, size(members), 2), place -> place < size(members)),
+        place -> named_struct('name', {name}, 'source', members[place + 1]))"""
+    names = f"array({', '.join(map(repr, fields))})" if fields else "array_distinct(entries.name)"
+    sources = f"transform({names}, wanted -> try_element_at(filter(entries, each -> each.name = wanted), -1).source)"
+    typed = {kind: f"transform(sources, source -> {_as_type('source', kind)})" for kind in ("string", "variant")}
+    if fields:
+        picked = ", ".join(f"'{field}', {kind}s[{place}]" for place, (field, kind) in enumerate(fields.items()))
+        result = _let("strings", typed["string"], _let("variants", typed["variant"], f"named_struct({picked})"))
+    else:
+        result = f"map_from_arrays({names}, {typed['variant']})"
+    read = _let("entries", entries, _let("sources", sources, result))
+    return F.expr(_let("members", _members(line), f"if(members IS NULL, NULL, {read})"))
+
+
+def with_json_object(
+    rows: DataFrame, name: str, line: str, fields: Mapping[str, Literal["string", "variant"]] | None = None
+) -> DataFrame:
+    """Add the object in the column `line`, as a struct of some fields or else as a map of variants.
+
+    It is null unless the line is exactly one complete JSON object. `from_json` stops after the first value and would
+    overlook text that follows it, so the line is framed as the first of two array elements. Each reading is a
+    generator, which keeps Catalyst from copying it into every later filter.
+    """
+    declared = ", ".join(f"{field}: {kind}" for field, kind in (fields or {}).items())
+    element = f"struct<{declared}, {_SEAL}: int>" if fields else "map<string, variant>"
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(f',{{"{_SEAL}":1}}]}}'))
+    frame = F.from_json(framed, f"{_SEAL} array<{element}>, corrupt string", _STRICT)
+    elements, corrupt = F.col(name)[_SEAL], F.col(name)["corrupt"]
+    found = F.when(corrupt.isNull() & F.get(elements, 1)[_SEAL].isNotNull(), F.get(elements, 0)).when(
+        F.btrim(line, F.lit(" \t\r\n")).like("{%}"), _read_by_tokens(quoted(line), fields)
+    )
+    return rows.withColumn(name, F.explode(F.array(frame))).withColumn(name, F.explode(F.array(found)))
 
 
 def json_type(value: ColumnOrName) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake import schemas
-from tallylake.functions.json_values import framed_object, json_number, json_type, parse_framed
+from tallylake.functions.json_values import json_number, json_type, with_json_object
 from tallylake.functions.times import parse_instant
 from tallylake.jobs import job
 from tallylake.session import cached
@@ -27,7 +27,7 @@ from tallylake.tables.versioned import VersionedTable
 _TIMES = ("event_timestamp", "ingested_at")
 # The declared schema of a line. Times are read as text and the amount as a variant, so that a wrong value can be
 # told from an absent one and spoils no other field.
-_LINE_FIELDS = ", ".join(f"{name}: {'variant' if name == 'amount' else 'string'}" for name in schemas.EVENT.names)
+_LINE_FIELDS = {name: "variant" if name == "amount" else "string" for name in schemas.EVENT.names}
 _LINE_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -37,8 +37,7 @@ def screen_lines(lines: DataFrame) -> DataFrame:
     Blank lines are dropped. A line that is no JSON object or lacks an id is rejected. One with an unreadable time or
     amount has a reason too, but loads with a null. `line` is kept only where there is a reason.
     """
-    framed = lines.where(F.col("line").rlike(r"\S")).withColumn("frame", parse_framed("line", _LINE_FIELDS))
-    raw = framed.select("dt", "line", framed_object(F.col("frame")).alias("raw"))
+    raw = with_json_object(lines.select("dt", "line").where(F.col("line").rlike(r"\S")), "raw", "line", _LINE_FIELDS)
     typed = {"amount": json_number("raw.amount"), **{name: parse_instant(f"raw.{name}") for name in _TIMES}}
     events = raw.select("raw.*", "*").withColumns(typed)
 
@@ -90,8 +89,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
 
 def observed_fields(lines: DataFrame) -> DataFrame:
     """Each top-level field and JSON type in the feed, with its number of lines and its first and last day."""
-    framed = lines.select("dt", parse_framed("line").alias("frame"))
-    objects = framed.select("dt", framed_object(F.col("frame")).alias("object"))
+    objects = with_json_object(lines, "object", "line").select("dt", "object")
     # A name that a line repeats counts once, with its first value.
     fields = objects.withColumn("field", F.explode_outer(F.array_distinct(F.map_keys("object"))))
     typed = fields.select("dt", "field", json_type(F.col("object")[F.col("field")]).alias("json_type"))

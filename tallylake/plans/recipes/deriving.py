@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions import numbers, times
-from tallylake.functions.json_values import framed_object, parse_framed
+from tallylake.functions.json_values import with_json_object
 from tallylake.functions.money import Money
 from tallylake.jobs import job
 from tallylake.plans.payments import model
@@ -21,9 +21,9 @@ from tallylake.sources.inputs import read_input
 @job
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the event time of every feed line that has one, as it was written and as the instant that it means."""
-    frame = parse_framed("line", "event_timestamp: string")
-    lines = spread(read_input(spark, data_dir, "payment_lines")).select("dt", frame.alias("frame"))
-    written = lines.select("dt", framed_object(F.col("frame"))["event_timestamp"].alias("written")).dropna()
+    lines = spread(read_input(spark, data_dir, "payment_lines"))
+    objects = with_json_object(lines, "object", "line", {"event_timestamp": "string"})
+    written = objects.select("dt", F.col("object.event_timestamp").alias("written")).dropna()
     return written.withColumn("event_timestamp", times.parse_instant("written"))
 
 
