@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions import ColumnOrName, as_column
-from tallylake.llm.runtime import broadcast_if_small, discard, store
+from tallylake.llm.runtime import broadcast_if_small, discard, store, unwrapped, wrapped
 
 _PADDING = " \t\v\f\r"
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
@@ -57,12 +57,10 @@ def drop_boilerplate_lines(
     cuts = store(found.groupBy("page").agg(F.collect_list("place").alias("dropped")))
     discard(pages, boilerplate)
 
-    rows = docs.select(F.struct("*").alias("row"), page)
+    rows = docs.select(wrapped(), page)
     marked = rows.join(broadcast_if_small(cuts, 40 + 4 * F.size("dropped")), "page", "left")
     split = marked.select("row", "dropped", F.split(F.col("row.text").cast("string"), "\n").alias("lines"))
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), place -> lines[place])")
     cleaned = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    row = F.col("row").withField("text", cleaned)
-    for name, counted in (("n_lines", "lines"), ("n_lines_dropped", "dropped")):
-        row = row.withField(name, F.coalesce(F.array_size(counted), F.lit(0)).cast("long"))
-    return split.select(F.inline(F.array(row)))
+    lines, dropped = (F.coalesce(F.array_size(name), F.lit(0)).cast("long") for name in ("lines", "dropped"))
+    return split.select(unwrapped(docs.columns, text=cleaned, n_lines=lines, n_lines_dropped=dropped))

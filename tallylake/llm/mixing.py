@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.runtime import broadcast_if_small, store
+from tallylake.llm.runtime import broadcast_if_small, store, unwrapped, wrapped
 from tallylake.session import small_frame
 
 
@@ -76,14 +76,12 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """
     known = rates.where("rate > 0").select(F.col("source").cast("string").alias("rated"), "rate")
     identity = F.xxhash64(F.lit(seed), "doc_id", "text").alias("identity")
-    rows = docs.select(F.struct("*").alias("row"), F.col("source").cast("string"), identity)
+    rows = docs.select(wrapped(), F.col("source").cast("string"), identity)
     row_bytes = 32 + F.coalesce(F.octet_length("rated"), F.lit(0))
     rated = rows.join(broadcast_if_small(known, row_bytes), F.col("source").eqNullSafe(F.col("rated")))
     level = F.shiftrightunsigned("identity", 24) / 2**40
     drawn = rated.withColumn("n_copies", poisson_quantile(level, F.col("rate")))
     copies = drawn.select("*", F.posexplode(F.array_repeat(F.lit(True), "n_copies")).alias("copy", "present"))
-    row = F.col("row")
-    for name in ("rate", "copy", "n_copies"):
-        row = row.withField(name, F.col(name))
-    row = row.withField("shuffle_key", F.xxhash64("identity", "copy"))
-    return copies.select(F.inline(F.array(row))).orderBy("shuffle_key")
+    added = {name: F.col(name) for name in ("rate", "copy", "n_copies")}
+    mixed = copies.select(unwrapped(docs.columns, **added, shuffle_key=F.xxhash64("identity", "copy")))
+    return mixed.orderBy("shuffle_key")

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tallylake.llm.arrays import owners_of, ranges, to_blobs
 from tallylake.llm.bin_completion import complete_bins
-from tallylake.llm.runtime import map_batches, map_groups, store
+from tallylake.llm.runtime import map_batches, map_groups, store, unwrapped, wrapped
 from tallylake.llm.tokens import encoder_for
 from tallylake.llm.words import text_slices
 
@@ -91,7 +91,7 @@ def pack_pieces(
     """
     length = F.col("length").cast("long")
     # The numbers are stored before anything reads them, so a task that runs again cannot change them.
-    numbered = store(pieces.select(F.struct("*").alias("row"), length, F.monotonically_increasing_id().alias("number")))
+    numbered = store(pieces.select(wrapped(), length, F.monotonically_increasing_id().alias("number")))
     valid = length.between(1, capacity).eqNullSafe(True)
     invalid, short = numbered.agg(F.count_if(~valid), F.count_if(length < capacity)).first()
     if invalid:
@@ -102,8 +102,7 @@ def pack_pieces(
     schema = StructType([numbered.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     packed = map_groups(numbered.where(length < capacity).withColumn("shard", shard), ["shard"], pack, schema)
     placed = packed.union(numbered.where(length == capacity).select("row", "number", F.lit(0)))
-    row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return placed.select(F.inline(F.array(row)))
+    return placed.select(unwrapped(pieces.columns, sequence_id=F.col("sequence_id"), offset=F.col("offset")))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

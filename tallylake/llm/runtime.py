@@ -7,7 +7,7 @@ import math
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -91,6 +91,17 @@ def discard(*tables: DataFrame) -> None:
         release(table.sparkSession, _stored_folders.pop(table))
 
 
+def wrapped() -> Column:
+    """A whole row as the one column `row`, so that none of its names can clash with those of an operator."""
+    return F.struct("*").alias("row")
+
+
+def unwrapped(columns: Sequence[str], **new: Column) -> list[Column]:
+    """The columns of a `wrapped` row and some new ones, each of which takes the place of any column of its name."""
+    kept = {name: F.col("row")[name] for name in columns if name in new or name.lower() not in new}
+    return [value.alias(name) for name, value in (kept | new).items()]
+
+
 def total(rows: DataFrame, value: Column | str) -> int:
     """The sum of a column; 0 without rows."""
     return rows.agg(F.sum(value)).first()[0] or 0
