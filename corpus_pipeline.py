@@ -18,27 +18,27 @@ from tallylake.llm.mixing import mix_sources, repetition_rates
 from tallylake.llm.packing import cut_pieces, pack_pieces
 from tallylake.llm.quality import with_scores
 from tallylake.llm.queries import MIN_QUALITY, fit_quality, read_table
-from tallylake.llm.runtime import discard, store
+from tallylake.llm.runtime import discard, store, unwrapped
 from tallylake.session import build_session
 from tallylake.sizing import spread
 
 
-def _wrapped(docs: DataFrame, *names: str) -> DataFrame:
-    """The columns that an operator reads, and the whole row as `document`, where no name can clash."""
-    return docs.select(F.struct("*").alias("document"), *names)
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """The columns that operators read, and in `row` all but the text, where no operator's result can replace them."""
+    others = (quoted(name) for name in docs.columns if name != "text")
+    return docs.select(F.struct(*others).alias("row"), "doc_id", "source", "text")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the folder's labels rejects. A null text scores as empty."""
-    scored = with_scores(_wrapped(spread(docs), "text"), fit_quality(spark, docs, data_dir))
-    return scored.where(F.col("score") >= MIN_QUALITY).select("document.*")
+    scored = with_scores(_set_aside(spread(docs)), fit_quality(spark, docs, data_dir))
+    return scored.where(F.col("score") >= MIN_QUALITY).select(unwrapped(docs.columns, text=F.col("text")))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines and count n_chars again. Every document stays, even an emptied one."""
-    cleaned = drop_boilerplate_lines(docs.select(F.struct("*").dropFields("text").alias("document"), "source", "text"))
-    document = F.col("document").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
-    return cleaned.select(F.inline(F.array(document))).select(*map(quoted, docs.columns))
+    cleaned = drop_boilerplate_lines(_set_aside(docs))
+    return cleaned.select(unwrapped(docs.columns, text=F.col("text"), n_chars=F.length("text").cast("long")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,10 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and thin documents until a source's share goes with the root of its size. Copies keep their doc_id."""
-    rows = docs.select(F.struct("*").dropFields("text").alias("document"), "doc_id", "source", "text")
-    document = F.col("document").withField("text", F.col("text"))
-    mixed = mix_sources(rows, repetition_rates(docs))
-    return mixed.select(F.inline(F.array(document))).select(*map(quoted, docs.columns))
+    return mix_sources(_set_aside(docs), repetition_rates(docs)).select(unwrapped(docs.columns, text=F.col("text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
