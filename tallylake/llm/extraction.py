@@ -73,8 +73,7 @@ def _region(root: Node, weights: dict[Node, float]) -> Node:
     region = root
     while region.containers:
         child = max(region.containers, key=below.__getitem__)
-        named = child.tag != "div" or child.label != child.tag
-        one_of_many = named and child.tag != "td" and sum(other.label == child.label for other in region.containers) > 1
+        one_of_many = child.kind and sum(other.kind == child.kind for other in region.containers) > 1
         beside_headline = any(run in headed for run in region.runs.values()) and region is not root
         if below[child] < _DOMINANT * below[region] or not below[child] or one_of_many or beside_headline:
             break
@@ -170,12 +169,11 @@ def induce_wrappers(
 
     paired = outlines.join(broadcast_if_small(templates, 32 + F.octet_length(F.concat("host", "template"))), "host")
     aligned = map_batches(paired, _align_outlines, f"host string, blocks {_BLOCKS}, slots map<string, string>")
-    placed = F.transform(
-        F.array_distinct("blocks"), lambda block: block.withField("slot", F.try_element_at("slots", block["slot"]))
-    )
+    placed = """transform(array_distinct(blocks), block ->
+        struct(try_element_at(slots, block.slot) slot, block.text text, block.chars chars, block.linked linked))"""
     # A row without a text counts the pages that have the slot at all.
     visits = "transform(array_distinct(blocks.slot), path -> struct(path slot, null text, 0 chars, 0 linked))"
-    filled = aligned.select("host", placed.alias("blocks")).selectExpr("host", f"inline(concat(blocks, {visits}))")
+    filled = aligned.selectExpr("host", f"{placed} blocks").selectExpr("host", f"inline(concat(blocks, {visits}))")
     texts = store(
         filled.where("slot IS NOT NULL")
         .groupBy("host", "slot", "text")

@@ -57,24 +57,28 @@ _TELLING = re.compile("class|id|role|hidden|style", re.IGNORECASE)
 
 @dataclass(eq=False, slots=True)
 class Node:
-    """A block element, or a run of like ones. `furniture` says that its markup sets it apart from the article."""
+    """A block element, or a run of like ones. `furniture` says that its markup sets it apart from the article.
+
+    Siblings of one `kind`, which is a container's classes or 'section', are parts of one whole.
+    """
 
     tag: str
     label: str
     parent: Node | None = None
     furniture: bool = False
     depth: int = 0
+    kind: str = ""
     runs: dict[str, Node] = field(default_factory=dict)
     containers: list[Node] = field(default_factory=list)
 
-    def child(self, tag: str, label: str, furniture: bool = False) -> Node:
+    def child(self, tag: str, label: str, furniture: bool = False, kind: str = "") -> Node:
         """The node for the next child element."""
         if self.depth >= _MAX_DEPTH and (self.furniture or not furniture):
             return self
         if len(self.runs) + len(self.containers) >= _MAX_CHILDREN:
             label = f"{tag}*{'!' * furniture}"
         elif tag not in _FLOW:
-            self.containers.append(Node(tag, label, self, furniture, self.depth + 1))
+            self.containers.append(Node(tag, label, self, furniture, self.depth + 1, kind))
             return self.containers[-1]
         if label not in self.runs:
             self.runs[label] = Node(tag, label, self, furniture, self.depth + 1)
@@ -106,8 +110,8 @@ class Block(NamedTuple):
 
 
 @lru_cache(maxsize=8192)
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's label, and whether its attributes hide it or mark it as furniture."""
+def _describe(tag: str, attributes: str) -> tuple[str, bool, str]:
+    """An element's label, whether its attributes hide it or mark it as furniture, and its classes."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
     words = [{word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)} for name in names]
@@ -117,7 +121,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
         or "hidden" in values
         or "display:none" in values.get("style", "").replace(" ", "").lower()
     )
-    return f"{tag}{re.sub('[0-9]+', '', f'.{names[0][:40]}') if names else ''}{'!' * furniture}", furniture
+    label = ".".join([tag, *(re.sub("[0-9]+", "", name[:40]) for name in names[:1])])
+    return label + "!" * furniture, furniture, values.get("class", "")
 
 
 class _Builder:
@@ -146,14 +151,14 @@ class _Builder:
             self.parts, self.linked = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
-        label, furniture = _describe(tag, attributes) if attributes and _TELLING.search(attributes) else (tag, False)
+        label, furniture, classes = _describe(tag, attributes) if _TELLING.search(attributes) else (tag, False, "")
         if tag in _BLOCKS:
             self.flush()
             while self.open[-1][0] == "p" or self.open[-1][0] in _CLOSES.get(tag, ()):
                 self.end(self.open[-1][0])
             furniture |= tag in _FURNITURE and not (tag == "header" and self.open_tags["article"])
             parent = self.open[-1][1]
-            self._push(tag, parent and parent.child(tag, label, furniture))
+            self._push(tag, parent and parent.child(tag, label, furniture, tag if tag == "section" else classes))
         elif tag in ("br", "hr"):
             self.flush()
         elif tag in _VOID or tag in ("html", "body") or tag != "a" and attributes.endswith("/"):
