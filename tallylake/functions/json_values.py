@@ -72,7 +72,8 @@ def _read_by_tokens(line: str, fields: Mapping[str, str] | None) -> Column:
     typed = {kind: f"transform(sources, source -> {_as_type('source', kind)})" for kind in ("string", "variant")}
     if fields:
         picked = ", ".join(f"'{field}', {kind}s[{place}]" for place, (field, kind) in enumerate(fields.items()))
-        result = _let("strings", typed["string"], _let("variants", typed["variant"], f"named_struct({picked})"))
+        struct = f"named_struct({picked}, '{_SEAL}', int(NULL))"
+        result = _let("strings", typed["string"], _let("variants", typed["variant"], struct))
     else:
         result = f"map_from_arrays({names}, {typed['variant']})"
     read = _let("entries", entries, _let("sources", sources, result))
