@@ -35,6 +35,11 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def comma_separated(text: str) -> list[str]:
+    """Several values in one argument."""
+    return text.split(",")
+
+
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> int:
     if arguments.save:
         write_parquet(result, arguments.save)
@@ -49,7 +54,7 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
     if not (days := feed.days):
         raise TallylakeError(f"there are no dt=YYYY-MM-DD folders in {arguments.feed}")
     calendar = days_between(arguments.first_day or days[0], arguments.last_day or days[-1])
-    loader = DailyLoader(spark, arguments.tables, arguments.days_per_pass)
+    loader = DailyLoader(spark, arguments.tables, arguments.days_per_pass, arguments.buckets)
     statuses = loader.load(feed, calendar, replay=arguments.replay, keep_going=arguments.keep_going)
     return int(any(status.outcome == "failed" for status in statuses))
 
@@ -151,7 +156,7 @@ def _add_job(jobs: argparse._SubParsersAction, name: str, job: Job, result: argp
     hints = typing.get_type_hints(job)
     for option, parameter in _options(job).items():
         kind = (typing.get_args(hints[option]) or (hints[option],))[0]
-        convert = {date: date.fromisoformat, datetime: instant}.get(kind, kind)
+        convert = {date: date.fromisoformat, datetime: instant, Sequence[str]: comma_separated}.get(kind, kind)
         flag = f"--{option.replace('_', '-')}"
         parser.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
 
@@ -182,7 +187,8 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--first-day", type=date.fromisoformat)
     load.add_argument("--last-day", type=date.fromisoformat)
     load.add_argument("--days-per-pass", type=int, default=31, help="days that share one set of Spark jobs")
-    load.add_argument("--replay", action="store_true", help="merge days again that are loaded already")
+    load.add_argument("--buckets", type=int, help="buckets of a new log and state; by default one per core")
+    load.add_argument("--replay", action="store_true", help="merge loaded days again even if their files are unchanged")
     load.add_argument("--keep-going", action="store_true", help="pass over days that cannot be read")
     command(_settle, loaded, earlier, result)
     command(_lookup, loaded, earlier, result).add_argument("transactions", nargs="+", metavar="TRANSACTION_ID")

@@ -18,6 +18,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """A string as it is written in SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def is_true(predicate: Column) -> Column:
     """True where the predicate is true and false where it is false or null, so that it can be negated."""
     return predicate.eqNullSafe(True)

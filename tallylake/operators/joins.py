@@ -19,7 +19,9 @@ from tallylake.functions import is_true
 from tallylake.functions.numbers import floor_divide
 from tallylake.operators.ordering import running_max
 from tallylake.session import run_together
-from tallylake.sizing import ROWS_PER_TASK, HotKeys, task_shard
+from tallylake.sizing import MIB, ROWS_PER_TASK, HotKeys, estimated_bytes, task_shard
+
+_BROADCAST_KEY_BYTES = 8 * MIB
 
 
 def lookup_join(
@@ -38,17 +40,32 @@ def lookup_join(
     return ordinary.union(rows.where(hot.is_hot()).join(F.broadcast(lookup.where(hot.is_hot())), list(keys), how))
 
 
+def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that have the key of a wanted row. If the wanted keys are few, the rows are filtered in their scan."""
+    named = wanted.select(*keys)
+    if estimated_bytes(named) <= _BROADCAST_KEY_BYTES:
+        return rows.join(F.broadcast(named), list(keys), "left_semi").select(*rows.columns)
+    return lookup_join(rows, named.distinct(), keys, "left_semi").select(*rows.columns)
+
+
 def look_back(
-    rows: DataFrame, keys: Sequence[str], time: str, asks: Column, match: Column, rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    asks: Column,
+    match: Column,
+    rows_per_task: int = ROWS_PER_TASK,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that ask, each with the greatest `match` among its key's other rows at or before its time.
 
     `match` is a struct: the fields that decide come first and the wanted values follow. It is null without such a row,
     and null keys and times never match. The work is that of a sort, also for a key that holds most of the rows.
+    Hot keys are sought in `sized_by`, if the rows are costly to compute and derive from that cheaper frame.
     """
     offers = reduce(and_, map(F.isnotnull, [*keys, time]), ~is_true(asks))
     timeline = rows.withColumns({"_asks": is_true(asks), "match": F.when(offers, match)})
-    return running_max(timeline, keys, [time, "_asks"], "match", rows_per_task).where("_asks").drop("_asks")
+    return running_max(timeline, keys, [time, "_asks"], "match", rows_per_task, sized_by).where("_asks").drop("_asks")
 
 
 def as_of_join(

@@ -93,27 +93,32 @@ def _run_in_slices(
 
 
 def _run_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, running: _Running, limit: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, running: _Running, hot: HotKeys
 ) -> DataFrame:
-    """Replace the column `name` by its aggregate over the key's rows so far.
-
-    Ordinary keys get a plain window; only those with more than `limit` rows pay for slices. The rows are read once
-    more to find these, so checkpoint them first if they are costly to compute.
-    """
-    hot = HotKeys.find(rows, keys, limit)
+    """Replace the column `name` by its aggregate over the key's rows so far. Only hot keys pay for slices."""
     ordinary = rows.where(~hot.is_hot()).withColumn(name, running.aggregate(name).over(_so_far(keys, order)))
     return ordinary.union(_run_in_slices(rows.where(hot.is_hot()), keys, order, name, running)) if hot else ordinary
 
 
 def running_max(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    name: str,
+    rows_per_task: int = ROWS_PER_TASK,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace the column `name` by its greatest non-null value among the key's rows up to this one."""
-    return _run_per_key(rows, keys, order, name, _MAXIMUM, rows_per_task)
+    """Replace the column `name` by its greatest non-null value among the key's rows up to this one.
+
+    Hot keys are found in a sample of `sized_by`, or else of the rows, which are then computed twice.
+    """
+    hot = HotKeys.find(rows if sized_by is None else sized_by, keys, rows_per_task)
+    return _run_per_key(rows, keys, order, name, _MAXIMUM, hot)
 
 
 def number_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Number each key's rows from 1, however many it has."""
-    return _run_per_key(rows.withColumn(name, F.lit(1).cast("long")), keys, order, name, _TOTAL, rows_per_task)
+    hot = HotKeys.find(rows, keys, rows_per_task)
+    return _run_per_key(rows.withColumn(name, F.lit(1).cast("long")), keys, order, name, _TOTAL, hot)

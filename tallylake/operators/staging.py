@@ -44,12 +44,13 @@ def stage_effects(staged: DataFrame, state: DataFrame, history: DataFrame, keys:
 
     `overtaken` says whether one of its keys has changed since its base, `rivals` lists the stages that share a key
     with it, itself included, and `growth` is the number of rows that it would add to the state. A sound stage names a
-    key once, so no key has more rows here than there are stages.
+    key once, so no key has more rows here than there are stages. Only batches after the oldest base are read.
     """
     claims = staged.groupBy(*keys).agg(
         F.collect_list(F.struct("stage_id", "base_batch_id", is_live().alias("live"))).alias("claims")
     )
-    last_changes = history.groupBy(*keys).agg(F.max("batch_id").alias("last_batch"))
+    since = history.where(F.col("batch_id") > F.lit(staged.agg(F.min("base_batch_id")).first()[0]))
+    last_changes = since.groupBy(*keys).agg(F.max("batch_id").alias("last_batch"))
     stored = state.select(*keys, F.lit(True).alias("stored"))
     met = claims.join(last_changes, list(keys), "left").join(stored, list(keys), "left")
     rivals = F.array_sort(F.col("claims.stage_id")).alias("rivals")

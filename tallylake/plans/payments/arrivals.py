@@ -9,9 +9,9 @@ from tallylake import schemas
 from tallylake.functions.money import Money
 from tallylake.functions.times import seconds_between, utc_date
 from tallylake.jobs import job
+from tallylake.operators.joins import with_keys
 from tallylake.operators.sketches import sketch_quantiles
 from tallylake.plans.payments import model
-from tallylake.sizing import narrow_to_keys
 from tallylake.sources.folders import checkpoint
 from tallylake.sources.inputs import read_input
 
@@ -57,7 +57,7 @@ def redeliveries(deliveries: DataFrame, log: DataFrame) -> DataFrame:
     repeated = checkpoint(events.where("deliveries > 1 OR deliveries = 1 AND already_logged"))
 
     content = F.struct(*_REDELIVERY_COLUMNS)
-    compared = narrow_to_keys(copies, repeated, ["event_id"]).groupBy("event_id")
+    compared = with_keys(copies, repeated, ["event_id"]).groupBy("event_id")
     return repeated.join(compared.agg((F.min(content) != F.max(content)).alias("conflicting")), "event_id")
 
 

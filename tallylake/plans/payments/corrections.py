@@ -10,7 +10,7 @@ from tallylake.functions.money import Money
 from tallylake.functions.times import seconds_between
 from tallylake.jobs import job
 from tallylake.operators.history import in_batch_order, is_live
-from tallylake.operators.joins import as_of_join, look_back, lookup_join
+from tallylake.operators.joins import as_of_join, look_back, lookup_join, with_keys
 from tallylake.operators.merge import unmatched
 from tallylake.operators.ordering import number_per_key
 from tallylake.plans.payments import model
@@ -48,11 +48,13 @@ def audit_corrections(history: DataFrame) -> DataFrame:
     )
 
 
-def match_originals(events: DataFrame) -> DataFrame:
-    """Each refund and chargeback among distinct events, with the last sale of its transaction up to that time."""
+def match_originals(log: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each distinct refund and chargeback, with the last sale of its transaction up to that time."""
     fields = ("event_timestamp", "event_id", "amount", "merchant_id")
-    relevant = checkpoint(events.where(model.is_sale() | model.is_correction()).select(*KEY, "status", *fields))
-    matched = look_back(relevant, KEY, "event_timestamp", model.is_correction(), F.struct(*fields))
+    moves_money = model.is_sale() | model.is_correction()
+    relevant = model.known_events(log, deliveries).where(moves_money).select(*KEY, "status", *fields)
+    copies = deliveries.unionByName(log, allowMissingColumns=True).where(moves_money)
+    matched = look_back(relevant, KEY, "event_timestamp", model.is_correction(), F.struct(*fields), sized_by=copies)
     return matched.select(
         "event_id",
         *KEY,
@@ -96,7 +98,7 @@ def states_at_requests(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Each request with its transaction as it was published at the moment of the request."""
     version = F.struct("batch_id", is_live().alias("live"), "merchant_id", "status", "amount")
     asked = requests.select("request_id", *KEY, "requested_at")
-    return as_of_join(asked, history, KEY, "requested_at", "loaded_at", version).selectExpr(
+    return as_of_join(asked, with_keys(history, asked, KEY), KEY, "requested_at", "loaded_at", version).selectExpr(
         *asked.columns,
         "match.live IS TRUE AS found",
         *(f"if(match.live, match.{name}, NULL) AS {name}" for name in ("batch_id", "merchant_id", "status", "amount")),
@@ -117,8 +119,8 @@ def trace_disputes(requests: DataFrame, log: DataFrame, state: DataFrame) -> Dat
     )
 
 
-def _known_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.known_events(read_input(spark, data_dir, "event_log"), read_input(spark, data_dir, "payment_events"))
+def _log_and_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_input(spark, data_dir, "event_log"), read_input(spark, data_dir, "payment_events")
 
 
 @job
@@ -137,13 +139,13 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def corrections_to_originals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every refund and chargeback to the sale that it corrects, across the log and the new deliveries."""
-    return match_originals(_known_events(spark, data_dir))
+    return match_originals(*_log_and_deliveries(spark, data_dir))
 
 
 @job
 def excess_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the transactions on which more money went back than was ever taken, such as those refunded twice."""
-    return overcorrected(_known_events(spark, data_dir))
+    return overcorrected(model.known_events(*_log_and_deliveries(spark, data_dir)))
 
 
 @job

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from tallylake import schemas
 from tallylake.jobs import job
 from tallylake.operators.audits import fingerprint, require_equal
+from tallylake.operators.joins import with_keys
 from tallylake.operators.schema import conform
 from tallylake.plans.payments import model
 from tallylake.plans.payments.feed import JsonFeed, TableFeed
-from tallylake.plans.payments.loader import DailyLoader, read_state
+from tallylake.plans.payments.loader import DailyLoader, DayStatus, read_state
 from tallylake.plans.payments.settlement import settle
 from tallylake.session import run_together
-from tallylake.sizing import narrow_to_keys
 from tallylake.sources.folders import release, work_folder
 from tallylake.sources.inputs import input_path, read_input
+from tallylake.sources.json_files import write_daily_lines
 from tallylake.tables.versioned import Folder
 
 
@@ -50,10 +51,10 @@ class _InterruptedLoader(DailyLoader):
         super().__init__(spark, root)
         self.stop_day = stop_day
 
-    def commit_state(self, day: date, upserts: Sequence[Folder]) -> None:
-        if day == self.stop_day:
+    def commit_state(self, status: DayStatus, digest: int, upserts: Sequence[Folder]) -> None:
+        if status.dt == self.stop_day:
             raise _Interrupted
-        super().commit_state(day, upserts)
+        super().commit_state(status, digest, upserts)
 
 
 def _check_replay(loader: DailyLoader, feed: TableFeed, day: date) -> None:
@@ -61,7 +62,7 @@ def _check_replay(loader: DailyLoader, feed: TableFeed, day: date) -> None:
     delivered = feed.deliveries.where(F.col("dt") == day)
 
     def state_rows() -> tuple[int, int]:
-        return fingerprint(loader.state.merge(narrow_to_keys(loader.state.stored.read(), delivered, model.KEY)))
+        return fingerprint(loader.state.merge(with_keys(loader.state.stored.read(), delivered, model.KEY)))
 
     def contents() -> list:
         return run_together(loader.spark, loader.log.read().count, state_rows)
@@ -82,7 +83,7 @@ def daily_payment_load(spark: SparkSession, data_dir: str, *, output: str | None
 
 @job
 def daily_pipeline(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Carry on from an existing log and state, attached as they lie, with the daily JSON files; return the state."""
+    """Carry on from an existing log and state with the daily JSON files, and return the state."""
     loader = DailyLoader(spark, work_folder(spark, output))
     loader.attach(input_path(data_dir, "event_log"), input_path(data_dir, "transaction_state"))
     with _json_feed(spark, data_dir) as feed:
@@ -124,12 +125,36 @@ def files_to_settlement(spark: SparkSession, data_dir: str, *, output: str | Non
     """Load the daily JSON files, then settle each merchant as a separate reader of the stored state would."""
     loader = DailyLoader(spark, work_folder(spark, output))
     with _json_feed(spark, data_dir) as feed:
-        written = loader.state.read().count() + sum(day.transactions_inserted for day in loader.load(feed))
+        loader.load(feed)
     state = read_state(spark, loader.root)
+    written = sum(day.transactions_inserted for day in loader.report().collect())
     require_equal("state rows that a reader sees", state.count(), written)
     return settle(state).drop("transactions")
 
 
+@job
+def late_file_reload(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Load the files that came on time, let the late ones land in their days, and run the same load again.
+
+    Returns each transaction's final state, with the number of its events that each of the two runs logged.
+    """
+    lines, loader = read_input(spark, data_dir, "followup_lines"), DailyLoader(spark, work_folder(spark, output))
+    feed = JsonFeed.from_lines(lines.where("arrived_on <= dt"))
+    loader.load(feed)
+    punctual = loader.log.head.folders
+    write_daily_lines(lines.where("arrived_on > dt"), feed.root)
+    loader.load(feed)
+    require_equal("days that a third run loads", loader.load(feed), [])
+    release(spark, feed.root)
+
+    first_run = loader.log.read_folders(punctual).select(*model.KEY, F.lit(False).alias("late"))
+    rerun = loader.log.read_folders(loader.log.head.folders[len(punctual) :]).select(*model.KEY, F.lit(True))
+    counts = {"first_run_events": F.count_if(~F.col("late")), "rerun_events": F.count_if("late")}
+    logged = first_run.union(rerun).groupBy(*model.KEY).agg(*(count.alias(name) for name, count in counts.items()))
+    state = read_state(spark, loader.root).select(*model.KEY, "merchant_id", "status", "amount", "last_updated_at")
+    return state.join(logged, list(model.KEY), "left").fillna(0, list(counts))
+
+
 @job
 def daily_load_restart(
     spark: SparkSession, data_dir: str, *, stop_day: date = date(2026, 1, 21), output: str | None = None

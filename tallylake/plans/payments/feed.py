@@ -20,7 +20,7 @@ from tallylake.session import cached
 from tallylake.sizing import spread
 from tallylake.sources.folders import scratch_folder, work_folder
 from tallylake.sources.inputs import read_input
-from tallylake.sources.json_files import list_days, read_daily_lines, write_daily_lines
+from tallylake.sources.json_files import digest_days, list_days, read_daily_lines, write_daily_lines
 from tallylake.sources.parquet import PartitionField
 from tallylake.tables.versioned import VersionedTable
 
@@ -106,6 +106,9 @@ class Feed(Protocol):
     def days(self) -> Sequence[date]:
         """The days that have input, in order."""
 
+    def digests(self, days: Sequence[date]) -> dict[date, int]:
+        """For each of some days, a number that changes when input is added to it."""
+
     def screened(self, days: Sequence[date]) -> AbstractContextManager[DataFrame]:
         """Some days' rows as `screen_lines` gives them, cheap to read several times within the block."""
 
@@ -128,6 +131,9 @@ class JsonFeed:
     def days(self) -> list[date]:
         return list_days(self.spark, self.root)
 
+    def digests(self, days: Sequence[date]) -> dict[date, int]:
+        return digest_days(self.spark, self.root, days)
+
     def read(self, days: Sequence[date]) -> DataFrame:
         """Some days' lines as `screen_lines` gives them."""
         return screen_lines(read_daily_lines(self.spark, self.root, days))
@@ -143,8 +149,15 @@ class TableFeed:
     deliveries: DataFrame
 
     @cached_property
+    def _rows_per_day(self) -> dict[date, int]:
+        return dict(self.deliveries.groupBy("dt").count().collect())
+
+    @property
     def days(self) -> list[date]:
-        return sorted(row.dt for row in self.deliveries.select("dt").distinct().collect())
+        return sorted(self._rows_per_day)
+
+    def digests(self, days: Sequence[date]) -> dict[date, int]:
+        return {day: self._rows_per_day[day] for day in days}
 
     def screened(self, days: Sequence[date]) -> AbstractContextManager[DataFrame]:
         return nullcontext(screen_deliveries(self.deliveries.where(F.col("dt").isin(*days))))

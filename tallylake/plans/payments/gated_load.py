@@ -15,7 +15,7 @@ from tallylake.plans.payments import model
 from tallylake.plans.payments.loader import STORED_STATE, state_table
 from tallylake.schemas import BOOLEAN, DATE, LONG, columns
 from tallylake.session import run_together, small_frame
-from tallylake.sources.folders import work_folder
+from tallylake.sources.folders import release, work_folder
 from tallylake.sources.inputs import input_path, read_input
 from tallylake.tables.merged import MergedTable
 from tallylake.tables.versioned import VersionedTable
@@ -61,7 +61,9 @@ def load_through_gate(
     )
     failed = [day for day, rows, bad in audits if 100 * bad > max_bad_percent * rows]
     for day, folder in staged.items():
-        if date.fromisoformat(day) not in failed:
+        if date.fromisoformat(day) in failed:
+            release(spark, folder.path)
+        else:
             stored.add(folder)
 
     unmerged = stored.read()

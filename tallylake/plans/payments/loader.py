@@ -2,7 +2,9 @@
 
 Days are committed one by one and in order, but a whole pass of them is prepared by the same few Spark jobs. Catching
 up on a month therefore reads the month once and the stored keys once, not thirty times, and never rewrites the state
-for a single day. Both writes are idempotent, so any day may be loaded again.
+for a single day. Both writes are idempotent, so any day may be loaded again, and one whose files have changed is.
+
+The log is bucketed by event and the state by transaction, so a load shuffles only its own rows.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ from tallylake.plans.payments import model
 from tallylake.plans.payments.feed import Feed, accepted, faulty
 from tallylake.schemas import DATE, INT, LONG, STRING, columns
 from tallylake.session import run_together, small_frame
-from tallylake.sizing import narrow_to_batch
+from tallylake.sources.buckets import Buckets
+from tallylake.tables.keyed import rows_near
 from tallylake.tables.merged import MergedTable
 from tallylake.tables.versioned import Folder, VersionedTable
 
@@ -49,7 +52,7 @@ LOAD_STATUS = columns(
 
 
 class DayStatus(NamedTuple):
-    """What one attempt to load a day did. The outcome is 'loaded', 'missing' or 'failed'."""
+    """The outcome of an attempt to load a day, 'loaded', 'missing' or 'failed', and what all its loads have added."""
 
     dt: date
     outcome: str
@@ -69,6 +72,14 @@ class DayStatus(NamedTuple):
         )
 
 
+class _Progress(NamedTuple):
+    """What the state notes of a loaded day: the digest of its input, the version that took it, and its counts."""
+
+    digest: int | None = None
+    version: int = 0
+    counts: Sequence[int] = ()
+
+
 def state_table(stored: VersionedTable) -> MergedTable:
     """A table of `STORED_STATE` rows in which the last day's row wins, and within a day the newest event."""
     return MergedTable(stored, model.KEY, partial(latest_per_key, order_by=_STORED_ORDER))
@@ -87,15 +98,18 @@ def read_state(spark: SparkSession, root: str, version: int | None = None) -> Da
 class DailyLoader:
     """Keeps the tables `event_log`, `state`, `quarantine` and `load_status` under one folder.
 
-    They are created if absent and attached otherwise; all progress is stored in them.
+    They are created if absent and attached otherwise; all progress is stored in them. `buckets` applies to new tables
+    and is the number of tasks that a load can use on them, by default the cluster's cores.
     """
 
-    def __init__(self, spark: SparkSession, root: str, days_per_pass: int = 31) -> None:
+    def __init__(self, spark: SparkSession, root: str, days_per_pass: int = 31, buckets: int | None = None) -> None:
         self.spark, self.root, self.days_per_pass = spark, root, days_per_pass
-        self.log = VersionedTable.create(spark, f"{root}/event_log", schemas.BASE_EVENT)
-        self.state = state_table(VersionedTable.create(spark, f"{root}/state", STORED_STATE, loaded_days=[]))
-        self.quarantine = VersionedTable.create(spark, f"{root}/quarantine", schemas.QUARANTINED_LINE)
-        self.status = VersionedTable.create(spark, f"{root}/load_status", LOAD_STATUS)
+        by_event, by_transaction = (Buckets.for_cluster(spark, key, buckets) for key in ("event_id", *model.KEY))
+        create = partial(VersionedTable.create, spark)
+        self.log = create(f"{root}/event_log", schemas.BASE_EVENT, buckets=by_event, events_per_day={})
+        self.state = state_table(create(f"{root}/state", STORED_STATE, buckets=by_transaction, loaded_days={}))
+        self.quarantine = create(f"{root}/quarantine", schemas.QUARANTINED_LINE)
+        self.status = create(f"{root}/load_status", LOAD_STATUS, state_version=0)
 
     @property
     def loaded_days(self) -> set[date]:
@@ -103,47 +117,48 @@ class DailyLoader:
         return set(map(date.fromisoformat, self.state.stored.head.properties["loaded_days"]))
 
     def start_from(self, log: DataFrame, state: DataFrame) -> None:
-        """Copy an existing log and state into those of the two tables that are still empty."""
+        """Copy an existing log and state into the buckets of those of the two tables that are still empty."""
+        self.log.evolve(add_columns(self.log.head.schema, (f for f in schemas.BANK_FIELDS if f.name in log.columns)))
         copies = ((self.log, log), (self.state.stored, state))
         run_together(self.spark, *(partial(table.append, rows) for table, rows in copies if not table.head.folders))
 
     def attach(self, log_path: str, state_path: str) -> None:
-        """Like `start_from`, but use existing Parquet files as they lie. They are never changed or deleted."""
-        for table, path in ((self.log, log_path), (self.state.stored, state_path)):
-            if not table.head.folders:
-                present = self.spark.read.option("mergeSchema", True).parquet(path).columns
-                bank_fields = (field for field in schemas.BANK_FIELDS if field.name in present)
-                table.evolve(add_columns(table.head.schema, bank_fields)).attach(path)
+        """`start_from` the Parquet files of a log and a state, which are never changed or deleted."""
+        self.start_from(*(self.spark.read.option("mergeSchema", True).parquet(path) for path in (log_path, state_path)))
 
     def load(
         self, feed: Feed, calendar: Iterable[date] | None = None, replay: bool = False, keep_going: bool = False
     ) -> list[DayStatus]:
         """Load the days of a calendar, by default all that the feed has, and store and return a status for each.
 
-        Days that are loaded already are skipped unless `replay` is set. A day without input is 'missing'. A day that
-        cannot be read stops the load after the days before it, or with `keep_going` is 'failed' and passed over.
+        A day whose input is as it was when it was loaded is skipped, unless `replay` is set; one that has gained a file
+        is loaded again. A day without input is 'missing'. A day that cannot be read stops the load after the days
+        before it, or with `keep_going` is 'failed' and passed over.
         """
         present = set(feed.days)
-        wanted = (present if calendar is None else set(calendar)) - (set() if replay else self.loaded_days)
-        statuses = {day: DayStatus(day, "missing") for day in wanted - present}
-        days = sorted(wanted & present)
+        wanted = present if calendar is None else set(calendar)
+        statuses = {day: DayStatus(day, "missing") for day in wanted - present - self.loaded_days}
+        # These are taken before any line is read, so a file that lands during the load is noticed by the next.
+        digests = feed.digests(sorted(wanted & present))
+        days = [day for day, digest in digests.items() if replay or digest != self._progress(day).digest]
         passes = [days[start : start + self.days_per_pass] for start in range(0, len(days), self.days_per_pass)]
         try:
             while passes:
                 current = passes.pop(0)
+                self.state.compact_if_due()
                 try:
-                    for status in self._load_pass(feed, current):
+                    for status in self._load_pass(feed, {day: digests[day] for day in current}):
                         statuses[status.dt] = status
                 except (PySparkException, Py4JJavaError) as error:
                     if len(current) > 1:
+                        logger.warning("loading %s to %s one by one, after: %s", current[0], current[-1], error)
                         passes[:0] = [[day] for day in current]
                         continue
                     statuses[current[0]] = DayStatus(current[0], "failed", error=str(error))
                     if not keep_going:
                         raise
         finally:
-            self._record(sorted(statuses.values()))
-        self.state.compact_if_due()
+            self._record(statuses)
         return sorted(statuses.values())
 
     def load_log(self, feed: Feed, days: Sequence[date]) -> None:
@@ -155,76 +170,87 @@ class DailyLoader:
         """The stored status of each day's last attempt."""
         return latest_per_key(self.status.read(), ["dt"], ["attempt"]).drop("attempt")
 
-    def commit_state(self, day: date, upserts: Sequence[Folder]) -> None:
-        """The last step of a day: publish its rows, and in the same commit mark it as loaded."""
-        self.state.stored.add(*upserts, loaded_days=sorted(map(str, self.loaded_days | {day})))
+    def commit_state(self, status: DayStatus, digest: int, upserts: Sequence[Folder]) -> None:
+        """The last step of a day: publish its rows, and in the same commit note it as loaded."""
+        head = self.state.stored.head
+        progress = _Progress(digest, head.number + 1, status[2:-1])
+        self.state.stored.add(*upserts, loaded_days={**head.properties["loaded_days"], str(status.dt): progress})
 
-    def _load_pass(self, feed: Feed, days: Sequence[date]) -> Iterator[DayStatus]:
+    def _progress(self, day: date) -> _Progress:
+        return _Progress(*self.state.stored.head.properties["loaded_days"].get(str(day), ()))
+
+    def _noted_status(self, day: date) -> DayStatus:
+        return DayStatus(day, "loaded", *self._progress(day).counts)
+
+    def _load_pass(self, feed: Feed, digests: dict[date, int]) -> Iterator[DayStatus]:
         """The state's files are written alongside the log's but committed after, so it is never ahead of the log."""
+        days = list(digests)
         with feed.screened(days) as screened:
             tally = _tally(screened)
-            logged, (upserts, effects) = run_together(
+            _, (upserts, effects) = run_together(
                 self.spark,
                 lambda: self._write_log(screened, days, tally),
-                lambda: self._prepare_upserts(accepted(screened), days),
+                lambda: self._prepare_upserts(accepted(screened)),
             )
         for day in days:
-            self.commit_state(day, [upserts[str(day)]] if str(day) in upserts else [])
             lines = (tally[day].lines, tally[day].rejected) if day in tally else (0, 0)
-            yield DayStatus(day, "loaded", *lines, logged.get(str(day), 0), *effects.get(day, (0, 0)))
-
-    def _write_log(self, screened: DataFrame, days: Sequence[date], tally: dict[date, Row]) -> dict[str, int]:
-        """Quarantine faulty lines and log unseen events. Returns the number of events logged for each day."""
+            logged = self.log.head.properties["events_per_day"].get(str(day), 0)
+            transactions, unknown = effects.get(day, (0, 0))
+            inserted = min(self._noted_status(day).transactions_inserted + unknown, transactions)
+            status = DayStatus(day, "loaded", *lines, logged, inserted, transactions - inserted)
+            self.commit_state(status, digests[day], [upserts[str(day)]] if str(day) in upserts else [])
+            yield status
+
+    def _write_log(self, screened: DataFrame, days: Sequence[date], tally: dict[date, Row]) -> None:
+        """Quarantine faulty lines and log unseen events."""
         first_bank_day = min((day for day, figures in tally.items() if figures.with_bank_fields), default=None)
-        _, logged = run_together(
+        run_together(
             self.spark,
             lambda: self.quarantine.replace_parts(faulty(screened), "dt", map(str, days)),
             lambda: self._log_events(accepted(screened), days, first_bank_day),
         )
-        return logged
 
-    def _log_events(self, events: DataFrame, days: Sequence[date], first_bank_day: date | None) -> dict[str, int]:
+    def _log_events(self, events: DataFrame, days: Sequence[date], first_bank_day: date | None) -> None:
         """The log gains the bank columns just before the first day that fills them, whichever day that is."""
         widened = add_columns(self.log.head.schema, schemas.BANK_FIELDS)
-        parts: dict[str, Folder] = {}
         if first_bank_day is not None and widened != self.log.head.schema:
-            parts |= self._append_unseen(events, [day for day in days if day < first_bank_day])
+            self._append_unseen(events, [day for day in days if day < first_bank_day])
             self.log.evolve(widened)
             days = [day for day in days if day >= first_bank_day]
-        parts |= self._append_unseen(events, days)
-        return self.log.count_parts(parts.values())
+        self._append_unseen(events, days)
 
-    def _append_unseen(self, events: DataFrame, days: Sequence[date]) -> dict[str, Folder]:
+    def _append_unseen(self, events: DataFrame, days: Sequence[date]) -> None:
+        """Each day's commit also notes how many events the day has logged, so that a stop loses no count."""
         if not days:
-            return {}
-        unseen = model.unlogged_events(self.log.read(), events.where(F.col("dt").between(min(days), max(days))))
-        parts = self.log.write_parts(unseen.select(*self.log.head.schema.names, "dt"), "dt", gather=len(days) > 1)
+            return
+        unseen = model.events_to_log(self.log, events.where(F.col("dt").between(min(days), max(days))))
+        parts = self.log.write_parts(unseen.select(*self.log.head.schema.names, "dt"), "dt", gather=False)
+        added = self.log.count_parts(parts.values())
         for day, folder in parts.items():
-            self.log.add(folder, last_day=day)
-        return parts
+            counts = self.log.head.properties["events_per_day"]
+            self.log.add(folder, events_per_day={**counts, day: counts.get(day, 0) + added[day]})
 
-    def _prepare_upserts(
-        self, events: DataFrame, days: Sequence[date]
-    ) -> tuple[dict[str, Folder], dict[date, tuple[int, int]]]:
-        """Write each day's winners to an uncommitted folder, and count the new and the known transactions in it."""
+    def _prepare_upserts(self, events: DataFrame) -> tuple[dict[str, Folder], dict[date, tuple[int, int]]]:
+        """Write each day's winners to an uncommitted folder, and count its transactions and the unknown among them."""
         stored = self.state.stored
-        winners = model.as_state(model.daily_winners(events), "dt", "event_id")
-        parts = stored.write_parts(winners, "dt", gather=len(days) > 1)
-
-        delivered = stored.read_folders(parts.values()).select(*model.KEY, "dt")
-        known = narrow_to_batch(stored.read().select(*model.KEY), delivered, model.KEY)
-        sightings = delivered.unionByName(known, allowMissingColumns=True)
-        is_new = F.row_number().over(Window.partitionBy(*model.KEY).orderBy("dt")) == 1
-        counts = sightings.withColumn("new", is_new).groupBy("dt").agg(F.count_if("new"), F.count_if(~F.col("new")))
-        return parts, {day: (inserted, updated) for day, inserted, updated in counts.collect()}
-
-    def _record(self, statuses: Sequence[DayStatus]) -> None:
-        for status in statuses:
+        parts = stored.write_parts(model.as_state(model.daily_winners(events), "dt", "event_id"), "dt")
+
+        known = rows_near(stored, events).select(*model.KEY).distinct().withColumn("known", F.lit(True))
+        delivered = stored.read_buckets(parts.values()).select(*model.KEY, "dt").join(known, list(model.KEY), "left")
+        is_new = F.isnull("known") & (F.row_number().over(Window.partitionBy(*model.KEY).orderBy("dt")) == 1)
+        counts = delivered.withColumn("new", is_new).groupBy("dt").agg(F.count("*"), F.count_if("new"))
+        return parts, {day: (transactions, unknown) for day, transactions, unknown in counts.collect()}
+
+    def _record(self, statuses: dict[date, DayStatus]) -> None:
+        """Store these statuses, and those of days that a load which died had committed without reporting them."""
+        reported = self.status.head.properties["state_version"]
+        unreported = {day for day in self.loaded_days if self._progress(day).version > reported} - statuses.keys()
+        if not (due := sorted([*map(self._noted_status, unreported), *statuses.values()])):
+            return
+        for status in due:
             logger.log(logging.INFO if status.outcome == "loaded" else logging.WARNING, "%s", status)
-        if statuses:
-            attempt = self.status.head.number + 1
-            rows = small_frame(self.spark, [(*status, attempt) for status in statuses], LOAD_STATUS)
-            self.status.append(rows.coalesce(1))
+        rows = small_frame(self.spark, [(*status, self.status.head.number + 1) for status in due], LOAD_STATUS)
+        self.status.append(rows.coalesce(1), state_version=self.state.stored.head.number)
 
 
 def _tally(screened: DataFrame) -> dict[date, Row]:

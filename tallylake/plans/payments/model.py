@@ -15,7 +15,8 @@ from tallylake import schemas
 from tallylake.functions.money import Money
 from tallylake.operators.dedupe import earliest_per_key, latest_per_key
 from tallylake.operators.merge import unmatched
-from tallylake.sizing import narrow_to_batch
+from tallylake.tables.keyed import dealt_like, rows_near
+from tallylake.tables.versioned import VersionedTable
 
 # The codes that the feed is meant to carry, and the day on which the instant method and its bank fields began.
 STATUSES = ("INITIATED", "COMPLETED", "FAILED", "REFUNDED", "CHARGEBACK")
@@ -30,7 +31,8 @@ ARRIVAL_ORDER = ("dt", "event_timestamp", "event_id")
 # The newest event wins, whenever it arrived.
 EVENT_TIME_ORDER = ("event_timestamp", "event_id", "dt")
 
-_STATE_NAMES = {"event_type": "last_event_type", "event_timestamp": "last_updated_at"}
+# What the state calls two of an event's columns.
+STATE_NAMES = {"event_type": "last_event_type", "event_timestamp": "last_updated_at"}
 
 
 def is_sale(status: str = "status") -> Column:
@@ -68,7 +70,7 @@ def with_transaction(events: DataFrame) -> DataFrame:
 
 def as_state(events: DataFrame, *extra: str) -> DataFrame:
     """Events in the shape of state rows, followed by some of their other columns."""
-    return events.withColumnsRenamed(_STATE_NAMES).select(*schemas.STATE.names, *extra)
+    return events.withColumnsRenamed(STATE_NAMES).select(*schemas.STATE.names, *extra)
 
 
 def winning_deliveries(deliveries: DataFrame, order: tuple[str, ...] = ARRIVAL_ORDER) -> DataFrame:
@@ -92,5 +94,15 @@ def known_events(log: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def unlogged_events(log: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each delivered event that the log lacks, as it first arrived. For a small batch the log is not shuffled."""
-    return unmatched(first_deliveries(deliveries), narrow_to_batch(log, deliveries, ["event_id"]), ["event_id"])
+    """Each delivered event that the log lacks, as it first arrived."""
+    return unmatched(first_deliveries(deliveries), log, ["event_id"])
+
+
+def events_to_log(log: VersionedTable, deliveries: DataFrame) -> DataFrame:
+    """`unlogged_events` for a log that is bucketed by event, and so is not shuffled. They are left in its buckets."""
+    firsts = dealt_like(log, first_deliveries(deliveries))
+    if not log.head.folders:
+        return firsts
+    # Catalyst would move an anti join below the dealing, and then shuffle the log to match the batch.
+    logged = rows_near(log, deliveries).select("event_id", F.lit(True).alias("logged"))
+    return firsts.join(logged, "event_id", "left").where("logged IS NULL").drop("logged")

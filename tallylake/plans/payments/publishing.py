@@ -19,9 +19,10 @@ from tallylake.operators.schema import conform
 from tallylake.operators.staging import audit_stages, stage_effects
 from tallylake.plans.payments import model
 from tallylake.plans.payments.model import KEY
+from tallylake.plans.payments.versions import tracked_state
 from tallylake.session import run_together, small_frame
 from tallylake.sources.folders import work_folder
-from tallylake.sources.inputs import input_path, read_input
+from tallylake.sources.inputs import read_input
 from tallylake.tables.history import TrackedTable
 from tallylake.tables.staging import StagingTable
 from tallylake.tables.versioned import VersionedTable
@@ -83,17 +84,21 @@ def audit_payment_stages(staged: DataFrame, current_batch: int | None) -> DataFr
     return audit_stages(staged, KEY, model.has_known_status(), current_batch)
 
 
+def _apply_stage(table: TrackedTable, staged: DataFrame, stage_id: str, at: datetime | None = None) -> int:
+    changes = staged.where(F.col("stage_id") == stage_id).select(*schemas.STATE.names, "op")
+    return table.apply(changes, at, source=stage_id)
+
+
 def publish_stage(table: TrackedTable, staged: DataFrame, stage_id: str, at: datetime | None = None) -> int:
     """Publish one stage and return its batch id. One that is unsound, stale or already published is refused."""
     if stage_id in table.history.sources:
         raise ConflictError(f"stage {stage_id} has already been published")
-    rows = staged.where(F.col("stage_id") == stage_id)
-    audit = audit_payment_stages(rows, table.history.last_batch).first()
+    audit = audit_payment_stages(staged.where(F.col("stage_id") == stage_id), table.history.last_batch).first()
     if audit is None or not audit.sound:
         raise AuditError(f"stage {stage_id} is empty or fails its audit: {audit}")
     if audit.stale:
         raise ConflictError(f"stage {stage_id} does not rest on the current batch {table.history.last_batch}")
-    return table.apply(rows.select(*schemas.STATE.names, "op"), at, source=stage_id)
+    return _apply_stage(table, staged, stage_id, at)
 
 
 def publish_queue(table: TrackedTable, staged: DataFrame, at: datetime | None = None) -> list[StageOutcome]:
@@ -132,24 +137,17 @@ def publish_queue(table: TrackedTable, staged: DataFrame, at: datetime | None =
     return outcomes
 
 
-def _tracked_state(spark: SparkSession, data_dir: str, root: str) -> TrackedTable:
-    table = TrackedTable.create(spark, root, schemas.STATE, KEY)
-    table.history.import_rows(read_input(spark, data_dir, "transaction_history"))
-    return table.start_from(input_path(data_dir, "transaction_state"))
-
-
 @job
-def stage_state_rebuild(
-    spark: SparkSession, data_dir: str, *, base_batch_id: int = 0, output: str | None = None
-) -> DataFrame:
+def stage_state_rebuild(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Rebuild the state from the event log, and stage the differences as 'rebuild' without publishing them.
 
-    `base_batch_id` is the batch that the state stands at. Left at 0, the stage counts as stale against any history.
+    The stage rests on the history's last batch, or on 0 if there is none.
     """
+    base_batch_id = read_input(spark, data_dir, "transaction_history").agg(F.max("batch_id")).first()[0] or 0
     log, state = read_input(spark, data_dir, "event_log"), read_input(spark, data_dir, "transaction_state")
     staging = StagingTable.create(spark, f"{work_folder(spark, output)}/staging", schemas.STATE)
     staging.stage(rebuild_changes(log, state), "rebuild", base_batch_id)
-    return staging.read("rebuild").drop("base_batch_id", "staged_at")
+    return staging.read("rebuild").drop("staged_at")
 
 
 @job
@@ -184,14 +182,14 @@ def audit_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def publish_staged(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish the oldest stage that is sound and current, and return the state with its `stage_id` on what it wrote."""
-    table = _tracked_state(spark, data_dir, work_folder(spark, output))
+    table = tracked_state(spark, data_dir, work_folder(spark, output))
     staged = read_input(spark, data_dir, "staged_changes")
     waiting = staged.where(~F.col("stage_id").isin(list(table.history.sources)))
     ready = audit_payment_stages(waiting, table.history.last_batch).where("sound AND NOT stale")
 
     written_by = F.lit(None).cast("string")
     if oldest := ready.orderBy("staged_at", "stage_id").select("stage_id").first():
-        batch_id = publish_stage(table, staged, oldest.stage_id)
+        batch_id = _apply_stage(table, staged, oldest.stage_id)
         written_by = F.when(F.col("batch_id") == batch_id, oldest.stage_id)
     return table.state.read().select(*schemas.STATE.names, written_by.alias("stage_id"))
 
@@ -200,7 +198,7 @@ def publish_staged(spark: SparkSession, data_dir: str, *, output: str | None = N
 def publish_stage_queue(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Work through all waiting stages in order, publish those that can be, and report each one's outcome."""
     root = work_folder(spark, output)
-    outcomes = publish_queue(_tracked_state(spark, data_dir, root), read_input(spark, data_dir, "staged_changes"))
+    outcomes = publish_queue(tracked_state(spark, data_dir, root), read_input(spark, data_dir, "staged_changes"))
     report = small_frame(spark, outcomes, "stage_id string, queue_no long, outcome string, state_rows long")
     return VersionedTable.create_as(report, f"{root}/queue_report").read()
 

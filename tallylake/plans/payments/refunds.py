@@ -16,15 +16,15 @@ from tallylake.functions.times import stamp_time
 from tallylake.jobs import job
 from tallylake.operators.dedupe import latest_per_key
 from tallylake.operators.history import compare_states
-from tallylake.operators.joins import lookup_join
+from tallylake.operators.joins import lookup_join, with_keys
 from tallylake.plans.payments import model
-from tallylake.plans.payments.loader import STORED_STATE, read_state, state_table
+from tallylake.plans.payments.loader import STORED_STATE, open_state, state_table
 from tallylake.plans.payments.model import KEY
 from tallylake.plans.payments.versions import describe_differences
-from tallylake.sizing import narrow_to_keys
 from tallylake.sources.folders import work_folder
 from tallylake.sources.inputs import input_path, read_input
 from tallylake.tables.history import TrackedTable
+from tallylake.tables.keyed import rows_near
 from tallylake.tables.merged import MergedTable
 from tallylake.tables.versioned import VersionedTable
 
@@ -44,15 +44,23 @@ def refund_loaded(state: MergedTable, requests: DataFrame, at: datetime | None =
 
     Only the changed rows are written. They survive a replay of the loaded days, but not a later day's delivery.
     """
-    current = state.merge(narrow_to_keys(state.stored.read(), requests, KEY))
+    current = state.merge(with_keys(rows_near(state.stored, requests), requests, KEY))
     changes = refund_changes(current, requests, at).drop("op")
     state.upsert(changes.withColumn("correction_no", F.coalesce("correction_no", F.lit(0)) + 1))
     return state.stored.head.number
 
 
 def compare_versions(spark: SparkSession, root: str, before: int, after: int | None = None) -> DataFrame:
-    """The transactions that differ between two versions of the state under `root`; by default up to the newest."""
-    return describe_differences(compare_states(read_state(spark, root, before), read_state(spark, root, after), KEY))
+    """The transactions that differ between two versions of the state under `root`; by default up to the newest.
+
+    Only the keys in the folders that one version has and the other lacks are compared.
+    """
+    state = open_state(spark, root)
+    stored = state.stored
+    versions = stored.version(before), stored.head if after is None else stored.version(after)
+    written = stored.read_folders(set(versions[0].folders) ^ set(versions[1].folders))
+    sides = (state.merge(with_keys(stored.read(each.number), written, KEY)) for each in versions)
+    return describe_differences(compare_states(*(side.select(*schemas.STATE.names) for side in sides), KEY))
 
 
 def triage_requests(requests: DataFrame, state: DataFrame) -> DataFrame:

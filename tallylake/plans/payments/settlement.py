@@ -50,7 +50,7 @@ def payout_movements(versions: DataFrame, step: str) -> DataFrame:
     """The `change` that each step made to each merchant's net payout, where that is not 0.
 
     `versions` has a merchant, status and amount per transaction and step; a null step is the opening balance and gives
-    no row. No state is rebuilt: a version adds its payout in its own step and takes it back in the one that replaces it.
+    no row. No state is rebuilt: a version adds its payout in its own step and takes it back in the next one.
     """
     spans = versions.withColumn("replaced_in", F.lead(step).over(Window.partitionBy(*model.KEY).orderBy(step)))
     entries = spans.where(model.is_sale() | model.is_correction()).selectExpr(

@@ -16,8 +16,8 @@ from tallylake.operators.audits import require_equal
 from tallylake.operators.ordering import number_rows
 from tallylake.plans.payments.model import KEY
 from tallylake.sources.folders import work_folder
-from tallylake.sources.inputs import read_input
-from tallylake.tables.history import HistoryTable
+from tallylake.sources.inputs import input_path, read_input
+from tallylake.tables.history import HistoryTable, TrackedTable
 
 
 class TaggedBatches(NamedTuple):
@@ -63,6 +63,13 @@ def count_transitions(history: DataFrame) -> DataFrame:
     )
 
 
+def tracked_state(spark: SparkSession, data_dir: str, root: str) -> TrackedTable:
+    """The input state, with a copy of its history, as a table under `root` that jobs may change."""
+    table = TrackedTable.create(spark, root, schemas.STATE, KEY)
+    table.history.import_rows(read_input(spark, data_dir, "transaction_history"))
+    return table.start_from(input_path(data_dir, "transaction_state"))
+
+
 def stored_history(spark: SparkSession, data_dir: str, root: str) -> HistoryTable:
     """A copy of the input history under `root` that jobs may append to or shorten."""
     table = HistoryTable.create(spark, f"{root}/history", schemas.STATE, KEY)

@@ -17,13 +17,14 @@ from tallylake.plans.payments.merges import upsert_by_arrival
 from tallylake.plans.payments.model import KEY
 from tallylake.plans.payments.quality import last_logged_events
 from tallylake.plans.payments.refunds import REFUND_RUN_TIME, refund_changes
-from tallylake.plans.recipes.evolving import table_over
 from tallylake.plans.trips.evolution import RATIO, with_ratio
 from tallylake.plans.trips.loading import DROPOFF, PICKUP, read_trips
 from tallylake.sources.folders import scratch_folder
 from tallylake.sources.inputs import read_input
+from tallylake.sources.parquet import PartitionField
 from tallylake.tables.changes import update_rows
 from tallylake.tables.staging import StagingTable
+from tallylake.tables.versioned import VersionedTable
 
 
 def _state_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +54,14 @@ def upsert_changed_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def update_where(spark: SparkSession, data_dir: str, *, run_time: datetime = REFUND_RUN_TIME) -> DataFrame:
-    """Respell a stored state's statuses that are padded or in the wrong case, and stamp those rows with the time."""
+    """Respell a stored state's statuses that are padded or in the wrong case, and stamp those rows with the time.
+
+    The table is partitioned by status, so only the partitions of the wrong spellings are rewritten.
+    """
     respelled = F.upper(F.trim("status"))
     misspelled = ~model.has_known_status() & respelled.isin(*model.STATUSES)
-    table = table_over(spark, data_dir, "transaction_state")
+    state = read_input(spark, data_dir, "transaction_state")
+    table = VersionedTable.create_as(state, scratch_folder(spark), [PartitionField("status", "value")])
     return update_rows(table, misspelled, {"status": respelled, "last_updated_at": F.lit(run_time)}).read()
 
 

@@ -12,13 +12,15 @@ from tallylake.operators.joins import lookup_join
 from tallylake.operators.merge import classify_upsert, replace_keys
 from tallylake.sources.folders import checkpoint, work_folder
 from tallylake.sources.inputs import read_input
+from tallylake.sources.parquet import PartitionField
+from tallylake.tables.changes import rewrite_partitions_of
 from tallylake.tables.versioned import VersionedTable
 
 
 def upsert_changed(table: VersionedTable, rows: DataFrame) -> DataFrame:
     """Upsert rows on the table's `identifier`, leaving identical ones alone, and return each key's `outcome`.
 
-    Equal rows count once. The upsert is one commit, which rewrites nothing if no row differs.
+    Equal rows count once. The upsert is one commit, which rewrites only the partitions of rows that differ.
     """
     keys, stored = table.head.properties["identifier"], table.read()
     verdicts = checkpoint(classify_upsert(stored, rows.distinct(), keys))
@@ -26,7 +28,7 @@ def upsert_changed(table: VersionedTable, rows: DataFrame) -> DataFrame:
     if changed.isEmpty():
         table.commit("upsert")
     else:
-        table.overwrite(replace_keys(stored, changed, keys), "upsert")
+        rewrite_partitions_of(table, changed, "upsert", lambda touched: replace_keys(touched, changed, keys))
     return verdicts.select(*keys, "outcome")
 
 
@@ -37,7 +39,8 @@ def commits_append_upsert(spark: SparkSession, data_dir: str, *, output: str | N
     sizes = dict(fetches.groupBy("load_no").count().collect())
     latest = max(sizes, default=0)
     root = f"{work_folder(spark, output)}/code_changes"
-    table = VersionedTable.create_new(spark, root, schemas.CODE_CHANGE, identifier=["id"])
+    layout = [PartitionField.by_key(fetches, "id")]
+    table = VersionedTable.create_new(spark, root, schemas.CODE_CHANGE, layout, identifier=["id"])
 
     earlier = table.write_parts(fetches.where(F.col("load_no") < latest), "load_no", gather=False)
     for load_no in sorted(earlier, key=int):

@@ -11,7 +11,6 @@ from tallylake.functions.money import Money
 from tallylake.functions.times import utc_date
 from tallylake.jobs import job
 from tallylake.operators.audits import require_equal
-from tallylake.operators.merge import union_all
 from tallylake.operators.stats import double_columns
 from tallylake.plans.trips.loading import (
     BY_PICKUP_DAY,
@@ -21,7 +20,6 @@ from tallylake.plans.trips.loading import (
     empty_trip_table,
     read_trips,
 )
-from tallylake.session import run_together
 from tallylake.sizing import MIB
 from tallylake.sources.folders import work_folder
 from tallylake.tables.maintenance import SMALL_FILE_SHARE, column_bounds, compact_files, file_totals, list_files
@@ -30,12 +28,6 @@ from tallylake.tables.versioned import VersionedTable
 logger = logging.getLogger(__name__)
 
 
-def monthly_inputs(trips: DataFrame) -> list[DataFrame]:
-    """The trips of each monthly file, in order. The month is pushed down, so a scan skips the other months' rows."""
-    months = sorted(row.source_month for row in trips.select("source_month").distinct().collect())
-    return [trips.where(F.col("source_month") == month) for month in months] or [trips]
-
-
 def summarise_months(trips: DataFrame) -> DataFrame:
     """Each monthly file's rows, different rows and sum of totals."""
     different = trips.groupBy(*trips.columns).agg(F.count("*").alias("copies"))
@@ -57,9 +49,9 @@ def taxi_compaction(
 ) -> DataFrame:
     """Load all months as small files, compact them into large ones, expire the old version, and summarise."""
     trips, table = read_trips(spark, data_dir), empty_trip_table(spark, output)
-    source, months = run_together(spark, lambda: file_totals(trips), lambda: monthly_inputs(trips))
+    source = file_totals(trips)
     rows_per_file = max(1, load_file_bytes * source.records // max(source.size_bytes, 1))
-    table.add(table.write(union_all(months).toDF(*table.head.schema.names), rows_per_file=rows_per_file))
+    table.add(table.write(trips.toDF(*table.head.schema.names), rows_per_file=rows_per_file))
 
     before = compact_files(table, target_file_bytes)
     compacted = table.read()

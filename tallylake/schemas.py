@@ -100,6 +100,7 @@ LOG_RECORD = columns(
 INPUT_TABLES = {
     "payment_events": DELIVERY,
     "payment_lines": FEED_LINE,
+    "followup_lines": columns(dt=DATE, arrived_on=DATE, line=STRING),
     "event_log": BASE_EVENT,
     "transaction_state": STATE,
     "transaction_history": columns(STATE, op=STRING, batch_id=LONG, loaded_at=TIMESTAMP),

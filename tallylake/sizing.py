@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions import quoted
@@ -14,15 +14,14 @@ from tallylake.functions import quoted
 MIB = 1024 * 1024
 # A key with more rows than this is hot, unless an operator says otherwise.
 ROWS_PER_TASK = 50_000
-# Beyond this many, a key holds less than 0.05% of the rows and is handled like an ordinary one.
-MAX_HOT_KEYS = 2_000
-# About 200 MB as a broadcast, and enough for 67 million keys.
-MAX_FILTER_WORDS = 2**22
-
-_MIN_FILTER_WORDS = 2**14
-# At these loads about 2% and 16% of other keys pass a filter.
-_USUAL_KEYS_PER_WORD, _MAX_KEYS_PER_WORD = 6, 16
-_DWARFING_RATIO = 8
+
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+_FIRST_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Where `widen_shuffles` notes the width that it chose, to tell it from one that the user has set.
+_CHOSEN_WIDTH = "spark.tallylake.chosenShuffleWidth"
+_INPUT_BYTES_PER_REDUCER, _MAX_WIDTH = 32 * MIB, 2**17
+# A key that is not among so many for each reducer holds less than this fraction of an average reducer's rows.
+_HOT_KEYS_PER_REDUCER = 10
 _ROW_GROUP_BYTES = 128 * MIB
 _SAMPLED_PER_HOT_KEY = 100
 _TASK_SHARDS = 256
@@ -37,6 +36,24 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get(_FIRST_WIDTH, None) or spark.conf.get(_SHUFFLE_WIDTH))
+
+
+def widen_shuffles(scan: DataFrame) -> DataFrame:
+    """Give the session's shuffles enough partitions for a large scan, unless the user has set their number.
+
+    Spark merges partitions that turn out small but never adds any, so the width only ever grows. Returns the scan.
+    """
+    conf = scan.sparkSession.conf
+    if conf.get(_SHUFFLE_WIDTH, None) is None and conf.get(_FIRST_WIDTH, None) == conf.get(_CHOSEN_WIDTH, None):
+        if (width := estimated_bytes(scan) // _INPUT_BYTES_PER_REDUCER) > shuffle_width(scan.sparkSession):
+            for key in (_FIRST_WIDTH, _CHOSEN_WIDTH):
+                conf.set(key, str(min(width, _MAX_WIDTH)))
+    return scan
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores before costly work on each row, if it would leave most of them idle.
 
@@ -54,69 +71,6 @@ def task_shard() -> Column:
     return F.spark_partition_id() % _TASK_SHARDS
 
 
-@dataclass(frozen=True)
-class KeyFilter:
-    """A Bloom filter of some rows' keys, which lets all of them pass and few others. Null is a key like any other.
-
-    It is a table of 64-bit words. Each key sets three bits in one of them, so however many or long the keys are, no
-    more than `size` rows are broadcast. The rows that it filters are not shuffled.
-    """
-
-    source: DataFrame
-    keys: Sequence[str]
-    size: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], max_words: int = MAX_FILTER_WORDS) -> KeyFilter | None:
-        """Count the rows and size a filter for them; None if even the largest would let too many others pass."""
-        count = rows.count()
-        size = min(max(count // _USUAL_KEYS_PER_WORD, _MIN_FILTER_WORDS), max_words)
-        return cls(rows, keys, size) if count <= size * _MAX_KEYS_PER_WORD else None
-
-    def passed(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key may be one of the source's."""
-        return self._probe(rows, "left_semi")
-
-    def stopped(self, rows: DataFrame) -> DataFrame:
-        """All other rows."""
-        return self._probe(rows, "left_anti")
-
-    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
-        hashed = _hash_of(self.keys)
-        word = F.expr(f"shiftrightunsigned({hashed}, 18) % {self.size}")
-        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {start}) & 63))" for start in (0, 6, 12)))
-        # Equal numbers of different types have different hashes.
-        typed = self.source.select(*(F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys))
-        words = typed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), how)
-
-
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Some of the rows, among them all whose key is wanted: a filter to put before a join that does the exact work."""
-    key_filter = KeyFilter.of(wanted, keys)
-    return rows if key_filter is None else key_filter.passed(rows)
-
-
-def dwarfs(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a table seems so much larger than a batch that sparing it a shuffle is worth a look at the batch."""
-    return estimated_bytes(stored.select(*keys)) >= _DWARFING_RATIO * estimated_bytes(batch.select(*keys))
-
-
-def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`narrow_to_keys` for a table that grows batch by batch, once it has grown enough for that to pay."""
-    return narrow_to_keys(stored, batch, keys) if dwarfs(stored, batch, keys) else stored
-
-
-def change_touched(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], change: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """`change(stored)`, for a change that affects only a batch's keys. Most of a large table bypasses its shuffles."""
-    key_filter = KeyFilter.of(batch, keys) if dwarfs(stored, batch, keys) else None
-    if key_filter is None:
-        return change(stored)
-    return key_filter.stopped(stored).unionByName(change(key_filter.passed(stored)))
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that have too many rows for one task: for the hash of each, the number of tasks that it needs."""
@@ -130,7 +84,8 @@ class HotKeys:
         fraction = min(1.0, _SAMPLED_PER_HOT_KEY / rows_per_task)
         sampled = rows.select(F.expr(_hash_of(keys)).alias("key")).sample(fraction, seed=1)
         loads = sampled.groupBy("key").agg((F.count("*") / (rows_per_task * fraction)).alias("load"))
-        hottest = loads.where("load > 1").orderBy(F.desc("load")).take(MAX_HOT_KEYS)
+        width = max(shuffle_width(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism)
+        hottest = loads.where("load > 1").orderBy(F.desc("load")).take(_HOT_KEYS_PER_REDUCER * width)
         return cls(keys, {key: math.ceil(load) for key, load in hottest})
 
     def __bool__(self) -> bool:

@@ -11,22 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tallylake.errors import ConflictError
-from tallylake.functions import quoted
+from tallylake.functions import literal, quoted
 from tallylake.operators.schema import conform
 from tallylake.schemas import columns
+from tallylake.session import small_frame
 from tallylake.sources.folders import qualified
 from tallylake.sources.parquet import Layout, partition_columns
 from tallylake.sources.writers import writing
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def create_namespace(spark: SparkSession, location: str, name: str | None = None) -> str:
     """Create a namespace whose tables lie under `location`, if absent. Without a name it gets an unused one."""
     name = name or f"tallylake_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {_literal(qualified(spark, location))}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {literal(qualified(spark, location))}")
     return name
 
 
@@ -58,7 +55,7 @@ class NamedTable:
     @classmethod
     def register(cls, spark: SparkSession, name: str, schema: StructType, path: str) -> NamedTable:
         """Give a name, if it is free, to Parquet files as they lie. Dropping the table leaves them alone."""
-        location = _literal(qualified(spark, path))
+        location = literal(qualified(spark, path))
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet LOCATION {location}")
         return cls(spark, name)
 
@@ -76,6 +73,10 @@ class NamedTable:
         """Append rows, matching columns by position."""
         self.append(rows.toDF(*self.read().columns))
 
+    def insert_values(self, rows: Iterable[Sequence[object]]) -> None:
+        """Append a few literal rows by position in one write, as INSERT ... VALUES does. A list fills a list column."""
+        self.insert(small_frame(self.spark, rows, self.read().schema).coalesce(1))
+
     def add_columns(self, fields: Iterable[StructField]) -> None:
         """Add those columns that the table lacks. No file is rewritten, and earlier rows read null in them."""
         present = self.read().columns
@@ -94,7 +95,7 @@ class ViewColumn(NamedTuple):
 def replace_view(table: NamedTable, name: str, shown: Sequence[ViewColumn], where: str = "true") -> None:
     """Create or replace a stored view of a table. It reflects rows that are appended later."""
     aliases = ", ".join(
-        quoted(column.name) + (f" COMMENT {_literal(column.comment)}" if column.comment else "") for column in shown
+        quoted(column.name) + (f" COMMENT {literal(column.comment)}" if column.comment else "") for column in shown
     )
     sources = ", ".join(quoted(column.source) for column in shown)
     table.spark.sql(f"CREATE OR REPLACE VIEW {name} ({aliases}) AS SELECT {sources} FROM {table.name} WHERE {where}")

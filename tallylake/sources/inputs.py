@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.errors import SchemaError
 from tallylake.schemas import INPUT_TABLES
+from tallylake.sizing import widen_shuffles
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -12,8 +16,18 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def read_as_written(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet files under the schema that they really have, merged from every footer, so that it can be checked."""
+    try:
+        return widen_shuffles(spark.read.option("mergeSchema", True).parquet(path))
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaError(f"the files in {path} disagree on the type of a column") from error
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema, which saves the job that would infer one. It may be partitioned."""
     schema = INPUT_TABLES[name]
-    rows = spark.read.schema(schema).parquet(input_path(data_dir, name))
+    rows = widen_shuffles(spark.read.schema(schema).parquet(input_path(data_dir, name)))
     return rows if rows.columns == schema.names else rows.select(*schema.names)

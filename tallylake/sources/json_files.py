@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallylake.schemas import FEED_LINE
 from tallylake.session import small_frame
+from tallylake.sizing import widen_shuffles
 from tallylake.sources.folders import list_names
 from tallylake.sources.writers import writing
 
@@ -25,12 +26,22 @@ def list_days(spark: SparkSession, root: str) -> list[date]:
     return [date.fromisoformat(name.removeprefix("dt=")) for name in list_names(spark, root) if name.startswith("dt=")]
 
 
+def digest_days(spark: SparkSession, root: str, days: Sequence[date]) -> dict[date, int]:
+    """For some existing days, a hash of the names, sizes and times of their files. No file is opened."""
+    if not days:
+        return {}
+    files = spark.read.format("binaryFile").option("basePath", root).load([f"{root}/dt={day}" for day in days])
+    day, name = F.regexp_extract("path", r".*/dt=([\d-]+)/", 1), F.substring_index("path", "/", -1)
+    digests = dict(files.groupBy(day).agg(F.bit_xor(F.xxhash64(name, "length", "modificationTime"))).collect())
+    return {day: digests.get(str(day), 0) for day in days}
+
+
 def read_daily_lines(spark: SparkSession, root: str, days: Sequence[date]) -> DataFrame:
     """The (dt, line) rows of some existing days. Other days' folders are not even listed."""
     if not days:
         return small_frame(spark, [], FEED_LINE)
     reader = spark.read.schema("line string, dt date").option("basePath", root)
-    return reader.text([f"{root}/dt={day}" for day in days], lineSep="\n").select("dt", "line")
+    return widen_shuffles(reader.text([f"{root}/dt={day}" for day in days], lineSep="\n")).select("dt", "line")
 
 
 def watch_daily_lines(spark: SparkSession, root: str, **options: object) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Parquet folders that are partitioned by the day, the hour or the value of a column.
+"""Parquet folders that are partitioned by the day, the hour, the value or the hash of a column.
 
 Folder names are always derived copies, and the files keep every real column. So a folder can be read without
 knowing its layout, layouts can be mixed, and values that paths cannot tell apart, such as '' and null, survive.
@@ -7,25 +7,30 @@ knowing its layout, layouts can be mixed, and values that paths cannot tell apar
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, DateType, IntegralType, LongType, StringType, StructType, TimestampNTZType
 
 from tallylake.functions.times import utc_clock, utc_date, utc_hour
 from tallylake.operators.schema import as_stored, under_current_names
 from tallylake.schemas import columns
 from tallylake.session import default_settings
+from tallylake.sizing import MIB, estimated_bytes, widen_shuffles
+from tallylake.sources.buckets import Buckets
 from tallylake.sources.folders import written_parts
 from tallylake.sources.writers import writing
 
 _PART = "labelled"
 _PLAIN_NAME = r"[a-z0-9-][a-z0-9_.-]{0,63}"
 _NOT_ALPHANUMERIC = r"[^A-Za-z0-9]"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_HASH_PARTITION_BYTES, _MIN_HASH_PARTITIONS, _MAX_HASH_PARTITIONS = 256 * MIB, 8, 8192
 
 
 def folder_name(text: str) -> str:
@@ -47,10 +52,17 @@ def folder_name_of(value: Column) -> Column:
 
 
 class PartitionField(NamedTuple):
-    """One level of folders, derived from the column `source`."""
+    """One level of folders, derived from the column `source`. A hash is taken modulo `parts`."""
 
     source: str
-    grain: Literal["day", "hour", "value"]
+    grain: Literal["day", "hour", "value", "hash"]
+    parts: int = 0
+
+    @classmethod
+    def by_key(cls, rows: DataFrame, key: str) -> PartitionField:
+        """Enough partitions by the hash of a key that changing one row of such a table rewrites little."""
+        parts = math.ceil(estimated_bytes(rows) / _HASH_PARTITION_BYTES)
+        return cls(key, "hash", min(max(parts, _MIN_HASH_PARTITIONS), _MAX_HASH_PARTITIONS))
 
     @property
     def name(self) -> str:
@@ -58,7 +70,7 @@ class PartitionField(NamedTuple):
 
     @property
     def data_type(self) -> DataType:
-        return {"day": DateType(), "hour": TimestampNTZType(), "value": StringType()}[self.grain]
+        return {"day": DateType(), "hour": TimestampNTZType(), "value": StringType(), "hash": LongType()}[self.grain]
 
     def of(self, value: Column) -> Column:
         """The partition that a value of the source column belongs to."""
@@ -66,7 +78,7 @@ class PartitionField(NamedTuple):
             return utc_date(value)
         if self.grain == "hour":
             return utc_clock(utc_hour(value))
-        return folder_name_of(value)
+        return folder_name_of(value) if self.grain == "value" else F.pmod(F.xxhash64(value.cast("string")), self.parts)
 
 
 Layout = Sequence[PartitionField]
@@ -77,6 +89,25 @@ def partition_columns(layout: Layout) -> dict[str, Column]:
     return {field.name: field.of(F.col(field.source)) for field in layout}
 
 
+def partition_names(rows: DataFrame, layout: Layout) -> set[str]:
+    """The partitions that rows belong in, as paths of name=value without escapes."""
+    levels = [
+        F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)))
+        for name, value in partition_columns(layout).items()
+    ]
+    return {name for (name,) in rows.select(F.concat_ws("/", *levels)).distinct().collect()}
+
+
+def may_hold_times(partition: str, layout: Layout, column: str, start: datetime, end: datetime | None) -> bool:
+    """Whether the partition of that path can have rows from `start` to `end` in a column. ISO times sort as text."""
+    for field, level in zip(layout, partition.split("/")):
+        if field.source == column and (width := {"day": 10, "hour": 13}.get(field.grain)):
+            first, last = (at and at.astimezone(UTC).isoformat(" ")[:width] for at in (start, end))
+            if not first <= (value := level.partition("=")[2][:width]) <= (last or value):
+                return False
+    return True
+
+
 def write_parquet(rows: DataFrame, path: str, layout: Layout = (), rows_per_file: int | None = None) -> None:
     """Write rows to a folder that does not exist yet."""
     partitions = partition_columns(layout)
@@ -87,18 +118,27 @@ def write_parquet(rows: DataFrame, path: str, layout: Layout = (), rows_per_file
 
 
 def write_parts(
-    rows: DataFrame, path: str, label: str, layout: Layout = (), keep_label: bool = True, gather: bool = True
+    rows: DataFrame,
+    path: str,
+    label: str,
+    layout: Layout = (),
+    keep_label: bool = True,
+    gather: bool = True,
+    buckets: Buckets | None = None,
 ) -> dict[str, str]:
     """Write one subfolder per value of the column `label` in a single job, and return their paths by `folder_name`.
 
     Labels name units of work, such as days, batches or stages, so there are few of them. Turn `gather` off to save
-    the shuffle where each task holds only a few labels anyway. Rows that have a layout are always gathered.
+    the shuffle where each task holds only a few labels or buckets anyway. Rows that have a layout are always gathered.
     """
     is_plain = isinstance(rows.schema[label].dataType, DateType | IntegralType)
     partitions = {_PART: F.col(label) if is_plain else folder_name_of(F.col(label)), **partition_columns(layout)}
     labelled = rows.withColumns(partitions) if keep_label else rows.withColumns(partitions).drop(label)
-    with writing(labelled, gather_by=list(partitions) if gather or layout else ()) as writer:
-        writer.partitionBy(*partitions).parquet(path)
+    if buckets:
+        buckets.write(buckets.deal(labelled) if gather else labelled, path, [_PART])
+    else:
+        with writing(labelled, gather_by=list(partitions) if gather or layout else ()) as writer:
+            writer.partitionBy(*partitions).parquet(path)
     return {name.removeprefix(f"{_PART}="): f"{path}/{name}" for name in written_parts(rows.sparkSession, path)}
 
 
@@ -112,7 +152,7 @@ def _read(spark: SparkSession, paths: Sequence[str], schema: StructType, **optio
     """By default Spark lists each folder in a task of its own, which takes longer than the listing."""
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
     with default_settings(spark, listing):
-        return spark.read.schema(schema).options(**options).parquet(*paths)
+        return widen_shuffles(spark.read.schema(schema).options(**options).parquet(*paths))
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -137,7 +177,7 @@ def read_time_range(
     bounds = [(column, first, last)] + [
         (field.name, field.of(first), None if last is None else field.of(last))
         for field in layout
-        if field.source == column and field.grain != "value"
+        if field.source == column and field.grain in ("day", "hour")
     ]
     for name, low, high in bounds:
         rows = rows.where(F.col(name) >= low if high is None else F.col(name).between(low, high))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tallylake.session import default_settings
 from tallylake.sizing import MIB, spread
 from tallylake.sources import parquet
-from tallylake.sources.folders import hand_over, new_folder, written_parts
+from tallylake.sources.folders import exists, hand_over, new_folder, release, written_parts
 from tallylake.sources.json_files import write_daily_lines
 from tallylake.tables.maintenance import compact_files
 from tallylake.tables.merged import MergedTable
@@ -84,10 +84,16 @@ def upsert_once(table: MergedTable, rows: DataFrame, number: int) -> None:
 
 
 def _deliver(spark: SparkSession, waves: Iterable[Mapping[str, str]], sink: type[Sink], root: str) -> DataFrame:
-    """Move each wave's named folders into the inbox. The stream stops after each, and a new sink resumes it."""
+    """Move each wave's named folders into the inbox. The stream stops after each, and a new sink resumes it.
+
+    Folders that an earlier run has delivered are passed over, so a replay that was stopped carries on.
+    """
     for wave in waves:
         for name, folder in wave.items():
-            hand_over(spark, folder, f"{root}/inbox/{name}")
+            if exists(spark, f"{root}/inbox/{name}"):
+                release(spark, folder)
+            else:
+                hand_over(spark, folder, f"{root}/inbox/{name}")
         sink(spark, root).catch_up(f"{root}/inbox")
     return sink(spark, root).read()
 

@@ -2,32 +2,40 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallylake import schemas
 from tallylake.functions.money import MONEY, Money
 from tallylake.functions.times import utc_date, utc_hour
 from tallylake.operators.dedupe import latest_per_key
 from tallylake.operators.history import is_live
-from tallylake.operators.joins import band_join
+from tallylake.operators.joins import band_join, with_keys
 from tallylake.plans.payments import model
 from tallylake.plans.payments.feed import accepted, faulty, screen_deliveries, screen_lines
 from tallylake.plans.payments.model import KEY
 from tallylake.plans.payments.settlement import with_net_payout
 from tallylake.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TIMESTAMP, columns
 from tallylake.session import cached, run_together
-from tallylake.sizing import narrow_to_batch
+from tallylake.sources.buckets import Buckets
 from tallylake.sources.json_files import watch_daily_lines
+from tallylake.sources.parquet import PartitionField
 from tallylake.streaming.runner import Sink, append_once, commit_batch, is_pending, upsert_once
+from tallylake.tables.keyed import rows_near
 from tallylake.tables.merged import MergedTable
 from tallylake.tables.versioned import VersionedTable
 
 
+def _bucketed(spark: SparkSession, root: str, schema: StructType, key: str) -> VersionedTable:
+    return VersionedTable.create(spark, root, schema, buckets=Buckets.for_cluster(spark, key))
+
+
 def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The sum of every other column per key."""
     sums = (
@@ -45,10 +53,10 @@ class EventLogSink(Sink):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.log = VersionedTable.create(spark, f"{root}/event_log", schemas.DELIVERY)
+        self.log = _bucketed(spark, f"{root}/event_log", schemas.DELIVERY, "event_id")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        append_once(self.log, model.unlogged_events(self.log.read(), batch), number)
+        append_once(self.log, model.events_to_log(self.log, batch), number)
 
     def read(self) -> DataFrame:
         return self.log.read()
@@ -63,7 +71,7 @@ class CurrentStateSink(Sink):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         newest = partial(latest_per_key, order_by=["last_updated_at", "event_id", "dt"])
-        self.state = MergedTable(VersionedTable.create(spark, f"{root}/state", self.STATE), KEY, newest)
+        self.state = MergedTable(_bucketed(spark, f"{root}/state", self.STATE, *KEY), KEY, newest)
         self.quarantine = VersionedTable.create(spark, f"{root}/quarantine", schemas.QUARANTINED_LINE)
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -95,7 +103,7 @@ class SettlementSink(Sink):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         last_arrived = partial(latest_per_key, order_by=model.ARRIVAL_ORDER)
-        self.ledger = MergedTable(VersionedTable.create(spark, f"{root}/ledger", self.INPUT), KEY, last_arrived)
+        self.ledger = MergedTable(_bucketed(spark, f"{root}/ledger", self.INPUT, *KEY), KEY, last_arrived)
         totals = VersionedTable.create(spark, f"{root}/settlement", self.TOTALS)
         self.totals = MergedTable(totals, ["merchant_id"], _add_up)
 
@@ -104,7 +112,8 @@ class SettlementSink(Sink):
         ledger = self.ledger.stored
         if is_pending(ledger, number):
             offered = ledger.write(self.ledger.merge(model.with_transaction(batch).select(*self.INPUT.names)))
-            upsert_once(self.totals, self._adjustments(ledger.read_folders([offered]), ledger.read()), number)
+            adjustments = self._adjustments(ledger.read_buckets([offered]), rows_near(ledger, batch))
+            upsert_once(self.totals, adjustments, number)
             ledger.add(offered, micro_batch=number)
             self.ledger.compact_if_due()
 
@@ -114,7 +123,7 @@ class SettlementSink(Sink):
     @staticmethod
     def _adjustments(offered: DataFrame, unmerged_ledger: DataFrame) -> DataFrame:
         entry = F.struct(*model.ARRIVAL_ORDER, "merchant_id", "status", "amount")
-        earlier = narrow_to_batch(unmerged_ledger, offered, KEY).select(*KEY, entry.alias("old"))
+        earlier = unmerged_ledger.select(*KEY, entry.alias("old"))
         pairs = offered.select(*KEY, entry.alias("new")).join(earlier, list(KEY), "left")
         winning = latest_per_key(pairs, KEY, ["old"]).where("old IS NULL OR new > old")
         moves = winning.selectExpr("stack(2, 1, new, -1, old) AS (sign, entry)").where("entry IS NOT NULL")
@@ -179,21 +188,31 @@ class CorrectionAlertSink(Sink):
     def __init__(self, spark: SparkSession, root: str, within: timedelta = timedelta(hours=72)) -> None:
         super().__init__(spark, root)
         self.within = within
-        self.seen = VersionedTable.create(spark, f"{root}/seen_events", self.INPUT)
+        by_day = [PartitionField("event_timestamp", "day")]
+        self.seen = VersionedTable.create(spark, f"{root}/seen_events", self.INPUT, by_day)
         self.alerts = VersionedTable.create(spark, f"{root}/alerts", self.ALERTS)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """A pair is new if either of its events is. They count as seen only once their alerts are stored."""
-        if is_pending(self.seen, number):
-            old = narrow_to_batch(self.seen.read(), batch, KEY)
-            relevant = batch.select(*self.INPUT.names).where(model.is_sale() | model.undoes_sale()).dropna().distinct()
-            fresh = self.seen.write(relevant.join(old, self.INPUT.names, "left_anti"))
+        if not is_pending(self.seen, number):
+            return
+        relevant = batch.select(*self.INPUT.names).where(model.is_sale() | model.undoes_sale()).dropna()
+        with cached(with_keys(self._seen_near(relevant), relevant, KEY)) as old:
+            fresh = self.seen.write(relevant.distinct().join(old, self.INPUT.names, "left_anti"))
             append_once(self.alerts, self._new_pairs(old, self.seen.read_folders([fresh])), number)
             commit_batch(self.seen, fresh, number)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
+    def _seen_near(self, events: DataFrame) -> DataFrame:
+        """The stored events of just those days that are within reach of one of these."""
+        reach = math.ceil(self.within / timedelta(days=1))
+        days = events.select(F.unix_date(utc_date("event_timestamp")).alias("day")).distinct()
+        near = days.selectExpr(f"explode(sequence(day - {reach}, day + {reach})) AS day")
+        starts = near.selectExpr("timestamp_seconds(86400L * day) AS event_timestamp")
+        return self.seen.read_folders(self.seen.partitions_of(starts))
+
     def _new_pairs(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """With `new_sale` in the join key, an old correction meets only new sales, and no old pair is tried again."""
         events = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
@@ -220,7 +239,7 @@ class HistoryReplicaSink(Sink):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.replica = MergedTable(VersionedTable.create(spark, f"{root}/replica", self.REPLICA), KEY, self._reduce)
+        self.replica = MergedTable(_bucketed(spark, f"{root}/replica", self.REPLICA, *KEY), KEY, self._reduce)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         values = (F.when(is_live(), F.col(name)).alias(name) for name in self.VALUES.names)

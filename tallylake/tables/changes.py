@@ -1,24 +1,23 @@
-"""UPDATE and DELETE on a stored table. Each is one commit, and rewrites only the folders that hold a matching row."""
+"""Row changes in a stored table. Each is one commit, and rewrites only the partitions that hold an affected row."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 
 from tallylake.operators.merge import delete_where, update_where
-from tallylake.tables.maintenance import totals_by_folder
+from tallylake.tables.maintenance import totals_by_partition
 from tallylake.tables.versioned import VersionedTable
 
+Change = Callable[[DataFrame], DataFrame]
 
-def _rewrite_matching(
-    table: VersionedTable, predicate: Column, operation: str, change: Callable[[DataFrame], DataFrame]
-) -> VersionedTable:
+
+def _rewrite_matching(table: VersionedTable, predicate: Column, operation: str, change: Change) -> VersionedTable:
     """The search reads only the predicate's columns, and Parquet's statistics let it skip most of those."""
-    touched = list(totals_by_folder(table, predicate))
-    kept = [folder for folder in table.head.folders if folder not in touched]
-    written = [table.write(change(table.read_folders(touched)))] if touched else []
-    return table.commit(operation, folders=(*kept, *written))
+    touched = list(totals_by_partition(table, predicate))
+    return table.swap(operation, touched, [table.write(change(table.read_folders(touched)))] if touched else [])
 
 
 def delete_rows(table: VersionedTable, predicate: Column) -> VersionedTable:
@@ -29,3 +28,11 @@ def delete_rows(table: VersionedTable, predicate: Column) -> VersionedTable:
 def update_rows(table: VersionedTable, predicate: Column, assignments: Mapping[str, Column]) -> VersionedTable:
     """Assign to columns where the predicate is true."""
     return _rewrite_matching(table, predicate, "update", lambda rows: update_where(rows, predicate, assignments))
+
+
+def rewrite_partitions_of(
+    table: VersionedTable, affected: DataFrame, operation: str, change: Change, **properties: Any
+) -> VersionedTable:
+    """Replace the partitions that some rows belong in by `change` of their rows. No other partition is even read."""
+    touched = table.partitions_of(affected)
+    return table.swap(operation, touched, [table.write(change(table.read_folders(touched)))], **properties)

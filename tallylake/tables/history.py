@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -15,14 +15,13 @@ from tallylake.errors import ConflictError, VersionError
 from tallylake.functions.times import stamp_time
 from tallylake.operators.dedupe import latest_per_key
 from tallylake.operators.history import apply_changes, collapse_history, compare_batches, state_at_batch
+from tallylake.operators.joins import with_keys
 from tallylake.schemas import LONG, STRING, TIMESTAMP, columns
 from tallylake.session import run_together
-from tallylake.sizing import MIB, change_touched, estimated_bytes, narrow_to_keys
+from tallylake.sources.parquet import PartitionField
+from tallylake.tables.changes import rewrite_partitions_of
 from tallylake.tables.versioned import VersionedTable
 
-# Spark broadcasts so few keys by itself, which beats filtering the state for them first.
-_SMALL_BATCH_BYTES = 2 * MIB
-
 
 @dataclass
 class HistoryTable:
@@ -69,7 +68,7 @@ class HistoryTable:
 
     def changes_back_to(self, batch_id: int) -> DataFrame:
         """The changes that would turn the current state into an earlier one. Only keys changed since are shuffled."""
-        touched = narrow_to_keys(self.read(), self.changes_after(batch_id), self.keys)
+        touched = with_keys(self.read(), self.changes_after(batch_id), self.keys)
         return compare_batches(touched, self.keys, self.last_batch, batch_id).select(*self.keys, "new.*", "op")
 
     def import_rows(self, history: DataFrame) -> HistoryTable:
@@ -155,15 +154,19 @@ class TrackedTable:
         return self
 
     def catch_up(self) -> None:
-        """Apply all batches that the state lacks, in one rewrite."""
+        """Apply all batches that the state lacks, by rewriting the partitions of the keys that they change.
+
+        The first change lays the state out by the hash of its key, in as many partitions as its size calls for.
+        """
         applied, keys = self.state.head.properties["last_batch"], self.history.keys
         if applied == self.history.last_batch:
             return
-        state, batches = self.state.read(), self.history.changes_after(applied)
+        batches = self.history.changes_after(applied)
+        if not self.state.head.layout:
+            everything = self.state.read().unionByName(batches, allowMissingColumns=True)
+            self.state.head = replace(self.state.head, layout=(PartitionField.by_key(everything, keys[0]),))
         apply = partial(apply_changes, changes=latest_per_key(batches, keys, ["batch_id"]), keys=keys)
-        is_small = estimated_bytes(batches.select(*keys)) < _SMALL_BATCH_BYTES
-        state = apply(state) if is_small else change_touched(state, batches, keys, apply)
-        self.state.overwrite(state, last_batch=self.history.last_batch)
+        rewrite_partitions_of(self.state, batches, "overwrite", apply, last_batch=self.history.last_batch)
 
     def apply(self, changes: DataFrame, at: datetime | None = None, source: str | None = None) -> int:
         """Record changes as the next batch, publish the state after it, and return the batch's id."""

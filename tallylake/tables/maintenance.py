@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.errors import TallylakeError
-from tallylake.functions import ColumnOrName, quoted
+from tallylake.functions import ColumnOrName, literal, quoted
 from tallylake.session import session_with
 from tallylake.sources.folders import qualified
 from tallylake.sources.parquet import PartitionField
@@ -56,32 +58,59 @@ def list_partitions(scan: DataFrame, partitions: Sequence[Column], *figures: Col
     return scan.groupBy(*partitions).agg(F.count("*").alias("row_count"), *figures, files)
 
 
-def totals_by_folder(table: VersionedTable, where: Column | str = "true") -> dict[Folder, FileTotals]:
-    """`file_totals` for each of a table's folders that holds matching rows. For all rows only footers are read."""
-    folders = table.head.folders
-    if not folders:
+def _added(totals: Iterable[FileTotals]) -> FileTotals:
+    return FileTotals(*map(sum, zip((0, 0, 0), *totals)))
+
+
+def totals_by_partition(table: VersionedTable, where: Column | str = "true") -> dict[Folder, FileTotals]:
+    """`file_totals` for each of a table's partitions that holds matching rows. For all rows only footers are read."""
+    if not (partitions := table.partitions()):
         return {}
-    prefixes = F.lit([f"{qualified(table.spark, folder.path)}/" for folder in folders])
+    in_full = cache(partial(qualified, table.spark))
+    by_path = {
+        f"{in_full(each.path.removesuffix(each.partition).rstrip('/'))}/{each.partition}".rstrip("/"): each
+        for each in partitions
+    }
     # A scan reports its paths as URIs, in which a plus sign is not a space.
-    path = F.url_decode(F.replace(F.concat("file_path", F.lit("/")), F.lit("+"), F.lit("%2B")))
-    position = F.array_position(F.transform(prefixes, lambda prefix: path.startswith(prefix)), True)
-    files = list_files(table.read().where(where))
-    totals = files.groupBy(position).agg(F.count("*"), F.sum("size_bytes"), F.sum("record_count"))
-    by_position = {found: FileTotals(*figures) for found, *figures in totals.collect()}
-    if 0 in by_position:
-        raise TallylakeError(f"{by_position[0].files} files of {table.root} cannot be traced to any of its folders")
-    return {folders[found - 1]: by_position[found] for found in sorted(by_position)}
+    decoded = F.expr("url_decode(replace(file_path, '+', '%2B'))")
+    files = list_files(table.read().where(where)).withColumn("path", decoded)
+    lineage = "transform(split(path, '/'), (_, depth) -> substring_index(path, '/', depth + 1))"
+    owner = F.expr(f"get(filter({lineage}, above -> above IN ({', '.join(map(literal, by_path))})), 0)").alias("owner")
+    totals = files.groupBy(owner).agg(F.count("*"), F.sum("size_bytes"), F.sum("record_count"))
+    found = {path: FileTotals(*figures) for path, *figures in totals.collect()}
+    if None in found:
+        raise TallylakeError(f"{found[None].files} files of {table.root} cannot be traced to any of its folders")
+    return {partition: found[path] for path, partition in by_path.items() if path in found}
+
+
+def _worth_merging(table: VersionedTable, totals: dict[Folder, FileTotals], target_bytes: int) -> list[Folder]:
+    """The folders of small files in each partition that could do with fewer, unless they come from such a merge."""
+    small: dict[str, list[Folder]] = {}
+    for folder, (files, size_bytes, _) in totals.items():
+        if size_bytes < SMALL_FILE_SHARE * target_bytes * files:
+            small.setdefault(folder.partition, []).append(folder)
+    fewest, merged = table.buckets.number if table.buckets else 1, table.head.properties.get("compacted", {})
+    chosen = []
+    for folders in small.values():
+        files, size_bytes, _ = _added(map(totals.get, folders))
+        settled = len(folders) == 1 and merged.get(_write_name(folders[0]), 0) >= target_bytes
+        if files > max(math.ceil(size_bytes / target_bytes), fewest) and not settled:
+            chosen += folders
+    return chosen
+
+
+def _write_name(folder: Folder) -> str:
+    return folder.path.removesuffix(folder.partition).rstrip("/").rpartition("/")[2]
 
 
 def compact_files(table: VersionedTable, target_bytes: int) -> FileTotals:
-    """Rewrite the folders whose files are small on average into files of about the target size. No row changes.
+    """Merge small files into files of about the target size, in just the partitions that have several. No row changes.
 
-    In an unpartitioned table the scan itself packs files into tasks of that size, so nothing is shuffled. Returns the
-    table's totals from before.
+    A second run rewrites nothing. In an unpartitioned table the scan itself packs files into tasks of that size, so
+    nothing is shuffled. Returns the table's totals from before.
     """
-    totals = totals_by_folder(table)
-    small = [each for each in totals if totals[each].size_bytes < SMALL_FILE_SHARE * target_bytes * totals[each].files]
-    if sum(totals[each].files for each in small) > 1:
+    totals = totals_by_partition(table)
+    if small := _worth_merging(table, totals, target_bytes):
         packing = {
             "spark.sql.files.maxPartitionBytes": target_bytes,
             "spark.sql.files.minPartitionNum": 1,
@@ -90,9 +119,10 @@ def compact_files(table: VersionedTable, target_bytes: int) -> FileTotals:
             "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         }
         packer = replace(table, spark=session_with(table.spark, packing))
-        merged = packer.write(packer.read_folders(small))
-        table.commit("compact", folders=(*(each for each in table.head.folders if each not in small), merged))
-    return FileTotals(*map(sum, zip((0, 0, 0), *totals.values())))
+        merged, present = packer.write(packer.read_folders(small)), set(map(_write_name, totals))
+        earlier = {name: size for name, size in table.head.properties.get("compacted", {}).items() if name in present}
+        table.swap("compact", small, [merged], compacted={**earlier, _write_name(merged): target_bytes})
+    return _added(totals.values())
 
 
 def change_partitioning(table: VersionedTable, *layout: PartitionField) -> None:

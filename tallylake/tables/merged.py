@@ -8,9 +8,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tallylake.sizing import change_touched, dwarfs
-from tallylake.sources.parquet import read_parquet
-from tallylake.tables.versioned import Version, VersionedTable
+from tallylake.sizing import estimated_bytes
+from tallylake.tables.versioned import VersionedTable
+
+# The first folder is left out of a compaction while it is so many times as large as all later ones.
+_DWARFING_RATIO = 8
 
 
 @dataclass
@@ -31,15 +33,11 @@ class MergedTable:
         return self.reduce(rows, self.keys)
 
     def read(self, number: int | None = None) -> DataFrame:
-        """One row per key, at the head or at an earlier version.
-
-        After a few small batches only the keys that they touch are merged, and the rest of the table is not shuffled.
-        """
+        """One row per key, at the head or at an earlier version. A table bucketed by its key needs no shuffle."""
         version = self.stored.head if number is None else self.stored.version(number)
         if len(version.folders) <= 1:
             return self.stored.read(number)
-        base, recent = self._base_and_recent(version)
-        return change_touched(base, recent, self.keys, lambda touched: self.merge(touched.union(recent)))
+        return self.merge(self.stored.read_buckets(version.folders))
 
     def upsert(self, rows: DataFrame, **properties: Any) -> None:
         """Merge a batch into the table in one commit."""
@@ -53,13 +51,9 @@ class MergedTable:
 
     def compact_if_due(self) -> None:
         """Keep the folders few. While the recent batches are small beside the first folder, only they are rewritten."""
-        head = self.stored.head
-        if len(head.folders) <= self.max_folders:
-            return
-        base, recent = self._base_and_recent(head)
-        kept, rewritten = (head.folders[:1], recent) if dwarfs(base, recent, self.keys) else ((), base.union(recent))
-        self.stored.commit("compact", folders=(*kept, self.stored.write(self.merge(rewritten))))
-
-    def _base_and_recent(self, version: Version) -> tuple[DataFrame, DataFrame]:
-        spark, paths = self.stored.spark, [folder.path for folder in version.folders]
-        return read_parquet(spark, paths[:1], version.schema), read_parquet(spark, paths[1:], version.schema)
+        stored, folders = self.stored, self.stored.head.folders
+        if len(folders) > self.max_folders:
+            base, recent = (estimated_bytes(stored.read_folders(some)) for some in (folders[:1], folders[1:]))
+            kept = folders[:1] if base >= _DWARFING_RATIO * recent else ()
+            merged = self.merge(stored.read_buckets(folders[len(kept) :]))
+            stored.commit("compact", folders=(*kept, stored.write(merged)))

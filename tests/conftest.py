@@ -5,10 +5,11 @@ from pathlib import Path
 
 import hypothesis
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallylake.session import build_session
 from tests.odd_tables import OddTables
-from tests.support import write_inputs
+from tests.support import plan_of, write_inputs
 
 # Every example runs Spark jobs, so there are few of them, each with many rows.
 hypothesis.settings.register_profile("spark", max_examples=8, deadline=None, derandomize=True, database=None)
@@ -46,6 +47,27 @@ def many_slices(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plan joins as they would be planned for large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def write_plans(monkeypatch) -> list[str]:
+    """The plans of all frames that are written during the test."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def note_plan(writer, frame):
+        plans.append(plan_of(frame))
+        create(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("odd"), **OddTables(seed=1).tables())

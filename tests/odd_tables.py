@@ -90,6 +90,12 @@ class OddTables:
         text = json.dumps(fields, ensure_ascii=self.random.random() < 0.5)
         return {"dt": day, "line": self.pick([text], [f" {text}\t", f"{text}\r", f"[{text}]", text * 2, text[:-1]])}
 
+    def followups(self) -> list[dict]:
+        lines = [self.line(row) for row in {(row["dt"], row["event_id"]): row for row in self.deliveries()}.values()]
+        lines += [{"dt": self.random.choice(DAYS), "line": line} for line in BROKEN_LINES]
+        delays = {day: [1, 2] if day == DAYS[3] else [0, 0, 0, -1, 1, 3] for day in DAYS}
+        return [{**row, "arrived_on": row["dt"] + timedelta(self.random.choice(delays[row["dt"]]))} for row in lines]
+
     def history(self) -> list[dict]:
         rows = []
         for batch_id in BATCHES:
@@ -182,4 +188,5 @@ class OddTables:
             "film_permits": self.with_copies(permits),
             "code_commits": self.with_copies(changes),
             "app_logs": self.with_copies(logs),
+            "followup_lines": self.with_copies(self.followups()),
         }

@@ -71,6 +71,19 @@ def plan_of(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def shuffled_scans(plan: str) -> list[str]:
+    """The scans in a plan's tree whose rows reach a shuffle before they reach any join."""
+    found, above = [], []
+    for line in plan.partition("\n\n")[0].splitlines()[1:]:
+        step = line.lstrip(" :+-*")
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(level, name) for level, name in above if level < depth] + [(depth, step)]
+        nearest = next((name for _, name in reversed(above) if re.match(r"Exchange|\w+Join", name)), "")
+        if step.startswith("Scan") and nearest.startswith("Exchange"):
+            found.append(step)
+    return found
+
+
 def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a data folder. Columns that a row leaves out are null, and tables that are left out are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -119,8 +132,13 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     _assert_same_rows(rows_of(frame), sorted(map(tuple, expected), key=_sort_key))
 
 
+def _columns(table: pa.Table) -> list[tuple]:
+    """Names and types. Only Spark says whether a list may hold nulls, so that is left out."""
+    return [(f.name, pa.list_(f.type.value_type) if pa.types.is_list(f.type) else f.type) for f in table.schema]
+
+
 def assert_matches_sql(frame: DataFrame, data_dir: str | Path, statement: str) -> None:
     """The frame has the columns, types and rows of a DuckDB statement over the tables in a folder."""
     found, expected = frame.toArrow(), run_sql(data_dir, statement)
-    assert [(each.name, each.type) for each in found.schema] == [(each.name, each.type) for each in expected.schema]
+    assert _columns(found) == _columns(expected)
     _assert_same_rows(_tuples(found), _tuples(expected), f"{data_dir}: ")

@@ -23,7 +23,9 @@ from tests.support import (
     delivery,
     frame_of,
     january,
+    plan_of,
     rows_of,
+    shuffled_scans,
     utc,
     write_feed,
 )
@@ -110,18 +112,69 @@ def test_only_event_time_order_ignores_a_stale_arrival(spark):
 def test_loading_again_changes_nothing_and_undoes_no_refund(spark, root, feed):
     Path(feed.root, "dt=2026-01-01", "damaged.jsonl").write_text("timeout\n")
     loader = DailyLoader(spark, root)
-    loader.load(feed)
+    first_time = loader.load(feed)
     refund_loaded(loader.state, small_frame(spark, [("t4",)], "transaction_id string"), utc("2020-01-01"))
     log, state = rows_of(loader.log.read()), rows_of(read_state(spark, root))
     assert ("m2", -100.0) in payouts(read_state(spark, root))
 
     again = DailyLoader(spark, root)
     assert again.load(feed) == []
-    assert [day.events_logged for day in again.load(feed, map(january, (1, 2)), replay=True)] == [0, 0]
+    assert again.load(feed, map(january, (1, 2)), replay=True) == first_time[:2]
     assert (rows_of(again.log.read()), rows_of(read_state(spark, root))) == (log, state)
     assert_rows(again.quarantine.read(), [(january(1), "timeout", "not_json_object", True)])
 
 
+def test_a_file_that_lands_in_a_loaded_day_arrives_with_the_next_load(spark, root, feed, tmp_path):
+    DailyLoader(spark, root).load(feed)
+    late = [
+        delivery(1, "e8", "t5", "COMPLETED", "01T23:00", merchant_id="m1", amount=9),
+        delivery(1, "e9", "t2", "FAILED", "01T23:30"),
+    ]
+    content = Path(write_feed(tmp_path / "late", late), "dt=2026-01-01", "events.jsonl").read_text()
+    Path(feed.root, "dt=2026-01-01", "late.jsonl").write_text(f"{content}timeout\n")
+
+    loader = DailyLoader(spark, root)
+    assert loader.load(feed) == [DayStatus(january(1), "loaded", 7, 1, 6, 4, 0)]
+    assert loader.load(feed) == []
+    assert rows_of(loader.log.read(), "event_id") == [(f"e{number}",) for number in range(1, 10)]
+    assert payouts(read_state(spark, root)) == [("m1", 9.0), *PAYOUTS[1:]]
+    assert loader.quarantine.read().count() == 1
+
+
+def test_a_load_that_dies_and_is_resumed_reports_what_an_unbroken_one_does(spark, root, feed, monkeypatch):
+    commit = DailyLoader.commit_state
+
+    def die_on_the_second_day(loader, status, *others):
+        if status.dt == january(2):
+            raise KeyboardInterrupt
+        commit(loader, status, *others)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(DailyLoader, "commit_state", die_on_the_second_day)
+        patch.setattr(DailyLoader, "_record", lambda *_: None)
+        DailyLoader(spark, root).load(feed)
+    resumed = DailyLoader(spark, root)
+    resumed.load(feed, map(january, range(1, 5)))
+    assert_rows(resumed.report(), STATUSES)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_load_shuffles_neither_the_stored_log_nor_the_state(spark, root, feed, write_plans, monkeypatch):
+    loader = DailyLoader(spark, root, buckets=3)
+    loader.load(feed)
+    write_feed(Path(feed.root), [delivery(5, f"e{n}", f"t{n}", "FAILED", "05T10:00") for n in range(100)])
+    write_plans.clear()
+    frames = type(spark.range(0))
+    collect = frames.collect
+    monkeypatch.setattr(frames, "collect", lambda frame: write_plans.append(plan_of(frame)) or collect(frame))
+
+    assert loader.load(feed) == [DayStatus(january(5), "loaded", 100, 0, 93, 96, 4)]
+    with_stored = [plan for plan in write_plans if "SelectedBucketsCount: 3 out of 3" in plan]
+    assert len(with_stored) == 2 and all("Broadcast" not in plan for plan in with_stored)
+    assert not [scan for plan in write_plans for scan in shuffled_scans(plan) if "tallylake_" in scan]
+    assert "Exchange" not in plan_of(read_state(spark, root))
+
+
 def test_an_unreadable_day_stops_the_load_or_is_passed_over_and_can_be_made_up(spark, root, feed):
     damaged = Path(feed.root, "dt=2026-01-02", "more.jsonl.gz")
     damaged.write_text("not gzip")

@@ -2,42 +2,34 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tallylake.sizing import HotKeys, KeyFilter, change_touched, narrow_to_batch, narrow_to_keys, spread
+from tallylake.operators.joins import with_keys
+from tallylake.sizing import HotKeys, shuffle_width, spread, widen_shuffles
 from tests.support import assert_rows, plan_of, rows_of
 
 
-def test_wanted_keys_pass_whatever_their_type_and_null_is_one_of_them(spark):
-    rows = spark.range(1_000).selectExpr("nullif(id, 0) AS key")
-    wanted = spark.range(6).selectExpr("int(nullif(id % 3, 0)) AS key")
-    assert_rows(narrow_to_keys(rows, wanted, ["key"]), [(None,), (1,), (2,)])
+def test_wanted_keys_are_broadcast_only_while_they_are_few(spark, no_broadcasts):
+    rows = spark.range(1_000).selectExpr("id AS value", "nullif(id, 0) AS key")
+    for size, broadcast in ((6, True), (3_000_000, False)):
+        found = with_keys(rows, spark.range(size).selectExpr("nullif(id % 3, 0) AS key"), ["key"])
+        assert ("BroadcastHashJoin" in plan_of(found)) == broadcast
+        assert_rows(found, [(1, 1), (2, 2)])
 
 
-def test_a_full_filter_loses_no_key_and_still_stops_most_others(spark):
-    key_filter, rows = KeyFilter.of(spark.range(1_600), ["id"], max_words=100), spark.range(20_000)
-    passed, stopped = key_filter.passed(rows), key_filter.stopped(rows)
-    assert passed.where("id < 1600").count() == 1_600
-    assert 20_000 - passed.count() == stopped.count() > 0.8 * 18_400
+def test_shuffles_widen_with_the_input_unless_the_user_has_set_their_width(spark):
+    session = spark.newSession()
+    widen_shuffles(session.range(2**32))
+    assert shuffle_width(session) == 8
+    session.conf.unset("spark.sql.shuffle.partitions")
+    for rows, width in ((1_000, 200), (2**32, 1_024), (2**33, 2_048), (2**32, 2_048)):
+        widen_shuffles(session.range(rows))
+        assert shuffle_width(session) == width
 
 
-def test_too_many_keys_give_no_filter(spark):
-    assert KeyFilter.of(spark.range(1_601), ["id"], max_words=100) is None
-
-
-def test_only_a_table_that_dwarfs_the_batch_is_narrowed(spark):
-    stored = spark.range(1_000)
-    assert narrow_to_batch(stored, spark.range(500), ["id"]) is stored
-    assert narrow_to_batch(stored, spark.range(10), ["id"]).count() == 10
-
-
-def test_untouched_rows_bypass_a_change(spark):
-    batch, seen = spark.range(10), []
-
-    def delete(rows):
-        seen.append(rows.count())
-        return rows.join(batch, "id", "left_anti")
-
-    assert_rows(change_touched(spark.range(1_000), batch, ["id"], delete), zip(range(10, 1_000)))
-    assert seen == [10]
+def test_wider_shuffles_have_more_hot_keys_split(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "300")
+    rows = session.range(7_500).selectExpr("id % 2500 AS key")
+    assert len(HotKeys.find(rows, ["key"], rows_per_task=2).tasks) == 2_500
 
 
 def test_only_small_scans_are_spread(spark):

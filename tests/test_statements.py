@@ -20,7 +20,7 @@ UNSCALABLE_STEPS = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|windo
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, data_dirs, name):
+def test_job_matches_its_statement(spark, data_dirs, write_plans, name):
     def check(data_dir: str) -> None:
         result = STATED_JOBS[name](spark, data_dir)
         assert_matches_sql(result, data_dir, statement_of(STATED_JOBS[name]))
@@ -28,6 +28,7 @@ def test_job_matches_its_statement(spark, data_dirs, name):
         assert not UNSCALABLE_STEPS.search(plan_of(result))
 
     run_together(spark, *(partial(check, data_dir) for data_dir in data_dirs.values()))
+    assert not any(map(UNSCALABLE_STEPS.search, write_plans))
 
 
 @pytest.mark.parametrize(

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tallylake import schemas, sizing
+from tallylake import schemas
+from tallylake.sources.buckets import Buckets
 from tallylake.sources.inputs import read_input
 from tallylake.statements import statement_of
 from tallylake.streaming import replays, runner
-from tallylake.streaming.sinks import SINKS, EventLogSink, HourlyVolumeSink, SettlementSink
+from tallylake.streaming.sinks import SINKS, CorrectionAlertSink, EventLogSink, HourlyVolumeSink, SettlementSink
 from tallylake.tables.versioned import VersionedTable
-from tests.support import assert_matches_sql, assert_rows, delivery, frame_of, utc, write_feed
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    delivery,
+    frame_of,
+    shuffled_scans,
+    utc,
+    write_feed,
+)
 
 INPUTS = {"hourly_volume": "payment_lines", "history_replica": "transaction_history"}
 
@@ -100,6 +112,7 @@ def test_a_stream_takes_the_day_from_the_names_of_daily_folders(spark, root, tmp
 
 def test_a_long_stream_merges_its_small_files(spark, root, monkeypatch):
     monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
+    VersionedTable.create(spark, f"{root}/event_log", schemas.DELIVERY, buckets=Buckets("event_id", 2))
     sink = EventLogSink(spark, root)
     for number, event_id in enumerate(["e1", "e2", "e3", "e1"]):
         sink.apply(frame_of(spark, [delivery(number + 1, event_id, "t1", "FAILED", "01T10:00")], sink.INPUT), number)
@@ -108,7 +121,30 @@ def test_a_long_stream_merges_its_small_files(spark, root, monkeypatch):
 
 
 @pytest.mark.parametrize("name", SINKS)
-def test_filtering_the_stored_tables_for_each_batch_changes_no_result(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(sizing, "dwarfs", lambda *_: True)
+def test_a_second_replay_into_the_same_output_resumes_and_doubles_nothing(spark, odd_dir, root, name):
     job = getattr(replays, f"stream_{name}")
-    assert_matches_sql(job(spark, odd_dir, waves=2), odd_dir, statement_of(job))
+    for _ in range(2):
+        assert_matches_sql(job(spark, odd_dir, waves=2, output=root), odd_dir, statement_of(job))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("sink_type", [EventLogSink, SettlementSink])
+def test_a_small_batch_reads_only_its_own_buckets(spark, data_root, root, write_plans, sink_type):
+    sink = sink_type(spark, root)
+    sink.apply(read_input(spark, str(data_root / "sf0.001"), "payment_events"), 0)
+    write_plans.clear()
+    sink.apply(frame_of(spark, [delivery(31, f"e{n}", f"t{n}", "FAILED", "31T10:00") for n in (1, 2)], sink.INPUT), 1)
+    (plan,) = (plan for plan in write_plans if "SelectedBucketsCount" in plan)
+    assert re.search(r"PushedFilters: \[.*In\(\w+_id.*\n.*\nSelectedBucketsCount: [12] out", plan)
+    assert not [scan for scan in shuffled_scans(plan) if "parquet" in scan]
+
+
+def test_alerts_read_only_the_days_within_reach_of_the_batch(spark, root):
+    sink = CorrectionAlertSink(spark, root)
+    sales = [delivery(day, f"sale{day}", "t1", "COMPLETED", f"{day:02}T10:00") for day in range(1, 31)]
+    sink.apply(frame_of(spark, sales, sink.INPUT), 0)
+    for file in data_files(f"{root}/seen_events"):
+        if not "17" <= file.parent.name[-2:] <= "23":
+            file.write_text("damaged on purpose, so that reading this file fails the test")
+    sink.apply(frame_of(spark, [delivery(31, "refund", "t1", "REFUNDED", "20T10:00")], sink.INPUT), 1)
+    assert_rows(sink.read().select("completed_event_id"), [(f"sale{day}",) for day in range(17, 21)])

@@ -14,9 +14,11 @@ from tallylake.operators.audits import fingerprint
 from tallylake.operators.dedupe import latest_per_key
 from tallylake.operators.schema import rename_columns
 from tallylake.sizing import MIB
+from tallylake.sources.buckets import Buckets
 from tallylake.sources.parquet import PartitionField
 from tallylake.tables import maintenance
 from tallylake.tables.changes import delete_rows, update_rows
+from tallylake.tables.history import TrackedTable
 from tallylake.tables.merged import MergedTable
 from tallylake.tables.versioned import VersionedTable
 from tests.support import assert_rows, data_files, plan_of, utc
@@ -135,6 +137,43 @@ def test_row_changes_rewrite_only_the_folders_that_they_touch(spark, tmp_path, f
     assert data_files(tmp_path) == files and table.read().count() == 4
 
 
+@pytest.fixture(params=["day", "hour"])
+def timed(request, spark, root) -> VersionedTable:
+    """Two rows in each of five partitions, one of them that of the rows without a time."""
+    rows = spark.range(10).selectExpr("id", "timestamp_seconds(nullif(id % 5, 4) * 86400) AS at")
+    return VersionedTable.create_as(rows, root, [PartitionField("at", request.param)])
+
+
+def test_a_one_row_change_leaves_the_files_of_every_other_partition_in_place(root, timed):
+    before = data_files(root)
+    delete_rows(timed, F.col("id") == 1).expire()
+    assert (len(before & data_files(root)), len(data_files(root))) == (4, 5)
+    assert ids(timed.read()) == [0, *range(2, 10)]
+    two_days = timed.read_time_range("at", utc("1970-01-02"), utc("1970-01-03T05:00"))
+    assert ids(two_days) == [2, 6, 7] and len(two_days.inputFiles()) == 2
+
+
+def test_only_partitions_with_several_small_files_are_compacted_and_only_once(spark, root, timed):
+    before = data_files(root)
+    timed.append(spark.range(10, 11).selectExpr("id", "timestamp_seconds(0) AS at"))
+    maintenance.compact_files(timed, MIB)
+    timed.expire()
+    assert (len(before & data_files(root)), len(data_files(root)), ids(timed.read())) == (4, 5, list(range(11)))
+    settled = timed.head
+    maintenance.compact_files(timed, MIB)
+    assert timed.head is settled
+
+
+def test_a_tracked_change_rewrites_only_the_partition_of_its_key(spark, root):
+    rows = spark.range(100).selectExpr("id", "0 AS value")
+    table = TrackedTable.create(spark, root, rows.schema.toNullable(), ["id"])
+    table.apply(rows.withColumn("op", F.lit("insert")))
+    before = set(table.state.read().inputFiles())
+    table.apply(spark.range(7, 8).selectExpr("id", "1 AS value", "'update' AS op"))
+    assert len(before) == 8 and len(before - set(table.state.read().inputFiles())) == 1
+    assert_rows(table.state.read().groupBy("value").count(), [(0, 99), (1, 1)])
+
+
 def test_compaction_merges_small_files_and_leaves_large_ones(spark, root):
     noise = spark.range(60_000, numPartitions=1).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
     table = VersionedTable.create_as(noise, root)
@@ -174,13 +213,13 @@ def test_small_upserts_are_merged_without_rewriting_or_shuffling_a_large_table(s
     def batch(size: int, step: int):
         return spark.range(size, numPartitions=1).selectExpr("nullif(id, 0) AS id", f"{step} AS step")
 
-    stored = VersionedTable.create_as(batch(50_000, 0), root)
+    stored = VersionedTable.create(spark, root, batch(0, 0).schema, buckets=Buckets("id", 2)).append(batch(50_000, 0))
     base = stored.head.folders[0]
     table = MergedTable(stored, ["id"], partial(latest_per_key, order_by=["step"]), max_folders=2)
     table.upsert(batch(2, 1))
     table.upsert(batch(1, 2))
     assert len(stored.head.folders) == 2 and base in stored.head.folders
-    assert "BroadcastHashJoin LeftAnti" in plan_of(table.read())
+    assert "Exchange" not in plan_of(table.read())
     assert_rows(table.read().groupBy("step").count(), [(0, 49_998), (1, 1), (2, 1)])
 
     table.upsert(batch(40_000, 3))
