@@ -6,7 +6,9 @@ a reader asks every file for all of them. Spark itself reads absent columns as n
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,21 +103,35 @@ def union_by_name(schema: StructType, other: StructType) -> StructType:
     return add_columns(schema, other)
 
 
-def check_fits(source: StructType, target: StructType) -> None:
-    """Refuse a source that has an unknown column, lacks a required one, or has a type that would lose values."""
+class Misfits(NamedTuple):
+    """The sorted names of the columns that keep rows of one schema from being stored under another."""
+
+    unknown: list[str]
+    missing: list[str]
+    mistyped: list[str]
+
+
+def misfits(source: StructType, target: StructType) -> Misfits:
+    """The source's undeclared columns, the required ones that it lacks, and those whose type would lose values."""
     known = _by_any_name(target)
-    faults, filled = [], set()
-    for field in source:
-        declared = known.get(field.name.lower())
-        if declared is None:
-            faults.append(f"unknown column {field.name}")
-            continue
-        if declared.name in filled:
-            faults.append(f"column {declared.name} is given twice")
-        if not holds_all_values(declared.dataType, field.dataType):
-            faults.append(f"{field.simpleString()} does not fit in {declared.dataType.simpleString()}")
-        filled.add(declared.name)
-    faults += [f"missing column {field.name}" for field in target if not field.nullable and field.name not in filled]
+    pairs = [(field, known[field.name.lower()]) for field in source if field.name.lower() in known]
+    return Misfits(
+        sorted(name for name in source.names if name.lower() not in known),
+        sorted({field.name for field in target if not field.nullable} - {declared.name for _, declared in pairs}),
+        sorted(field.name for field, declared in pairs if not holds_all_values(declared.dataType, field.dataType)),
+    )
+
+
+def check_fits(source: StructType, target: StructType) -> None:
+    """Refuse a source that has `misfits`, or that gives a column twice."""
+    known, (unknown, missing, mistyped) = _by_any_name(target), misfits(source, target)
+    given = Counter(known[name.lower()].name for name in source.names if name not in unknown)
+    faults = [
+        *(f"unknown column {name}" for name in unknown),
+        *(f"missing column {name}" for name in missing),
+        *(f"{source[n].simpleString()} does not fit in {known[n.lower()].dataType.simpleString()}" for n in mistyped),
+        *(f"column {name} is given twice" for name, times in given.items() if times > 1),
+    ]
     if faults:
         raise SchemaError("; ".join(faults))
 

@@ -7,14 +7,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake import schemas
 from tallylake.functions import numbers, times
 from tallylake.functions.json_values import with_json_object
 from tallylake.functions.money import Money
 from tallylake.jobs import job
 from tallylake.plans.payments import model
 from tallylake.plans.payments.refunds import REFUND_RUN_TIME
+from tallylake.plans.recipes.reading import scratch_name
 from tallylake.plans.trips.loading import PICKUP, read_trips
 from tallylake.sizing import spread
+from tallylake.sources.catalog import NamedTable
 from tallylake.sources.inputs import read_input
 
 
@@ -75,11 +78,10 @@ def conditional_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def build_array(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the deliveries by the list of optional fields that they leave empty."""
-    optional = ("merchant_id", "customer_id", "amount", "currency", "payment_method", "status")
-    empty = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in optional)))
-    patterns = read_input(spark, data_dir, "payment_events").groupBy(F.array_join(empty, ",").alias("empty_fields"))
-    return patterns.agg(F.count("*").alias("deliveries"))
+    """Store each incomplete delivery in a named table with the list of the fields that it lacks, and read it back."""
+    empty = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in schemas.PAYMENT_FIELDS.names)))
+    listed = read_input(spark, data_dir, "payment_events").select("event_id", "dt", empty.alias("empty_fields"))
+    return NamedTable.create_as(listed.where("size(empty_fields) > 0"), scratch_name(spark, "incomplete")).read()
 
 
 @job

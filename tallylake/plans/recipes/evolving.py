@@ -1,14 +1,16 @@
-"""Recipes for changing a stored table's schema and layout. The schema changes rewrite no file."""
+"""Recipes for changing a stored table's schema and layout."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tallylake import schemas
 from tallylake.functions.times import utc_hour
 from tallylake.jobs import job
 from tallylake.operators import schema as evolve
+from tallylake.plans.payments import model
 from tallylake.plans.recipes.reading import scratch_name
 from tallylake.sizing import MIB
 from tallylake.sources.catalog import NamedTable
@@ -37,24 +39,31 @@ def add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the code changes' existing files under clearer column names."""
-    table = table_over(spark, data_dir, "code_commits")
-    return table.evolve(evolve.rename_columns(table.head.schema, {"name": "title", "deletes": "deletions"})).read()
+    """Read the log's rows under the names that the state gives their columns, as one table with the state's rows."""
+    shown = ("transaction_id", "status", "amount", "last_event_type", "last_updated_at")
+    old = read_input(spark, data_dir, "event_log").withColumnsRenamed(model.STATE_NAMES)
+    return old.select(*shown).unionByName(read_input(spark, data_dir, "transaction_state").select(*shown))
 
 
 @job
-def widen_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the code changes' existing files with the fetch number widened from 32 to 64 bits."""
-    table = table_over(spark, data_dir, "code_commits")
-    return table.evolve(evolve.widen_column(table.head.schema, "load_no", schemas.LONG)).read()
+def widen_column(spark: SparkSession, data_dir: str, *, column: str = "load_no", to: str = "bigint") -> DataFrame:
+    """Migrate the code changes to a named table in which a column is wider. A type that loses values is refused."""
+    old = read_input(spark, data_dir, "code_commits")
+    wider = evolve.widen_column(old.schema, column, DataType.fromDDL(to))
+    return NamedTable.create_as(evolve.conform(old, wider), scratch_name(spark, "code_changes")).read()
 
 
 @job
 def place_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the state's existing files with the status commented and moved to just after the key."""
-    table = table_over(spark, data_dir, "transaction_state")
-    commented = evolve.comment_column(table.head.schema, "status", "Decides how the transaction is settled")
-    return table.evolve(evolve.place_column(commented, "status", after="transaction_id")).read()
+    """Read the old log and the new deliveries as one table, with the bank columns commented and after the method."""
+    schema = schemas.EVENT
+    for name in reversed(schemas.BANK_FIELDS.names):
+        schema = evolve.place_column(schema, name, after="payment_method")
+    old, new = (read_input(spark, data_dir, name).drop("dt") for name in ("event_log", "payment_events"))
+    events = evolve.conform(old, schema).union(evolve.conform(new, schema))
+    for name in schemas.BANK_FIELDS.names:
+        events = events.withMetadata(name, {"comment": "Set only for instant bank transfers"})
+    return events
 
 
 @job

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake import schemas
+from tallylake.errors import TallylakeError
 from tallylake.jobs import job
-from tallylake.operators import schema as evolve
 from tallylake.plans.payments.feed import JsonFeed, accepted
-from tallylake.plans.records.logs import is_invalid
+from tallylake.plans.records import logs
 from tallylake.plans.records.permits import through_json_export
 from tallylake.plans.trips.loading import PICKUP, REPORT_NAMES, read_trips
 from tallylake.sources import parquet
 from tallylake.sources.catalog import NamedTable, create_namespace
-from tallylake.sources.folders import scratch_folder
+from tallylake.sources.folders import scratch_folder, work_folder
 from tallylake.sources.inputs import input_path, read_input
 from tallylake.sources.parquet import PartitionField
 from tallylake.tables.versioned import VersionedTable
@@ -109,8 +109,17 @@ def scan_time_range(
 
 
 @job
-def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the log records that satisfy the declared schema, behind the guard that would fail on any other."""
-    valid = read_input(spark, data_dir, "app_logs").where(~is_invalid())
-    held = evolve.enforce_schema(valid, schemas.LOG_RECORD)
-    return held.select("level", "event_time", "message", F.array_size("call_stack").alias("stack_depth"))
+def enforce_schema(
+    spark: SparkSession, data_dir: str, *, on_null: str = "quarantine", output: str | None = None
+) -> DataFrame:
+    """Store the log files under the declared schema, and list what was stored.
+
+    Files with an unknown, missing or mistyped column are refused. Records with a forbidden null go to quarantine, or,
+    if `on_null` is 'fail', fail the write. Either way a refused write leaves the table empty.
+    """
+    if on_null not in ("quarantine", "fail"):
+        raise TallylakeError("on_null must be 'quarantine' or 'fail'")
+    records, root = logs.read_records(spark, data_dir), work_folder(spark, output)
+    table = logs.new_log_table(spark, root, layout=())
+    table = table.append(records) if on_null == "fail" else logs.append_valid(records, root)
+    return table.read().select("level", "event_time", "message", F.array_size("call_stack").alias("stack_depth"))

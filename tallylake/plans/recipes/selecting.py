@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +12,11 @@ from tallylake import schemas
 from tallylake.functions.numbers import safe_ratio
 from tallylake.jobs import job
 from tallylake.operators import dedupe, merge
+from tallylake.operators.joins import with_keys
 from tallylake.operators.ordering import number_rows
 from tallylake.operators.schema import conform
 from tallylake.plans.payments import model
+from tallylake.plans.payments.lookups import DISPUTED_TIME, look_up
 from tallylake.plans.payments.model import KEY
 from tallylake.plans.recipes.reading import scratch_name
 from tallylake.plans.trips.loading import PICKUP, read_trips
@@ -36,11 +41,22 @@ def pad_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_by_key(
+    spark: SparkSession, data_dir: str, *, transactions: Sequence[str] | None = None, at: datetime = DISPUTED_TIME
+) -> DataFrame:
+    """Look up transactions by id, now and at an earlier time; by default the one with the most refund requests."""
+    if transactions is None:
+        requested = model.with_transaction(read_input(spark, data_dir, "correction_requests")).groupBy(*KEY).count()
+        transactions = [row.transaction_id for row in requested.orderBy(F.desc("count"), *KEY).take(1)]
+    state, history = (read_input(spark, data_dir, name) for name in ("transaction_state", "transaction_history"))
+    return look_up(state, history, transactions, at)
+
+
+@job
+def requested_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the state of every transaction that a refund request names, all in one join."""
-    wanted = read_input(spark, data_dir, "correction_requests").select(*KEY).distinct()
     state = read_input(spark, data_dir, "transaction_state").select(*_TRANSACTION_SUMMARY)
-    return state.join(wanted, list(KEY), "left_semi")
+    return with_keys(state, read_input(spark, data_dir, "correction_requests"), KEY)
 
 
 @job

@@ -1,3 +1,5 @@
-SELECT transaction_id, status, amount, last_updated_at
-FROM transaction_state
-WHERE transaction_id IN (SELECT transaction_id FROM correction_requests)
+WITH wanted AS (
+    SELECT transaction_id FROM correction_requests WHERE transaction_id IS NOT NULL
+    GROUP BY transaction_id ORDER BY count(*) DESC, transaction_id LIMIT 1
+)
+FROM ($now_and_earlier)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from tallylake.functions.times import utc_hour
 from tallylake.jobs import job
 from tallylake.operators.audits import count_violations
-from tallylake.operators.schema import check_fits, null_breaches
+from tallylake.operators.schema import conform, enforce_schema, misfits, null_breaches
 from tallylake.schemas import LOG_RECORD
-from tallylake.session import run_together
+from tallylake.session import run_together, small_frame
+from tallylake.sources.catalog import NamedTable
 from tallylake.sources.folders import checkpoint, work_folder
-from tallylake.sources.inputs import read_input
-from tallylake.sources.parquet import PartitionField
+from tallylake.sources.inputs import input_path, read_as_written, read_input
+from tallylake.sources.parquet import Layout, PartitionField
 from tallylake.tables.versioned import VersionedTable
 
 LOG_LAYOUT = (PartitionField("event_time", "hour"), PartitionField("level", "value"))
@@ -27,14 +29,24 @@ def is_invalid() -> Column:
     return reduce(or_, null_breaches(LOG_RECORD).values())
 
 
-def log_table(spark: SparkSession, root: str) -> VersionedTable:
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input records under the schema that their files have, which need not be the declared one."""
+    return read_as_written(spark, input_path(data_dir, "app_logs"))
+
+
+def log_table(spark: SparkSession, root: str, layout: Layout = LOG_LAYOUT) -> VersionedTable:
     """The table `logs` under `root`, created if absent."""
-    return VersionedTable.create(spark, f"{root}/logs", LOG_RECORD, LOG_LAYOUT)
+    return VersionedTable.create(spark, f"{root}/logs", LOG_RECORD, layout)
+
+
+def new_log_table(spark: SparkSession, root: str, layout: Layout = LOG_LAYOUT) -> VersionedTable:
+    """Like `log_table`, but refuse one that has been loaded. Records have no key, so a rerun would double them."""
+    return VersionedTable.create_new(spark, f"{root}/logs", LOG_RECORD, layout)
 
 
 def append_valid(records: DataFrame, root: str) -> VersionedTable:
-    """Append a batch's valid records to the log table and the others to `quarantined_logs`."""
-    spark, invalid = records.sparkSession, is_invalid()
+    """Append a batch's valid records to the log table and the others to `quarantined_logs`, if its columns fit."""
+    spark, records, invalid = records.sparkSession, conform(records, LOG_RECORD), is_invalid()
     table = log_table(spark, root)
     quarantine = VersionedTable.create(spark, f"{root}/quarantined_logs", LOG_RECORD.toNullable())
     valid, rejected = records.where(~invalid), records.where(invalid)
@@ -43,8 +55,11 @@ def append_valid(records: DataFrame, root: str) -> VersionedTable:
 
 
 def append_all_or_none(records: DataFrame, table: VersionedTable) -> DataFrame:
-    """Append a batch only if no record breaks a rule of the schema, and return the number that break each."""
-    check_fits(records.schema, table.head.schema)
+    """Append a batch only if no record breaks a rule of the schema, and return the number that break each.
+
+    A batch with an unknown, missing or mistyped column is refused with an error.
+    """
+    records = conform(records, table.head.schema)
     rules = {
         f"{'frames' if name == 'call_stack' else name}_required": breach
         for name, breach in null_breaches(table.head.schema).items()
@@ -55,10 +70,37 @@ def append_all_or_none(records: DataFrame, table: VersionedTable) -> DataFrame:
     return report
 
 
+def append_fitting_batches(table: VersionedTable, paths: Mapping[str, str]) -> DataFrame:
+    """Append each named batch of files whose own schema fits, and refuse each other one whole.
+
+    Returns each batch's misfit columns, and the records and stack frames that the table holds from it.
+    """
+    spark, reports = table.spark, []
+    schema = "batch string, unknown_columns string, missing_columns string, mistyped_columns string, accepted boolean"
+    for name, path in paths.items():
+        records, before = read_as_written(spark, path), len(table.head.folders)
+        faults = misfits(records.schema, table.head.schema)
+        if not any(faults):
+            table.append(records)
+        added = table.read_folders(table.head.folders[before:])
+        rows, frames = added.agg(F.count("*"), F.sum(F.array_size("call_stack"))).first()
+        reports.append((name, *map(",".join, faults), not any(faults), rows, frames or 0))
+    return small_frame(spark, reports, f"{schema}, rows_appended long, frames_appended long")
+
+
+def load_and_insert(records: DataFrame, written_by_hand: Iterable[Sequence[object]], name: str) -> DataFrame:
+    """Load the valid records into a named table, insert some literal ones by position, and read it by its name."""
+    table = NamedTable.create(records.sparkSession, name, LOG_RECORD)
+    table.append(enforce_schema(records.where(~is_invalid()), LOG_RECORD))
+    table.insert_values(written_by_hand)
+    return table.read()
+
+
 @job
 def logs_partitioned_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load the valid log records into a table partitioned by hour and level, and summarise its partitions."""
-    table = append_valid(read_input(spark, data_dir, "app_logs"), work_folder(spark, output))
+    new_log_table(spark, root := work_folder(spark, output))
+    table = append_valid(read_records(spark, data_dir), root)
     frames = F.coalesce(F.array_size("call_stack"), F.lit(0))
     partitions = table.read().groupBy(utc_hour("event_time").alias("event_hour"), "level")
     return partitions.agg(
@@ -71,7 +113,7 @@ def logs_partitioned_load(spark: SparkSession, data_dir: str, *, output: str | N
 @job
 def logs_schema_violations(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Check a batch of log records against the table's schema, rule by rule, and write it only if all pass."""
-    return append_all_or_none(read_input(spark, data_dir, "app_logs"), log_table(spark, work_folder(spark, output)))
+    return append_all_or_none(read_records(spark, data_dir), new_log_table(spark, work_folder(spark, output)))
 
 
 @job

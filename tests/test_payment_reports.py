@@ -5,9 +5,14 @@ from __future__ import annotations
 import pytest
 
 from tallylake import schemas
-from tallylake.plans.payments import arrivals, corrections, publishing, settlement
+from tallylake.operators.history import audit_history
+from tallylake.plans.payments import arrivals, corrections, daily_load, lookups, publishing, quality, refunds, repairs
+from tallylake.plans.payments.settlement import daily_payouts, settle
 from tallylake.streaming.sinks import HourlyVolumeSink, SettlementSink
-from tests.support import assert_rows, delivery, frame_of, january, write_feed
+from tallylake.tables.versioned import VersionedTable
+from tests.support import assert_rows, data_files, delivery, frame_of, january, utc, write_feed, write_inputs
+
+HISTORY, REQUEST = schemas.INPUT_TABLES["transaction_history"], schemas.INPUT_TABLES["correction_requests"]
 
 
 def state_row(transaction_id: str, status: str | None, amount: float | None = None, merchant_id="m1", **others) -> dict:
@@ -27,7 +32,7 @@ def test_an_absurd_amount_settles_in_a_batch_and_in_streams(spark, root, tmp_pat
         delivery(1, "e1", "t1", "COMPLETED", "01T10:00", merchant_id="m1", amount=1e35),
         delivery(1, "e2", "t2", "COMPLETED", "01T10:00", merchant_id="m1", amount=5.0),
     ]
-    assert_rows(settlement.settle(frame_of(spark, sales, schemas.STATE)), [("m1", 2, 1e35, 0.0, 1e35)])
+    assert_rows(settle(frame_of(spark, sales, schemas.STATE)), [("m1", 2, 1e35, 0.0, 1e35)])
 
     volume = HourlyVolumeSink(spark, f"{root}/volume")
     volume.catch_up(write_feed(tmp_path / "feed", sales))
@@ -54,16 +59,17 @@ def test_only_refunds_beyond_all_sales_are_an_excess(spark):
 
 def test_a_refund_becomes_a_debt_that_later_sales_pay_off(spark):
     state = frame_of(spark, [state_row("t0", "COMPLETED", 30)], schemas.STATE)
-    days = [(1, "t1", "COMPLETED", 10), (2, "t0", "REFUNDED", 30), (3, "t2", "COMPLETED", 25), (4, "t3", "COMPLETED", 50)]
-    rows = [delivery(day, f"e{day}", name, status, "01T10:00", merchant_id="m1", amount=x) for day, name, status, x in days]
+    days = [("t1", "COMPLETED", 10), ("t0", "REFUNDED", 30), ("t2", "COMPLETED", 25), ("t3", "COMPLETED", 50)]
+    rows = [state_row(*event, event_id=f"e{day}", dt=january(day)) for day, event in enumerate(days, 1)]
     expected = [(1, 10.0, 10.0, 0.0), (2, -60.0, 0.0, 60.0), (3, 25.0, 0.0, 35.0), (4, 50.0, 15.0, 0.0)]
-    found = settlement.daily_payouts(state, frame_of(spark, rows, schemas.DELIVERY))
+    found = daily_payouts(state, frame_of(spark, rows, schemas.DELIVERY))
     assert_rows(found, [("m1", january(day), *figures) for day, *figures in expected])
 
 
 def test_closing_the_books_early_loses_the_later_sales(spark):
     arrived = [(1, "e1", 10), (1, "e2", 20), (2, "e3", 40), (5, "e4", 80), (9, "e1", 999)]
-    rows = [delivery(day, name, "t", "COMPLETED", "01T23:59", payment_method="CARD", amount=x) for day, name, x in arrived]
+    sale = {"status": "COMPLETED", "happened": "01T23:59", "payment_method": "CARD"}
+    rows = [delivery(day, event_id, "t1", amount=amount, **sale) for day, event_id, amount in arrived]
     found = arrivals.cutoff_losses(frame_of(spark, rows, schemas.DELIVERY))
     assert_rows(found, [("CARD", 0, 2, 2, 120.0, 0.5), ("CARD", 1, 1, 1, 80.0, 0.25), ("CARD", 4, 1, 0, 0.0, 0.0)])
 
@@ -77,3 +83,87 @@ def test_a_stage_moves_payouts_between_merchants(spark):
     ]
     found = publishing.payout_impacts(state, frame_of(spark, staged, schemas.INPUT_TABLES["staged_changes"]))
     assert_rows(found, [("refund", "m1", -100.0), ("refund", "m2", -100.0), ("purge", "m1", -8.0)])
+
+
+def change(transaction_id: str, op: str, batch_id: int, day: int, status: str | None = None) -> dict:
+    return state_row(transaction_id, status, op=op, batch_id=batch_id, loaded_at=utc(f"2026-01-{day:02}"))
+
+
+def test_each_refund_request_gets_its_first_verdict(spark):
+    state = [state_row("t1", "COMPLETED"), state_row("t2", "CHARGEBACK"), state_row("t3", "FAILED")]
+    asked = [("t1", "refundable"), ("t1", "repeated"), (" T1", "misspelled"), ("t2", "already_corrected")]
+    asked += [("t3", "not_a_sale"), ("t4", "unknown"), (None, "unknown")]
+    requests = [{"request_id": number, "transaction_id": name} for number, (name, _) in enumerate(asked)]
+    found = refunds.triage_requests(frame_of(spark, requests, REQUEST), frame_of(spark, state, schemas.STATE))
+    assert_rows(found.select("transaction_id", "verdict"), asked)
+
+
+def test_a_refund_shows_as_the_only_difference_between_two_versions(spark, tmp_path):
+    state = [state_row("t1", "COMPLETED", 5), state_row("t2", "COMPLETED", 6)]
+    requests = [{"request_id": number, "transaction_id": name} for number, name in enumerate(["t1", "t1", "t9", None])]
+    data_dir = write_inputs(tmp_path, transaction_state=state, correction_requests=requests)
+    found = refunds.refund_before_after(spark, data_dir)
+    after = ("REFUNDED", 5.0, refunds.REFUND_RUN_TIME)
+    assert_rows(found, [("t1", "update", "status,last_updated_at", "COMPLETED", 5.0, None, *after)])
+
+
+def test_the_daily_pipeline_carries_on_from_the_stored_state(spark, tmp_path):
+    line = {"dt": january(1), "line": '{"event_id": "e1", "transaction_id": "t1", "status": "REFUNDED"}'}
+    state = [state_row("t1", "COMPLETED", 5), state_row("t2", "COMPLETED", 6)]
+    found = daily_load.daily_pipeline(spark, write_inputs(tmp_path, transaction_state=state, payment_lines=[line]))
+    expected = [("t1", "REFUNDED", None), ("t2", "COMPLETED", 6.0)]
+    assert_rows(found.select("transaction_id", "status", "amount"), expected)
+
+
+def test_pending_transactions_are_aged_at_the_boundaries(spark):
+    times = [utc("2026-01-09T00:01"), utc("2026-01-09"), utc("2026-01-03T00:01"), utc("2026-01-03"), None]
+    state = [state_row(f"t{n}", "INITIATED", 2**n, last_updated_at=at) for n, at in enumerate(times)]
+    state.append(state_row("done", "FAILED", 99))
+    found = quality.age_pending(frame_of(spark, state, schemas.STATE), utc("2026-01-10"))
+    expected = [("under_a_day", 1, 1.0), ("under_a_week", 2, 6.0), ("a_week_or_more", 1, 8.0), ("unknown", 1, 16.0)]
+    assert_rows(found.select("age", "transactions", "pending_amount"), expected)
+
+
+def test_changes_that_do_not_follow_from_the_one_before_are_counted(spark):
+    history = [change(name, "insert", 1, 5, "INITIATED") for name in ("t1", "t2", "t3")]
+    history += [change("t1", "insert", 2, 6), change("t2", "update", 2, 6, "INITIATED"), change("t9", "delete", 2, 6)]
+    history += [change("t3", "update", 3, 4, "FAILED")]
+    found = audit_history(frame_of(spark, history, HISTORY), ["transaction_id"])
+    assert_rows(found, [(1, 3, 0, 0, 0, 0, True), (2, 3, 1, 1, 1, 0, False), (3, 1, 0, 0, 0, 1, False)])
+
+
+def test_a_lookup_shows_nothing_for_a_deleted_or_unknown_transaction(spark):
+    state = frame_of(spark, [state_row("t1", "REFUNDED"), state_row("t2", "FAILED")], schemas.STATE)
+    history = [change("t1", "insert", 1, 1, "COMPLETED"), change("t1", "update", 3, 3, "REFUNDED")]
+    history += [change("t2", "insert", 1, 1, "INITIATED"), change("t2", "delete", 2, 2)]
+    found = lookups.look_up(state, frame_of(spark, history, HISTORY), ["t1", "t2", "t3", "t1"], utc("2026-01-02"))
+    statuses = {"t1": ("REFUNDED", "COMPLETED"), "t2": ("FAILED", None), "t3": (None, None)}
+    expected = [(name, at, bool(s), s) for name, both in statuses.items() for at, s in zip(("now", "earlier"), both)]
+    assert_rows(found.select("transaction_id", "as_of", "found", "status"), expected)
+
+
+def test_a_missed_day_is_merged_without_undoing_later_changes(spark, tmp_path, root):
+    arrived = {"merged": utc("2026-01-01T23:00"), **dict.fromkeys(("new", "old", "purged"), utc("2026-01-02T23:00"))}
+    data_dir = write_inputs(
+        tmp_path / "data",
+        event_log=[state_row(name, "FAILED", event_id=name, ingested_at=at) for name, at in arrived.items()],
+        table_commits=[{"batch_id": 1, "summary": {"source.day": "2026-01-01"}}, {"batch_id": 2}],
+        transaction_history=[change("old", "insert", 1, 2, "INITIATED"), change("purged", "delete", 2, 3)],
+        transaction_state=[state_row("old", "INITIATED"), state_row("merged", "REFUNDED")],
+    )
+    found = repairs.recover_unmerged_days(spark, data_dir, output=root).select("transaction_id", "outcome", "status")
+    assert_rows(found, [("new", "inserted", "FAILED"), ("old", "updated", "FAILED"), ("purged", "superseded", None)])
+    state, history = (VersionedTable.open(spark, f"{root}/{name}").read() for name in ("state", "history"))
+    expected = [("new", "FAILED"), ("old", "FAILED"), ("merged", "REFUNDED")]
+    assert_rows(state.select("transaction_id", "status"), expected)
+    assert_rows(history.where("batch_id = 3").select("transaction_id", "op"), [("new", "insert"), ("old", "update")])
+
+
+def test_only_the_doubled_days_of_a_log_are_rewritten_and_only_once(spark, tmp_path, root):
+    first, second = ({"event_id": f"e{day}", "ingested_at": utc(f"2026-01-0{day}")} for day in (1, 2))
+    data_dir = write_inputs(tmp_path / "data", event_log=[first, second, second, *[{"event_id": "timeless"}] * 3])
+    found = repairs.repair_doubled_log(spark, data_dir, output=root)
+    assert_rows(found, [(january(1), 1, 1, 0, False), (january(2), 2, 1, 1, True), (None, 3, 1, 1, True)])
+    files = data_files(root)
+    repairs.remove_repeats(VersionedTable.open(spark, f"{root}/event_log"))
+    assert data_files(root) == files

@@ -8,10 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.jobs import all_jobs
-from tallylake.plans.payments import model
 from tallylake.plans.payments.settlement import settle
 from tallylake.sources.inputs import read_input
-from tests.support import plan_of
+from tests.support import plan_of, shuffled_scans
 
 JOBS = all_jobs()
 
@@ -51,12 +50,27 @@ def test_settlement_reads_three_columns_and_sums_before_its_shuffle(spark, odd_d
     assert shuffles(plan) == 1 and "partial_sum" in plan and "SortAggregate" not in plan
 
 
-def test_a_small_batch_meets_only_its_own_ids_in_the_log(spark, data_root):
-    log = read_input(spark, str(data_root / "sf0.1"), "payment_events")
-    batch = read_input(spark, str(data_root / "sf0.001"), "event_log").withColumn("dt", F.current_date())
-    plan = plan_of(model.unlogged_events(log, batch))
-    assert "BroadcastHashJoin LeftSemi" in plan
-    assert read_columns(plan).count({"event_id"}) == 2
+@pytest.mark.parametrize("name", ["lookup_by_key", "transaction_lookup"])
+def test_a_lookup_pushes_its_id_into_both_scans(spark, odd_dir, name):
+    plan = plan_of(JOBS[name](spark, odd_dir, transactions=["t-7"]))
+    assert ["EqualTo(transaction_id,t-7)" in each for each in re.findall(r"PushedFilters: .*", plan)] == [True, True]
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("name, filtered, whole", [("state_at_request_time", 1, 1), ("refund_before_after", 2, 0)])
+def test_large_tables_are_filtered_by_the_wanted_keys_before_any_shuffle(spark, odd_dir, name, filtered, whole):
+    plan = plan_of(JOBS[name](spark, odd_dir))
+    assert (plan.count("BroadcastHashJoin LeftSemi"), len(shuffled_scans(plan))) == (filtered, whole)
+
+
+def test_corrections_meet_their_sales_without_a_checkpoint(spark, odd_dir):
+    plan = plan_of(JOBS["corrections_to_originals"](spark, odd_dir))
+    assert "ExistingRDD" not in plan and (len(read_columns(plan)), shuffles(plan)) == (2, 2)
+
+
+def test_the_load_before_a_compaction_scans_its_input_once(spark, odd_dir, write_plans):
+    JOBS["taxi_compaction"](spark, odd_dir)
+    assert (len(read_columns(write_plans[0])), shuffles(write_plans[0])) == (1, 0)
 
 
 def test_reading_some_days_lists_only_their_files(spark, odd_dir):
