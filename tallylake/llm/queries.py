@@ -9,16 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.llm.extraction import extract_articles, induce_wrappers
+from tallylake.llm.fingerprints import with_fingerprints
 from tallylake.llm.graph_search import nearest_neighbours
 from tallylake.llm.jaccard import jaccard_groups
 from tallylake.llm.language_model import score_documents, train_language_model
 from tallylake.llm.lines import drop_boilerplate_lines
 from tallylake.llm.mixing import mix_sources, repetition_rates
 from tallylake.llm.neighbour_graph import build_graph
-from tallylake.llm.packing import cut_pieces, pack_pieces
+from tallylake.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tallylake.llm.passages import find_repeated_passages, remove_passages
 from tallylake.llm.quality import fit_classifier, with_scores
-from tallylake.sizing import spread
+from tallylake.sizing import spread, widen_shuffles
 from tallylake.sources.inputs import input_path
 
 # A document of at least this quality score is kept. It is below a half because losing good text costs more.
@@ -28,7 +29,7 @@ _FOLDS, _QUALITY_FOLD, _LANGUAGE_FOLD = 5, 0, 1
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder, with whatever columns it has."""
-    return spark.read.parquet(input_path(data_dir, name))
+    return widen_shuffles(spark.read.parquet(input_path(data_dir, name)))
 
 
 def _held_out(fold: int) -> Column:
@@ -52,6 +53,11 @@ def packed_documents(spark: SparkSession, data_dir: str, *, tokenizer: str | Pat
     return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
+def training_sequences(spark: SparkSession, data_dir: str, *, tokenizer: str | Path | None = None) -> DataFrame:
+    """The packed sequences themselves, each with its token ids and the documents that they come from."""
+    return assemble_sequences(pack_pieces(cut_pieces(spread(read_table(spark, data_dir, "documents")), tokenizer)))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str, *, every: int = 20, k: int = 20) -> DataFrame:
     """For each embedding whose id is divisible by `every`, the k others of largest inner product."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -69,6 +75,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_groups(spread(read_table(spark, data_dir, "documents"))).drop("set_id")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fingerprint of each document that does not depend on the order of its paragraphs."""
+    return with_fingerprints(spread(read_table(spark, data_dir, "documents"))).select("doc_id", "fingerprint")
+
+
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = spread(read_table(spark, data_dir, "pages"))

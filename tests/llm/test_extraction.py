@@ -21,7 +21,7 @@ LAYOUTS = {
         <div class=c2><div class=c3><h1>{title}</h1><div class=c4>{body}<p>Thank you for reading.</p></div>
         <div class=c5><a href=/1>{word} story</a><br><a href=/2>more {word}</a></div></div>
         <div class=c6>Try {word} today</div></div><div>All rights reserved</div>""",
-    "table": """<table><tr><td><a href=/>Home</a><td><h1>{title}</h1>{body}<td>{notice}</table><div>Seen {word}</div>""",
+    "table": "<table><tr><td><a href=/>Home</a><td><h1>{title}</h1>{body}<td>{notice}</table><div>Seen {word}</div>",
     "flat": "<ul><li><a href=/>Home</a><li><a href=/x>{word}</a></ul><h1>{title}</h1>{body}<div>{notice}</div>",
     "article": """<div>{notice}</div><article><h1>{title}</h1>{body}<div>Print this page</div></article>
         <div class=c7><div class=c8>I liked {word}</div><div class=c8>So did I, {word}</div></div>""",

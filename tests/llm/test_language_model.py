@@ -64,7 +64,8 @@ def test_gradients_match_finite_differences():
         return -Network(TINY, flat).run(symbols[:-1], symbols[1:], state)[0].sum(dtype=float)
 
     steps = np.eye(len(network.flat)) / 200
-    assert gradient.flat == pytest.approx([100 * (loss(network.flat + s) - loss(network.flat - s)) for s in steps], abs=5e-3)
+    slopes = [100 * (loss(network.flat + step) - loss(network.flat - step)) for step in steps]
+    assert gradient.flat == pytest.approx(slopes, abs=5e-3)
 
 
 def test_the_query_counts_exactly_and_beats_the_baseline_on_held_out_texts(spark, corpus, corpus_dir):

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from itertools import accumulate, count
+from itertools import accumulate, count, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ def quantile(level, mean):
 
 
 def test_the_quantile_inverts_the_distribution_for_tiny_and_huge_means(spark):
-    cases = [(level, mean) for level in (1e-9, 0.01, 0.37, 0.5, 0.99, 0.999999) for mean in (1e-4, 0.5, 1.0, 7.3, 2000.0)]
+    cases = list(product((1e-9, 0.01, 0.37, 0.5, 0.99, 0.999999), (1e-4, 0.5, 1.0, 7.3, 2000.0)))
     drawn = small_frame(spark, cases, "level double, mean double")
     drawn = drawn.withColumn("count", poisson_quantile(F.col("level"), F.col("mean")))
     assert_rows(drawn, [(*case, quantile(*case)) for case in cases])
@@ -37,7 +37,8 @@ def test_the_mix_has_the_target_shares_whatever_the_partitioning(spark):
     assert len({row.source for row in mixed[:50]}) == 3 and {row.identity for row in mixed} == {"extra"}
     assert [row.shuffle_key for row in mixed] == sorted(row.shuffle_key for row in mixed)
     copies = {row.doc_id: row.n_copies for row in mixed}
-    assert sorted((row.doc_id, row["copy"]) for row in mixed) == [(i, c) for i in sorted(copies) for c in range(copies[i])]
+    numbered = [(doc_id, copy) for doc_id in sorted(copies) for copy in range(copies[doc_id])]
+    assert sorted((row.doc_id, row["copy"]) for row in mixed) == numbered
     assert mix_sources(docs.repartition(7), rates).collect() == mixed != mix_sources(docs, rates, seed=1).collect()
 
 

@@ -22,7 +22,8 @@ def recall(found, rows, k) -> float:
         scores = dict(zip(ids[ids != query], vectors[ids != query] @ vectors[ids == query][0]))
         own = [row for row in found if row.query_id == query]
         assert [row.rank for row in own] == list(range(1, k + 1))
-        assert [row.score for row in own] == pytest.approx(sorted((scores[row.vec_id] for row in own), reverse=True), 1e-12)
+        exact = sorted((scores[row.vec_id] for row in own), reverse=True)
+        assert [row.score for row in own] == pytest.approx(exact, 1e-12)
         shares.append(len({row.vec_id for row in own} & set(sorted(scores, key=scores.get)[-k:])) / k)
     return np.mean(shares)
 
@@ -48,7 +49,7 @@ def test_descent_finds_the_true_graph_and_a_narrow_beam_is_widened(spark):
 
 
 def test_awkward_vectors_copies_and_ties(spark):
-    unusable = [(50, None), (51, [0.0, -0.0]), (52, [1.0, None]), (53, [math.nan, 1.0]), (54, [math.inf, 1.0]), (55, [])]
+    unusable = list(enumerate([None, [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], []], 50))
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0]), (3, [0.0, 1.0]), (4, [-1.0, 3.0]), (None, [9.0, 9.0])]
     vectors = documents(spark, rows + unusable + [(vec_id, [1.0, 1.0]) for vec_id in range(100, 400)], EMBEDDING)
     graph = build_graph(vectors)

@@ -45,11 +45,13 @@ def test_planted_passages_go_and_everything_else_stays(spark):
     rows = [(1, around(1, *fifty, "|", *short), "a"), (2, around(2, *long), "a"), (3, around(3, *short), "a")]
     cut = [(number, around(number, *fifty), "a") for number in range(10, 110)]
     cut += [(4, around(4, *edited(long, 70, 140), "added"), "a"), (5, around(5, *long[:150], "new", *long[150:]), "a")]
-    docs = documents(spark, rows + cut + odd_documents() + [(6, "  " + "\n".join(fifty).title().replace("É", "é"), "a")])
+    cut.append((6, "  " + "\n".join(fifty).title().replace("É", "é"), "a"))
+    docs = documents(spark, rows + cut + odd_documents())
     expected = [(doc_id, text, 0) for doc_id, text, _ in rows + odd_documents()]
     expected += [(number, around(number), 50) for number in range(10, 110)]
     expected += [(4, around(4, "added"), 300), (5, around(5), 301), (6, "  ", 50)]
-    assert_rows(remove_passages(docs, find_repeated_passages(docs)).select("doc_id", "text", "n_words_removed"), expected)
+    cleaned = remove_passages(docs, find_repeated_passages(docs))
+    assert_rows(cleaned.select("doc_id", "text", "n_words_removed"), expected)
 
 
 def test_no_exact_repeat_is_missed_and_every_passage_is_as_alike_as_it_says(spark):

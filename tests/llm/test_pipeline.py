@@ -13,7 +13,7 @@ from tests.support import assert_rows, rows_of
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, corpus_dir, data_root, tmp_path):
-    docs = read_table(spark, corpus_dir, "documents").withColumns(dict.fromkeys([*CLASHING, "document"], F.lit("extra")))
+    docs = read_table(spark, corpus_dir, "documents").withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
     results = [docs]
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, results[-1], corpus_dir).write.parquet(str(tmp_path / name))
@@ -23,7 +23,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, corpus_dir,
     good, cleaned, unique, mixed = (rows_of(result, "doc_id", "text", "source") for result in results[1:-1])
 
     kept = {row[0] for row in good}
-    verdicts = Counter((label, doc_id in kept) for doc_id, label in sample_rows(data_root, "labels", "doc_id", "quality"))
+    labels = sample_rows(data_root, "labels", "doc_id", "quality")
+    verdicts = Counter((label, doc_id in kept) for doc_id, label in labels)
     assert set(good) < set(corpus) and not verdicts[1, False] and verdicts[0, False] > 3 * verdicts[0, True]
     assert [row[0] for row in cleaned] == [row[0] for row in good] and cleaned != good
     assert results[2].where("NOT n_chars <=> length(text)").isEmpty()

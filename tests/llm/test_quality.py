@@ -25,7 +25,8 @@ def test_held_out_documents_are_classified_well(spark, data_root):
     scored = quality_scores(spark, str(data_root / "sf0.01")).collect()
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.3) for row in scored)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        unseen = [row for row in scored if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.9
 
 
 def test_held_out_labels_have_no_influence(spark, corpus, data_root, tmp_path):
