@@ -32,12 +32,23 @@ from tallylake.llm.arrays import (
 )
 from tallylake.llm.components import connected_components
 from tallylake.llm.postings import CROWD, Postings, shared_postings
-from tallylake.llm.runtime import broadcast_if_small, discard, group_count, map_batches, map_groups, store, total
+from tallylake.llm.runtime import (
+    broadcast_if_small,
+    discard,
+    group_count,
+    map_batches,
+    map_groups,
+    store,
+    total,
+    wrapped,
+)
 from tallylake.llm.words import Words, ngrams, text_bytes, text_slices
 
 _MAX_MATCHES = 8
 _SHINGLES_PER_GROUP, _SHINGLES_PER_BLOCK = 2**20, 2**19
 _COLUMNS_PER_PRODUCT = 2048
+# Up to so many blocks, comparing all their pairs costs no more than looking for a connected core first.
+_BLOCKS_WITHOUT_CORE = 4
 
 
 def _shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,6 +117,7 @@ def _order_sets(postings: pa.Table, percent: int) -> pa.Table:
     return pa.table(
         {
             **{name: postings[name].take(firsts) for name in ("set_id", "size", "copies")},
+            "shared": counts,
             "matches": choose_matches(holders[rows], counts, overlaps),
             "prefix": to_lists(keys[rows[ranges(bounds_of(counts)[:-1], shortest)]], shortest),
             "shingles": to_blobs(keys[rows], counts),
@@ -118,7 +130,7 @@ def _overlaps(
 ) -> np.ndarray:
     """How many of its first `lengths` shingles each left set has in common with those of each right set."""
     held = [shingles[ranges(starts[sets], lengths[sets])] for sets in (left, right)]
-    ordered = np.sort(held[0] if left is right else np.concatenate(held))
+    ordered = np.sort(np.concatenate(held))
     repeated = ordered[~begins_run(ordered)]
     vocabulary = repeated[begins_run(repeated)]
     cells = []
@@ -160,7 +172,7 @@ def _link_blocks(sets: pa.Table, percent: int) -> pa.Table:
     for asked in np.unique(matches[left]):
         asking = matches[left] == asked
         candidates[asking] = overlaps(np.minimum(spare + asked, counts), left[asking], right) >= asked
-    if left[0] == right[0]:
+    if np.array_equal(left, right):
         candidates = np.triu(candidates, 1)
 
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)
@@ -186,33 +198,67 @@ def _ordered_sets(texts: DataFrame, sets: DataFrame, n: int, percent: int) -> Da
         .join(broadcast_if_small(crowds, 24), "key", "left")
         .select(group.alias("group"), "set_id", "size", "copies", "key", F.expr("coalesce(crowd, holders) AS holders"))
     )
-    schema = "set_id long, size long, copies long, matches long, prefix array<long>, shingles binary"
+    schema = "set_id long, size long, copies long, shared long, matches long, prefix array<long>, shingles binary"
     ordered = store(map_groups(postings, ["group"], partial(_order_sets, percent=percent), schema))
     discard(stored, crowds, hopeful)
     return ordered
 
 
-def _blocks(ordered: DataFrame, sets_per_block: int) -> DataFrame:
-    """(set_id, block). Sets follow the first set that shares a prefix shingle, and a large following is split."""
+def _families(ordered: DataFrame) -> DataFrame:
+    """(set_id, size, leader): each set follows the first set that shares a prefix shingle with it, if any does."""
     prefixes = ordered.select("set_id", "size", F.explode("prefix").alias("key"))
     firsts = prefixes.groupBy("key").agg(F.min("set_id").alias("first"), F.count("*").alias("count")).where("count > 1")
-    followers = prefixes.join(firsts, "key").groupBy("set_id", "size").agg(F.min("first").alias("leader"))
+    return prefixes.join(firsts, "key").groupBy("set_id", "size").agg(F.min("first").alias("leader"))
+
+
+def _with_parts(families: DataFrame, keys: list[str], sets_per_block: int) -> DataFrame:
+    """Add `parts`, the number of blocks that the sets with the same keys need."""
     needed = F.ceil(F.greatest(F.count("*") / sets_per_block, F.sum("size") / _SHINGLES_PER_BLOCK))
-    parts = followers.groupBy("leader").agg(needed.alias("parts"))
-    return followers.join(parts, "leader").selectExpr("set_id", "xxhash64(leader, pmod(set_id, parts)) AS block")
-
-
-def _links(ordered: DataFrame, percent: int, sets_per_block: int) -> DataFrame:
-    """A stored table of (set_id, root, partners). Each set visits the blocks that hold one of its prefix shingles."""
-    blocks = store(_blocks(ordered, sets_per_block))
-    placed = ordered.join(broadcast_if_small(blocks, 24), "set_id")
-    prefixes = placed.select("set_id", "block", F.explode("prefix").alias("key"))
-    present = prefixes.select("key", F.col("block").alias("other")).distinct()
-    visits = prefixes.join(present, "key").select("set_id", "other").distinct()
-    sides = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    meetings = placed.join(visits, "set_id").withColumns(sides).drop("prefix", "other")
-    link = partial(_link_blocks, percent=percent)
-    links = store(map_groups(meetings, ["low", "high"], link, "set_id long, root long, partners long"))
+    parts = store(families.groupBy(keys).agg(needed.alias("parts")).where("parts > 1"))
+    return families.join(broadcast_if_small(parts, 32), keys, "left").fillna(1, "parts")
+
+
+def _compared(meetings: DataFrame, percent: int) -> DataFrame:
+    """A stored table of (set_id, root, partners), from sets that each bring their `block` to meet an `other`."""
+    sided = meetings.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    link, schema = partial(_link_blocks, percent=percent), "set_id long, root long, partners long"
+    return store(map_groups(sided.drop("prefix", "other"), ["low", "high"], link, schema))
+
+
+def _cores(ordered: DataFrame, families: DataFrame, percent: int, sets_per_block: int) -> DataFrame:
+    """(set_id, core) for groups that are found to be connected, in linear time, within the families of several blocks.
+
+    Such a family is split into blocks in two independent ways, and each block is compared only with itself.
+    """
+    large = _with_parts(families, ["leader"], sets_per_block).where(F.col("parts") > _BLOCKS_WITHOUT_CORE)
+    if large.isEmpty():
+        return families.selectExpr("set_id", "leader AS core").limit(0)
+    splits = (F.xxhash64("leader", F.lit(way), F.pmod(F.xxhash64("set_id", F.lit(way)), "parts")) for way in (1, 2))
+    dealt = large.select("set_id", F.explode(F.array(*splits)).alias("block")).withColumn("other", F.col("block"))
+    joined = connected_components(_compared(ordered.join(dealt, "set_id"), percent).select("set_id", "root"))
+    sizeable = store(joined.groupBy("component").count().where(F.col("count") >= sets_per_block).select("component"))
+    members = joined.join(broadcast_if_small(sizeable, 16), "component").select("node", "component")
+    return members.union(sizeable.select("component", "component")).toDF("set_id", "core")
+
+
+def _links(ordered: DataFrame, families: DataFrame, percent: int, sets_per_block: int) -> DataFrame:
+    """All links, as `_compared` gives them, but those between two sets of `families` with the same `core` other than 0.
+
+    A set visits the blocks that hold one of its prefix shingles early enough for the overlap that their sizes demand.
+    """
+    parted = _with_parts(families, ["leader", "core"], sets_per_block)
+    blocks = store(parted.selectExpr("set_id", "core", "xxhash64(leader, core, pmod(set_id, parts)) AS block"))
+    placed = ordered.join(broadcast_if_small(blocks, 32), "set_id")
+    prefixes = placed.selectExpr("set_id", "size", "shared", "core", "block", "posexplode(prefix) AS (place, key)")
+    present = prefixes.groupBy("key", F.col("core").alias("other_core"), F.col("block").alias("other"))
+    present = present.agg(F.min("size").alias("least"))
+    visits = (
+        prefixes.join(present.select("key", "other_core").distinct(), "key")
+        .where("core = 0 OR core <> other_core")
+        .join(present, ["key", "other_core"])
+        .where(f"{100 + percent} * (shared - place) >= {percent} * (size + least)")
+    )
+    links = _compared(placed.drop("core").join(visits.select("set_id", "other").distinct(), "set_id"), percent)
     discard(blocks)
     return links
 
@@ -221,15 +267,24 @@ def _version() -> Column:
     return F.xxhash64(F.col("text").cast("string")).alias("version")
 
 
-def _labelled(docs: DataFrame, n: int, percent: int, sets_per_block: int) -> DataFrame:
-    """For each row its doc_id, version (a hash of its text), size, component and n_links."""
+def _labelled(docs: DataFrame, n: int, percent: int, sets_per_block: int, count_links: bool) -> DataFrame:
+    """For each row its doc_id, version (a hash of its text), size, component and n_links.
+
+    Unless links are counted, n_links only tells whether there is any.
+    """
     if n < 1 or not 0 < percent <= 100:
         raise ValueError("n must be positive and percent from 1 to 100")
     texts = docs.select(F.col("doc_id").cast("long"), _version(), F.col("text").cast("string"))
     members = store(map_batches(texts, partial(_members, n=n), "doc_id long, version long, set_id long, size long"))
     sets = store(members.where("size > 0").groupBy("set_id", "size").agg(F.count("*").alias("copies")))
     ordered = _ordered_sets(texts.select("text"), sets, n, percent)
-    links = _links(ordered, percent, sets_per_block)
+    families = store(_families(ordered))
+    if count_links:
+        links = found = _links(ordered, families.withColumn("core", F.lit(0)), percent, sets_per_block)
+    else:
+        cores = _cores(ordered, families, percent, sets_per_block)
+        found = _links(ordered, families.join(cores, "set_id", "left").fillna(0, "core"), percent, sets_per_block)
+        links = found.union(cores.withColumn("partners", F.lit(1)))
     components = connected_components(links.select("set_id", "root")).withColumnRenamed("node", "set_id")
     partners = links.groupBy("set_id").agg(F.sum("partners").alias("partners"))
     labels = sets.join(components, "set_id", "left").join(partners, "set_id", "left")
@@ -237,25 +292,31 @@ def _labelled(docs: DataFrame, n: int, percent: int, sets_per_block: int) -> Dat
     # Spark splits the hot key of a join only if both sides are shuffled for that join alone.
     labels = store(labels)
     labelled = store(members.join(labels, "set_id", "left").drop("set_id").fillna(0, "n_links"))
-    discard(members, sets, ordered, links, labels)
+    discard(members, sets, ordered, families, found, labels)
     return labelled
 
 
-def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80, sets_per_block: int = 1024) -> DataFrame:
+def jaccard_groups(
+    docs: DataFrame, n: int = 5, percent: int = 80, sets_per_block: int = 1024, count_links: bool = True
+) -> DataFrame:
     """Group the documents (doc_id, text) whose sets of n-word shingles are at least `percent` per cent alike.
 
     Returns for each input row: doc_id; n_shingles; component_id, the smallest doc_id that links lead to, its own
     included; and n_links, the number of other rows that it links with. No link is missed. Shingles and sets are
     compared by 64-bit hashes. `sets_per_block` bounds a task and changes no result.
 
+    Exact copies cost as much as one text. To count the links among g different near copies, (g / sets_per_block)^2
+    pairs of blocks must be compared. Without `count_links` there is no n_links, and sets already connected are spared.
+
     A-Z count as a-z. A text of fewer than n words is one shingle. A null text, or one without words, has no shingles
     and no links. Repeated rows link with each other. A row without an id links like any other but names no component.
     Other columns are ignored.
     """
-    labelled = _labelled(docs, n, percent, sets_per_block)
+    labelled = _labelled(docs, n, percent, sets_per_block, count_links)
     names = store(labelled.where("n_links > 0").groupBy("component").agg(F.min("doc_id").alias("first_id")))
     named = labelled.join(broadcast_if_small(names, 24), "component", "left")
-    return named.selectExpr("doc_id", "size AS n_shingles", "nvl(first_id, doc_id) AS component_id", "n_links")
+    groups = named.selectExpr("doc_id", "size AS n_shingles", "nvl(first_id, doc_id) AS component_id", "n_links")
+    return groups if count_links else groups.drop("n_links")
 
 
 def keep_one_per_group(docs: DataFrame, n: int = 5, percent: int = 80, sets_per_block: int = 1024) -> DataFrame:
@@ -264,7 +325,7 @@ def keep_one_per_group(docs: DataFrame, n: int = 5, percent: int = 80, sets_per_
     A row without an id is kept only if its group has no other. Among rows of one id the choice is arbitrary but fixed.
     Texts without words are in no group and all stay.
     """
-    linked = _labelled(docs, n, percent, sets_per_block).where("n_links > 0")
+    linked = _labelled(docs, n, percent, sets_per_block, count_links=False).where("n_links > 0")
     place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "version")
     firsts = store(linked.groupBy("component").agg(F.min(place).alias("first")))
     verdicts = store(
@@ -274,7 +335,7 @@ def keep_one_per_group(docs: DataFrame, n: int = 5, percent: int = 80, sets_per_
         .where("NOT chosen OR rows > 1")
     )
     identity = F.xxhash64(_version(), F.col("doc_id").cast("long"))
-    rows = docs.select(F.struct("*").alias("row"), identity.alias("identity"))
+    rows = docs.select(wrapped(), identity.alias("identity"))
     kept = rows.join(broadcast_if_small(verdicts.select("identity"), 16), "identity", "left_anti")
     if not (tied := verdicts.where("chosen").select("identity")).isEmpty():
         rank = F.row_number().over(Window.partitionBy("identity").orderBy(F.to_json("row")))

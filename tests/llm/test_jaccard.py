@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tallylake.llm import jaccard
 from tallylake.llm.components import connected_components
 from tallylake.llm.jaccard import choose_matches, jaccard_groups, keep_one_per_group
 from tallylake.llm.queries import near_duplicate_groups
@@ -22,7 +23,7 @@ def brute_force(rows, n=5, percent=80):
             links[i], links[j] = links[i] + 1, links[j] + 1
             groups = [groups[i] if group == groups[j] else group for group in groups]
     ids = [[row[0] for row, other in zip(rows, groups) if other == group and row[0] is not None] for group in groups]
-    return [(row[0], len(own), min(among, default=None), count) for row, own, among, count in zip(rows, sets, ids, links)]
+    return list(zip((row[0] for row in rows), map(len, sets), (min(among, default=None) for among in ids), links))
 
 
 def families() -> list[tuple]:
@@ -61,6 +62,15 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id", "text", "source"), firsts)
 
 
+def test_a_large_group_of_near_copies_is_connected_without_comparing_all_its_blocks(spark, monkeypatch):
+    base, compared, sent = prose("base", 300), jaccard._compared, []
+    rows = [(number, " ".join(edited(base, number)), "a") for number in range(300)]
+    monkeypatch.setattr(jaccard, "_compared", lambda sets, share: sent.append(sets.count()) or compared(sets, share))
+    groups = jaccard_groups(documents(spark, rows), sets_per_block=10, count_links=False)
+    assert_rows(groups, [(number, 296, 0) for number in range(300)])
+    assert sum(sent) <= 3 * len(rows)
+
+
 def test_no_documents(spark):
     assert_rows(jaccard_groups(documents(spark, [])), [])
 
