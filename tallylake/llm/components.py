@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.runtime import discard, store
+from tallylake.llm.runtime import discard, splittable, store
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -17,8 +17,8 @@ def _are_stars(links: DataFrame) -> bool:
 def _contracted(links: DataFrame) -> DataFrame:
     """Hang each node's children, and then its parents, on its smallest parent."""
     above = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("root"))
-    lifted = links.join(above, "parent", "left").select("node", F.coalesce("root", "parent").alias("parent"))
-    smallest = lifted.groupBy("node").agg(F.min("parent").alias("root"))
+    lifted = links.join(splittable(above), "parent", "left").selectExpr("node", "nvl(root, parent) AS parent")
+    smallest = splittable(lifted.groupBy("node").agg(F.min("parent").alias("root")))
     moved = F.when(F.col("parent") == F.col("root"), F.col("node")).otherwise(F.col("parent"))
     return lifted.join(smallest, "node").select(moved.alias("node"), F.col("root").alias("parent")).distinct()
 

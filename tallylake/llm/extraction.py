@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.lines import host_of
 from tallylake.llm.page_trees import HEADINGS, Block, Node, align, merge, parse, paths, read_shape
-from tallylake.llm.runtime import broadcast_if_small, discard, map_batches, store
+from tallylake.llm.runtime import broadcast_if_small, discard, map_batches, splittable, store
 
 _BLOCKS = "array<struct<slot string, text long, chars int, linked int>>"
 _ARROW_BLOCK = pa.struct({"slot": pa.string(), "text": pa.int64(), "chars": pa.int32(), "linked": pa.int32()})
@@ -187,7 +187,7 @@ def induce_wrappers(
     )
     constants = (
         texts.where(F.col("text").isNotNull() & (F.col("holders") >= min_pages))
-        .join(totals, ["host", "slot"])
+        .join(splittable(totals), ["host", "slot"])
         .where(F.col("holders") >= constant_share * F.col("pages"))
         .groupBy("host", "slot")
         .agg(F.collect_list("text").alias("constants"))

@@ -38,6 +38,7 @@ from tallylake.llm.runtime import (
     group_count,
     map_batches,
     map_groups,
+    splittable,
     store,
     total,
     wrapped,
@@ -208,7 +209,7 @@ def _families(ordered: DataFrame) -> DataFrame:
     """(set_id, size, leader): each set follows the first set that shares a prefix shingle with it, if any does."""
     prefixes = ordered.select("set_id", "size", F.explode("prefix").alias("key"))
     firsts = prefixes.groupBy("key").agg(F.min("set_id").alias("first"), F.count("*").alias("count")).where("count > 1")
-    return prefixes.join(firsts, "key").groupBy("set_id", "size").agg(F.min("first").alias("leader"))
+    return prefixes.join(splittable(firsts), "key").groupBy("set_id", "size").agg(F.min("first").alias("leader"))
 
 
 def _with_parts(families: DataFrame, keys: list[str], sets_per_block: int) -> DataFrame:
@@ -251,15 +252,15 @@ def _links(ordered: DataFrame, families: DataFrame, percent: int, sets_per_block
     placed = ordered.join(broadcast_if_small(blocks, 32), "set_id")
     prefixes = placed.selectExpr("set_id", "size", "shared", "core", "block", "posexplode(prefix) AS (place, key)")
     present = prefixes.groupBy("key", F.col("core").alias("other_core"), F.col("block").alias("other"))
-    present = present.agg(F.min("size").alias("least"))
+    present = store(present.agg(F.min("size").alias("least")))
     visits = (
-        prefixes.join(present.select("key", "other_core").distinct(), "key")
+        prefixes.join(splittable(present.select("key", "other_core").distinct()), "key")
         .where("core = 0 OR core <> other_core")
         .join(present, ["key", "other_core"])
         .where(f"{100 + percent} * (shared - place) >= {percent} * (size + least)")
     )
     links = _compared(placed.drop("core").join(visits.select("set_id", "other").distinct(), "set_id"), percent)
-    discard(blocks)
+    discard(blocks, present)
     return links
 
 

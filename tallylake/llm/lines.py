@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions import ColumnOrName, as_column
-from tallylake.llm.runtime import broadcast_if_small, discard, store, unwrapped, wrapped
+from tallylake.llm.runtime import broadcast_if_small, discard, splittable, store, unwrapped, wrapped
 
 _PADDING = " \t\v\f\r"
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
@@ -31,7 +31,7 @@ def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFram
     """The keys of the lines to drop. Both counts are partial sums, so a large site is never gathered in one task."""
     lines = pages.select("site", F.explode(F.array_distinct("lines")).alias("line")).where("line IS NOT NULL")
     frequent = lines.groupBy("site", "line").count().where(F.col("count") >= min_pages)
-    sizes = pages.groupBy("site").agg(F.count("*").alias("pages"))
+    sizes = splittable(pages.groupBy("site").agg(F.count("*").alias("pages")))
     return frequent.join(sizes, "site").where(F.col("count") / F.col("pages") > max_ratio).select("line")
 
 

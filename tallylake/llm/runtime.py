@@ -112,6 +112,14 @@ def broadcast_if_small(stored: DataFrame, row_bytes: Column | int) -> DataFrame:
     return F.broadcast(stored) if total(stored, F.lit(row_bytes)) <= MAX_BROADCAST_BYTES else stored
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own key with rows among which one key may be hot.
+
+    Spark splits a hot key only if both sides are shuffled for the join, and would reuse the aggregate's own shuffle.
+    """
+    return aggregate.hint("rebalance")
+
+
 def group_count(spark: SparkSession, items: int, most_per_group: int) -> int:
     """Into how many groups to hash items: enough to bound each, and two per core if that leaves them worth a task."""
     needed = items / most_per_group
