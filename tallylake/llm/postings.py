@@ -12,6 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallylake.llm.arrays import begins_run, run_lengths, to_blobs
@@ -91,6 +92,8 @@ def shared_postings(
     """
     buckets = group_count(docs.sparkSession, expected, _POSTINGS_PER_BUCKET)
     packed = ", ".join(["bucket long", *(f"{name} binary" for name in types)])
+    # A task that runs again must deal each posting to the same bucket, so it reads its rows in a fixed order.
+    docs = docs.sortWithinPartitions(F.xxhash64(*docs.columns))
     blocks = map_batches(docs, lambda batches: (_deal(each, buckets) for each in _chunks(postings_of(batches))), packed)
     columns = pa.schema({name: pa.from_numpy_dtype(kind) for name, kind in {**types, "holders": np.int32}.items()})
     keep_shared = partial(_keep_shared, types=types, buckets=buckets)
