@@ -156,14 +156,15 @@ class _Builder:
             self.flush()
             while self.open[-1][0] == "p" or self.open[-1][0] in _CLOSES.get(tag, ()):
                 self.end(self.open[-1][0])
-            furniture |= tag in _FURNITURE and not (tag == "header" and self.open_tags["article"])
+            own_header = tag == "header" and (self.open_tags["article"] or self.open_tags["main"])
+            furniture |= tag in _FURNITURE and not own_header
             parent = self.open[-1][1]
             self._push(tag, parent and parent.child(tag, label, furniture, tag if tag == "section" else classes))
         elif tag in ("br", "hr"):
             self.flush()
         elif tag in _VOID or tag in ("html", "body") or tag != "a" and attributes.endswith("/"):
             return
-        elif furniture or tag in _CONTROLS or self.open_tags.get(tag):
+        elif furniture and not self.open_tags.get("pre") or tag in _CONTROLS or self.open_tags.get(tag):
             self._push(tag, None)
         elif tag == "a":
             self.in_link = "href" in attributes.lower()

@@ -66,11 +66,12 @@ def test_the_query_returns_each_sample_article(spark, data_root):
         ("<form><div class=has-sidebar><h1>Title</h1><p>The longer body</p></div></form>", "Title\nThe longer body"),
         ("<article><header><h1>Title</h1></header><ul><li>a<li><a href=x>b</a></ul>c</article>", "Title\na\nb\nc"),
         ("<nav>only a menu</nav><div class='ad'>and an advert</div><article></article>", ""),
+        ("<main><header><h1>Title</h1></header><pre>x = 1 <span class=comment># one</span>", "Title\nx = 1 # one"),
         ("<p>cut off <a href='", "cut off"),
         ("<div>" * 3_000 + "deep", "deep"),
         ("<div>wide</div>" * 3_000, "\n".join(["wide"] * 3_000)),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_a_page_by_itself(page, text):
     assert main_text(page, None, {}) == text
