@@ -31,9 +31,9 @@ def days_between(first: date, last: date) -> list[date]:
 
 
 @contextmanager
-def _json_feed(spark: SparkSession, data_dir: str) -> Iterator[JsonFeed]:
+def _json_feed(spark: SparkSession, data_dir: str, table: str = "payment_lines") -> Iterator[JsonFeed]:
     """The stored feed lines as daily folders of JSON Lines, which last as long as the block."""
-    feed = JsonFeed.from_lines(read_input(spark, data_dir, "payment_lines"))
+    feed = JsonFeed.from_lines(read_input(spark, data_dir, table))
     try:
         yield feed
     finally:
@@ -83,10 +83,10 @@ def daily_payment_load(spark: SparkSession, data_dir: str, *, output: str | None
 
 @job
 def daily_pipeline(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Carry on from an existing log and state with the daily JSON files, and return the state."""
+    """Carry on from an existing log and state with daily JSON files that redeliver and correct their rows."""
     loader = DailyLoader(spark, work_folder(spark, output))
     loader.attach(input_path(data_dir, "event_log"), input_path(data_dir, "transaction_state"))
-    with _json_feed(spark, data_dir) as feed:
+    with _json_feed(spark, data_dir, "followup_lines") as feed:
         loader.load(feed)
     return read_state(spark, loader.root)
 

@@ -47,6 +47,12 @@ def describe_differences(differences: DataFrame) -> DataFrame:
     )
 
 
+def replay_drift(history: DataFrame, state: DataFrame) -> DataFrame:
+    """What replacing the published state by a replay of the history would change. A sound history gives no rows."""
+    replayed = histories.current_state(history, KEY).drop("batch_id")
+    return describe_differences(histories.compare_states(state, replayed, KEY))
+
+
 def count_transitions(history: DataFrame) -> DataFrame:
     """How often one status directly followed another, and how often that changed the merchant or went back in time."""
     row = F.when(histories.is_live(), F.struct("status", "merchant_id", "last_updated_at"))
@@ -122,6 +128,13 @@ def audit_history_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.audit_history(read_input(spark, data_dir, "transaction_history"), KEY)
 
 
+@job
+def recovered_history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the transactions that a history pieced together after a failure would restore wrongly, and how."""
+    history, state = (read_input(spark, data_dir, name) for name in ("recovered_history", "transaction_state"))
+    return replay_drift(history, state)
+
+
 @job
 def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the state's commits in order, with readable times and the number of rows that each changed."""

@@ -51,6 +51,7 @@ STATE = columns(
     columns(last_event_type=STRING, last_updated_at=TIMESTAMP),
     BANK_FIELDS,
 )
+HISTORY = columns(STATE, op=STRING, batch_id=LONG, loaded_at=TIMESTAMP)
 
 TRIP = columns(
     vendorid=LONG,
@@ -103,7 +104,8 @@ INPUT_TABLES = {
     "followup_lines": columns(dt=DATE, arrived_on=DATE, line=STRING),
     "event_log": BASE_EVENT,
     "transaction_state": STATE,
-    "transaction_history": columns(STATE, op=STRING, batch_id=LONG, loaded_at=TIMESTAMP),
+    "transaction_history": HISTORY,
+    "recovered_history": HISTORY,
     "table_commits": columns(
         batch_id=LONG, parent_batch_id=LONG, committed_ms=LONG, operation=STRING, summary=MapType(STRING, STRING)
     ),

@@ -189,4 +189,5 @@ class OddTables:
             "code_commits": self.with_copies(changes),
             "app_logs": self.with_copies(logs),
             "followup_lines": self.with_copies(self.followups()),
+            "recovered_history": [{**row, "op": self.pick([row["op"]], ["", "DELETE"])} for row in self.history()],
         }

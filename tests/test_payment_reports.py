@@ -8,11 +8,12 @@ from tallylake import schemas
 from tallylake.operators.history import audit_history
 from tallylake.plans.payments import arrivals, corrections, daily_load, lookups, publishing, quality, refunds, repairs
 from tallylake.plans.payments.settlement import daily_payouts, settle
+from tallylake.plans.payments.versions import replay_drift
 from tallylake.streaming.sinks import HourlyVolumeSink, SettlementSink
 from tallylake.tables.versioned import VersionedTable
 from tests.support import assert_rows, data_files, delivery, frame_of, january, utc, write_feed, write_inputs
 
-HISTORY, REQUEST = schemas.INPUT_TABLES["transaction_history"], schemas.INPUT_TABLES["correction_requests"]
+HISTORY, REQUEST = schemas.HISTORY, schemas.INPUT_TABLES["correction_requests"]
 
 
 def state_row(transaction_id: str, status: str | None, amount: float | None = None, merchant_id="m1", **others) -> dict:
@@ -110,7 +111,7 @@ def test_a_refund_shows_as_the_only_difference_between_two_versions(spark, tmp_p
 def test_the_daily_pipeline_carries_on_from_the_stored_state(spark, tmp_path):
     line = {"dt": january(1), "line": '{"event_id": "e1", "transaction_id": "t1", "status": "REFUNDED"}'}
     state = [state_row("t1", "COMPLETED", 5), state_row("t2", "COMPLETED", 6)]
-    found = daily_load.daily_pipeline(spark, write_inputs(tmp_path, transaction_state=state, payment_lines=[line]))
+    found = daily_load.daily_pipeline(spark, write_inputs(tmp_path, transaction_state=state, followup_lines=[line]))
     expected = [("t1", "REFUNDED", None), ("t2", "COMPLETED", 6.0)]
     assert_rows(found.select("transaction_id", "status", "amount"), expected)
 
@@ -167,3 +168,11 @@ def test_only_the_doubled_days_of_a_log_are_rewritten_and_only_once(spark, tmp_p
     files = data_files(root)
     repairs.remove_repeats(VersionedTable.open(spark, f"{root}/event_log"))
     assert data_files(root) == files
+
+
+def test_a_history_that_has_lost_changes_drifts_from_the_state(spark):
+    state = [state_row("sound", "FAILED"), state_row("stale", "REFUNDED"), state_row("lost", "FAILED")]
+    history = [change(name, "insert", 1, 1, "FAILED") for name in ("sound", "stale", "purged")]
+    found = replay_drift(frame_of(spark, history, HISTORY), frame_of(spark, state, schemas.STATE))
+    expected = [("stale", "update", "status"), ("lost", "delete", None), ("purged", "insert", None)]
+    assert_rows(found.select("transaction_id", "change_type", "changed_fields"), expected)

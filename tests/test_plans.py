@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallylake.jobs import all_jobs
 from tallylake.plans.payments.settlement import settle
