@@ -25,4 +25,5 @@ def statement(name: str, *packages: str) -> str | None:
 
 def statement_of(function: Job) -> str | None:
     """The statement that has a job's name. Jobs whose output is not fixed, such as estimates, have none."""
-    return statement(function.__name__, function.__module__.rpartition(".")[0])
+    package = function.__module__.rpartition(".")[0]
+    return statement(function.__name__, package) if package else None
