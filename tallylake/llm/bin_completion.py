@@ -8,8 +8,9 @@ fit decreasing.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import compress, islice
 
 Bin = list[int]
 
@@ -78,8 +79,11 @@ class _Stock:
         for small in _members(fitting & _below(room // 2)):
             if self.counts[room - small] > (2 * small == room):
                 yield [room - small, small]
-        sums, smaller_sums = 1, {}
-        for size in reversed(list(_members(fitting))):
+        # The sums that the items smaller than each size can make. Once they make all the rest, larger ones add none.
+        sums, smaller_sums = 1, defaultdict(lambda: sums)
+        for size in compress(range(room + 1), self.counts):
+            if sums >> size == _below(room - size):
+                break
             smaller_sums[size] = sums
             for _ in range(min(self.counts[size], room // size)):
                 sums |= sums << size
