@@ -88,7 +88,7 @@ class _Stock:
             for _ in range(min(self.counts[size], room // size)):
                 sums |= sums << size
             sums &= _below(room)
-        self.steps -= len(smaller_sums) // 8
+        self.steps -= len(smaller_sums) // 4
         for filled in _members(sums):
             if room - filled > max_waste:
                 return
@@ -116,6 +116,7 @@ class _Stock:
         for size in filling:
             several |= (several | singles) << size
             singles |= 1 << size
+        self.steps -= len(filling) + several.bit_count()
         for size in _members(singles):
             if filling.count(size) == self.counts[size]:
                 outside ^= 1 << size
