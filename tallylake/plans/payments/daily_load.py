@@ -19,6 +19,7 @@ from tallylake.plans.payments.feed import JsonFeed, TableFeed
 from tallylake.plans.payments.loader import DailyLoader, DayStatus, read_state
 from tallylake.plans.payments.settlement import settle
 from tallylake.session import run_together
+from tallylake.sources.buckets import buckets_for
 from tallylake.sources.folders import release, work_folder
 from tallylake.sources.inputs import input_path, read_input
 from tallylake.sources.json_files import write_daily_lines
@@ -30,6 +31,12 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def _loader(spark: SparkSession, data_dir: str, output: str | None, *inputs: str) -> DailyLoader:
+    """A loader whose tables, if they are new, are sized for the named inputs."""
+    buckets = buckets_for(*(read_input(spark, data_dir, name) for name in inputs))
+    return DailyLoader(spark, work_folder(spark, output), buckets=buckets)
+
+
 @contextmanager
 def _json_feed(spark: SparkSession, data_dir: str, table: str = "payment_lines") -> Iterator[JsonFeed]:
     """The stored feed lines as daily folders of JSON Lines, which last as long as the block."""
@@ -75,7 +82,7 @@ def _check_replay(loader: DailyLoader, feed: TableFeed, day: date) -> None:
 @job
 def daily_payment_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load the daily JSON files into the event log and the transaction state, and return the stored state."""
-    loader = DailyLoader(spark, work_folder(spark, output))
+    loader = _loader(spark, data_dir, output, "payment_lines")
     with _json_feed(spark, data_dir) as feed:
         loader.load(feed)
     return read_state(spark, loader.root)
@@ -84,7 +91,7 @@ def daily_payment_load(spark: SparkSession, data_dir: str, *, output: str | None
 @job
 def daily_pipeline(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Carry on from an existing log and state with daily JSON files that redeliver and correct their rows."""
-    loader = DailyLoader(spark, work_folder(spark, output))
+    loader = _loader(spark, data_dir, output, "event_log", "followup_lines")
     loader.attach(input_path(data_dir, "event_log"), input_path(data_dir, "transaction_state"))
     with _json_feed(spark, data_dir, "followup_lines") as feed:
         loader.load(feed)
@@ -94,7 +101,7 @@ def daily_pipeline(spark: SparkSession, data_dir: str, *, output: str | None = N
 @job
 def daily_event_log_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Build the event log from the daily JSON files, prove that a second run adds nothing, and return the log."""
-    loader = DailyLoader(spark, work_folder(spark, output))
+    loader = _loader(spark, data_dir, output, "payment_lines")
     with _json_feed(spark, data_dir) as feed:
         loader.load_log(feed, feed.days)
         first_run = loader.log.read().count()
@@ -114,7 +121,7 @@ def daily_load_report(
     output: str | None = None,
 ) -> DataFrame:
     """Load a calendar of days and any others that have input, go on past missing ones, and report what each did."""
-    loader = DailyLoader(spark, work_folder(spark, output))
+    loader = _loader(spark, data_dir, output, "payment_lines")
     with _json_feed(spark, data_dir) as feed:
         loader.load(feed, [*days_between(first_day, last_day), *feed.days])
     return loader.report().drop("error")
@@ -123,7 +130,7 @@ def daily_load_report(
 @job
 def files_to_settlement(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load the daily JSON files, then settle each merchant as a separate reader of the stored state would."""
-    loader = DailyLoader(spark, work_folder(spark, output))
+    loader = _loader(spark, data_dir, output, "payment_lines")
     with _json_feed(spark, data_dir) as feed:
         loader.load(feed)
     state = read_state(spark, loader.root)
@@ -138,7 +145,7 @@ def late_file_reload(spark: SparkSession, data_dir: str, *, output: str | None =
 
     Returns each transaction's final state, with the number of its events that each of the two runs logged.
     """
-    lines, loader = read_input(spark, data_dir, "followup_lines"), DailyLoader(spark, work_folder(spark, output))
+    lines, loader = read_input(spark, data_dir, "followup_lines"), _loader(spark, data_dir, output, "followup_lines")
     feed = JsonFeed.from_lines(lines.where("arrived_on <= dt"))
     loader.load(feed)
     punctual = loader.log.head.folders
@@ -163,7 +170,7 @@ def daily_load_restart(
 
     Returns each transaction's final state with its number of rows in the log.
     """
-    root = work_folder(spark, output)
+    root = _loader(spark, data_dir, output, "event_log", "payment_events").root
     feed = TableFeed(read_input(spark, data_dir, "payment_events"))
 
     first = _InterruptedLoader(spark, root, stop_day)

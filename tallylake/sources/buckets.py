@@ -7,6 +7,7 @@ catalog table, which owns no files and is made again in any session that lacks i
 from __future__ import annotations
 
 import hashlib
+import math
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -15,9 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallylake.functions import literal, quoted
+from tallylake.sizing import MIB, estimated_bytes
 from tallylake.sources.folders import qualified
 from tallylake.sources.writers import writing
 
+_BYTES_PER_BUCKET, _MAX_BUCKETS = 64 * MIB, 16_384
+
+
+def buckets_for(*scans: DataFrame) -> int:
+    """A number of buckets that suits a table which is to hold about these rows."""
+    return min(max(math.ceil(sum(map(estimated_bytes, scans)) / _BYTES_PER_BUCKET), 2), _MAX_BUCKETS)
+
 
 def _digest(*parts: object) -> str:
     return hashlib.sha256(repr(parts).encode()).hexdigest()[:32]
