@@ -15,17 +15,28 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import begins_run, bounds_of, locate, mix, owners_of, ranges, run_sums, to_blobs
 from tallylake.llm.postings import Postings, shared_postings
-from tallylake.llm.runtime import broadcast_if_small, discard, group_count, map_batches, map_groups, store, total
+from tallylake.llm.runtime import (
+    broadcast_if_small,
+    discard,
+    group_count,
+    map_batches,
+    map_groups,
+    splittable,
+    store,
+    total,
+)
 from tallylake.llm.words import Words, combine, ngrams, text_bytes, text_slices
 
 # The passages of a window start from `before` to `before - starts + 1` shingles before its centre.
 _WINDOW = {"key": np.int64, "owner": np.int64, "centre": np.int32, "before": np.int16, "starts": np.int16}
 _FOUND = ["doc_id", "version", "start", "end", "source_id", "source_start", "source_end", "similarity"]
+# What a stretch or a verified passage says about the shortest passages in it.
+_MARKS = {"common": "kind = 'common'", "echo": "kind = 'echo'", "verified": "exact IS NOT NULL", "exact": "exact"}
 _WINDOWS_PER_GROUP = 2**19
 # Multiplying by this odd number modulo 2^32 scrambles positions, and multiplying by its inverse restores them.
 _SCRAMBLE = 0x9E3779B1
@@ -104,34 +115,42 @@ def _covered(starts: np.ndarray, ends: np.ndarray, times: int) -> tuple[np.ndarr
     return edges[::2], edges[1::2]
 
 
-def _join_intervals(windows: pa.Table, matching: Matching) -> pa.Table:
-    """Stretches of shingles on which enough hashes name one source, and, without a source, those where all name any."""
-    windows = windows.sort_by([(name, "ascending") for name in ("doc_id", "source_id", "centre")])
-    docs, sources, centres, shifts, before, lengths = (
-        windows[name].to_numpy().astype(np.int64)
-        for name in ("doc_id", "source_id", "centre", "shift", "before", "starts")
+def _agreeing(windows: pa.Table, keys: list[str], times: int, width: int) -> pa.Table:
+    """The stretches of shingles [start, end) whose passages lie in so many windows with the same keys.
+
+    Each comes with its keys and with the stretch [source_start, source_end) to which those windows point.
+    """
+    windows = windows.sort_by([(name, "ascending") for name in (*keys, "centre")])
+    centres, before, lengths, shifts = (windows[name].to_numpy() for name in ("centre", "before", "starts", "shift"))
+    places = np.cumsum(begins_run(*(windows[name].to_numpy() for name in keys))) << 32 | centres
+    starts, ends = _covered(places - before, places - before + lengths, times)
+    bounds = np.column_stack((starts, ends + width - 1))
+    among, shifts, (starts, ends) = np.searchsorted(places, bounds.ravel()), np.append(shifts, 0), (bounds & _LOW).T
+    return pa.table(
+        {
+            **{name: windows[name].take(among[::2]) for name in keys},
+            "start": starts,
+            "end": ends,
+            "source_start": np.maximum(starts + np.minimum.reduceat(shifts, among)[::2], 0),
+            "source_end": ends + np.maximum.reduceat(shifts, among)[::2],
+        }
     )
 
-    def stretches(begins: np.ndarray, times: int) -> tuple[np.ndarray, ...]:
-        """The first and past the last window, and shingle, of each stretch within the marked groups of windows."""
-        places = np.cumsum(begins) << 32 | centres
-        starts, ends = _covered(places - before, places - before + lengths, times)
-        ends = ends + matching.width - 1
-        return np.searchsorted(places, starts), np.searchsorted(places, ends), starts & _LOW, ends & _LOW
-
-    first, past, starts, ends = stretches(begins_run(docs, sources), matching.agreeing)
-    among, shifts = np.column_stack((first, past)).ravel(), np.append(shifts, 0)
-    candidates = {
-        "doc_id": docs[first],
-        "start": starts,
-        "end": ends,
-        "source_id": sources[first],
-        "source_start": np.maximum(starts + np.minimum.reduceat(shifts, among)[::2], 0),
-        "source_end": ends + np.maximum.reduceat(shifts, among)[::2],
+
+def _join_intervals(windows: pa.Table, matching: Matching) -> pa.Table:
+    """Stretches of three kinds.
+
+    In a 'candidate' enough hashes name one earlier document. Every exact repeat lies in an 'echo', where all hashes
+    name some earlier document, and its first occurrence in a 'common' stretch, where all are shared with another.
+    """
+    later = windows.filter(pc.field("doc_id") > pc.field("source_id"))
+    kinds = {
+        "candidate": _agreeing(later, ["doc_id", "source_id"], matching.agreeing, matching.width),
+        "echo": _agreeing(later, ["doc_id"], matching.hashes, matching.width),
+        "common": _agreeing(windows, ["doc_id"], matching.hashes, matching.width),
     }
-    first, _, starts, ends = stretches(begins_run(docs), matching.hashes)
-    echoes = pa.table({"doc_id": docs[first], "start": starts, "end": ends})
-    return pa.concat_tables([pa.table(candidates), echoes], promote_options="default")
+    marked = [found.append_column("kind", pa.repeat(kind, len(found))) for kind, found in kinds.items()]
+    return pa.concat_tables(marked, promote_options="default")
 
 
 def _similar_parts(own: np.ndarray, source: np.ndarray, matching: Matching) -> Iterator[tuple]:
@@ -166,11 +185,12 @@ def _verify(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[p
     for batch in batches:
         found = []
         for doc_id, version, here, source_id, there, *runs in zip(*(batch[name].to_pylist() for name in names)):
-            for a, b, c, d, similarity in _similar_parts(*(np.frombuffer(run, np.int64) for run in runs), matching):
-                in_source = source_id, there + c, there + d + last_words
-                found.append((doc_id, version, here + a, here + b + last_words, *in_source, similarity))
+            own, source = (np.frombuffer(run, np.int64) for run in runs)
+            for a, b, c, d, similarity in _similar_parts(own, source, matching):
+                places = here + a, here + b + last_words, source_id, there + c, there + d + last_words
+                found.append((doc_id, version, *places, similarity, np.array_equal(own[a:b], source[c:d])))
         if found:
-            yield pa.record_batch(list(map(pa.array, zip(*found))), _FOUND)
+            yield pa.record_batch(list(map(pa.array, zip(*found))), [*_FOUND, "exact"])
 
 
 def _with_shingles(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
@@ -186,21 +206,21 @@ def _inside(spans: pa.Array, counts: np.ndarray) -> np.ndarray:
 
 
 def _whole_passages(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
-    """A hash of each shortest passage; if rows have `echoes` and `settled`, only of the echoes not settled."""
+    """A hash of each shortest passage that is common and no known copy. It is `open` if it is an unverified echo."""
     width = matching.width
     for rows in batches:
         data, bounds = text_bytes(rows["shingles"])
-        counts = np.diff(bounds) // 8
+        origins, counts = bounds[:-1] // 8, np.diff(bounds) // 8
         passages = np.maximum(counts - width + 1, 0)
-        places, owners = ranges(bounds[:-1] // 8, passages), owners_of(passages)
-        if "echoes" in rows.schema.names:
-            echoed, settled = (bounds_of(_inside(rows[name], counts)) for name in ("echoes", "settled"))
-            wanted = echoed[places + width] - echoed[places] == width
-            wanted &= settled[places + width] - settled[places] < width
-            places, owners = places[wanted], owners[wanted]
-        hashes = combine(data.view(np.uint64), [*range(0, width - 1, matching.n), width - 1])[places]
-        columns = {name: rows[name].take(owners) for name in ("doc_id", "version")}
-        yield pa.record_batch({**columns, "start": places - bounds[owners] // 8, "passage": hashes.view(np.int64)})
+        places, owners = ranges(origins, passages), owners_of(passages)
+        common, echo, verified, exact = (_inside(rows[kind], passages) for kind in _MARKS)
+        columns = {
+            **{name: rows[name].take(owners) for name in ("doc_id", "version")},
+            "start": places - origins[owners],
+            "passage": combine(data.view("u8"), [*range(0, width - 1, matching.n), width - 1])[places].view(np.int64),
+            "open": echo & ~verified,
+        }
+        yield pa.record_batch(columns).filter(common & ~exact)
 
 
 def _stretches(texts: DataFrame, matching: Matching) -> DataFrame:
@@ -209,14 +229,13 @@ def _stretches(texts: DataFrame, matching: Matching) -> DataFrame:
     expected = total(texts, F.octet_length("text")) // 6 * 2 * matching.hashes // (matching.width + 1)
     shared = store(shared_postings(texts, partial(_windows, matching=matching), _WINDOW, expected))
     firsts = shared.groupBy("key").agg(F.min(F.struct("owner", "centre")).alias("first"))
-    later = (
-        shared.join(firsts, "key")
-        .where("owner > first.owner")
+    linked = (
+        shared.join(splittable(firsts), "key")
         .selectExpr("owner doc_id", "first.owner source_id", "first.centre - centre shift", *list(_WINDOW)[2:])
         .withColumn("group", F.pmod(F.xxhash64("doc_id"), group_count(spark, shared.count(), _WINDOWS_PER_GROUP)))
     )
-    schema = "doc_id long, start long, end long, source_id long, source_start long, source_end long"
-    stretches = store(map_groups(later, ["group"], partial(_join_intervals, matching=matching), schema))
+    schema = "doc_id long, start long, end long, source_id long, source_start long, source_end long, kind string"
+    stretches = store(map_groups(linked, ["group"], partial(_join_intervals, matching=matching), schema))
     discard(shared)
     return stretches
 
@@ -232,35 +251,37 @@ def _verified(candidates: DataFrame, shingled: DataFrame, matching: Matching) ->
     wanted = broadcast_if_small(candidates, 56)
     own = excerpts("own", "doc_id", "start", "end")
     source = excerpts("source", "source_id", "source_start", "source_end")
-    schema = ", ".join(f"{name} {'double' if name == 'similarity' else 'long'}" for name in _FOUND)
+    schema = ", ".join([*(f"{name} long" for name in _FOUND[:-1]), "similarity double", "exact boolean"])
     pairs = own.join(source.drop("version"), candidates.columns)
     return map_batches(pairs, partial(_verify, matching=matching), schema).distinct()
 
 
-def _verbatim(echoes: DataFrame, verified: DataFrame, shingled: DataFrame, matching: Matching) -> DataFrame:
-    """The exact repeats that verification left, because their signatures first occur in yet other documents."""
-
-    def spans(rows: DataFrame, name: str, less: int) -> DataFrame:
-        span = F.struct("start", (F.col("end") - less).alias("end"))
-        return rows.groupBy(*{"doc_id", "version"} & {*rows.columns}).agg(F.collect_list(span).alias(name))
-
-    def passages(rows: DataFrame) -> DataFrame:
-        schema = "doc_id long, version long, start long, passage long"
-        return map_batches(rows, partial(_whole_passages, matching=matching), schema)
-
-    marked = shingled.join(spans(echoes, "echoes", 0), "doc_id")
-    unsettled = store(passages(marked.join(spans(verified, "settled", matching.n - 1), ["doc_id", "version"], "left")))
-    held = passages(shingled).join(broadcast_if_small(unsettled.select("passage"), 16), "passage", "left_semi")
-    firsts = held.groupBy("passage").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    repeats = unsettled.join(firsts, "passage").where("doc_id > first.doc_id")
-    keys = ["doc_id", "version", "source_id", "shift"]
-    return (
-        repeats.selectExpr("doc_id", "version", "start", "first.doc_id AS source_id", "first.start - start AS shift")
-        .withColumn("run", F.col("start") - F.row_number().over(Window.partitionBy(keys).orderBy("start")))
-        .groupBy(*keys, "run")
-        .agg(F.min("start").alias("start"), (F.max("start") + matching.min_words).alias("end"))
-        .selectExpr(*_FOUND[:5], "start + shift AS source_start", "end + shift AS source_end", "1D AS similarity")
+def _doubtful(stretches: DataFrame, verified: DataFrame, shingled: DataFrame, matching: Matching) -> DataFrame:
+    """`_whole_passages` of every text, given all that is known of it."""
+    known = stretches.where("kind <> 'candidate'").unionByName(verified, allowMissingColumns=True)
+    starts = known.withColumn("end", F.expr(f"end + 1 - if(kind IS NULL, {matching.min_words}, {matching.width})"))
+    spans = starts.groupBy("doc_id").agg(F.expr("collect_list(struct(start, end, kind, exact, version)) AS spans"))
+    marks = (
+        f"filter(spans, span -> span.{test} AND nvl(span.version = version, true)) AS {name}"
+        for name, test in _MARKS.items()
     )
+    marked = shingled.join(spans, "doc_id").selectExpr("doc_id", "version", "shingles", *marks)
+    schema = "doc_id long, version long, start long, passage long, open boolean"
+    return map_batches(marked, partial(_whole_passages, matching=matching), schema)
+
+
+def _verbatim(passages: DataFrame, matching: Matching) -> DataFrame:
+    """The exact repeats that verification left, because their signatures first occur in yet other documents.
+
+    Of those that start within one step of a passage's length, the first and the last cover all.
+    """
+    firsts = passages.groupBy("passage").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    repeats = passages.where("open").join(splittable(firsts), "passage").where("doc_id > first.doc_id")
+    steps = repeats.groupBy("doc_id", "version", F.expr(f"start DIV {matching.min_words}"))
+    ends = steps.agg(F.expr("array_distinct(array(min(struct(start, first)), max(struct(start, first)))) AS ends"))
+    own, source = (f"{start} + {matching.min_words}" for start in ("start", "first.start"))
+    listed = ends.select("doc_id", "version", F.inline("ends"))
+    return listed.selectExpr(*_FOUND[:3], own, "first.doc_id", "first.start", source, "1D").toDF(*_FOUND)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -285,9 +306,13 @@ def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
     needed = texts.join(broadcast_if_small(involved, 16), "doc_id", "left_semi").distinct()
     with_shingles = partial(_with_shingles, n=matching.n)
     shingled = store(map_batches(needed, with_shingles, "doc_id long, version long, shingles binary"))
-    verified = store(_verified(stretches.where("source_id IS NOT NULL"), shingled, matching))
-    found = store(verified.union(_verbatim(stretches.where("source_id IS NULL"), verified, shingled, matching)))
-    discard(stretches, shingled, verified)
+    verified = store(_verified(stretches.where("kind = 'candidate'").drop("kind"), shingled, matching))
+    doubtful = store(_doubtful(stretches, verified, shingled, matching))
+    discard(stretches, shingled)
+    sought = store(doubtful.where("open").select("passage").distinct())
+    held = store(doubtful.join(sought, "passage", "left_semi"))
+    found = store(verified.drop("exact").union(_verbatim(held, matching)))
+    discard(verified, doubtful, sought, held)
     return found
 
 
