@@ -168,7 +168,8 @@ def build_graph(vectors: DataFrame, degree: int = 32, max_iterations: int = 12,
             break
         bars = graph.select("node", F.coalesce(F.get("scores", degree - 1), F.lit(-math.inf)).alias("bar"))
         proposed = _proposals(_pools(graph, block, degree), nodes.join(bars, "node"), block, degree)
-        graph, previous = store(_merged(graph.union(proposed), block, degree)), graph
+        aged = graph.withColumn("fresh", F.array_repeat(F.lit(False), F.size("fresh")))
+        graph, previous = store(_merged(aged.union(proposed), block, degree)), graph
         if previous is not first:
             discard(previous)
 
