@@ -61,7 +61,7 @@ def cut_pieces(
     Other columns are ignored.
     """
     description = docs.sparkSession.sparkContext.broadcast(Path(tokenizer or default_tokenizer()).read_text("utf-8"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
     cut = partial(_cut, tokenizer=description, capacity=capacity, end_id=end_id)
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 

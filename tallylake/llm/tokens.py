@@ -5,13 +5,13 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
-from itertools import batched
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tallylake.llm.arrays import bounds_of, ranges, run_sums
+from tallylake.llm.arrays import bounds_of, locate, ranges, run_sums
 from tallylake.llm.words import hash_spans, is_space, text_bytes
 
 _REMEMBERED_WORDS, _REMEMBERED_IDS = 2**21, 2**23
@@ -28,6 +28,7 @@ def _word_starts(description: dict) -> np.ndarray:
     splitter, added = description["pre_tokenizer"] or {}, description["added_tokens"]
     plain = (
         description["normalizer"] is None
+        and not any(description["model"].get(key) for key in ("continuing_subword_prefix", "end_of_word_suffix"))
         and [splitter.get(key) for key in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
         and not any(each["lstrip"] or each["rstrip"] or each["content"].split() != [each["content"]] for each in added)
     )
@@ -45,7 +46,12 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(description)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_starts = _word_starts(json.loads(description))
+        parsed = json.loads(description)
+        self._word_starts = _word_starts(parsed)
+        # The bytes of text in each token. A byte-level vocabulary spells every byte as one character.
+        widths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        widths |= {each["id"]: len(each["content"].encode()) for each in parsed["added_tokens"]}
+        self._widths = np.array([widths.get(number, 0) for number in range(max(widths) + 1)], np.int32)
         self._keys = np.zeros(_REMEMBERED_WORDS, np.uint64)
         self._places = np.zeros((_REMEMBERED_WORDS, 2), np.int32)
         self._ids, self._used = np.zeros(_REMEMBERED_IDS, "<u4"), 0
@@ -65,8 +71,8 @@ class Encoder:
         slots = keys.view(np.int64) & (_REMEMBERED_WORDS - 1)
         places, missed = self._places.take(slots, axis=0), np.flatnonzero(self._keys[slots] != keys)
         _, firsts, back = np.unique(keys[missed], return_index=True, return_inverse=True)
-        new, content = missed[firsts], data.tobytes()
-        found = self._add([content[a:b].decode(errors="replace") for a, b in zip(bounds[new], bounds[new + 1])])
+        new = missed[firsts]
+        found = self._add(data, bounds[new], bounds[new + 1], ~locate(origins, bounds[new])[1])
         places[missed] = found[back]
         free, chosen = np.unique(slots[new], return_index=True)
         self._keys[free], self._places[free] = keys[new[chosen]], found[chosen]
@@ -74,13 +80,18 @@ class Encoder:
         starts, counts = places.T.astype(np.int64)
         return self._ids[ranges(starts, counts)], run_sums(counts, np.diff(np.searchsorted(bounds, origins)))
 
-    def _add(self, words: list[str]) -> np.ndarray:
-        """Encode words and keep their ids. Returns where each word's ids begin and how many they are."""
-        ids, counts = [], []
-        for some in batched(words, _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts += np.bincount(encoding.word_ids, minlength=len(some)).tolist()
+    def _add(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, joinable: np.ndarray) -> np.ndarray:
+        """Encode some words and keep their ids. Returns where each word's ids begin and how many they are.
+
+        A word that begins at a cut may follow any other, so many are encoded as one text and parted by their bytes.
+        """
+        bounds, content = bounds_of(ends - starts), data[ranges(starts, ends - starts)].tobytes()
+        calls = bounds[np.append(~joinable | (np.arange(len(starts)) % _WORDS_PER_CALL == 0), True)].tolist()
+        texts = (content[start:end].decode() for start, end in pairwise(calls))
+        encoded = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        ids, counts = np.fromiter(chain.from_iterable(encoded), np.int64), list(map(len, encoded))
+        if joinable.any():
+            counts = np.diff(np.searchsorted(bounds_of(self._widths[ids]), bounds))
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._ids):
             self._ids = np.resize(self._ids, self._used)
