@@ -24,7 +24,9 @@ Postings = dict[str, np.ndarray]
 
 # Holders are counted up to this number. A key that reaches it is crowded.
 CROWD = 32
-_POSTINGS_PER_CHUNK, _POSTINGS_PER_BUCKET = 2**20, 2**21
+_POSTINGS_PER_CHUNK, _POSTINGS_PER_BUCKET, _POSTINGS_PER_BATCH = 2**20, 2**21, 2**16
+# Sorting needs several times the memory of what is sorted, so a bucket's keys take turns by so many leading bits.
+_TURN_BITS = 3
 
 
 def _chunks(parts: Iterable[Postings]) -> Iterator[Postings]:
@@ -43,9 +45,8 @@ def _chunks(parts: Iterable[Postings]) -> Iterator[Postings]:
         yield taken()
 
 
-def _repeated(postings: Postings, more_than: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _repeated(keys: np.ndarray, owners: np.ndarray, more_than: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The postings whose key occurs more than so often, each with its owner's rank from 1 and the key's holders."""
-    keys, owners = postings["key"], postings["owner"]
     rows = np.argsort(keys)
     lengths = run_lengths(begins_run(keys[rows]))
     rows = rows[np.repeat(lengths > more_than, lengths)]
@@ -60,7 +61,7 @@ def _repeated(postings: Postings, more_than: int) -> tuple[np.ndarray, np.ndarra
 def _deal(postings: Postings, buckets: int) -> pa.RecordBatch:
     """Pack postings by their key's bucket. Those beyond a crowd are known to be shared, and are spread by owner."""
     bucket = postings["key"] % buckets
-    rows, ranks, _ = _repeated(postings, CROWD)
+    rows, ranks, _ = _repeated(postings["key"], postings["owner"], CROWD)
     surplus = rows[ranks > CROWD]
     bucket[surplus] = buckets + postings["owner"][surplus] % buckets
     order = np.argsort(bucket.astype(np.min_scalar_type(2 * buckets)), kind="stable")
@@ -69,14 +70,28 @@ def _deal(postings: Postings, buckets: int) -> pa.RecordBatch:
     return pa.record_batch({"bucket": bucket[order[begins]], **blobs})
 
 
+def _count_holders(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For each posting the number of owners of its key, up to `CROWD`."""
+    holders = np.ones(len(keys), np.int32)
+    turns = (keys.view(np.uint64) >> (64 - _TURN_BITS)).astype(np.uint8)
+    for turn in range(2**_TURN_BITS):
+        some = np.flatnonzero(turns == turn)
+        rows, _, counted = _repeated(keys[some], owners[some], 1)
+        holders[some[rows]] = np.minimum(counted, CROWD)
+    return holders
+
+
 def _keep_shared(blocks: pa.Table, types: dict[str, type], buckets: int) -> pa.Table:
-    postings = {name: text_bytes(blocks[name])[0].view(kind) for name, kind in types.items()}
-    holders = np.full(len(postings["key"]), CROWD, np.int32)
+    def unpacked(name: str) -> np.ndarray:
+        return text_bytes(blocks[name])[0].view(types[name])
+
     if blocks["bucket"][0].as_py() < buckets:
-        rows, _, counted = _repeated(postings, 1)
-        holders[:] = 1
-        holders[rows] = np.minimum(counted, CROWD)
-    return pa.table({**postings, "holders": holders}).filter(holders > 1)
+        holders = _count_holders(unpacked("key"), unpacked("owner"))
+    else:
+        holders = np.full(len(unpacked("key")), CROWD, np.int32)
+    shared = holders > 1
+    kept = pa.table({**{name: unpacked(name)[shared] for name in types}, "holders": holders[shared]})
+    return pa.Table.from_batches(kept.to_batches(_POSTINGS_PER_BATCH), kept.schema)
 
 
 def shared_postings(
