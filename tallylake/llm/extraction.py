@@ -28,6 +28,7 @@ _ARROW_BLOCK = pa.struct({"slot": pa.string(), "text": pa.int64(), "chars": pa.i
 # The share of a page's varying text that one child must hold for the article to be sought in it alone, that an
 # <article> must hold to be believed without a headline, and the share of links that makes a slot a menu.
 _DOMINANT, _CREDIBLE, _MOSTLY_LINKS = 2 / 3, 1 / 4, 0.7
+_WRAPPING_TAGS = ("div", "form", "section", "article")
 
 
 class Slot(NamedTuple):
@@ -47,16 +48,35 @@ def _digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(errors="replace")) >> 1
 
 
+def _layout(chars: Counter[Node]) -> set[Node]:
+    """The elements that only wrap the article, though their names, such as "sidebar-left", may sound like furniture.
+
+    They lie around <main>, the only <article> with a headline, the headline and most text, or the whole page.
+    """
+    held = Counter(above for node in chars for above in node.lineage())
+    headed = {above for node in chars if node.tag == "h1" for above in node.lineage()}
+    bulk = [above for node, _ in chars.most_common(1) if node.tag != "h1" for above in node.lineage()]
+    around = [node for node in bulk if node in headed or held[node] == len(chars) and node is not bulk[0].container()]
+    articles = [node for node in headed if node.tag == "article"]
+    if len(articles) == 1:
+        around += articles[0].lineage()
+    mains = (above for node in held if node.tag == "main" for above in node.lineage())
+    return {node for node in around if node.tag in _WRAPPING_TAGS}.union(mains)
+
+
 def _own_blocks(blocks: list[Block]) -> list[Block]:
-    """The blocks outside furniture, which an element around <main>, or around the headline and most text, is not."""
+    """The blocks outside furniture. If there are none, an <article> with most text is believed wherever it stands."""
     chars: Counter[Node] = Counter()
     for block in blocks:
         chars[block.node] += len(block.text) - block.linked
-    headed = {above for node in chars if node.tag == "h1" for above in node.lineage()}
-    bulk = [above for node, _ in chars.most_common(1) if node.tag != "h1" for above in node.lineage()]
-    wrapping = {node for node in bulk if node in headed and node.tag in ("div", "form", "section", "article")}
-    wrapping.update(above for node in bulk if node.tag == "main" for above in node.lineage())
-    own = {node for node in chars if not any(above.furniture and above not in wrapping for above in node.lineage())}
+
+    def outside(layout: set[Node]) -> set[Node]:
+        return {node for node in chars if not any(each.furniture and each not in layout for each in node.lineage())}
+
+    if not (own := outside(_layout(chars))):
+        bulk = (above for node, _ in chars.most_common(1) for above in node.lineage())
+        around = (above for node in bulk if node.tag == "article" and not node.furniture for above in node.lineage())
+        own = outside({node for node in around if node.tag in _WRAPPING_TAGS})
     return [block for block in blocks if block.node in own]
 
 

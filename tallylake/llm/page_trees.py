@@ -35,12 +35,14 @@ _CLOSES = {
 }
 # Words in a class, id or role that mark an element as no part of the article, and words that only qualify a layout.
 _FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe topbar
-    widget""".split()
+    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist comments
+    complementary consent contentinfo cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup social
+    sponsor sponsored subscribe topbar widget""".split()
 )
 _QUALIFIERS = {"has", "with", "no", "without", "category", "tag"}
+# ARIA roles of notices and controls. As classes, the same words may well mark part of an article.
+_FURNITURE_ROLES = {"alert", "alertdialog", "dialog", "form", "menubar", "search", "toolbar"}
 # Deeper elements, and further children, share a node. That bounds the cost of aligning and loses no text.
 _MAX_DEPTH, _MAX_CHILDREN = 64, 96
 
@@ -53,6 +55,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING = re.compile("class|id|role|hidden|style", re.IGNORECASE)
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
@@ -113,13 +116,16 @@ class Block(NamedTuple):
 def _describe(tag: str, attributes: str) -> tuple[str, bool, str]:
     """An element's label, whether its attributes hide it or mark it as furniture, and its classes."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
+    # A heading's id is an anchor made from its words, such as "related-work".
+    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = [name for key in keys for name in values.get(key, "").split()]
     words = [{word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)} for name in names]
     furniture = (
         any(each & _FURNITURE_WORDS and not each & _QUALIFIERS for each in words)
         or any(each - {"site", "page"} == {"header"} for each in words)
         or "hidden" in values
-        or "display:none" in values.get("style", "").replace(" ", "").lower()
+        or values.get("role", "").lower() in _FURNITURE_ROLES
+        or bool(_INVISIBLE.search(values.get("style", "")))
     )
     label = ".".join([tag, *(re.sub("[0-9]+", "", name[:40]) for name in names[:1])])
     return label + "!" * furniture, furniture, values.get("class", "")

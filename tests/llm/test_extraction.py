@@ -77,6 +77,28 @@ def test_a_page_by_itself(page, text):
     assert main_text(page, None, {}) == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='layout sidebar-left'><div><h2>Title</h2><p>The body</p></div><div class=sidebar>Side</div></div>",
+        "<form id=page><div><h2>Title</h2><p>The body</p></div></form>",
+        "<nav>Home</nav><div class=content-sidebar-wrap><article><h2>Title</h2><p>The body</p></article></div>",
+        """<div class=content-sidebar-wrap><article><h1>Title</h1><p>The body</p></article></div>
+        <div class=comments><article><p>A comment that is longer than the article</p></article></div>""",
+        "<div class=menu-open><main><h2>Title</h2><p>The body</p></main></div><footer>A footer of some length</footer>",
+    ],
+    ids=range(5),
+)
+def test_layout_named_like_furniture_keeps_its_article(page):
+    assert main_text(page, None, {}) == "Title\nThe body"
+
+
+def test_notices_within_an_article_go_and_anchored_headings_stay():
+    page = """<article><h1>Title</h1><div role=alert>We store a file</div><h2 id=related-work>Related work</h2>
+        <p>The body<p style='visibility: hidden'>Unseen</p><ol class=commentlist><li>Me too</ol></article>"""
+    assert main_text(page, None, {}) == "Title\nRelated work\nThe body"
+
+
 def test_awkward_rows_and_a_host_of_copies(spark):
     long = " ".join(prose("long", 40_000))
     rows = [(1, None, "<p>no address"), (2, "https://a.example", None), (None, "?", ""), (3, "https://a.example", long)]
