@@ -72,7 +72,7 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies and near copies, and its number of links."""
-    return jaccard_groups(spread(read_table(spark, data_dir, "documents"))).drop("set_id")
+    return jaccard_groups(spread(read_table(spark, data_dir, "documents")))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
