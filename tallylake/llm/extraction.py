@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import lru_cache, reduce
 from typing import NamedTuple
 
@@ -29,6 +29,7 @@ _ARROW_BLOCK = pa.struct({"slot": pa.string(), "text": pa.int64(), "chars": pa.i
 # <article> must hold to be believed without a headline, and the share of links that makes a slot a menu.
 _DOMINANT, _CREDIBLE, _MOSTLY_LINKS = 2 / 3, 1 / 4, 0.7
 _WRAPPING_TAGS = ("div", "form", "section", "article")
+_LANDMARKS = ("main", "article", "h1")
 
 
 class Slot(NamedTuple):
@@ -48,44 +49,56 @@ def _digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(errors="replace")) >> 1
 
 
-def _layout(chars: Counter[Node]) -> set[Node]:
+def _sums_below(weights: Mapping[Node, float]) -> Counter[Node]:
+    below: Counter[Node] = Counter()
+    for node, weight in weights.items():
+        for above in node.lineage():
+            below[above] += weight
+    return below
+
+
+def _is_own(node: Node, layout: set[Node]) -> bool:
+    return not any(above.furniture and above not in layout for above in node.lineage())
+
+
+def _layout(root: Node, chars: Counter[Node]) -> set[Node]:
     """The elements that only wrap the article, though their names, such as "sidebar-left", may sound like furniture.
 
-    They lie around <main>, the only <article> with a headline, the headline and most text, or the whole page.
+    They lie around most text together with the headline, <main> or the rest of the page. If that shows no landmark,
+    one within furniture is believed, provided that it has more text than all that is outside.
     """
-    held = Counter(above for node in chars for above in node.lineage())
     headed = {above for node in chars if node.tag == "h1" for above in node.lineage()}
     bulk = [above for node, _ in chars.most_common(1) if node.tag != "h1" for above in node.lineage()]
-    around = [node for node in bulk if node in headed or held[node] == len(chars) and node is not bulk[0].container()]
-    articles = [node for node in headed if node.tag == "article"]
-    if len(articles) == 1:
-        around += articles[0].lineage()
-    mains = (above for node in held if node.tag == "main" for above in node.lineage())
-    return {node for node in around if node.tag in _WRAPPING_TAGS}.union(mains)
-
-
-def _own_blocks(blocks: list[Block]) -> list[Block]:
-    """The blocks outside furniture. If there are none, an <article> with most text is believed wherever it stands."""
+    layout = {node for node in bulk if node in headed and node.tag in _WRAPPING_TAGS}
+    mains = [node for node in bulk if node.tag == "main" and (not node.furniture or _is_own(node.parent, layout))]
+    layout.update(above for node in mains for above in node.lineage())
+    if any(node.tag in _LANDMARKS and _is_own(node, layout) for node, _ in paths(root)):
+        return layout
+
+    below = _sums_below(chars)
+    around = [node for node in bulk if below[node] == below[root] and node is not bulk[0].container()]
+    outside = sum(size for node, size in chars.items() if _is_own(node, layout))
+    hidden = (node for node in below if node.tag in _LANDMARKS and not node.furniture and below[node] > outside)
+    if credible := [node for node in hidden if node.tag == "main" or node.tag == "article" and node in headed]:
+        around += max(credible, key=below.__getitem__).lineage()
+    elif not outside:
+        around += (above for node in bulk if node.tag == "article" and not node.furniture for above in node.lineage())
+    return layout.union(node for node in around if node.tag in _WRAPPING_TAGS)
+
+
+def _own_blocks(root: Node, blocks: list[Block]) -> list[Block]:
+    """The blocks outside furniture."""
     chars: Counter[Node] = Counter()
     for block in blocks:
         chars[block.node] += len(block.text) - block.linked
-
-    def outside(layout: set[Node]) -> set[Node]:
-        return {node for node in chars if not any(each.furniture and each not in layout for each in node.lineage())}
-
-    if not (own := outside(_layout(chars))):
-        bulk = (above for node, _ in chars.most_common(1) for above in node.lineage())
-        around = (above for node in bulk if node.tag == "article" and not node.furniture for above in node.lineage())
-        own = outside({node for node in around if node.tag in _WRAPPING_TAGS})
+    layout = _layout(root, chars)
+    own = {node for node in chars if _is_own(node, layout)}
     return [block for block in blocks if block.node in own]
 
 
 def _region(root: Node, weights: dict[Node, float]) -> Node:
     """The node that holds the article."""
-    below: Counter[Node] = Counter()
-    for node, weight in weights.items():
-        for above in node.lineage():
-            below[above] += weight
+    below = _sums_below(weights)
     headed = {above for node in weights if node.tag == "h1" for above in node.lineage()}
     articles = [node for node in below if node.tag == "article"]
     if credible := [node for node in articles if node in headed or below[node] >= _CREDIBLE * below[root]]:
@@ -107,7 +120,8 @@ def main_text(markup: str, template: str | None, slots: dict[str, Slot]) -> str:
     aligned = align(root.shape(), read_shape(template)) if template else {}
     known = {node: slots[aligned[path]] for node, path in paths(root) if aligned.get(path) in slots}
     constants = {node: slot.constants for node, slot in known.items() if slot.constants}
-    blocks = [b for b in _own_blocks(blocks) if b.node not in constants or _digest(b.text) not in constants[b.node]]
+    blocks = _own_blocks(root, blocks)
+    blocks = [b for b in blocks if b.node not in constants or _digest(b.text) not in constants[b.node]]
 
     chars, linked = Counter(), Counter()
     for block in blocks:
@@ -141,9 +155,9 @@ def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pages in batches:
         shapes, outlines = [], []
         for root, blocks in map(parse, _markups(pages)):
-            where = dict(paths(root))
+            where, own = dict(paths(root)), _own_blocks(root, blocks)
             shapes.append(json.dumps(root.shape(), separators=(",", ":")))
-            outlines.append([(where[b.node], _digest(b.text), len(b.text), b.linked) for b in _own_blocks(blocks)])
+            outlines.append([(where[b.node], _digest(b.text), len(b.text), b.linked) for b in own])
         listed = pa.array(outlines, pa.list_(_ARROW_BLOCK))
         yield pa.record_batch({"host": pages["host"], "shape": shapes, "blocks": listed})
 

@@ -93,6 +93,25 @@ def test_layout_named_like_furniture_keeps_its_article(page):
     assert main_text(page, None, {}) == "Title\nThe body"
 
 
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        "<div class=related><article><h1>Next</h1><p>Teaser</p></article></div>",
+        "<div class=modal><main class=modal-body><p>Sign up for a letter that is sent every week</p></main></div>",
+        "<div class=comments><article><p>A comment that is longer than the article itself</p></article></div>",
+    ],
+    ids=range(3),
+)
+def test_landmarks_within_furniture_do_not_replace_the_article(furniture):
+    page = f"<div><h2>Title</h2><p>The longer body</p></div>{furniture}"
+    assert main_text(page, None, {}) == "Title\nThe longer body"
+
+
+def test_comments_do_not_stand_in_for_an_empty_article():
+    page = "<nav>Home</nav><article></article><div class=comments><article><p>First!</p></article></div>"
+    assert main_text(page, None, {}) == ""
+
+
 def test_notices_within_an_article_go_and_anchored_headings_stay():
     page = """<article><h1>Title</h1><div role=alert>We store a file</div><h2 id=related-work>Related work</h2>
         <p>The body<p style='visibility: hidden'>Unseen</p><ol class=commentlist><li>Me too</ol></article>"""
