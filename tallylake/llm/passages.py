@@ -4,10 +4,14 @@ For one hash function, the Cartesian tree of a text's shingle hashes has a node
 in which it is the smallest. Every subsequence that lies in that stretch and covers the shingle has it as its min-hash,
 so one compact window stands for them all, and only about one in 23 is wide enough for a passage. Windows with equal
 signatures are joined; where enough hash functions agree on one earlier document, the passage is verified.
+
+A window is first joined to the earliest holder of its signature, which settles most copies. What stays unsettled is
+compared with the other holders in turns, until it is verified or no holder that could be alike enough is left.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -34,10 +38,14 @@ from tallylake.llm.words import Words, combine, ngrams, text_bytes, text_slices
 
 # The passages of a window start from `before` to `before - starts + 1` shingles before its centre.
 _WINDOW = {"key": np.int64, "owner": np.int64, "centre": np.int32, "before": np.int16, "starts": np.int16}
+_HOLDING = {"key": np.int64, "owner": np.int64, "start": np.int32, "end": np.int32}
 _FOUND = ["doc_id", "version", "start", "end", "source_id", "source_start", "source_end", "similarity"]
+_VERIFIED = ", ".join([*(f"{name} long" for name in _FOUND[:-1]), "similarity double", "exact boolean"])
 # What a stretch or a verified passage says about the shortest passages in it.
 _MARKS = {"common": "kind = 'common'", "echo": "kind = 'echo'", "verified": "exact IS NOT NULL", "exact": "exact"}
 _WINDOWS_PER_GROUP = 2**19
+# Each turn reaches so many times as many holders of a shingle as the turn before.
+_WIDENING = 32
 # Multiplying by this odd number modulo 2^32 scrambles positions, and multiplying by its inverse restores them.
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE, _LOW = pow(_SCRAMBLE, -1, 2**32), 2**32 - 1
@@ -47,7 +55,7 @@ _UNSCRAMBLE, _LOW = pow(_SCRAMBLE, -1, 2**32), 2**32 - 1
 class Matching:
     """What counts as a repeat: `min_words` or more whose `n`-word shingles are `percent` per cent alike.
 
-    A near repeat is a candidate if at least `agreeing` of `hashes` min-hashes point to the same earlier document.
+    A near repeat is a candidate if at least `agreeing` of `hashes` min-hashes point to earlier documents.
     """
 
     min_words: int = 50
@@ -137,17 +145,26 @@ def _agreeing(windows: pa.Table, keys: list[str], times: int, width: int) -> pa.
     )
 
 
+def _united(stretches: pa.Table) -> pa.Table:
+    """Each document's stretches, with those that overlap made one."""
+    doc_ids, numbers = np.unique(stretches["doc_id"].to_numpy(), return_inverse=True)
+    starts, ends = _covered(*(numbers << 32 | stretches[at].to_numpy() for at in ("start", "end")), 1)
+    return pa.table({"doc_id": doc_ids[starts >> 32], "start": starts & _LOW, "end": ends & _LOW})
+
+
 def _join_intervals(windows: pa.Table, matching: Matching) -> pa.Table:
-    """Stretches of three kinds.
+    """Stretches of four kinds.
 
     In a 'candidate' enough hashes name one earlier document. Every exact repeat lies in an 'echo', where all hashes
     name some earlier document, and its first occurrence in a 'common' stretch, where all are shared with another.
+    Both sides of a near repeat lie in 'shared' stretches, where enough hashes are shared with any other documents.
     """
     later = windows.filter(pc.field("doc_id") > pc.field("source_id"))
     kinds = {
         "candidate": _agreeing(later, ["doc_id", "source_id"], matching.agreeing, matching.width),
         "echo": _agreeing(later, ["doc_id"], matching.hashes, matching.width),
         "common": _agreeing(windows, ["doc_id"], matching.hashes, matching.width),
+        "shared": _united(_agreeing(windows, ["doc_id"], matching.agreeing, matching.width)),
     }
     marked = [found.append_column("kind", pa.repeat(kind, len(found))) for kind, found in kinds.items()]
     return pa.concat_tables(marked, promote_options="default")
@@ -223,6 +240,70 @@ def _whole_passages(batches: Iterator[pa.RecordBatch], matching: Matching) -> It
         yield pa.record_batch(columns).filter(common & ~exact)
 
 
+def _holdings(batches: Iterator[pa.RecordBatch]) -> Iterator[Postings]:
+    for rows in batches:
+        data, bounds = text_bytes(rows["shingles"])
+        keys, excerpts = data.view(np.int64), owners_of(np.diff(bounds) // 8)
+        order = np.lexsort((keys, excerpts))
+        order = order[begins_run(keys[order], excerpts[order])]
+        columns = keys[order], *(rows[name].to_numpy()[excerpts[order]] for name in ("doc_id", "start", "end"))
+        yield {name: column.astype(kind) for (name, kind), column in zip(_HOLDING.items(), columns)}
+
+
+def _possible(held: np.ndarray, single: np.ndarray, left: np.ndarray, matching: Matching) -> np.ndarray:
+    """Which shingles lie in a part that has one of the words `left` and could be alike to a text with those `held`.
+
+    A missing shingle counts against a part only if it is `single` in the excerpt, so likeness is never underrated.
+    """
+    size, starts = len(held), np.flatnonzero(held)
+    credit = bounds_of(np.where(held, 100 - matching.percent, -matching.percent * single))
+    best_ahead = np.maximum.accumulate(np.where(held, credit[1:], credit.min() - 1)[::-1])
+    ends = size - np.searchsorted(best_ahead, credit[starts])
+    next_left = np.append(left, size + matching.n)[np.searchsorted(left, starts)]
+    fit = (ends - starts >= matching.width) & (next_left < ends + matching.n - 1)
+    return np.cumsum(np.bincount(starts[fit], None, size + 1) - np.bincount(ends[fit], None, size + 1))[:-1] > 0
+
+
+def _telling(shingles: np.ndarray, holders: np.ndarray, left: np.ndarray, matching: Matching) -> np.ndarray:
+    """The places of the rarest shingles, just so many that a source for any of the words `left` must have one.
+
+    `holders` is 0 for a shingle that no earlier document has. With fewer words left, no other places are chosen.
+    """
+    _, codes, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+    possible = partial(_possible, single=counts[codes] == 1, left=left, matching=matching)
+    places = np.flatnonzero(possible(holders > 0) & (holders > 0))
+    places = places[np.lexsort((shingles[places], holders[places]))]
+
+    def suffice(count: int) -> bool:
+        held = holders > 0
+        held[places[:count]] = False
+        return not possible(held).any()
+
+    return places[: bisect_left(range(len(places)), True, key=suffice)]
+
+
+def _with_probes(batches: Iterator[pa.RecordBatch], tried: int, matching: Matching) -> Iterator[pa.RecordBatch]:
+    """The unsettled excerpts, with their words `left` and as `probes` the telling shingles with untried holders."""
+    for rows in batches:
+        data, bounds = text_bytes(rows["shingles"])
+        words = np.diff(bounds) // 8 + matching.n - 1
+        gone, origins = _inside(rows["spans"], words), bounds_of(words)
+        numbers, lists = [], {"left": [], "probes": []}
+        for row in np.flatnonzero(run_sums(gone.astype(np.int64), words) < words):
+            shingles, seen = data[bounds[row] : bounds[row + 1]].view(np.int64), rows["seen"][row].values
+            places, found = locate(seen.field("key").to_numpy(), shingles)
+            holders = seen.field("holders").to_numpy()[places] * found
+            left = np.flatnonzero(~gone[origins[row] : origins[row + 1]])
+            telling = _telling(shingles, holders, left, matching)
+            if len(untried := telling[holders[telling] > tried]):
+                numbers.append(row)
+                lists["left"].append(left + rows["start"][row].as_py())
+                lists["probes"].append(np.unique(shingles[untried]))
+        if numbers:
+            kept = {name: rows[name].take(numbers) for name in rows.schema.names if name != "spans"}
+            yield pa.record_batch(kept | {name: pa.array(each, pa.list_(pa.int64())) for name, each in lists.items()})
+
+
 def _stretches(texts: DataFrame, matching: Matching) -> DataFrame:
     """A stored table of what `_join_intervals` finds when each window is joined to the first with its signature."""
     spark = texts.sparkSession
@@ -251,14 +332,13 @@ def _verified(candidates: DataFrame, shingled: DataFrame, matching: Matching) ->
     wanted = broadcast_if_small(candidates, 56)
     own = excerpts("own", "doc_id", "start", "end")
     source = excerpts("source", "source_id", "source_start", "source_end")
-    schema = ", ".join([*(f"{name} long" for name in _FOUND[:-1]), "similarity double", "exact boolean"])
     pairs = own.join(source.drop("version"), candidates.columns)
-    return map_batches(pairs, partial(_verify, matching=matching), schema).distinct()
+    return map_batches(pairs, partial(_verify, matching=matching), _VERIFIED).distinct()
 
 
 def _doubtful(stretches: DataFrame, verified: DataFrame, shingled: DataFrame, matching: Matching) -> DataFrame:
     """`_whole_passages` of every text, given all that is known of it."""
-    known = stretches.where("kind <> 'candidate'").unionByName(verified, allowMissingColumns=True)
+    known = stretches.where("kind IN ('common', 'echo')").unionByName(verified, allowMissingColumns=True)
     starts = known.withColumn("end", F.expr(f"end + 1 - if(kind IS NULL, {matching.min_words}, {matching.width})"))
     spans = starts.groupBy("doc_id").agg(F.expr("collect_list(struct(start, end, kind, exact, version)) AS spans"))
     marks = (
@@ -284,6 +364,78 @@ def _verbatim(passages: DataFrame, matching: Matching) -> DataFrame:
     return listed.selectExpr(*_FOUND[:3], own, "first.doc_id", "first.start", source, "1D").toDF(*_FOUND)
 
 
+def _distinct_excerpts(stretches: DataFrame, shingled: DataFrame, matching: Matching) -> DataFrame:
+    """A stored table of the shared stretches with their shingles, but for exact repeats of an earlier document's."""
+    shared = broadcast_if_small(stretches.where("kind = 'shared'").select("doc_id", "start", "end"), 32)
+    cut = store(
+        shingled.join(shared, "doc_id")
+        .withColumn("shingles", F.expr("substring(shingles, 8 * start + 1, 8 * (end - start))"))
+        .withColumns({"end": F.expr("start + length(shingles) DIV 8"), "digest": F.xxhash64("shingles")})
+        .where(F.col("end") - F.col("start") >= matching.width)
+    )
+    firsts = store(cut.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+    excerpts = store(cut.join(broadcast_if_small(firsts, 24), ["digest", "doc_id"], "left_semi").drop("digest"))
+    discard(cut, firsts)
+    return excerpts
+
+
+def _holders(excerpts: DataFrame) -> DataFrame:
+    """A stored table of the excerpts that hold each shared shingle, with their number and a `place` below it."""
+    expected = total(excerpts, F.col("end") - F.col("start"))
+    shared = store(shared_postings(excerpts, _holdings, _HOLDING, expected).drop("holders"))
+    counts = shared.groupBy("key").agg(F.min("owner").alias("first"), F.count("*").alias("holders"))
+    place = "if(owner = first, 0, pmod(xxhash64(owner), holders)) AS place"
+    counted = shared.join(splittable(counts), "key")
+    holders = store(counted.selectExpr("key", "owner doc_id", "start", "end", "holders", "owner > first later", place))
+    discard(shared)
+    return holders
+
+
+def _unsettled(excerpts: DataFrame, found: DataFrame, tried: int, matching: Matching) -> DataFrame:
+    """A stored table of what `_with_probes` leaves of some excerpts, given the passages found so far."""
+    spans = found.groupBy("doc_id", "version").agg(F.expr("collect_set(struct(start, end)) AS spans"))
+    within = "transform(spans, cut -> struct(greatest(cut.start - start, 0) start, greatest(cut.end - start, 0) end))"
+    marked = excerpts.join(spans, ["doc_id", "version"], "left").withColumn("spans", F.expr(within))
+    added = dict.fromkeys(("left", "probes"), F.lit(None).cast("array<long>"))
+    schema = marked.drop("spans").withColumns(added).schema
+    return store(map_batches(marked, partial(_with_probes, tried=tried, matching=matching), schema))
+
+
+def _compared(candidates: DataFrame, unsettled: DataFrame, excerpts: DataFrame, matching: Matching) -> DataFrame:
+    """The similar parts of pairs of excerpts. Only the shorter of the two is shuffled once per pair."""
+    here, there = ["doc_id", "start", "end"], _FOUND[4:7]
+    own = unsettled.selectExpr(*here, "version", "shingles AS own")
+    named = broadcast_if_small(candidates.select(*there).distinct(), 24)
+    sources = excerpts.select(*here, "shingles").toDF(*there, "source").join(named, there, "left_semi")
+    shorter = F.expr("end - start < source_end - source_start")
+    sent = candidates.where(shorter).join(own, here).join(sources, there)
+    fetched = candidates.where(~shorter).join(sources, there).join(own, here)
+    return map_batches(sent.unionByName(fetched), partial(_verify, matching=matching), _VERIFIED)
+
+
+def _completed(found: DataFrame, excerpts: DataFrame, matching: Matching) -> DataFrame:
+    """Add the near repeats of other than first holders. Takes and returns a stored table, and discards the first."""
+    holders, own = _holders(excerpts), ["doc_id", "start", "end"]
+    seen = holders.where("later").groupBy(*own).agg(F.expr("sort_array(collect_list(struct(key, holders))) AS seen"))
+    tried, reach = 0, _WIDENING
+    unsettled = _unsettled(excerpts.join(seen, own), found, tried, matching)
+    while not unsettled.isEmpty():
+        probes = broadcast_if_small(unsettled.select(*own, F.explode("probes").alias("key")), 40)
+        due = holders.where(F.col("place").between(tried, reach - 1))
+        sources = due.selectExpr("key", "doc_id source_id", "start source_start", "end source_end")
+        candidates = store(sources.join(probes, "key").where("doc_id > source_id").drop("key").distinct())
+        left = unsettled.select("doc_id", "version", "left")
+        verified = _compared(candidates, unsettled, excerpts, matching).join(left, ["doc_id", "version"])
+        new = verified.where("exists(left, word -> word >= start AND word < end)").groupBy(*_FOUND[:4])
+        earliest = new.agg(F.min(F.struct(*_FOUND[4:])).alias("first")).select(*_FOUND[:4], "first.*")
+        spent, tried, reach = (found, unsettled, candidates), reach, reach * _WIDENING
+        found = store(found.union(earliest))
+        unsettled = _unsettled(unsettled.drop("left", "probes"), found, tried, matching)
+        discard(*spent)
+    discard(holders, unsettled)
+    return found
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     text = F.col("text").cast("string")
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("version"), text)
@@ -294,8 +446,8 @@ def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
 
     Returns doc_id; version, a hash of its text; the words [start, end); source_id and its words [source_start,
     source_end); and the exact similarity of the two. Passages may overlap. Every exact repeat of `min_words` is
-    covered. Near repeats are found with high probability, in the first document that has their signatures, so work
-    grows with the number of copies and not with its square.
+    covered. Near repeats are found with high probability, whichever earlier document has them. A passage is sought no
+    further once it is verified, so work grows with the number of copies and not with its square.
 
     A-Z count as a-z. Null, empty and short texts have no passages, and rows without an id take no part. Rows with one
     id are one document, and what repeats within a document is not reported. Other columns are ignored.
@@ -308,11 +460,14 @@ def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
     shingled = store(map_batches(needed, with_shingles, "doc_id long, version long, shingles binary"))
     verified = store(_verified(stretches.where("kind = 'candidate'").drop("kind"), shingled, matching))
     doubtful = store(_doubtful(stretches, verified, shingled, matching))
+    excerpts = _distinct_excerpts(stretches, shingled, matching)
     discard(stretches, shingled)
     sought = store(doubtful.where("open").select("passage").distinct())
     held = store(doubtful.join(sought, "passage", "left_semi"))
     found = store(verified.drop("exact").union(_verbatim(held, matching)))
     discard(verified, doubtful, sought, held)
+    found = _completed(found, excerpts, matching)
+    discard(excerpts)
     return found
 
 

@@ -24,6 +24,20 @@ def exact_repeats(rows, length=50) -> dict[int, set[int]]:
     return repeated
 
 
+def near_repeats(texts, length=50) -> dict[int, set[int]]:
+    """For each text, the words in a run of that length that is 0.8 alike to one with its ends in an earlier text."""
+    earlier, repeated = defaultdict(set), defaultdict(set)
+    for number, words in enumerate(texts):
+        runs = [words[start : start + length] for start in range(len(words) - length + 1)]
+        runs = [((*run[:5], *run[-5:]), frozenset(shingles_of(run))) for run in runs]
+        for start, (ends, own) in enumerate(runs):
+            if any(len(own & other) >= 0.8 * len(own | other) for other in earlier[ends]):
+                repeated[number].update(range(start, start + length))
+        for ends, own in runs:
+            earlier[ends].add(own)
+    return repeated
+
+
 @settings(max_examples=200)
 @given(st.lists(st.lists(st.integers(-5, 5), max_size=25), min_size=1, max_size=3), st.integers(1, 6))
 def test_each_long_subsequence_is_in_one_window_whose_centre_is_its_min_hash(texts, width):
@@ -71,6 +85,29 @@ def test_no_exact_repeat_is_missed_and_every_passage_is_as_alike_as_it_says(spar
     assert {10, 12, 14} < repeats.keys() and all(words <= covered[doc_id] for doc_id, words in repeats.items())
 
 
+@pytest.mark.parametrize("fragments", [0, 40])
+def test_near_repeats_are_found_behind_earlier_less_similar_variants(spark, fragments):
+    texts, copies = [], []
+    for family in range(12):
+        base = prose(("family", family), 90)
+        for number in range(fragments):
+            texts += [base[at : at + 40] + prose((family, number, at), 15) for at in (0, 17, 34, 50)]
+        texts += [edited(base, *range(first, 90, 15)) for first in (2, 7, 12)]
+        texts += [base, edited(base, 45)]
+        copies.append(len(texts) - 1)
+    rows = [(number, " ".join(words), "a") for number, words in enumerate(texts)]
+    covered = defaultdict(set)
+    for found in find_repeated_passages(documents(spark, rows)).collect():
+        own = shingles_of(texts[found.doc_id][found.start : found.end])
+        source = shingles_of(texts[found.source_id][found.source_start : found.source_end])
+        assert found.similarity == pytest.approx(len(own & source) / len(own | source)) and found.similarity >= 0.8
+        assert found.source_id < found.doc_id and found.end - found.start >= 50
+        covered[found.doc_id].update(range(found.start, found.end))
+    repeats = near_repeats(texts)
+    assert list(repeats) == copies
+    assert [number for number, words in repeats.items() if not words <= covered[number]] == []
+
+
 def test_the_query_cuts_the_sample_and_keeps_every_row(spark, corpus, corpus_dir):
     cleaned, repeats = documents_without_repeats(spark, corpus_dir).collect(), exact_repeats(corpus)
     assert len(cleaned) == len(corpus) and repeats
