@@ -1,16 +1,17 @@
 """Extracting the main text of web pages with a wrapper induced for each host.
 
-The commonest tree shapes of a host are merged into a template by simple tree matching, and every page is aligned with
-it. A text that fills the same slot on nearly all pages is template. The slots whose text varies are content, and the
-article is the part of the tree where they gather. Markup that names its own role, such as <nav> or class="advert", is
-believed, because such parts often vary too.
+The commonest tree shapes of a host are merged into a template by simple tree matching, and the shapes that it does not
+fit into further ones. Every page is aligned with the first template and with the one that fits it best. A text that
+fills the same slot on nearly all pages is template. The slots whose text varies are content, and the article is the
+part of the tree where they gather. Markup that names its own role, such as <nav> or class="advert", is believed,
+because such parts often vary too.
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache, reduce
 from typing import NamedTuple
 
@@ -20,10 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.lines import host_of
-from tallylake.llm.page_trees import HEADINGS, Block, Node, align, merge, parse, paths, read_shape
+from tallylake.llm.page_trees import HEADINGS, Block, Node, Shape, align, merge, parse, paths, read_shape
 from tallylake.llm.runtime import broadcast_if_small, discard, map_batches, splittable, store
 
 _BLOCKS = "array<struct<slot string, text long, chars int, linked int>>"
+_FILLED = "array_sort(array_distinct(blocks.slot)) AS filled"
 _ARROW_BLOCK = pa.struct({"slot": pa.string(), "text": pa.int64(), "chars": pa.int32(), "linked": pa.int32()})
 # The share of a page's varying text that one child must hold for the article to be sought in it alone, that an
 # <article> must hold to be believed without a headline, and the share of links that makes a slot a menu.
@@ -37,12 +39,14 @@ class Slot(NamedTuple):
 
     `weight` is the plain text per page, with a repeated text counted once. `constants` are the digests of the texts
     that are template. `unvaried` says that several pages agree entirely, even if they are too few to be sure.
+    `settled` says that they are enough.
     """
 
     weight: float
     link_share: float
     constants: frozenset[int] = frozenset()
     unvaried: bool = False
+    settled: bool = False
 
 
 def _digest(text: str) -> int:
@@ -114,13 +118,35 @@ def _region(root: Node, weights: dict[Node, float]) -> Node:
     return region
 
 
+@lru_cache(maxsize=1024)
+def _alignments(shape: Shape, filled: frozenset[str], template: str) -> tuple[dict[str, str], ...]:
+    """A shape's slots in its host's first template, and in the one that has most `filled` paths if that is another."""
+    first, *further = template.split("\n")
+    common = best = align(shape, read_shape(first))
+    for number, each in enumerate(further, 1):
+        if filled <= best.keys():
+            break
+        aligned = align(shape, read_shape(each))
+        if len(filled & aligned.keys()) > len(filled & best.keys()):
+            best = {path: f"{number}{slot}" for path, slot in aligned.items()}
+    return (common,) if best is common else (common, best)
+
+
+def _combined(slots: list[Slot]) -> Slot:
+    """A node's slot in its layout's template, or in the first if that has too few pages, with the constants of both."""
+    trusted = slots[-1] if slots[-1].settled else slots[0]
+    return trusted._replace(constants=slots[0].constants | slots[-1].constants)
+
+
 def main_text(markup: str, template: str | None, slots: dict[str, Slot]) -> str:
     """A page's article. A node that the wrapper does not know is judged by this page alone."""
     root, blocks = parse(markup)
-    aligned = align(root.shape(), read_shape(template)) if template else {}
-    known = {node: slots[aligned[path]] for node, path in paths(root) if aligned.get(path) in slots}
+    where, blocks = dict(paths(root)), _own_blocks(root, blocks)
+    filled = {where[block.node]: block.node for block in blocks}
+    alignments = _alignments(root.shape(), frozenset(filled), template) if template else ()
+    met = {node: [slots[each[path]] for each in alignments if each.get(path) in slots] for path, node in filled.items()}
+    known = {node: _combined(some) for node, some in met.items() if some}
     constants = {node: slot.constants for node, slot in known.items() if slot.constants}
-    blocks = _own_blocks(root, blocks)
     blocks = [b for b in blocks if b.node not in constants or _digest(b.text) not in constants[b.node]]
 
     chars, linked = Counter(), Counter()
@@ -166,17 +192,93 @@ def _merge_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for hosts in batches:
         merged = (reduce(merge, map(read_shape, shapes)) for shapes in hosts["shapes"].to_pylist())
         templates = [json.dumps(template, separators=(",", ":")) for template in merged]
-        yield pa.record_batch({"host": hosts["host"], "template": templates})
+        yield pa.record_batch({"host": hosts["host"], "number": hosts["number"], "template": templates})
+
+
+def _aligned(rows: pa.RecordBatch) -> Iterator[tuple[dict[str, str], ...]]:
+    for shape, filled, template in zip(*(rows[name].to_pylist() for name in ("shape", "filled", "template"))):
+        yield _alignments(read_shape(shape), frozenset(filled), template)
 
 
 def _align_outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pages in batches:
-        pairs = zip(pages["shape"].to_pylist(), pages["template"].to_pylist())
-        slots = [list(align(read_shape(shape), read_shape(template)).items()) for shape, template in pairs]
-        mapped = pa.array(slots, pa.map_(pa.string(), pa.string()))
+        slots = [[list(each.items()) for each in alignments] for alignments in _aligned(pages)]
+        mapped = pa.array(slots, pa.list_(pa.map_(pa.string(), pa.string())))
         yield pages.select(["host", "blocks"]).append_column("slots", mapped)
 
 
+def _unmatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shapes in batches:
+        pairs = zip(shapes["filled"].to_pylist(), _aligned(shapes))
+        lacking = [not alignments[-1].keys() >= set(filled) for filled, alignments in pairs]
+        yield shapes.drop_columns("template").filter(pa.array(lacking, pa.bool_()))
+
+
+def _trails(shape: Shape, filled: Iterable[str]) -> Iterator[tuple[str, int]]:
+    """Each path with a digest of the labels along it. Only nodes with the same trail can share a slot."""
+    for path in filled:
+        node, labels = shape, []
+        for number in path.split("/")[1:]:
+            node = node[1][int(number)]
+            labels.append(node[0])
+        yield path, _digest(" ".join(labels))
+
+
+def _with_trails(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shapes in batches:
+        pairs = zip(shapes["shape"].to_pylist(), shapes["filled"].to_pylist())
+        trails = [list(_trails(read_shape(shape), filled)) for shape, filled in pairs]
+        mapped = pa.array(trails, pa.map_(pa.string(), pa.int64()))
+        yield shapes.select(["host", "digest", "count"]).append_column("trails", mapped)
+
+
+def _by_host(templates: DataFrame) -> DataFrame:
+    return broadcast_if_small(templates, 32 + F.octet_length(F.concat("host", "template")))
+
+
+def _next_templates(shapes: DataFrame, limit: int, count: int) -> tuple[DataFrame, DataFrame]:
+    """Stored tables of `count` templates per host, each of `limit` commonest shapes, and of the shapes they leave."""
+    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("count"), "shape"))
+    common = shapes.withColumn("rank", rank).where(F.col("rank") <= limit * count)
+    groups = common.groupBy("host", F.expr(f"(rank - 1) DIV {limit} + {count} AS number"))
+    listed = groups.agg(F.expr("array_sort(collect_list(struct(rank, shape))).shape AS shapes"))
+    templates = store(_in_order(map_batches(listed, _merge_shapes, "host string, number long, template string")))
+    return templates, store(map_batches(shapes.join(_by_host(templates), "host"), _unmatched, shapes.schema))
+
+
+def _in_order(templates: DataFrame) -> DataFrame:
+    lines = F.array_join(F.expr("array_sort(collect_list(struct(number, template))).template"), "\n")
+    return templates.groupBy("host").agg(F.min("number").alias("number"), lines.alias("template"))
+
+
+def _recurring(shapes: DataFrame) -> DataFrame:
+    """The shapes with only those `filled` paths whose trail several pages have. The others have nothing to compare."""
+    trails = map_batches(shapes, _with_trails, "host string, digest long, count long, trails map<string, long>")
+    nodes = trails.selectExpr("host", "digest", "count", "explode(trails) AS (path, trail)")
+    shared = nodes.groupBy("host", "trail").agg(F.sum("count").alias("pages")).where("pages > 1")
+    kept = nodes.join(splittable(shared), ["host", "trail"]).groupBy("host", "digest")
+    return shapes.drop("filled").join(kept.agg(F.collect_list("path").alias("filled")), ["host", "digest"])
+
+
+def _induce_templates(outlines: DataFrame, limit: int) -> DataFrame:
+    """A stored table of each host's templates, one per line. Their number doubles until no shape is left unmatched."""
+    counted = outlines.groupBy("host", "shape", F.expr(_FILLED)).count().groupBy("host", "shape")
+    shapes = counted.agg(F.expr("sum(count) AS count"), F.expr("array_distinct(flatten(collect_list(filled))) filled"))
+    shapes = store(shapes.withColumn("digest", F.xxhash64("shape")))
+    first, left = _next_templates(shapes, limit, 1)
+    if left.isEmpty():
+        discard(shapes, left)
+        return first
+    made, spent, left = [first], (shapes, left), store(_recurring(left))
+    while not left.isEmpty():
+        templates, rest = _next_templates(left, limit, 2 ** (len(made) - 1))
+        discard(left)
+        made, left = [*made, templates], rest
+    templates = store(_in_order(reduce(DataFrame.union, made[1:], first.withColumn("number", F.lit(0)))))
+    discard(*made, *spent, left)
+    return templates
+
+
 def _pages(pages: DataFrame) -> DataFrame:
     url = F.col("url").cast("string")
     return pages.select("page_id", url, host_of(url).alias("host"), F.col("html").cast("binary"))
@@ -187,22 +289,20 @@ def induce_wrappers(
 ) -> DataFrame:
     """A stored table with a wrapper (host, template, slots) for every host of `pages` (page_id, url, html).
 
-    A template is merged from a host's `shapes_per_host` commonest shapes, which bounds its size. All pages are aligned
-    with it and counted, by partial sums, so a host may be of any size. A text is constant if it fills its slot on
-    `constant_share` of the pages that have the slot, and on at least `min_pages`. Pages with the same text count once.
+    A template is merged from `shapes_per_host` shapes, the commonest first, which bounds its size. A host gets as many
+    templates as its layouts need, one per line of `template`. All pages are aligned with them and counted, by partial
+    sums, so a host may be of any size. A text is constant if it fills its slot on `constant_share` of the pages that
+    have the slot, and on at least `min_pages`. Pages with the same text count once.
     """
     hosted = _pages(pages).where("host IS NOT NULL").select("host", "html")
     outlines = map_batches(hosted, _outline, f"host string, shape string, blocks {_BLOCKS}")
     by_text = outlines.groupBy("host", F.xxhash64("blocks.text").alias("page"))
     outlines = store(by_text.agg(F.min(F.struct("shape", "blocks")).alias("first")).select("host", "first.*"))
 
-    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("count"), "shape"))
-    common = outlines.groupBy("host", "shape").count().withColumn("rank", rank).where(F.col("rank") <= shapes_per_host)
-    shapes = common.groupBy("host").agg(F.expr("array_sort(collect_list(struct(rank, shape))).shape AS shapes"))
-    templates = store(map_batches(shapes, _merge_shapes, "host string, template string"))
-
-    paired = outlines.join(broadcast_if_small(templates, 32 + F.octet_length(F.concat("host", "template"))), "host")
-    aligned = map_batches(paired, _align_outlines, f"host string, blocks {_BLOCKS}, slots map<string, string>")
+    templates = _induce_templates(outlines, shapes_per_host)
+    paired = outlines.selectExpr("*", _FILLED).join(_by_host(templates), "host")
+    aligned = map_batches(paired, _align_outlines, f"host string, blocks {_BLOCKS}, slots array<map<string, string>>")
+    aligned = aligned.withColumn("slots", F.explode("slots"))
     placed = """transform(array_distinct(blocks), block ->
         struct(try_element_at(slots, block.slot) slot, block.text text, block.chars chars, block.linked linked))"""
     # A row without a text counts the pages that have the slot at all.
@@ -218,6 +318,7 @@ def induce_wrappers(
         F.expr("sum(chars - linked) / max(holders) AS weight"),
         F.expr("sum(linked * holders) / sum(chars * holders) AS link_share"),
         F.expr("min(holders) = max(holders) AND max(holders) > 1 AS unvaried"),
+        (F.max("holders") >= min_pages).alias("settled"),
     )
     constants = (
         texts.where(F.col("text").isNotNull() & (F.col("holders") >= min_pages))
@@ -226,10 +327,10 @@ def induce_wrappers(
         .groupBy("host", "slot")
         .agg(F.collect_list("text").alias("constants"))
     )
-    slot = F.struct("slot", F.struct("weight", "link_share", "constants", "unvaried"))
+    slot = F.struct("slot", F.struct("weight", "link_share", "constants", "unvaried", "settled"))
     slots = totals.join(constants, ["host", "slot"], "left").groupBy("host")
     described = slots.agg(F.to_json(F.map_from_entries(F.collect_list(slot))).alias("slots"))
-    wrappers = store(templates.join(described, "host"))
+    wrappers = store(templates.drop("number").join(described, "host"))
     discard(outlines, templates, texts)
     return wrappers
 

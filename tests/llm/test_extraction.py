@@ -45,6 +45,19 @@ def test_wrappers_find_the_article_in_unmarked_layouts_and_on_unseen_pages(spark
     assert not any(main_text(row[2], None, {}) == text for row, text in seen)
 
 
+def test_rarer_layouts_get_templates_beside_one_with_many_variants(spark):
+    def host(layout, numbers, variants):
+        for (number, url, page), text in site(layout, numbers):
+            adverts = "<div class=advert>Buy</div>" * (number % variants)
+            yield (number, url.replace("//", "//one.example/"), page + adverts), text
+
+    seen = [*host("divs", range(600), 20), *host("article", range(180), 20), *host("table", range(20), 10)]
+    unseen = [page for layout in ("divs", "article", "table") for page in host(layout, range(700, 730), 30)]
+    wrappers = induce_wrappers(documents(spark, [row for row, _ in seen], PAGE))
+    found = extract_articles(documents(spark, [row for row, _ in seen + unseen], PAGE), wrappers)
+    assert_rows(found, [(*row[:2], text) for row, text in seen + unseen])
+
+
 def test_the_query_returns_each_sample_article(spark, data_root):
     def article(page):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
