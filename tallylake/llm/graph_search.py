@@ -29,6 +29,7 @@ _BEAM_LISTS = {
 }
 _BEAMS = ", ".join(["query_id long, own long, query array<double>", *map(" ".join, _BEAM_LISTS.items())])
 _EXPANSIONS_PER_BLOCK, _ENTRY_NODES = 24_000, 8
+_VECTORS_PER_BLOCK, _QUERIES_PER_PRODUCT = 8192, 256
 # The search ends when the frontiers hold no more than this share of the beams.
 _QUIET = 0.02
 
@@ -39,6 +40,7 @@ class Search:
 
     A query keeps `beam` nodes and expands up to `expansions` of them per hop. Recall is then measured against brute
     force for `checked_queries` of the queries, and while it is below `recall` the beam is doubled, up to `max_beam`.
+    If the widest beam still falls short, every query is compared with every vector.
     """
 
     beam: int = 320
@@ -117,12 +119,40 @@ def _measured_recall(graph: NeighbourGraph, beams: DataFrame, k: int, checked_qu
     return found / wanted if wanted else 1.0
 
 
+def _best_of_block(asked: pa.Table, held: pa.Table, keep: int) -> pa.Table:
+    """Each query's `keep` best nodes in a block, and all that tie with the last of them."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    if len(asked) and len(held):
+        (queries, vectors), keep = as_matrices(asked["query"], held["vector"]), min(keep, len(held))
+        for first in range(0, len(queries), _QUERIES_PER_PRODUCT):
+            scores = queries[first : first + _QUERIES_PER_PRODUCT] @ vectors.T
+            rows, best = np.nonzero(scores >= np.partition(scores, -keep, axis=1)[:, [-keep]])
+            found.append((first + rows, best, scores[rows, best]))
+    rows, best, scores = map(np.concatenate, zip(*found))
+    ids = {name: asked[name].take(rows) for name in ("query_id", "own")}
+    return pa.table({**ids, "node": held["node"].take(best), "score": scores})
+
+
+def _exact_shortlists(graph: NeighbourGraph, asked: DataFrame, keep: int) -> DataFrame:
+    """(query_id, own, query, node) for the best of all nodes. Every block of queries meets every block of vectors."""
+    across, down = (group_count(asked.sparkSession, size, _VECTORS_PER_BLOCK) for size in (asked.count(), graph.count))
+    row, column = f"pmod(xxhash64(query_id, own), {across}) * {down}", f"pmod(node, {down})"
+    queries = asked.selectExpr("*", f"explode(sequence({row}, {row} + {down - 1})) AS block")
+    nodes = graph.nodes.selectExpr("*", f"explode(sequence({column}, {across * down - 1}, {down})) AS block")
+    schema = "query_id long, own long, node long, score double"
+    scored = map_cogroups(queries, nodes, "block", partial(_best_of_block, keep=keep), schema)
+    rank = F.rank().over(Window.partitionBy("query_id", "own").orderBy(F.desc("score")))
+    best = scored.withColumn("rank", rank).where(F.col("rank") <= keep)
+    return asked.join(best.drop("rank", "score"), ["query_id", "own"])
+
+
 def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = 20, search: Search = Search()) -> DataFrame:
     """For each of `queries` (vec_id, embedding), the k indexed rows of largest inner product found, but its own id.
 
     Returns query_id, rank (from 1), vec_id and score, the exact product in double precision; ties go to the smaller
     vec_id. Queries that could not be indexed get no rows. Rows equal in id and vector count once, and an id with
-    several vectors gets a ranking for each. The measured recall is logged.
+    several vectors gets a ranking for each. The measured recall is logged. If no beam reaches the wanted recall, the
+    search is exact.
     """
     search = replace(search, beam=max(search.beam, 2 * k + 1))
     entries = [node for (node,) in graph.nodes.select("node").orderBy("node").take(_ENTRY_NODES)]
@@ -146,13 +176,17 @@ def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = 20, s
     level = logging.INFO if recall >= search.recall else logging.WARNING
     _log.log(level, "recall is %.3f with a beam of %d", recall, search.beam)
 
-    shortlist = F.filter("nodes", lambda _, place: (place <= 2 * k) | (F.get("scores", place) == F.get("scores", k)))
+    if recall >= search.recall:
+        best = F.filter("nodes", lambda _, place: (place <= 2 * k) | (F.get("scores", place) == F.get("scores", k)))
+        shortlists = beams.select("query_id", "own", "query", F.explode(best).alias("node"))
+    else:
+        _log.warning("comparing every query with all %d vectors instead", graph.count)
+        shortlists = _exact_shortlists(graph, beams.select("query_id", "own", "query"), 2 * k + 1)
     product = "aggregate(zip_with(query, vector, (a, b) -> nvl(a * double(b), 0D)), 0D, (sum, term) -> sum + term)"
     by_id = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
     rank = F.row_number().over(Window.partitionBy("query_id", "own").orderBy(F.desc("score"), "vec_id"))
     return (
-        beams.select("query_id", "own", "query", F.explode(shortlist).alias("node"))
-        .join(graph.nodes, "node")
+        shortlists.join(graph.nodes, "node")
         .selectExpr("query_id", "own", "node", f"{product} AS score")
         .join(graph.members.withColumn("place", by_id).where(F.col("place") <= k + 1), "node")
         .where("vec_id <> query_id")

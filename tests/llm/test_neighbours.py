@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from tallylake.llm.graph_search import Search, nearest_neighbours
-from tallylake.llm.neighbour_graph import build_graph
+from tallylake.llm.neighbour_graph import NeighbourGraph, build_graph, usable_vectors
 from tallylake.llm.queries import nearest_embeddings
+from tallylake.llm.runtime import store
 from tests.llm.support import documents, sample_rows
 from tests.support import assert_rows
 
@@ -48,6 +49,15 @@ def test_descent_finds_the_true_graph_and_a_narrow_beam_is_widened(spark):
     assert recall(nearest_neighbours(graph, vectors.where("vec_id % 10 = 0"), 5, narrow).collect(), rows, 5) >= 0.99
 
 
+def test_a_search_that_falls_short_at_the_widest_beam_ends_exactly(spark):
+    rows = list(enumerate(np.random.default_rng(1).normal(size=(1_200, 12)).astype("f4").tolist()))
+    vectors = documents(spark, rows, EMBEDDING)
+    tables = (("node", "vector"), ("node", "vec_id"), ("node", "array(node) AS neighbours"))
+    unlinked = NeighbourGraph(*(store(usable_vectors(vectors).selectExpr(*each)) for each in tables), len(rows))
+    found = nearest_neighbours(unlinked, vectors.where("vec_id % 2 = 0"), 5, Search(beam=11, max_beam=11)).collect()
+    assert len(found) == 600 * 5 and recall(found, rows, 5) == 1
+
+
 def test_awkward_vectors_copies_and_ties(spark):
     unusable = list(enumerate([None, [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], []], 50))
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0]), (3, [0.0, 1.0]), (4, [-1.0, 3.0]), (None, [9.0, 9.0])]
