@@ -7,6 +7,7 @@ signatures are joined; where enough hash functions agree on one earlier document
 
 A window is first joined to the earliest holder of its signature, which settles most copies. What stays unsettled is
 compared with the other holders in turns, until it is verified or no holder that could be alike enough is left.
+Stretches that are alike share a block, to which a holder travels once, so no row is made for a pair of them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import begins_run, bounds_of, locate, mix, owners_of, ranges, run_sums, to_blobs
+from tallylake.llm.arrays import begins_run, bounds_of, locate, mix, owners_of, ranges, run_lengths, run_sums, to_blobs
 from tallylake.llm.postings import Postings, shared_postings
 from tallylake.llm.runtime import (
     broadcast_if_small,
     discard,
     group_count,
     map_batches,
+    map_cogroups,
     map_groups,
     splittable,
     store,
@@ -44,8 +46,10 @@ _VERIFIED = ", ".join([*(f"{name} long" for name in _FOUND[:-1]), "similarity do
 # What a stretch or a verified passage says about the shortest passages in it.
 _MARKS = {"common": "kind = 'common'", "echo": "kind = 'echo'", "verified": "exact IS NOT NULL", "exact": "exact"}
 _WINDOWS_PER_GROUP = 2**19
+_SHINGLES_PER_BLOCK, _SHINGLES_PER_SHARE, _SHINGLES_PER_SCREENING = 2**19, 2**20, 2**16
 # Each turn reaches so many times as many holders of a shingle as the turn before.
 _WIDENING = 32
+_FIRST_TRIES = 8
 # Multiplying by this odd number modulo 2^32 scrambles positions, and multiplying by its inverse restores them.
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE, _LOW = pow(_SCRAMBLE, -1, 2**32), 2**32 - 1
@@ -250,27 +254,54 @@ def _holdings(batches: Iterator[pa.RecordBatch]) -> Iterator[Postings]:
         yield {name: column.astype(kind) for (name, kind), column in zip(_HOLDING.items(), columns)}
 
 
-def _possible(held: np.ndarray, single: np.ndarray, left: np.ndarray, matching: Matching) -> np.ndarray:
+def _previous(shingles: np.ndarray) -> np.ndarray:
+    """For each shingle the last place before it where it stands too, or -1."""
+    order, previous = np.argsort(shingles, kind="stable"), np.full(len(shingles), -1)
+    again = np.flatnonzero(~begins_run(shingles[order]))
+    previous[order[again]] = order[again - 1]
+    return previous
+
+
+def _carried(previous: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    """For each place, how many of the marked repeats are new to a part that starts there."""
+    return bounds_of(np.bincount(previous[repeats], None, len(previous)) - repeats)[:-1]
+
+
+def _possible(
+    held: np.ndarray, previous: np.ndarray, left: np.ndarray, matching: Matching, extents: np.ndarray | None = None
+) -> np.ndarray:
     """Which shingles lie in a part that has one of the words `left` and could be alike to a text with those `held`.
 
-    A missing shingle counts against a part only if it is `single` in the excerpt, so likeness is never underrated.
+    A missing shingle counts against a part only where the excerpt first has it, and a held one counts for the part
+    unless the part has just had it, so likeness is never underrated. `extents` are the lowest and highest position of
+    each shingle in any source, and tell how many shingles a source has at least between the ends of a part.
     """
-    size, starts = len(held), np.flatnonzero(held)
-    credit = bounds_of(np.where(held, 100 - matching.percent, -matching.percent * single))
-    best_ahead = np.maximum.accumulate(np.where(held, credit[1:], credit.min() - 1)[::-1])
-    ends = size - np.searchsorted(best_ahead, credit[starts])
+    size, starts, percent = len(held), np.flatnonzero(held), matching.percent
+    close = (previous >= 0) & (np.arange(size) - previous < matching.width)
+    common, missing = bounds_of(held & ~close), bounds_of(~held & (previous < 0))
+    carried = _carried(previous, close & held)
+
+    def farthest(gain: int, at_start: np.ndarray | int, at_end: np.ndarray | int) -> np.ndarray:
+        credit = gain * common - percent * missing
+        best_ahead = np.maximum.accumulate(np.where(held, credit[1:] - at_end, -(2**62))[::-1])
+        return size - np.searchsorted(best_ahead, (credit[:-1] - gain * carried - at_start)[starts])
+
+    ends = farthest(100 - percent, 0, 0)
+    if extents is not None:
+        ends = np.minimum(ends, farthest(100, percent * extents[1], percent * (extents[0] + 1)))
     next_left = np.append(left, size + matching.n)[np.searchsorted(left, starts)]
     fit = (ends - starts >= matching.width) & (next_left < ends + matching.n - 1)
     return np.cumsum(np.bincount(starts[fit], None, size + 1) - np.bincount(ends[fit], None, size + 1))[:-1] > 0
 
 
-def _telling(shingles: np.ndarray, holders: np.ndarray, left: np.ndarray, matching: Matching) -> np.ndarray:
+def _telling(
+    shingles: np.ndarray, holders: np.ndarray, left: np.ndarray, matching: Matching, extents: np.ndarray | None = None
+) -> np.ndarray:
     """The places of the rarest shingles, just so many that a source for any of the words `left` must have one.
 
     `holders` is 0 for a shingle that no earlier document has. With fewer words left, no other places are chosen.
     """
-    _, codes, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-    possible = partial(_possible, single=counts[codes] == 1, left=left, matching=matching)
+    possible = partial(_possible, previous=_previous(shingles), left=left, matching=matching, extents=extents)
     places = np.flatnonzero(possible(holders > 0) & (holders > 0))
     places = places[np.lexsort((shingles[places], holders[places]))]
 
@@ -283,12 +314,16 @@ def _telling(shingles: np.ndarray, holders: np.ndarray, left: np.ndarray, matchi
 
 
 def _with_probes(batches: Iterator[pa.RecordBatch], tried: int, matching: Matching) -> Iterator[pa.RecordBatch]:
-    """The unsettled excerpts, with their words `left` and as `probes` the telling shingles with untried holders."""
+    """The unsettled excerpts, with their words `left` and as `probes` the telling shingles with untried holders.
+
+    `crowd` is the most holders that a probe has. `family` is a min-hash of the shingles that are about as common or
+    more, so excerpts that need the same sources mostly agree in it.
+    """
     for rows in batches:
         data, bounds = text_bytes(rows["shingles"])
         words = np.diff(bounds) // 8 + matching.n - 1
         gone, origins = _inside(rows["spans"], words), bounds_of(words)
-        numbers, lists = [], {"left": [], "probes": []}
+        numbers, lists, values = [], {"left": [], "probes": []}, {"crowd": [], "family": []}
         for row in np.flatnonzero(run_sums(gone.astype(np.int64), words) < words):
             shingles, seen = data[bounds[row] : bounds[row + 1]].view(np.int64), rows["seen"][row].values
             places, found = locate(seen.field("key").to_numpy(), shingles)
@@ -299,9 +334,172 @@ def _with_probes(batches: Iterator[pa.RecordBatch], tried: int, matching: Matchi
                 numbers.append(row)
                 lists["left"].append(left + rows["start"][row].as_py())
                 lists["probes"].append(np.unique(shingles[untried]))
+                values["crowd"].append(crowd := holders[untried].max())
+                values["family"].append(shingles[2 * holders >= crowd].min())
         if numbers:
             kept = {name: rows[name].take(numbers) for name in rows.schema.names if name != "spans"}
-            yield pa.record_batch(kept | {name: pa.array(each, pa.list_(pa.int64())) for name, each in lists.items()})
+            kept |= {name: pa.array(each, pa.list_(pa.int64())) for name, each in lists.items()}
+            yield pa.record_batch(kept | {name: pa.array(each, pa.int64()) for name, each in values.items()})
+
+
+class _Sources:
+    """A block of excerpts in the order of their ids, with an index of their shingles.
+
+    A place counts through all the excerpts. Of a shingle that an excerpt has several times, the first is indexed.
+    """
+
+    def __init__(self, excerpts: pa.Table):
+        excerpts = excerpts.sort_by([(name, "ascending") for name in ("doc_id", "start", "version")])
+        self.ids, self.starts = excerpts["doc_id"].to_numpy(), excerpts["start"].to_numpy()
+        data, bounds = text_bytes(excerpts["shingles"])
+        self.shingles, self.bounds = data.view(np.int64), bounds // 8
+        order = np.argsort(self.shingles, kind="stable")
+        owners, new_key = owners_of(np.diff(self.bounds))[order], begins_run(self.shingles[order])
+        first = new_key | begins_run(owners)
+        self.keys, self.holders = self.shingles[order[new_key]], owners[first]
+        self.holder_bounds = bounds_of(run_lengths(new_key[first]))
+        # The code after the last key's stands for the places that are not indexed.
+        self.codes = np.full(len(order), len(self.keys), np.int32)
+        self.codes[order[first]] = np.cumsum(new_key[first]) - 1
+        self.distinct = bounds_of(self.codes < len(self.keys))
+        self._columns = np.full(len(self.keys) + 1, -1, np.int32)
+
+    @cached_property
+    def extents(self) -> np.ndarray:
+        """The lowest and the highest position of each key among the distinct shingles of an excerpt.
+
+        Only distances matter, so each excerpt is shifted to agree with the first holder of its commonest shingle.
+        """
+        codes, heads = self.codes[self.codes < len(self.keys)], self.distinct[self.bounds]
+        ranks, firsts = np.arange(len(codes)), np.full(len(self.keys), len(codes))
+        np.minimum.at(firsts, codes, ranks)
+        anchors = np.maximum.reduceat(self.counts(codes) << 32 | ranks, heads[:-1]) & _LOW
+        shifts, leaders = firsts[codes[anchors]] - anchors, self.holders[self.holder_bounds[codes[anchors]]]
+        for number, leader in enumerate(leaders):
+            shifts[number] += shifts[leader]
+        ranks += np.repeat(shifts, np.diff(heads))
+        extents = np.stack((ranks[firsts], ranks[firsts]))
+        np.minimum.at(extents[0], codes, ranks)
+        np.maximum.at(extents[1], codes, ranks)
+        return extents
+
+    def counts(self, codes: np.ndarray) -> np.ndarray:
+        """How many excerpts have each of these keys."""
+        return self.holder_bounds[codes + 1] - self.holder_bounds[codes]
+
+    def holding(self, codes: np.ndarray) -> np.ndarray:
+        """Whether each excerpt has one of these keys."""
+        held = np.zeros(len(self.ids), bool)
+        held[self.holders[ranges(self.holder_bounds[codes], self.counts(codes))]] = True
+        return held
+
+    def places(self, numbers: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """For some excerpts (rows), where they first have each of these keys (columns), or -1."""
+        lengths = self.bounds[numbers + 1] - self.bounds[numbers]
+        places, found = ranges(self.bounds[numbers], lengths), np.full((len(numbers), len(codes) + 1), -1)
+        self._columns[codes] = np.arange(len(codes))
+        found[owners_of(lengths), self._columns[self.codes[places]]] = places
+        found = found.take(self._columns[codes], axis=1)
+        self._columns[codes] = -1
+        return found
+
+
+def _split_parts(here: np.ndarray, there: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The lengths of consecutive runs of common shingles, once each is split where `_similar_parts` would split it."""
+    bounds = bounds_of(counts)
+    gaps = np.append(np.diff(here) + np.abs(np.diff(there)), 0)
+    gaps[bounds[1:] - 1] = 0
+    widest = np.flatnonzero(gaps == np.repeat(np.maximum.reduceat(gaps, bounds[:-1]), counts))
+    among = np.searchsorted(widest, bounds)
+    return np.diff(np.sort(np.append(bounds, widest[among[:-1] + np.diff(among) // 2] + 1)))
+
+
+def _promising(
+    places: np.ndarray, held: np.ndarray, previous: np.ndarray, distinct: np.ndarray, left: np.ndarray, rule: Matching
+) -> np.ndarray:
+    """For many sources at once, whether `_similar_parts` could find a part with one of the words `left`.
+
+    `places` says where each source has the excerpt's shingles at `held`, and `distinct` counts the sources' first
+    occurrences. Parts are split alike, but judged by an upper bound that is exact unless shingles repeat in a text.
+    """
+    promising, matches = np.zeros(len(places), bool), places >= 0
+    here, there, rows = np.broadcast_to(held, places.shape)[matches], places[matches], np.flatnonzero(matches.any(1))
+    counts, first = matches.sum(axis=1)[rows], previous < 0
+    firsts, carried = bounds_of(first), _carried(previous, ~first)
+    while len(rows):
+        heads = bounds_of(counts)[:-1]
+        start, end = here[heads], here[heads + counts - 1] + 1
+        source_start, source_end = np.minimum.reduceat(there, heads), np.maximum.reduceat(there, heads) + 1
+        theirs, matched = distinct[source_end] - distinct[source_start], np.add.reduceat(first[here], heads, dtype=int)
+        common = np.minimum(np.minimum(counts, theirs), matched + carried[start])
+        useful = (end - start >= rule.width) & (np.searchsorted(left, start) < np.searchsorted(left, end + rule.n - 1))
+        long_enough = 100 * (source_end - source_start) >= rule.percent * rule.width
+        alike = 100 * common >= rule.percent * (firsts[end] - firsts[start] - matched + theirs)
+        promising[rows[useful & long_enough & alike]] = True
+        if not (split := useful & ~promising[rows] & (counts > 1)).any():
+            break
+        kept = np.repeat(split, counts)
+        here, there, rows = here[kept], there[kept], np.repeat(rows[split], 2)
+        counts = _split_parts(here, there, counts[split])
+    return promising
+
+
+def _outer(costs: np.ndarray, left: np.ndarray, n: int) -> np.ndarray:
+    """The cheapest head and tail of an excerpt such that a part with one of the words `left` begins or ends in them."""
+    size, spent = len(costs), bounds_of(costs)
+    heads, tails = np.append(0, np.minimum(left + 1, size)), np.append(np.maximum(left - n + 1, 0), size)
+    best, places = np.argmin(spent[heads] - spent[tails]), np.arange(size)
+    return (places < heads[best]) | (places >= tails[best])
+
+
+def _new_parts(excerpt: dict, sources: _Sources, matching: Matching) -> Iterator[tuple]:
+    """The number of an earlier source and one of its `_similar_parts`, for the parts that have words left.
+
+    In a crowd nearly every source would name the same words, so there a part counts only if it adds some.
+    """
+    own, left = np.frombuffer(excerpt["shingles"], np.int64), np.array(excerpt["left"]) - excerpt["start"]
+    probes, present = locate(sources.keys, np.array(excerpt["probes"]))
+    waiting = np.flatnonzero(sources.holding(probes[present]) & (sources.ids < excerpt["doc_id"]))
+    if not len(waiting):
+        return
+    (codes, held), previous = locate(sources.keys, own), _previous(own)
+    holders, failures = sources.counts(codes) * held, 0
+    while len(waiting) and len(left):
+        # Sources that cannot have a word left are ruled out, by the dearer rule only if the first few were no use.
+        if failures == 0:
+            waiting = waiting[sources.holding(np.unique(codes[held & _outer(holders, left, matching.n)]))[waiting]]
+        elif failures == 1 and len(waiting) > _WIDENING:
+            telling = _telling(own, holders, left, matching, sources.extents[:, codes])
+            waiting = waiting[sources.holding(np.unique(codes[telling]))[waiting]]
+        if not len(waiting):
+            return
+        step = _SHINGLES_PER_SCREENING // len(own) + 1 if failures else _FIRST_TRIES
+        numbers, waiting, failures = waiting[:step], waiting[step:], failures + 1
+        places = sources.places(numbers, codes[held])
+        numbers = numbers[_promising(places, np.flatnonzero(held), previous, sources.distinct, left, matching)]
+        for done, number in enumerate(numbers, 1):
+            source = sources.shingles[sources.bounds[number] : sources.bounds[number + 1]]
+            for part in _similar_parts(own, source, matching):
+                if (covered := (left >= part[0]) & (left < part[1] + matching.n - 1)).any():
+                    yield number, *part
+                    if excerpt["crowd"] > _WIDENING:
+                        left, failures = left[~covered], 0
+            if failures == 0:
+                waiting = np.append(numbers[done:], waiting)
+                break
+
+
+def _settle(unsettled: pa.Table, excerpts: pa.Table, matching: Matching) -> pa.Table:
+    """The passages that a block of earlier excerpts adds to a block of unsettled ones."""
+    found, last_words = [], matching.n - 1
+    if len(excerpts):
+        sources = _Sources(excerpts)
+        for excerpt in (row for batch in unsettled.to_batches(64) for row in batch.to_pylist()):
+            for number, a, b, c, d, similarity in _new_parts(excerpt, sources, matching):
+                here, there = excerpt["start"], sources.starts[number]
+                places = here + a, here + b + last_words, sources.ids[number], there + c, there + d + last_words
+                found.append(dict(zip(_FOUND, (excerpt["doc_id"], excerpt["version"], *places, similarity))))
+    return pa.Table.from_pylist(found, pa.schema(dict.fromkeys(_FOUND, pa.int64()) | {"similarity": pa.float64()}))
 
 
 def _stretches(texts: DataFrame, matching: Matching) -> DataFrame:
@@ -384,7 +582,8 @@ def _holders(excerpts: DataFrame) -> DataFrame:
     expected = total(excerpts, F.col("end") - F.col("start"))
     shared = store(shared_postings(excerpts, _holdings, _HOLDING, expected).drop("holders"))
     counts = shared.groupBy("key").agg(F.min("owner").alias("first"), F.count("*").alias("holders"))
-    place = "if(owner = first, 0, pmod(xxhash64(owner), holders)) AS place"
+    # An owner stands equally far back among the holders of all its shingles, so it is mostly due in one turn only.
+    place = f"if(owner = first, 0, pmod(xxhash64(owner), {2**30}) * holders DIV {2**30}) AS place"
     counted = shared.join(splittable(counts), "key")
     holders = store(counted.selectExpr("key", "owner doc_id", "start", "end", "holders", "owner > first later", place))
     discard(shared)
@@ -397,20 +596,46 @@ def _unsettled(excerpts: DataFrame, found: DataFrame, tried: int, matching: Matc
     within = "transform(spans, cut -> struct(greatest(cut.start - start, 0) start, greatest(cut.end - start, 0) end))"
     marked = excerpts.join(spans, ["doc_id", "version"], "left").withColumn("spans", F.expr(within))
     added = dict.fromkeys(("left", "probes"), F.lit(None).cast("array<long>"))
+    added |= dict.fromkeys(("crowd", "family"), F.lit(None).cast("long"))
     schema = marked.drop("spans").withColumns(added).schema
     return store(map_batches(marked, partial(_with_probes, tried=tried, matching=matching), schema))
 
 
-def _compared(candidates: DataFrame, unsettled: DataFrame, excerpts: DataFrame, matching: Matching) -> DataFrame:
-    """The similar parts of pairs of excerpts. Only the shorter of the two is shuffled once per pair."""
-    here, there = ["doc_id", "start", "end"], _FOUND[4:7]
-    own = unsettled.selectExpr(*here, "version", "shingles AS own")
-    named = broadcast_if_small(candidates.select(*there).distinct(), 24)
-    sources = excerpts.select(*here, "shingles").toDF(*there, "source").join(named, there, "left_semi")
-    shorter = F.expr("end - start < source_end - source_start")
-    sent = candidates.where(shorter).join(own, here).join(sources, there)
-    fetched = candidates.where(~shorter).join(sources, there).join(own, here)
-    return map_batches(sent.unionByName(fetched), partial(_verify, matching=matching), _VERIFIED)
+def _in_blocks(unsettled: DataFrame) -> DataFrame:
+    """A stored table of unsettled excerpts, each in a `block` of bounded size. Only a large family takes several."""
+    count = total(unsettled, F.col("end") - F.col("start")) // _SHINGLES_PER_BLOCK + 1
+    sizes = unsettled.groupBy("family").agg(F.expr(f"sum(end - start) DIV {_SHINGLES_PER_BLOCK} + 1 AS pieces"))
+    block = f"pmod(xxhash64(family) % {count} + pmod(xxhash64(doc_id, start), nvl(pieces, 1)), {count}) AS block"
+    dealt = unsettled.join(splittable(sizes.where("pieces > 1")), "family", "left")
+    return store(dealt.selectExpr(block, "doc_id", "version", "start", "end", "shingles", "left", "probes", "crowd"))
+
+
+def _wanted(blocks: DataFrame, due: DataFrame) -> DataFrame:
+    """A stored table of the excerpts that each block needs, once each however many of its members ask for them."""
+    asked = blocks.select("block", "doc_id", F.explode("probes").alias("key"))
+    probes = store(asked.groupBy("block", "key").agg(F.max("doc_id").alias("last")))
+    holding = due.join(broadcast_if_small(probes, 32), "key").where("doc_id < last")
+    wanted = store(holding.select("block", "doc_id", "start", "end").distinct())
+    discard(probes)
+    return wanted
+
+
+def _compared(blocks: DataFrame, wanted: DataFrame, excerpts: DataFrame, matching: Matching) -> DataFrame:
+    """What `_settle` finds when each block meets the excerpts that it wants, in shares of bounded size.
+
+    Blocks that are too few for the cores are cut into lanes, each of which gets all of its block's shares.
+    """
+    size = total(blocks, F.col("end") - F.col("start"))
+    lanes = max(group_count(blocks.sparkSession, size, _SHINGLES_PER_BLOCK) // (size // _SHINGLES_PER_BLOCK + 1), 1)
+    sizes = wanted.groupBy("block").agg(F.expr(f"sum(end - start) DIV {_SHINGLES_PER_SHARE} + 1 AS shares"))
+    lane = f"shiftleft(block, 32) + pmod(xxhash64(start, doc_id), {lanes})"
+    share = f"shiftleft(block, 32) + pmod(xxhash64(doc_id, start), shares) * {lanes}"
+    along, across = f"sequence({lane}, {lane} + (shares - 1) * {lanes}, {lanes})", f"sequence(0, {lanes - 1})"
+    own = blocks.join(sizes, "block").selectExpr("*", f"explode({along}) AS meeting")
+    sources = excerpts.join(broadcast_if_small(wanted, 40), ["doc_id", "start", "end"]).join(splittable(sizes), "block")
+    sources = sources.selectExpr("*", f"explode(transform({across}, lane -> {share} + lane)) AS meeting")
+    schema = _VERIFIED.removesuffix(", exact boolean")
+    return map_cogroups(own, sources, "meeting", partial(_settle, matching=matching), schema)
 
 
 def _completed(found: DataFrame, excerpts: DataFrame, matching: Matching) -> DataFrame:
@@ -420,17 +645,13 @@ def _completed(found: DataFrame, excerpts: DataFrame, matching: Matching) -> Dat
     tried, reach = 0, _WIDENING
     unsettled = _unsettled(excerpts.join(seen, own), found, tried, matching)
     while not unsettled.isEmpty():
-        probes = broadcast_if_small(unsettled.select(*own, F.explode("probes").alias("key")), 40)
-        due = holders.where(F.col("place").between(tried, reach - 1))
-        sources = due.selectExpr("key", "doc_id source_id", "start source_start", "end source_end")
-        candidates = store(sources.join(probes, "key").where("doc_id > source_id").drop("key").distinct())
-        left = unsettled.select("doc_id", "version", "left")
-        verified = _compared(candidates, unsettled, excerpts, matching).join(left, ["doc_id", "version"])
-        new = verified.where("exists(left, word -> word >= start AND word < end)").groupBy(*_FOUND[:4])
+        blocks = _in_blocks(unsettled)
+        wanted = _wanted(blocks, holders.where(F.col("place").between(tried, reach - 1)))
+        new = _compared(blocks, wanted, excerpts, matching).groupBy(*_FOUND[:4])
         earliest = new.agg(F.min(F.struct(*_FOUND[4:])).alias("first")).select(*_FOUND[:4], "first.*")
-        spent, tried, reach = (found, unsettled, candidates), reach, reach * _WIDENING
+        spent, tried, reach = (found, unsettled, blocks, wanted), reach, reach * _WIDENING
         found = store(found.union(earliest))
-        unsettled = _unsettled(unsettled.drop("left", "probes"), found, tried, matching)
+        unsettled = _unsettled(unsettled.drop("left", "probes", "crowd", "family"), found, tried, matching)
         discard(*spent)
     discard(holders, unsettled)
     return found
@@ -447,7 +668,8 @@ def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
     Returns doc_id; version, a hash of its text; the words [start, end); source_id and its words [source_start,
     source_end); and the exact similarity of the two. Passages may overlap. Every exact repeat of `min_words` is
     covered. Near repeats are found with high probability, whichever earlier document has them. A passage is sought no
-    further once it is verified, so work grows with the number of copies and not with its square.
+    further once it is verified, so work grows with the number of copies and not with its square. Where dozens of
+    documents have it, only the passages that add words are reported.
 
     A-Z count as a-z. Null, empty and short texts have no passages, and rows without an id take no part. Rows with one
     id are one document, and what repeats within a document is not reported. Other columns are ignored.

@@ -4,11 +4,13 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallylake.llm.passages import compact_windows, find_repeated_passages, remove_passages
+from tallylake.llm import passages
+from tallylake.llm.passages import Matching, compact_windows, find_repeated_passages, remove_passages
 from tallylake.llm.queries import documents_without_repeats
 from tests.llm.support import documents, edited, odd_documents, prose, shingles_of, words_of
 from tests.support import assert_rows
@@ -108,6 +110,60 @@ def test_near_repeats_are_found_behind_earlier_less_similar_variants(spark, frag
     assert [number for number, words in repeats.items() if not words <= covered[number]] == []
 
 
+def test_passages_in_a_crowd_grow_with_its_size_and_not_with_its_pairs(spark):
+    base = prose("crowd", 160)
+    texts = [edited(base, *range(first, 160, 15)) for first in (2, 7, 12)] + [base]
+    for number in range(100):
+        words = [f"own{number}" if place in (45, 90) else word for place, word in enumerate(base)]
+        texts.append(words[number % 10 : 130 + number // 10])
+    found = find_repeated_passages(documents(spark, [(n, " ".join(words), "a") for n, words in enumerate(texts)]))
+    covered, rows = defaultdict(set), found.collect()
+    for row in rows:
+        covered[row.doc_id].update(range(row.start, row.end))
+    assert [number for number in range(4, len(texts)) if len(covered[number]) != len(texts[number])] == []
+    assert len(rows) <= 5 * len(texts)
+
+
+def settled(own, others, left, crowd, matching) -> list[tuple]:
+    """The (source_id, start, end) that a block of runs of shingles adds to one with some words left."""
+    probes = np.unique(own[passages._telling(own, sum(np.isin(own, other) for other in others), left, matching)])
+    excerpts = [{"doc_id": n, "version": 0, "start": 0, "shingles": run.tobytes()} for n, run in enumerate(others)]
+    asking = excerpts[0] | {"doc_id": len(others), "shingles": own.tobytes(), "left": left, "probes": probes}
+    found = passages._settle(*map(pa.Table.from_pylist, ([asking | {"crowd": crowd}], excerpts)), matching)
+    return [(row["source_id"], row["start"], row["end"]) for row in found.to_pylist()]
+
+
+@pytest.mark.parametrize("vocabulary", [6, 30, 10**6])
+def test_ruling_sources_out_loses_nothing_that_comparing_all_pairs_finds(vocabulary):
+    chance, matching, hits = np.random.default_rng(vocabulary), Matching(min_words=12, n=3), 0
+    for _ in range(25):
+        base, runs = chance.integers(0, vocabulary, 50).repeat(chance.integers(1, chance.choice([2, 2, 4]), 50)), []
+        deletions, share = chance.choice([0, 2]), chance.choice([0.05, 0.15, 0.3])
+        for _ in range(80):
+            run = np.where(chance.random(len(base)) < share, chance.integers(0, 200, len(base)), base)
+            runs.append(np.delete(run, chance.integers(0, len(run), deletions))[chance.integers(15) :])
+        own = runs.pop()
+        alike = (passages._similar_parts(own, run, matching) for run in runs)
+        parts = [(number, start, end + 2) for number, each in enumerate(alike) for start, end, *_ in each]
+        for left in (np.unique(chance.integers(0, len(own) + 2, count)) for count in (1, 3, 40)):
+            expected = [part for part in parts if any(part[1] <= word < part[2] for word in left)]
+            assert settled(own, runs, left, 2, matching) == expected
+            few = settled(own, runs, left, len(runs), matching)
+            assert set(few) <= set(expected)
+            assert all(any(a <= at < b for _, a, b in few) for at in left if any(a <= at < b for _, a, b in expected))
+            hits += bool(expected)
+    assert hits > 25
+
+
+def test_a_variant_too_unlike_its_crowd_is_not_compared_with_every_member(monkeypatch):
+    base, places, screened, promising = np.arange(150), np.arange(150), [], passages._promising
+    others = [np.where(places // 5 == number % 30, base + 1_000 * (number + 1), base) for number in range(500)]
+    own = np.where(places % 30 >= 25, -base, base)
+    monkeypatch.setattr(passages, "_promising", lambda rows, *rest: screened.extend(rows) or promising(rows, *rest))
+    assert settled(own, others, np.arange(154), len(others), Matching(min_words=70)) == []
+    assert 0 < len(screened) < 20
+
+
 def test_the_query_cuts_the_sample_and_keeps_every_row(spark, corpus, corpus_dir):
     cleaned, repeats = documents_without_repeats(spark, corpus_dir).collect(), exact_repeats(corpus)
     assert len(cleaned) == len(corpus) and repeats
