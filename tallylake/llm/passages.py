@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import begins_run, bounds_of, locate, mix, owners_of, ranges, run_lengths, run_sums, to_blobs
-from tallylake.llm.postings import Postings, shared_postings
+from tallylake.llm.postings import CROWD, Postings, shared_postings
 from tallylake.llm.runtime import (
     broadcast_if_small,
     discard,
@@ -502,20 +502,33 @@ def _settle(unsettled: pa.Table, excerpts: pa.Table, matching: Matching) -> pa.T
     return pa.Table.from_pylist(found, pa.schema(dict.fromkeys(_FOUND, pa.int64()) | {"similarity": pa.float64()}))
 
 
+def _crowds(shared: DataFrame, *names: str) -> DataFrame:
+    """A stored table of the crowded keys of some postings, with their true number and the least of them by `names`."""
+    crowded = shared.where(F.col("holders") >= CROWD).groupBy("key")
+    counted = crowded.agg(F.min(F.struct(*names)).alias("first"), F.count("*").alias("holders"))
+    return store(counted.selectExpr("key", "holders", *(f"first.{name} AS first_{name}" for name in names)))
+
+
+def _with_crowds(shared: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Shared postings in which what is said of a crowded key is true as well. The others need no join."""
+    crowded = shared.where(F.col("holders") >= CROWD).drop(*crowds.columns[1:])
+    return shared.where(F.col("holders") < CROWD).unionByName(crowded.join(broadcast_if_small(crowds, 40), "key"))
+
+
 def _stretches(texts: DataFrame, matching: Matching) -> DataFrame:
     """A stored table of what `_join_intervals` finds when each window is joined to the first with its signature."""
-    spark = texts.sparkSession
+    spark, first = texts.sparkSession, ("owner", "centre")
     expected = total(texts, F.octet_length("text")) // 6 * 2 * matching.hashes // (matching.width + 1)
-    shared = store(shared_postings(texts, partial(_windows, matching=matching), _WINDOW, expected))
-    firsts = shared.groupBy("key").agg(F.min(F.struct("owner", "centre")).alias("first"))
+    shared = store(shared_postings(texts, partial(_windows, matching=matching), _WINDOW, expected, first))
+    crowds = _crowds(shared, *first)
     linked = (
-        shared.join(splittable(firsts), "key")
-        .selectExpr("owner doc_id", "first.owner source_id", "first.centre - centre shift", *list(_WINDOW)[2:])
+        _with_crowds(shared, crowds)
+        .selectExpr("owner doc_id", "first_owner source_id", "first_centre - centre shift", *list(_WINDOW)[2:])
         .withColumn("group", F.pmod(F.xxhash64("doc_id"), group_count(spark, shared.count(), _WINDOWS_PER_GROUP)))
     )
     schema = "doc_id long, start long, end long, source_id long, source_start long, source_end long, kind string"
     stretches = store(map_groups(linked, ["group"], partial(_join_intervals, matching=matching), schema))
-    discard(shared)
+    discard(shared, crowds)
     return stretches
 
 
@@ -577,24 +590,29 @@ def _distinct_excerpts(stretches: DataFrame, shingled: DataFrame, matching: Matc
     return excerpts
 
 
-def _holders(excerpts: DataFrame) -> DataFrame:
-    """A stored table of the excerpts that hold each shared shingle, with their number and a `place` below it."""
-    expected = total(excerpts, F.col("end") - F.col("start"))
-    shared = store(shared_postings(excerpts, _holdings, _HOLDING, expected).drop("holders"))
-    counts = shared.groupBy("key").agg(F.min("owner").alias("first"), F.count("*").alias("holders"))
+def _holders(shared: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The excerpts that hold each shared shingle, with their number and a `place` below it."""
     # An owner stands equally far back among the holders of all its shingles, so it is mostly due in one turn only.
-    place = f"if(owner = first, 0, pmod(xxhash64(owner), {2**30}) * holders DIV {2**30}) AS place"
-    counted = shared.join(splittable(counts), "key")
-    holders = store(counted.selectExpr("key", "owner doc_id", "start", "end", "holders", "owner > first later", place))
-    discard(shared)
-    return holders
+    place = f"if(owner = first_owner, 0, pmod(xxhash64(owner), {2**30}) * holders DIV {2**30}) AS place"
+    counted = _with_crowds(shared, crowds)
+    return counted.selectExpr("key", "owner doc_id", "start", "end", "holders", "owner > first_owner later", place)
+
+
+def _spans(found: DataFrame) -> DataFrame:
+    return found.groupBy("doc_id", "version").agg(F.expr("collect_set(struct(start, end)) AS spans"))
+
+
+def _uncovered(excerpts: DataFrame, found: DataFrame, matching: Matching) -> DataFrame:
+    """A stored table of the (doc_id, start, end) of the excerpts that do not lie within one passage found."""
+    within = f"exists(spans, cut -> cut.start <= start AND cut.end >= end + {matching.n - 1})"
+    marked = excerpts.join(_spans(found), ["doc_id", "version"], "left")
+    return store(marked.where(f"spans IS NULL OR NOT {within}").select("doc_id", "start", "end"))
 
 
 def _unsettled(excerpts: DataFrame, found: DataFrame, tried: int, matching: Matching) -> DataFrame:
     """A stored table of what `_with_probes` leaves of some excerpts, given the passages found so far."""
-    spans = found.groupBy("doc_id", "version").agg(F.expr("collect_set(struct(start, end)) AS spans"))
     within = "transform(spans, cut -> struct(greatest(cut.start - start, 0) start, greatest(cut.end - start, 0) end))"
-    marked = excerpts.join(spans, ["doc_id", "version"], "left").withColumn("spans", F.expr(within))
+    marked = excerpts.join(_spans(found), ["doc_id", "version"], "left").withColumn("spans", F.expr(within))
     added = dict.fromkeys(("left", "probes"), F.lit(None).cast("array<long>"))
     added |= dict.fromkeys(("crowd", "family"), F.lit(None).cast("long"))
     schema = marked.drop("spans").withColumns(added).schema
@@ -640,10 +658,14 @@ def _compared(blocks: DataFrame, wanted: DataFrame, excerpts: DataFrame, matchin
 
 def _completed(found: DataFrame, excerpts: DataFrame, matching: Matching) -> DataFrame:
     """Add the near repeats of other than first holders. Takes and returns a stored table, and discards the first."""
-    holders, own = _holders(excerpts), ["doc_id", "start", "end"]
-    seen = holders.where("later").groupBy(*own).agg(F.expr("sort_array(collect_list(struct(key, holders))) AS seen"))
+    own, expected = ["doc_id", "start", "end"], total(excerpts, F.col("end") - F.col("start"))
+    shared = store(shared_postings(excerpts, _holdings, _HOLDING, expected, ["owner"]))
+    crowds, uncovered = _crowds(shared, "owner"), _uncovered(excerpts, found, matching)
+    holders, asking = _holders(shared, crowds), broadcast_if_small(uncovered, 32)
+    later = holders.where("later").join(asking, own, "left_semi")
+    seen = later.groupBy(*own).agg(F.expr("sort_array(collect_list(struct(key, holders))) AS seen"))
     tried, reach = 0, _WIDENING
-    unsettled = _unsettled(excerpts.join(seen, own), found, tried, matching)
+    unsettled = _unsettled(excerpts.join(asking, own, "left_semi").join(seen, own), found, tried, matching)
     while not unsettled.isEmpty():
         blocks = _in_blocks(unsettled)
         wanted = _wanted(blocks, holders.where(F.col("place").between(tried, reach - 1)))
@@ -653,7 +675,7 @@ def _completed(found: DataFrame, excerpts: DataFrame, matching: Matching) -> Dat
         found = store(found.union(earliest))
         unsettled = _unsettled(unsettled.drop("left", "probes", "crowd", "family"), found, tried, matching)
         discard(*spent)
-    discard(holders, unsettled)
+    discard(shared, crowds, uncovered, unsettled)
     return found
 
 

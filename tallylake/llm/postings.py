@@ -6,7 +6,7 @@ in packed blocks, and only the shared ones become rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -70,18 +70,34 @@ def _deal(postings: Postings, buckets: int) -> pa.RecordBatch:
     return pa.record_batch({"bucket": bucket[order[begins]], **blobs})
 
 
+def _turns(keys: np.ndarray) -> Iterator[np.ndarray]:
+    turns = (keys.view(np.uint64) >> (64 - _TURN_BITS)).astype(np.uint8)
+    return (np.flatnonzero(turns == turn) for turn in range(2**_TURN_BITS))
+
+
 def _count_holders(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """For each posting the number of owners of its key, up to `CROWD`."""
     holders = np.ones(len(keys), np.int32)
-    turns = (keys.view(np.uint64) >> (64 - _TURN_BITS)).astype(np.uint8)
-    for turn in range(2**_TURN_BITS):
-        some = np.flatnonzero(turns == turn)
+    for some in _turns(keys):
         rows, _, counted = _repeated(keys[some], owners[some], 1)
         holders[some[rows]] = np.minimum(counted, CROWD)
     return holders
 
 
-def _keep_shared(blocks: pa.Table, types: dict[str, type], buckets: int) -> pa.Table:
+def _firsts(postings: Postings, names: Sequence[str]) -> Postings:
+    """For each posting the named values of the least posting with its key, compared one after another."""
+    keys, firsts = postings["key"], {name: np.empty_like(postings[name]) for name in names}
+    for some in _turns(keys) if names else ():
+        rows = some[np.argsort(keys[some])]
+        begins, tied = begins_run(keys[rows]), np.ones(len(rows), bool)
+        for name, first in firsts.items():
+            values = np.where(tied, postings[name][rows], np.iinfo(first.dtype).max)
+            first[rows] = least = np.repeat(np.minimum.reduceat(values, np.flatnonzero(begins)), run_lengths(begins))
+            tied &= values == least
+    return {f"first_{name}": first for name, first in firsts.items()}
+
+
+def _keep_shared(blocks: pa.Table, types: dict[str, type], buckets: int, first_by: Sequence[str]) -> pa.Table:
     def unpacked(name: str) -> np.ndarray:
         return text_bytes(blocks[name])[0].view(types[name])
 
@@ -90,7 +106,8 @@ def _keep_shared(blocks: pa.Table, types: dict[str, type], buckets: int) -> pa.T
     else:
         holders = np.full(len(unpacked("key")), CROWD, np.int32)
     shared = holders > 1
-    kept = pa.table({**{name: unpacked(name)[shared] for name in types}, "holders": holders[shared]})
+    postings = {name: unpacked(name)[shared] for name in types}
+    kept = pa.table({**postings, "holders": holders[shared], **_firsts(postings, first_by)})
     return pa.Table.from_batches(kept.to_batches(_POSTINGS_PER_BATCH), kept.schema)
 
 
@@ -99,17 +116,20 @@ def shared_postings(
     postings_of: Callable[[Iterator[pa.RecordBatch]], Iterator[Postings]],
     types: dict[str, type],
     expected: int,
+    first_by: Sequence[str] = (),
 ) -> DataFrame:
     """Every posting whose key has at least two owners, with `holders`, their number up to `CROWD`.
 
     `types` gives the postings' arrays in order, and `expected` roughly how many postings there are. However common a
-    key is, its bucket gets the postings of at most `CROWD` owners from each million postings.
+    key is, its bucket gets the postings of at most `CROWD` owners from each million postings. For each array in
+    `first_by`, `first_<name>` is its value in the key's least posting by those arrays, unless the key is crowded.
     """
     buckets = group_count(docs.sparkSession, expected, _POSTINGS_PER_BUCKET)
     packed = ", ".join(["bucket long", *(f"{name} binary" for name in types)])
     # A task that runs again must deal each posting to the same bucket, so it reads its rows in a fixed order.
     docs = docs.sortWithinPartitions(F.xxhash64(*docs.columns))
     blocks = map_batches(docs, lambda batches: (_deal(each, buckets) for each in _chunks(postings_of(batches))), packed)
-    columns = pa.schema({name: pa.from_numpy_dtype(kind) for name, kind in {**types, "holders": np.int32}.items()})
-    keep_shared = partial(_keep_shared, types=types, buckets=buckets)
+    kinds = {**types, "holders": np.int32, **{f"first_{name}": types[name] for name in first_by}}
+    columns = pa.schema({name: pa.from_numpy_dtype(kind) for name, kind in kinds.items()})
+    keep_shared = partial(_keep_shared, types=types, buckets=buckets, first_by=first_by)
     return map_groups(blocks, ["bucket"], keep_shared, from_arrow_schema(columns))

@@ -7,7 +7,7 @@ import numpy as np
 from tallylake.llm.arrays import mix
 from tallylake.llm.postings import CROWD, shared_postings
 from tallylake.session import small_frame
-from tests.support import rows_of
+from tests.support import rows_of, plan_of
 
 
 def test_shared_keys_are_found_with_their_number_of_holders(spark):
@@ -23,3 +23,16 @@ def test_shared_keys_are_found_with_their_number_of_holders(spark):
     found = shared_postings(rows, postings_of, {"key": np.int64, "owner": np.int64}, len(postings))
     expected = [(key, owner, min(holders[key], CROWD)) for key, owner in postings if holders[key] > 1]
     assert sorted(rows_of(found, "key", "owner", "holders")) == sorted(expected)
+
+
+def test_postings_name_the_first_of_their_key_without_a_join(spark):
+    def postings_of(batches):
+        for batch in batches:
+            ids = batch["id"].to_numpy()
+            yield {"key": ids % 50, "owner": ids // 100, "centre": 1_000 - ids}
+
+    types = dict.fromkeys(("key", "owner", "centre"), np.int64)
+    shared = shared_postings(spark.range(0, 400, 1, 3), postings_of, types, 400, ["owner", "centre"])
+    assert "Join" not in plan_of(shared)
+    firsts = sorted(map(tuple, shared.select("key", "first_owner", "first_centre").collect()))
+    assert firsts == [(key, 0, 950 - key) for key in range(50) for _ in range(8)]
