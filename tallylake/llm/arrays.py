@@ -87,3 +87,34 @@ def to_blobs(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     offsets = bounds_of(counts) * values.itemsize
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
     return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers).cast(pa.binary())
+
+
+def from_blobs(column: pa.Array | pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and the lengths of the runs that were given to `to_blobs`."""
+    blobs = column.to_pylist()
+    return np.frombuffer(b"".join(blobs), kind), np.array([len(blob) // kind.itemsize for blob in blobs], np.int64)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order. For integers, sorting is many times faster than `np.unique`."""
+    ordered = np.sort(values, axis=None)
+    return ordered[begins_run(ordered)]
+
+
+def order_of(keys: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of integers from 0 up. Where a key and its row fit one word, a plain sort does it faster."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 64:
+        return np.argsort(keys, kind="stable")
+    words = keys.astype(np.uint64)
+    words <<= bits
+    words |= np.arange(len(keys), dtype=np.uint64)
+    words.sort()
+    words &= 2**bits - 1
+    return words.view(np.int64)
+
+
+def falling(scores: np.ndarray) -> np.ndarray:
+    """Keys for `order_of` that put floating-point numbers in descending order."""
+    bits = scores.view(f"i{scores.itemsize}")
+    return (bits ^ (~bits >> (8 * scores.itemsize - 1) & np.iinfo(bits.dtype).max)).view(f"u{scores.itemsize}")

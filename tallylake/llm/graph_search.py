@@ -1,12 +1,14 @@
 """Approximate nearest neighbours by greedy search in a neighbour graph.
 
-Each query keeps a beam of the best nodes that it has seen. A hop joins the best of them that are not yet expanded with
-their links, and those with their vectors, so neither the graph nor the queries need fit on one machine.
+Each query keeps a beam of the best nodes that it has seen. A hop fetches the links of the best of them that are not yet
+expanded, and sends these candidates to the shards that hold their vectors. Only those good enough for the beam come
+back. So no vector is copied to the queries, and neither the graph nor the queries need fit on one machine.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -15,23 +17,60 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
-from tallylake.llm.arrays import bounds_of, from_lists, locate, ranges, to_lists
-from tallylake.llm.neighbour_graph import NeighbourGraph, as_matrices, usable_vectors
-from tallylake.llm.runtime import discard, group_count, map_batches, map_cogroups, store, total
+from tallylake.llm.arrays import (
+    begins_run,
+    bounds_of,
+    distinct,
+    falling,
+    from_blobs,
+    from_lists,
+    order_of,
+    owners_of,
+    ranges,
+    run_sums,
+    to_blobs,
+    to_lists,
+)
+from tallylake.llm.neighbour_graph import (
+    NeighbourGraph,
+    as_matrices,
+    magnitude,
+    node_type,
+    usable_vectors,
+    vector_hash,
+    with_consecutive_nodes,
+)
+from tallylake.llm.runtime import discard, group_count, map_batches, map_cogroups, map_groups, store, total
+from tallylake.llm.shards import (
+    MAX_SHARD_SIZE,
+    MESSAGES,
+    SHARDS,
+    by_block,
+    joined,
+    messages,
+    pack,
+    replies,
+    requests_for,
+)
+from tallylake.sizing import MIB
 
 _log = logging.getLogger(__name__)
-_BEAM_LISTS = {
-    "nodes": "array<long>",
-    "scores": "array<double>",
-    "waiting": "array<boolean>",
-    "frontier": "array<long>",
-}
-_BEAMS = ", ".join(["query_id long, own long, query array<double>", *map(" ".join, _BEAM_LISTS.items())])
-_EXPANSIONS_PER_BLOCK, _ENTRY_NODES = 24_000, 8
+# `own` is the hash of a query's vector. `bar` is the score to beat for a place in the beam.
+_QUERY, _BEAM_LISTS = ["query_id", "own", "query"], ["nodes", "scores", "waiting", "frontier"]
+_QUERY_TYPES = "query_id long, own long, query array<double>"
+_BEAMS = ", ".join([_QUERY_TYPES, *(f"{name} binary" for name in _BEAM_LISTS), "bar double"])
+_BY_QUERY = [("query_id", "ascending"), ("own", "ascending")]
+_EXPANSIONS_PER_BLOCK, _NODES_PER_TASK, _ENTRY_NODES = 50_000, 2**15, 8
+_SHARD_BYTES, _TILE, _COMPONENTS_PER_PRODUCT = 8 * MIB, 16, 2**16
 _VECTORS_PER_BLOCK, _QUERIES_PER_PRODUCT = 8192, 256
 # The search ends when the frontiers hold no more than this share of the beams.
 _QUIET = 0.02
+# A frontier grows by this factor a hop, so that the bar is high before many candidates are scored.
+_GROWTH = 4
+# With this many queries for each checked one, it pays to find the width of the beam on the checked ones alone.
+_QUERIES_PER_TRIAL = 16
 
 
 @dataclass(frozen=True)
@@ -50,73 +89,262 @@ class Search:
     max_beam: int = 10_000
 
 
-def _split(lists: pa.ChunkedArray) -> list[np.ndarray]:
-    values, counts = from_lists(lists)
-    return np.split(values, np.cumsum(counts)[:-1])
-
-
-def _hop(beams: pa.Table, fetched: pa.Table, search: Search) -> pa.Table:
-    """Score the neighbours of each query's frontier, keep the best nodes, and pick the next frontier."""
-    links, held = (fetched.filter(fetched[name].is_valid()).sort_by("node") for name in ("neighbours", "vector"))
-    linked, nodes = links["node"].to_numpy(), held["node"].to_numpy()
-    neighbours, degrees = from_lists(links["neighbours"])
-    neighbours, starts = np.searchsorted(nodes, neighbours), bounds_of(degrees)
-    queries, vectors = as_matrices(beams["query"], held["vector"])
-
-    moved = []
-    for query, best, scores, waiting, frontier in zip(queries, *(_split(beams[name]) for name in _BEAM_LISTS)):
-        rows, found = locate(linked, frontier)
-        reached = np.zeros(len(nodes), bool)
-        reached[neighbours[ranges(starts[rows[found]], degrees[rows[found]])]] = True
-        rows, found = locate(nodes, best)
-        reached[rows[found]] = False
-        new = np.flatnonzero(reached)
-        best, scores = np.concatenate((best, nodes[new])), np.concatenate((scores, vectors[new] @ query))
+@dataclass(frozen=True)
+class _Layout:
+    """How an index is sharded. Beams are scored in the precision of its vectors, with an error below `slack`."""
+
+    count: int
+    width: int
+    shard_size: int
+    score: np.dtype
+    slack: float
+
+    @property
+    def node(self) -> np.dtype:
+        return node_type(self.count)
+
+    @property
+    def shards(self) -> int:
+        return max(math.ceil(self.count / self.shard_size), 1)
+
+
+@dataclass(frozen=True)
+class _Index:
+    """A graph with its links and vectors in stored shards."""
+
+    graph: NeighbourGraph
+    layout: _Layout
+    links: DataFrame
+    vectors: DataFrame
+
+
+def _link_shard(links: pa.Table, layout: _Layout) -> pa.Table:
+    neighbours, degrees = from_lists(links.sort_by("node")["neighbours"])
+    data = pack(neighbours.astype(layout.node), bounds_of(degrees), degrees)
+    return pa.table({"shard": links["shard"][:1], "data": [data]})
+
+
+def _vector_shard(nodes: pa.Table, layout: _Layout) -> pa.Table:
+    nodes = nodes.sort_by("node")
+    (vectors,) = as_matrices(nodes["vector"], width=layout.width)
+    data = pack(nodes["node"].to_numpy().astype(layout.node), vectors.astype(layout.score))
+    return pa.table({"shard": nodes["shard"][:1], "data": [data]})
+
+
+def _sharded(graph: NeighbourGraph) -> _Index:
+    width, largest = graph.nodes.agg(F.max(F.size("vector")), F.max(magnitude("vector"))).fillna(1).first()
+    score = np.dtype(np.float32 if graph.nodes.schema["vector"].dataType.elementType == FloatType() else np.float64)
+    most = min(math.ceil(_SHARD_BYTES / (width * score.itemsize)), MAX_SHARD_SIZE)
+    size = max(math.ceil(graph.count / group_count(graph.nodes.sparkSession, graph.count, most)), 1)
+    slack = (width + 1) * (float(np.finfo(score).eps) * largest + float(np.finfo(score).smallest_subnormal))
+    layout, shard = _Layout(graph.count, width, size, score, slack), F.expr(f"node DIV {size}")
+    links, vectors = (
+        store(map_groups(rows.withColumn("shard", shard), ["shard"], partial(packed, layout=layout), SHARDS))
+        for rows, packed in ((graph.links, _link_shard), (graph.nodes, _vector_shard))
+    )
+    return _Index(graph, layout, links, vectors)
+
+
+def _split(blobs: pa.Array | pa.ChunkedArray, kind: np.dtype) -> list[np.ndarray]:
+    return [np.frombuffer(blob, kind) for blob in blobs.to_pylist()]
+
+
+def _opened(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
+    """Empty beams whose frontiers are the entry nodes and, for a query that is itself in the index, its own node."""
+    entries = np.arange(min(_ENTRY_NODES, layout.count))
+    for batch in batches:
+        nodes = np.column_stack((np.maximum(batch["start"].to_numpy(), 0), np.tile(entries, (len(batch), 1))))
+        frontier = to_blobs(nodes.astype(layout.node).ravel(), np.full(len(batch), nodes.shape[1]))
+        empty, bars = pa.repeat(b"", len(batch)), pa.repeat(-math.inf, len(batch))
+        columns = [*batch.select(_QUERY).columns, empty, empty, empty, frontier, bars]
+        yield pa.record_batch(columns, [*_QUERY, *_BEAM_LISTS, "bar"])
+
+
+def _links_wanted(beams: pa.Table, layout: _Layout) -> pa.Table:
+    frontiers, _ = from_blobs(beams["frontier"], layout.node)
+    return requests_for(beams["block"][0].as_py(), distinct(frontiers), layout.shard_size)
+
+
+def _links_held(targets: np.ndarray, starts: np.ndarray, degrees: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
+    return [targets.take(ranges(starts[places], degrees[places])), degrees[places]]
+
+
+def _candidates(beams: pa.Table, links: pa.Table, layout: _Layout) -> pa.Table:
+    """Ask each shard to score the neighbours that it holds of each query's frontier."""
+    block, size = beams["block"][0].as_py(), layout.shard_size
+    if not len(links):
+        return messages(block, [])
+    beams, (targets, degrees) = beams.sort_by(_BY_QUERY), joined(links)
+    frontiers, lengths = from_blobs(beams["frontier"], layout.node)
+    rows = np.unique(frontiers, return_inverse=True)[1]
+    # One number holds a candidate's shard, its query and its place, so that one sort groups them and finds repeats.
+    span, shards = len(beams) * size, layout.shards
+    kind = node_type(shards * span)
+    firsts = np.arange(len(beams) + 1, dtype=kind) * size
+    keys = targets.take(ranges(bounds_of(degrees)[rows], degrees[rows])).astype(kind, copy=False)
+    keys += keys // size * (span - size)
+    keys += np.repeat(firsts[:-1], run_sums(degrees[rows], lengths))
+    keys = distinct(keys)
+
+    # Scaling a query keeps its ranking. With absolute components that sum to at most 1, no score can overflow.
+    (queries,), bars = as_matrices(beams["query"], width=layout.width), beams["bar"].to_numpy().astype(layout.score)
+    exponents = np.frexp(np.abs(queries[:, : layout.width]).max(axis=1))[1] + layout.width.bit_length()
+    queries = np.ldexp(queries[:, : layout.width], -exponents[:, None]).astype(layout.score)
+    bounds, requests = np.searchsorted(keys, np.arange(shards + 1, dtype=kind) * span), []
+    for shard in np.flatnonzero(np.diff(bounds)).tolist():
+        held = keys[bounds[shard] : bounds[shard + 1]] - shard * span
+        counts = np.diff(np.searchsorted(held, firsts))
+        asking, places = np.flatnonzero(counts), (held - held // size * size).astype(np.uint16)
+        requests.append((shard, (asking, queries[asking], bars[asking], counts[asking], places)))
+    return messages(block, requests)
+
+
+def _scored(nodes: np.ndarray, vectors: np.ndarray, *request: np.ndarray) -> list[np.ndarray]:
+    """The queries of a request, how many of each one's candidates beat its bar, and those nodes and their scores."""
+    asking, queries, bars, counts, places = request
+    tiles = -(-counts // _TILE)
+    owners, starts = owners_of(tiles), bounds_of(tiles) * _TILE
+    filled = np.ones(starts[-1], bool)
+    filled[ranges(starts[:-1] + counts, tiles * _TILE - counts)] = False
+    seats, scores = np.zeros((len(owners), _TILE), places.dtype), np.empty((len(owners), _TILE, 1), vectors.dtype)
+    seats.ravel()[filled] = places
+    step = math.ceil(_COMPONENTS_PER_PRODUCT / (_TILE * vectors.shape[1]))
+    for first in range(0, len(owners), step):
+        some = slice(first, first + step)
+        np.matmul(vectors.take(seats[some], axis=0), queries.take(owners[some], axis=0)[:, :, None], out=scores[some])
+    better = np.flatnonzero((scores[:, :, 0] > bars[owners, None]).ravel() & filled)
+    return [asking, np.diff(np.searchsorted(better, starts)), nodes.take(seats.take(better)), scores.take(better)]
+
+
+def _hop(beams: pa.Table, scored: pa.Table, layout: _Layout, beam: int, expansions: int) -> pa.Table:
+    """Keep the best of each query's old and newly scored nodes, and pick its next frontier."""
+    beams, kinds = beams.sort_by(_BY_QUERY), (layout.node, layout.score, np.dtype(bool))
+    asking, counts, nodes, products = joined(scored) or [np.zeros(0, kind) for kind in (int, int, *kinds[:2])]
+    runs = order_of(asking)
+    rows = ranges(bounds_of(counts)[runs], counts[runs])
+    offers = np.split(rows, bounds_of(counts[runs])[np.searchsorted(asking[runs], np.arange(1, len(beams)))])
+
+    held, moved, bars = (_split(beams[name], kind) for name, kind in zip(_BEAM_LISTS, kinds)), [], []
+    for new, best, scores, waiting in zip(offers, *held):
+        best, scores = np.concatenate((best, nodes.take(new))), np.concatenate((scores, products.take(new)))
         waiting = np.concatenate((waiting, np.ones(len(new), bool)))
-        kept = np.argsort(-scores)[: search.beam]
-        best, scores, waiting = best[kept], scores[kept], waiting[kept]
-        chosen = np.flatnonzero(waiting)[: search.expansions]
+        if len(new):
+            kept = order_of(best)
+            kept = kept[begins_run(best[kept])]
+            kept = kept[order_of(falling(scores[kept]))[:beam]]
+            best, scores, waiting = best[kept], scores[kept], waiting[kept]
+        chosen = np.flatnonzero(waiting)[:expansions]
         waiting[chosen] = False
         moved.append((best, scores, waiting, best[chosen]))
-    columns = (to_lists(np.concatenate(lists), list(map(len, lists))) for lists in zip(*moved))
-    return pa.table({**{name: beams[name] for name in ("query_id", "own", "query")}, **dict(zip(_BEAM_LISTS, columns))})
+        bars.append(float(scores[-1]) if len(scores) == beam else -math.inf)
+    columns = (to_blobs(np.concatenate(lists), list(map(len, lists))) for lists in zip(*moved))
+    return pa.table([*beams.select(_QUERY).columns, *columns, pa.array(bars)], [*_QUERY, *_BEAM_LISTS, "bar"])
 
 
-def _walk(graph: NeighbourGraph, beams: DataFrame, search: Search) -> DataFrame:
-    """Hop until the frontiers are all but empty. Takes and returns a stored table, and discards the first."""
+def _walk(index: _Index, beams: DataFrame, search: Search, expansions: int) -> DataFrame:
+    """Hop until the frontiers, at first of about `expansions` nodes, are all but empty.
+
+    Takes and returns a stored table, and discards the first.
+    """
     groups = group_count(beams.sparkSession, beams.count() * search.expansions, _EXPANSIONS_PER_BLOCK)
-    while total(beams, F.size("frontier") - _QUIET * F.size("nodes")) > 0:
-        blocks = beams.withColumn("block", F.pmod(F.xxhash64("query_id", "own"), F.lit(groups)))
-        links = blocks.select("block", F.explode("frontier").alias("node")).distinct().join(graph.links, "node")
-        held = links.select("block", F.explode("neighbours").alias("node")).distinct().join(graph.nodes, "node")
-        fetched = links.unionByName(held, allowMissingColumns=True)
-        beams, previous = store(map_cogroups(blocks, fetched, "block", partial(_hop, search=search), _BEAMS)), beams
-        discard(previous)
-    return beams
+    layout, tasks = index.layout, group_count(beams.sparkSession, index.graph.count, _NODES_PER_TASK)
+    while True:
+        expansions = min(_GROWTH * expansions, search.expansions)
+        blocks = beams.withColumn("block", F.pmod(F.xxhash64("own", "query_id"), F.lit(groups)).cast("int"))
+        fronts = by_block(blocks.select("block", *_QUERY, "bar", "frontier"), groups)
+        wanted = map_groups(fronts, ["block"], partial(_links_wanted, layout=layout), MESSAGES)
+        links = by_block(replies(index.links, wanted, _links_held, tasks), groups)
+        candidates = map_cogroups(fronts, links, "block", partial(_candidates, layout=layout), MESSAGES)
+        scored = by_block(replies(index.vectors, candidates, _scored, tasks), groups)
+        hop = partial(_hop, layout=layout, beam=search.beam, expansions=expansions)
+        moved = store(map_cogroups(by_block(blocks, groups), scored, "block", hop, _BEAMS))
+        discard(beams)
+        beams, quiet = moved, _QUIET * expansions / search.expansions
+        if total(beams, F.length("frontier") / layout.node.itemsize - quiet * F.length("waiting")) <= 0:
+            return beams
+
+
+def _leading(batches: Iterator[pa.RecordBatch], layout: _Layout, k: int) -> Iterator[pa.RecordBatch]:
+    """The first 2k + 1 nodes of each beam, and all that only rounding may have kept out of its first k + 1."""
+    for batch in batches:
+        nodes, lengths = from_blobs(batch["nodes"], layout.node)
+        scores, starts = from_blobs(batch["scores"], layout.score)[0].astype(np.float64), bounds_of(lengths)[:-1]
+        least = scores[starts + np.minimum(k, lengths - 1)] - 2 * layout.slack
+        close = run_sums((scores >= np.repeat(least, lengths)).astype(np.int64), lengths)
+        counts = np.maximum(close, np.minimum(2 * k + 1, lengths))
+        best = to_lists(nodes[ranges(starts, counts)].astype(np.int64), counts)
+        yield batch.select(_QUERY).append_column("best", best)
+
+
+def _shortlists(index: _Index, beams: DataFrame, k: int) -> DataFrame:
+    """(query_id, own, query, node) for the best nodes of the beams."""
+    leading, schema = partial(_leading, layout=index.layout, k=k), f"{_QUERY_TYPES}, best array<long>"
+    best = map_batches(beams.select(*_QUERY, "nodes", "scores"), leading, schema)
+    return best.select(*_QUERY, F.explode("best").alias("node"))
+
+
+def _rescored(graph: NeighbourGraph, shortlists: DataFrame) -> DataFrame:
+    """(query_id, own, node, score) with the exact products in double precision."""
+    product = "aggregate(zip_with(query, vector, (a, b) -> nvl(a * double(b), 0D)), 0D, (sum, term) -> sum + term)"
+    return shortlists.join(graph.nodes, "node").selectExpr("query_id", "own", "node", f"{product} AS score")
 
 
 def _best_of_batches(batches: Iterator[pa.RecordBatch], sample: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         queries, vectors = as_matrices(sample["query"], batch["vector"])
         scores = queries @ vectors.T
-        best = np.argsort(-scores, axis=1)[:, : k + 1]
+        best = np.argpartition(-scores, min(k, len(vectors) - 1), axis=1)[:, : k + 1]
         rows, best = np.repeat(np.arange(len(queries)), best.shape[1]), best.ravel()
         found = pa.record_batch({"row": rows, "score": scores[rows, best]})
-        yield found.filter(batch["node"].to_numpy()[best] != sample["own"].to_numpy()[rows])
+        yield found.filter(batch["node"].to_numpy()[best] != sample["start"].to_numpy()[rows])
 
 
-def _measured_recall(graph: NeighbourGraph, beams: DataFrame, k: int, checked_queries: int) -> float:
-    """The share of some queries' k nearest other vectors, by brute force, that their beams match in score."""
-    sample = beams.orderBy(F.xxhash64("query_id", "own")).limit(checked_queries).toArrow()
+def _measured_recall(graph: NeighbourGraph, checked: DataFrame, found: DataFrame, k: int) -> float:
+    """The share of the checked queries' k nearest other vectors, by brute force, that those found match in score."""
+    sample = checked.join(found, ["query_id", "own"]).groupBy(*_QUERY, "start")
+    others = F.collect_list(F.when(F.col("node") != F.col("start"), F.col("score")))
+    sample = sample.agg(others.alias("scores")).toArrow()
     scored = map_batches(graph.nodes, partial(_best_of_batches, sample=sample, k=k), "row long, score double")
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score")))
     nearest = scored.withColumn("rank", rank).where(F.col("rank") <= k).groupBy("row").agg(F.min("score"), F.count("*"))
-    nodes, scores, own = _split(sample["nodes"]), _split(sample["scores"]), sample["own"].to_numpy()
-    found = wanted = 0
+    scores, matched, wanted = sample["scores"].to_numpy(), 0, 0
     for row, least, count in nearest.collect():
-        found += min(np.count_nonzero((scores[row] >= least - 1e-12 * abs(least)) & (nodes[row] != own[row])), count)
+        matched += min(np.count_nonzero(scores[row] >= least - 1e-12 * abs(least)), count)
         wanted += count
-    return found / wanted if wanted else 1.0
+    return matched / wanted if wanted else 1.0
+
+
+def _searched(
+    index: _Index, asked: DataFrame, checked: DataFrame, k: int, search: Search
+) -> tuple[DataFrame | None, Search]:
+    """Walk with ever wider beams until the checked queries have the wanted recall.
+
+    Returns the stored exact scores of the best nodes, or None if the widest beam falls short, and the last search.
+    """
+    graph, layout = index.graph, index.layout
+    beams = store(map_batches(asked, partial(_opened, layout=layout), _BEAMS))
+    expansions = _ENTRY_NODES
+    while True:
+        beams = _walk(index, beams, search, expansions)
+        found = store(_rescored(graph, _shortlists(index, beams, k)))
+        recall = _measured_recall(graph, checked, found, k)
+        _log.info("recall is %.3f with a beam of %d", recall, search.beam)
+        if recall >= search.recall:
+            discard(beams)
+            return found, search
+        if search.beam >= min(search.max_beam, graph.count):
+            _log.warning("recall is only %.3f; comparing every query with all %d vectors instead", recall, graph.count)
+            discard(beams, found)
+            return None, search
+        search = replace(search, beam=2 * search.beam, expansions=2 * search.expansions)
+        expansions = math.ceil(search.expansions / _GROWTH)
+        again = {
+            "frontier": F.substring("nodes", 1, expansions * layout.node.itemsize),
+            "waiting": F.expr(f"rpad(unhex(repeat('00', {expansions})), length(waiting), X'01')"),
+            "bar": F.lit(-math.inf),
+        }
+        beams, previous = store(beams.withColumns(again)), beams
+        discard(previous, found)
 
 
 def _best_of_block(asked: pa.Table, held: pa.Table, keep: int) -> pa.Table:
@@ -154,41 +382,27 @@ def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = 20, s
     several vectors gets a ranking for each. The measured recall is logged. If no beam reaches the wanted recall, the
     search is exact.
     """
-    search = replace(search, beam=max(search.beam, 2 * k + 1))
-    entries = [node for (node,) in graph.nodes.select("node").orderBy("node").take(_ENTRY_NODES)]
+    graph, search = with_consecutive_nodes(graph), replace(search, beam=max(search.beam, 2 * k + 1))
     usable = usable_vectors(queries)
     asked = usable.selectExpr("vec_id AS query_id", "node AS own", "cast(vector AS array<double>) AS query")
-    empty = {name: F.array().cast(kind) for name, kind in _BEAM_LISTS.items()}
-    # A query that is itself in the index also starts from its own node.
-    frontier = F.array("own", *(F.lit(node).cast("long") for node in entries))
-    beams = _walk(graph, store(asked.distinct().withColumns({**empty, "frontier": frontier})), search)
-    while (recall := _measured_recall(graph, beams, k, search.checked_queries)) < search.recall:
-        if search.beam >= min(search.max_beam, graph.count):
-            break
-        search = replace(search, beam=2 * search.beam, expansions=2 * search.expansions)
-        again = {
-            "frontier": F.slice("nodes", 1, search.expansions),
-            "waiting": F.transform("nodes", lambda _, place: place >= search.expansions),
-        }
-        reopened = store(beams.withColumns(again))
-        discard(beams)
-        beams = _walk(graph, reopened, search)
-    level = logging.INFO if recall >= search.recall else logging.WARNING
-    _log.log(level, "recall is %.3f with a beam of %d", recall, search.beam)
-
-    if recall >= search.recall:
-        best = F.filter("nodes", lambda _, place: (place <= 2 * k) | (F.get("scores", place) == F.get("scores", k)))
-        shortlists = beams.select("query_id", "own", "query", F.explode(best).alias("node"))
+    starts = graph.nodes.select(vector_hash("vector").alias("own"), F.col("node").alias("start"))
+    asked = store(asked.where(F.lit(graph.count > 0)).distinct().join(starts, "own", "left").fillna({"start": -1}))
+    checked = store(asked.orderBy(F.xxhash64("query_id", "own")).limit(search.checked_queries))
+    index, trial = _sharded(graph), asked.count() > _QUERIES_PER_TRIAL * search.checked_queries
+    found, search = _searched(index, checked if trial else asked, checked, k, search)
+    if trial and found is not None:
+        discard(found)
+        found, search = _searched(index, asked, checked, k, search)
+    discard(checked, index.links, index.vectors)
+    if found is None:
+        found = _rescored(graph, _exact_shortlists(graph, asked.select(*_QUERY), 2 * k + 1))
     else:
-        _log.warning("comparing every query with all %d vectors instead", graph.count)
-        shortlists = _exact_shortlists(graph, beams.select("query_id", "own", "query"), 2 * k + 1)
-    product = "aggregate(zip_with(query, vector, (a, b) -> nvl(a * double(b), 0D)), 0D, (sum, term) -> sum + term)"
+        discard(asked)
+
     by_id = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
     rank = F.row_number().over(Window.partitionBy("query_id", "own").orderBy(F.desc("score"), "vec_id"))
     return (
-        shortlists.join(graph.nodes, "node")
-        .selectExpr("query_id", "own", "node", f"{product} AS score")
-        .join(graph.members.withColumn("place", by_id).where(F.col("place") <= k + 1), "node")
+        found.join(graph.members.withColumn("place", by_id).where(F.col("place") <= k + 1), "node")
         .where("vec_id <> query_id")
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)

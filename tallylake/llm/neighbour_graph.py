@@ -2,7 +2,8 @@
 
 Each iteration joins every node's pool, its neighbours and its nearest reverse neighbours, with their vectors. Members
 of a pool are proposed to each other, and every node keeps the best that it has been offered. Pools are handled in
-blocks, so that a vector travels once per block, and are of bounded size however popular a node is.
+blocks, so that a vector travels once per block, and are of bounded size however popular a node is. Vectors travel at
+one byte per component, and edges in one binary value per shard of their sources.
 """
 
 from __future__ import annotations
@@ -11,19 +12,43 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import begins_run, bounds_of, from_lists, mix, ranges, run_lengths, to_lists
+from tallylake.llm.arrays import (
+    begins_run,
+    bounds_of,
+    distinct,
+    falling,
+    from_blobs,
+    from_lists,
+    order_of,
+    ranges,
+    run_lengths,
+    to_lists,
+)
 from tallylake.llm.runtime import discard, group_count, map_batches, map_cogroups, map_groups, store, total
-
-_EDGE_LISTS = "node long, neighbours array<long>, scores array<double>, fresh array<boolean>"
-_NODES_PER_BLOCK, _POOLS_PER_PRODUCT, _MAX_WAITING_EDGES = 4096, 64, 2**19
-_RANDOM_POOLS_PER_NODE, _SHORTCUTS = 8, 4
+from tallylake.llm.shards import MESSAGES, SHARDS, by_block, joined, pack, replies, requests_for, unpack
+from tallylake.session import small_frame
+from tallylake.sizing import MIB
+
+_EDGES = "shard long, edges binary"
+_GRAPH = f"{_EDGES}, bars binary, fresh long"
+_NODES_PER_SHARD, _NODES_PER_NUMBERING, _POOLS_PER_PRODUCT, _MAX_WAITING_EDGES = 1024, 2**18, 32, 2**19
+_VECTOR_BYTES_PER_BLOCK, _PAIRS_PER_BLOCK = 128 * MIB, 2**27
+_SHORTCUTS = 4
+# A node is popular if one batch has this many times more edges for it than it can keep.
+_POPULAR = 4
+# A node is in eight random pools. The first two give it a bar, which spares most proposals from the others.
+_RANDOM_DRAWS = range(2), range(2, 8)
+# Random pools propose most of their pairs, so their blocks are this many times smaller.
+_RANDOM_BLOCK_DIVISOR = 32
+# Relative lengths within this factor keep all products in the range of single precision.
+_LENGTH_RANGE = 1e15
 
 
 @dataclass(frozen=True)
@@ -31,115 +56,287 @@ class NeighbourGraph:
     """An index of vectors, in stored tables.
 
     `nodes` has each of the `count` distinct vectors as (node, vector), `members` the (node, vec_id) of every row, and
-    `links` the (node, neighbours) that a search follows.
+    `links` the (node, neighbours) that a search follows. If `consecutive`, the nodes are numbered from 0 without gaps.
     """
 
     nodes: DataFrame
     members: DataFrame
     links: DataFrame
     count: int
+    consecutive: bool = False
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """The sizes that all tasks of a descent share. `unit` is the magnitude of a typical vector."""
+
+    count: int
+    width: int
+    unit: float
+    degree: int
+    shard_size: int
 
+    @property
+    def edge(self) -> np.dtype:
+        """An edge from a place in a shard. A fresh edge has not yet taken part in an iteration."""
+        return np.dtype([("place", "u2"), ("target", node_type(self.count)), ("score", "f4"), ("fresh", "?")])
 
-class _Edges(NamedTuple):
-    """Edges as parallel arrays. A fresh edge has not yet taken part in an iteration."""
+    def nodes_of(self, shard: int) -> np.ndarray:
+        return np.arange(shard * self.shard_size, min((shard + 1) * self.shard_size, self.count))
 
-    sources: np.ndarray
-    targets: np.ndarray
-    scores: np.ndarray
-    fresh: np.ndarray
 
-    @classmethod
-    def of(cls, lists: pa.Table | pa.RecordBatch) -> _Edges:
-        targets, counts = from_lists(lists["neighbours"])
-        others = (from_lists(lists[name])[0] for name in ("scores", "fresh"))
-        return cls(np.repeat(lists["node"].to_numpy(), counts), targets, *others)
+def node_type(count: int) -> np.dtype:
+    """An integer type that holds the numbers up to `count`."""
+    return np.dtype(np.int32 if count < 2**31 else np.int64)
 
-    def nearest(self, degree: int) -> _Edges:
-        """Each source's best distinct edges, best first. An edge is fresh only if all its copies are."""
-        pairs = mix(self.sources) + mix(self.targets, seed=1) << np.uint64(1)
-        rows = np.argsort(pairs + self.fresh)
-        rows = rows[begins_run(pairs[rows])]
-        rows = rows[np.argsort(-self.scores[rows])]
-        ranked = np.sort(np.unique(self.sources[rows], return_inverse=True)[1] << 32 | np.arange(len(rows)))
-        counts = run_lengths(begins_run(ranked >> 32))
-        rows = rows[ranked[ranges(bounds_of(counts)[:-1], np.minimum(counts, degree))] & (2**32 - 1)]
-        return _Edges(*(column[rows] for column in self))
 
-    def lists(self) -> pa.Table:
-        begins = begins_run(self.sources)
-        columns = (to_lists(column, run_lengths(begins)) for column in self[1:])
-        return pa.table([self.sources[begins], *columns], ["node", "neighbours", "scores", "fresh"])
+def vector_hash(column: str) -> Column:
+    """What equal vectors have in common."""
+    return F.xxhash64(F.col(column).cast("array<double>"))
+
+
+def magnitude(column: str) -> Column:
+    """The largest absolute component of a vector."""
+    return F.greatest(F.array_max(column).cast("double"), -F.array_min(column).cast("double"))
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """(vec_id, vector, node) of the rows that have an id and a finite embedding other than zero."""
     finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
-    node = F.xxhash64(F.col("embedding").cast("array<double>"))
+    node = vector_hash("embedding")
     return usable.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"), node.alias("node"))
 
 
-def as_matrices(*columns: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-    """Columns of vectors as matrices of doubles, padded with zeros to one width."""
+def as_matrices(*columns: pa.Array | pa.ChunkedArray, width: int = 0) -> list[np.ndarray]:
+    """Columns of vectors as matrices of doubles, padded with zeros to one width, which is at least `width`."""
     lists = [from_lists(column) for column in columns]
-    places = np.arange(max(counts.max(initial=0) for _, counts in lists))
+    places = np.arange(max(counts.max(initial=width) for _, counts in lists))
     matrices = [np.zeros((len(counts), len(places))) for _, counts in lists]
     for matrix, (values, counts) in zip(matrices, lists):
         matrix[places < counts[:, None]] = values
     return matrices
 
 
-def _introduce(pools: pa.Table, held: pa.Table, degree: int) -> pa.Table:
-    """Propose the members of each pool to each other, where one is fresh and the other would gain."""
-    held = held.sort_by("node")
-    nodes, bars, (vectors,) = held["node"].to_numpy(), held["bar"].to_numpy(), as_matrices(held["vector"])
-    (members, counts), (fresh, _) = from_lists(pools["neighbours"]), from_lists(pools["fresh"])
-    centres = np.repeat(pools["node"].to_numpy(), counts)
-    rows = np.lexsort((fresh, members, centres))
-    rows = rows[begins_run(centres[rows], members[rows])]
-    sizes = run_lengths(begins_run(centres[rows]))
-    seated = np.arange(sizes.max()) < sizes[:, None]
-    seats, new = np.zeros(seated.shape, np.int64), np.zeros(seated.shape, bool)
-    seats[seated], new[seated] = np.searchsorted(nodes, members[rows]), fresh[rows]
+def _numbers(nodes: DataFrame, count: int) -> DataFrame:
+    """A stored (node, number) that counts distinct nodes from 0, in a random order."""
+    groups = group_count(nodes.sparkSession, count, _NODES_PER_NUMBERING)
+    grouped = nodes.select("node", F.pmod(F.xxhash64("node"), F.lit(groups)).alias("part"))
+    sizes = dict(grouped.groupBy("part").count().orderBy("part").collect())
+    firsts = small_frame(nodes.sparkSession, zip(sizes, accumulate(sizes.values(), initial=0)), "part long, first long")
+    number = F.col("first") + F.row_number().over(Window.partitionBy("part").orderBy("node")) - 1
+    return store(grouped.join(firsts, "part").select("node", number.alias("number")))
+
+
+def _renumbered(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    others = [name for name in rows.columns if name != "node"]
+    return store(rows.join(numbers, "node").select(F.col("number").alias("node"), *others))
+
+
+def with_consecutive_nodes(graph: NeighbourGraph) -> NeighbourGraph:
+    """The same graph with its nodes numbered as `build_graph` does it."""
+    if graph.consecutive:
+        return graph
+    numbers = _numbers(graph.nodes, graph.count)
+    edges = graph.links.select("node", F.explode("neighbours").alias("to")).join(numbers.toDF("to", "target"), "to")
+    with_loops = edges.select("node", "target").union(numbers)
+    links = with_loops.groupBy("node").agg(F.collect_set("target").alias("neighbours"))
+    tables = [_renumbered(rows, numbers) for rows in (graph.nodes, graph.members, links)]
+    discard(numbers)
+    return NeighbourGraph(*tables, graph.count, consecutive=True)
+
+
+def _encoded(nodes: pa.Table, layout: _Layout) -> pa.Table:
+    """A shard's vectors as bytes, each with the scale that keeps its product with the original."""
+    (vectors,) = as_matrices(nodes.sort_by("node")["vector"], width=layout.width)
+    largest = np.abs(vectors).max(axis=1)
+    vectors /= largest[:, None]
+    codes = np.rint(127 * vectors)
+    scales = (vectors * vectors).sum(axis=1) / (vectors * codes).sum(axis=1)
+    scales *= np.clip(largest / layout.unit, 1 / _LENGTH_RANGE, _LENGTH_RANGE)
+    return pa.table({"shard": nodes["shard"][:1], "data": [pack(codes.astype(np.int8), scales.astype(np.float32))]})
+
+
+def _once(edges: np.ndarray, layout: _Layout) -> np.ndarray:
+    """A shard's distinct edges by source. An edge is fresh only if all its copies are."""
+    pairs = edges["place"].astype(np.int64) * layout.count + edges["target"]
+    rows = order_of(2 * pairs + edges["fresh"])
+    return edges.take(rows[begins_run(pairs[rows])])
+
+
+def _nearest(edges: np.ndarray, degree: int) -> np.ndarray:
+    """Each source's best edges, best first."""
+    rows = order_of(edges["place"].astype(np.int64) << 32 | falling(edges["score"].copy()))
+    counts = np.bincount(edges["place"])
+    return edges.take(rows[ranges(bounds_of(counts)[:-1], np.minimum(counts, degree))])
+
+
+def _edge_rows(layout: _Layout, sources: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """Edges as one row for each shard of their sources. The shard of a popular source is sent only its best."""
+    rows, edges = order_of(sources), np.empty(len(sources), layout.edge)
+    sources, many = sources[rows], _POPULAR * layout.degree
+    shards = sources // layout.shard_size
+    edges["place"] = sources - shards * layout.shard_size
+    for name, values in columns.items():
+        edges[name] = values[rows]
+    crowded = set(distinct(shards[many:][sources[many:] == sources[:-many]]).tolist())
+    starts = np.flatnonzero(begins_run(shards))
+    blobs = [
+        (_nearest(_once(part, layout), layout.degree) if shard in crowded else part).tobytes()
+        for shard, part in zip(shards[starts].tolist(), np.split(edges, starts[1:]))
+    ]
+    return pa.table({"shard": shards[starts].astype(np.int64), "edges": pa.array(blobs, pa.binary())})
+
+
+def _merge(lists: pa.Table, layout: _Layout) -> pa.Table:
+    """A shard's best edges, and its bars: the scores that a new neighbour must beat."""
+    edges, counts = from_blobs(lists["edges"], layout.edge)
+    edges = edges.view(np.uint8).copy().view(layout.edge)
+    edges["fresh"] &= ~np.repeat(lists["used"].to_numpy(), counts)
+    best, shard = _nearest(_once(edges, layout), layout.degree), lists["shard"][0].as_py()
+    counts = np.bincount(best["place"], minlength=layout.shard_size)
+    bars, full = np.full(len(counts), -np.inf, np.float32), counts == layout.degree
+    bars[full] = best["score"][np.cumsum(counts)[full] - 1]
+    return pa.table({"shard": [shard], "edges": [best.tobytes()], "bars": [pack(bars)], "fresh": [best["fresh"].sum()]})
+
 
-    waiting, unranked = [], 0
-    for start in range(0, len(seats), _POOLS_PER_PRODUCT):
-        who, present, is_new = (each[start : start + _POOLS_PER_PRODUCT] for each in (seats, seated, new))
-        gathered = vectors[who]
-        scores = gathered @ gathered.transpose(0, 2, 1)
-        wanted = scores > np.where(present, bars[who], np.inf)[:, :, None]
-        wanted &= (is_new[:, :, None] | is_new[:, None, :]) & present[:, None, :] & ~np.eye(who.shape[1], dtype=bool)
-        pool, a, b = np.nonzero(wanted)
-        waiting.append(_Edges(who[pool, a], who[pool, b], scores[wanted], np.ones(len(pool), bool)))
-        unranked += len(pool)
-        if unranked >= _MAX_WAITING_EDGES or start + _POOLS_PER_PRODUCT >= len(seats):
-            waiting = [_Edges(*map(np.concatenate, zip(*waiting)))]
-            waiting, unranked = [waiting.pop().nearest(degree)], 0
-    (best,) = waiting
-    return best._replace(sources=nodes[best.sources], targets=nodes[best.targets]).lists()
+def _reversed(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        edges, counts = from_blobs(batch["edges"], layout.edge)
+        sources = np.repeat(batch["shard"].to_numpy() * layout.shard_size, counts) + edges["place"]
+        turned = _edge_rows(layout, edges["target"], target=sources, score=edges["score"], fresh=edges["fresh"])
+        yield from turned.to_batches()
 
 
-def _reversed(batches: Iterator[pa.RecordBatch], degree: int) -> Iterator[pa.RecordBatch]:
-    for edges in map(_Edges.of, batches):
-        yield from edges._replace(sources=edges.targets, targets=edges.sources).nearest(degree).lists().to_batches()
+def _both_ways(graph: DataFrame, layout: _Layout) -> DataFrame:
+    """(shard, edges, kind) with the edges that leave each shard and, turned round, those that enter it."""
+    forward = graph.select("shard", "edges")
+    backward = map_batches(forward, partial(_reversed, layout=layout), _EDGES)
+    return forward.withColumn("kind", F.lit("out")).union(backward.withColumn("kind", F.lit("in")))
 
 
-def _merged(lists: DataFrame, block: Column, degree: int) -> DataFrame:
-    """One list per node, with the best edges of all its lists."""
-    blocks = lists.withColumn("block", block)
-    return map_groups(blocks, ["block"], lambda group: _Edges.of(group).nearest(degree).lists(), _EDGE_LISTS)
+def _edges_of(lists: pa.Table, kind: str, layout: _Layout) -> np.ndarray:
+    return from_blobs(lists["edges"].filter(lists["kind"].to_numpy() == kind), layout.edge)[0]
 
 
-def _pools(graph: DataFrame, block: Column, degree: int) -> DataFrame:
-    """For each node a list of its neighbours, and one of its nearest reverse neighbours."""
-    return graph.union(_merged(map_batches(graph, partial(_reversed, degree=degree), _EDGE_LISTS), block, degree))
+def _pool_edges(lists: pa.Table, layout: _Layout) -> list[np.ndarray]:
+    """The edges from a shard's nodes to their neighbours, and those to their nearest reverse neighbours."""
+    return [_edges_of(lists, "out", layout), _nearest(_once(_edges_of(lists, "in", layout), layout), layout.degree)]
 
 
-def _proposals(pools: DataFrame, nodes: DataFrame, block: Column, degree: int) -> DataFrame:
-    """Join blocks of pools with their members' vectors and bars, the scores that a new neighbour must beat."""
-    blocks = pools.select(block.alias("block"), "node", "neighbours", "fresh")
-    held = blocks.select("block", F.explode("neighbours").alias("node")).distinct().join(nodes, "node")
-    return map_cogroups(blocks, held, "block", partial(_introduce, degree=degree), _EDGE_LISTS)
+def _neighbour_pools(lists: pa.Table, layout: _Layout) -> pa.Table:
+    """A shard of pools: their sizes, their members, and which of these are fresh."""
+    edges = _once(np.concatenate(_pool_edges(lists, layout)), layout)
+    pools = pack(run_lengths(begins_run(edges["place"])), edges["target"].copy(), edges["fresh"].copy())
+    return pa.table({"shard": lists["shard"][:1], "data": [pools]})
+
+
+def _drawn_pools(seats: pa.Table, layout: _Layout) -> pa.Table:
+    """A shard of pools from rows (pool, node)."""
+    pools, members = seats["pool"].to_numpy(), seats["node"].to_numpy().astype(node_type(layout.count))
+    rows = order_of((pools - pools.min()) * layout.count + members)
+    data = pack(run_lengths(begins_run(pools[rows])), members[rows], np.ones(len(rows), bool))
+    return pa.table({"shard": seats["shard"][:1], "data": [data]})
+
+
+def _members_wanted(pools: pa.Table, layout: _Layout) -> pa.Table:
+    return requests_for(pools["block"][0].as_py(), distinct(joined(pools)[1]), layout.shard_size)
+
+
+def _members_held(codes: np.ndarray, scales: np.ndarray, bars: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
+    return [each.take(places, axis=0) for each in (codes, scales, bars)]
+
+
+def _introduce(pools: pa.Table, held: pa.Table, layout: _Layout) -> pa.Table:
+    """Propose the members of each pool to each other, where one is fresh and the other would gain."""
+    sizes, members, fresh = joined(pools)
+    if not len(members):
+        return _edge_rows(layout, members)
+    codes, scales, bars = joined(held)
+    order, rows = order_of(members), np.empty(len(members), np.int32)
+    begins = begins_run(members[order])
+    nodes, rows[order] = members[order[begins]], np.cumsum(begins) - 1
+    seated = np.arange(sizes.max()) < sizes[:, None]
+    seats, new = np.zeros(seated.shape, np.int32), np.zeros(seated.shape, bool)
+    seats[seated], new[seated] = rows, fresh
+
+    by_size, proposed, waiting, unsent = order_of(sizes), [], [], 0
+    for start in range(0, len(sizes), _POOLS_PER_PRODUCT):
+        chosen = by_size[start : start + _POOLS_PER_PRODUCT]
+        size = int(sizes[chosen[-1]])
+        who, present, is_new = (each[chosen, :size] for each in (seats, seated, new))
+        gathered = codes.take(who, axis=0).astype(np.float32)
+        # An empty seat scores NaN, which beats no bar.
+        gathered *= np.where(present, scales[who], np.nan)[:, :, None]
+        scores = gathered @ gathered.copy().transpose(0, 2, 1)
+        scores[:, np.arange(size), np.arange(size)] = np.nan
+        pairs = np.flatnonzero(scores > bars[who][:, :, None])
+        a = pairs // size
+        b = pairs - a * size + a // size * size
+        wanted, named = np.flatnonzero(is_new.take(a) | is_new.take(b)), nodes[who]
+        waiting.append((named.take(a[wanted]), named.take(b[wanted]), scores.take(pairs[wanted])))
+        unsent += len(wanted)
+        if unsent >= _MAX_WAITING_EDGES or start + _POOLS_PER_PRODUCT >= len(sizes):
+            sources, targets, products = map(np.concatenate, zip(*waiting))
+            proposed.append(_edge_rows(layout, sources, target=targets, score=products, fresh=np.ones(unsent, bool)))
+            waiting, unsent = [], 0
+    return pa.concat_tables(proposed)
+
+
+def _improved(
+    graph: DataFrame, pools: DataFrame, codes: DataFrame, layout: _Layout, blocks: int, used: bool
+) -> DataFrame:
+    """The graph after the members of all pools have met. If its edges were `used` for the pools, they become old."""
+    pools = by_block(pools.withColumn("block", (F.col("shard") % blocks).cast("int")), blocks)
+    wanted = map_groups(pools, ["block"], partial(_members_wanted, layout=layout), MESSAGES)
+    shards = codes.join(graph.select("shard", "bars"), "shard").select("shard", F.concat("data", "bars").alias("data"))
+    held = by_block(replies(shards, wanted, _members_held, blocks), blocks)
+    proposed = map_cogroups(pools, held, "block", partial(_introduce, layout=layout), _EDGES)
+    lists = graph.select("shard", "edges", F.lit(used).alias("used")).union(proposed.withColumn("used", F.lit(False)))
+    return store(map_groups(lists, ["shard"], partial(_merge, layout=layout), _GRAPH))
+
+
+def _links(lists: pa.Table, layout: _Layout) -> pa.Table:
+    """Link each node to itself and its pool. A few nearly random edges stay, so that a search can leave a cluster."""
+    nodes, first = layout.nodes_of(lists["shard"][0].as_py()), _edges_of(lists, "first", layout).copy()
+    loops = np.zeros(len(nodes), layout.edge)
+    loops["place"], loops["target"], first["score"] = np.arange(len(nodes)), nodes, -first["score"]
+    edges = _once(np.concatenate([*_pool_edges(lists, layout), _nearest(first, _SHORTCUTS), loops]), layout)
+    neighbours = to_lists(edges["target"].astype(np.int64), np.bincount(edges["place"]))
+    return pa.table({"node": nodes, "neighbours": neighbours})
+
+
+def _descend(nodes: DataFrame, layout: _Layout, max_iterations: int, settled: float) -> DataFrame:
+    """The stored links of consecutive nodes."""
+    spark, count, seats = nodes.sparkSession, layout.count, 2 * layout.degree
+    sharded = nodes.withColumn("shard", F.expr(f"node DIV {layout.shard_size}"))
+    codes = store(map_groups(sharded, ["shard"], partial(_encoded, layout=layout), SHARDS))
+    per_block = max(min(_VECTOR_BYTES_PER_BLOCK // (seats * layout.width), _PAIRS_PER_BLOCK // seats**2), 1)
+
+    no_bars = pack(np.full(layout.shard_size, -np.inf, np.float32))
+    graph, drafts = codes.select("shard", F.lit(b"").alias("edges"), F.lit(no_bars).alias("bars")), []
+    pool_count = max(math.ceil(count / seats), 1)
+    for draws in _RANDOM_DRAWS:
+        blocks = group_count(spark, _RANDOM_BLOCK_DIVISOR * len(draws) * pool_count, per_block)
+        drawn = [F.pmod(F.xxhash64("node", F.lit(draw)), pool_count) + draw * pool_count for draw in draws]
+        dealt = nodes.select(F.explode(F.array(drawn)).alias("pool"), "node")
+        dealt = dealt.withColumn("shard", F.expr(f"pool DIV {math.ceil(len(draws) * pool_count / blocks)}"))
+        pools = map_groups(dealt, ["shard"], partial(_drawn_pools, layout=layout), SHARDS)
+        drafts.append(graph := _improved(graph, pools, codes, layout, blocks, used=False))
+
+    first, blocks = graph, group_count(spark, count, per_block)
+    for _ in range(max_iterations):
+        if total(graph, "fresh") <= (1 - settled) * count * min(layout.degree, count):
+            break
+        pools = map_groups(_both_ways(graph, layout), ["shard"], partial(_neighbour_pools, layout=layout), SHARDS)
+        graph, previous = _improved(graph, pools, codes, layout, blocks, used=True), graph
+        if previous is not first:
+            discard(previous)
+
+    lists = _both_ways(graph, layout).union(first.select("shard", "edges", F.lit("first")))
+    links = store(map_groups(lists, ["shard"], partial(_links, layout=layout), "node long, neighbours array<long>"))
+    discard(codes, *{*drafts, graph})
+    return links
 
 
 def build_graph(vectors: DataFrame, degree: int = 32, max_iterations: int = 12, settled: float = 0.9) -> NeighbourGraph:
@@ -149,34 +346,12 @@ def build_graph(vectors: DataFrame, degree: int = 32, max_iterations: int = 12,
     crowd out other neighbours. A row takes no part if it has no id, or if its vector is null, zero or holds a null or
     non-finite number. Shorter vectors are padded with zeros. Other columns are ignored.
     """
-    usable = usable_vectors(vectors)
-    members = store(usable.select("node", "vec_id").distinct())
-    nodes = store(usable.select("node", "vector").dropDuplicates(["node"]))
-    count = nodes.count()
-    block = F.pmod("node", F.lit(group_count(vectors.sparkSession, count, _NODES_PER_BLOCK)))
-
-    pool_count = max(math.ceil(count / (2 * degree)), 1)
-    draws = range(_RANDOM_POOLS_PER_NODE)
-    drawn = [F.pmod(F.xxhash64("node", F.lit(draw)), pool_count) + draw * pool_count for draw in draws]
-    random_pools = nodes.select(F.explode(F.array(drawn)).alias("pool"), "node").selectExpr(
-        "pool AS node", "array(node) AS neighbours", "array(true) AS fresh"
-    )
-    first = _proposals(random_pools, nodes.withColumn("bar", F.lit(-math.inf)), block, degree)
-    graph = first = store(_merged(first, block, degree))
-    for _ in range(max_iterations):
-        if total(graph, F.size(F.array_remove("fresh", False))) <= (1 - settled) * count * min(degree, count):
-            break
-        bars = graph.select("node", F.coalesce(F.get("scores", degree - 1), F.lit(-math.inf)).alias("bar"))
-        proposed = _proposals(_pools(graph, block, degree), nodes.join(bars, "node"), block, degree)
-        aged = graph.withColumn("fresh", F.array_repeat(F.lit(False), F.size("fresh")))
-        graph, previous = store(_merged(aged.union(proposed), block, degree)), graph
-        if previous is not first:
-            discard(previous)
-
-    # A few of the first, nearly random edges stay, so that a search can leave a cluster.
-    shortcuts = first.select("node", F.slice(F.reverse("neighbours"), 1, _SHORTCUTS))
-    lists = _pools(graph, block, degree).select("node", "neighbours").union(shortcuts)
-    lists = lists.union(nodes.select("node", F.array("node")))
-    links = store(lists.groupBy("node").agg(F.expr("array_distinct(flatten(collect_list(neighbours))) AS neighbours")))
-    discard(*{first, graph})
-    return NeighbourGraph(nodes, members, links, count)
+    usable = store(usable_vectors(vectors))
+    sizes = F.count_distinct("node"), F.max(F.size("vector")), F.avg(F.floor(F.log2(magnitude("vector"))))
+    count, width, exponent = usable.agg(*sizes).first()
+    numbers = _numbers(usable.select("node").distinct(), count)
+    members = _renumbered(usable.select("node", "vec_id").distinct(), numbers)
+    nodes = _renumbered(usable.select("node", "vector").dropDuplicates(["node"]), numbers)
+    discard(usable, numbers)
+    layout = _Layout(count, width or 1, 2.0 ** min(round(exponent or 0), 1023), degree, _NODES_PER_SHARD)
+    return NeighbourGraph(nodes, members, _descend(nodes, layout, max_iterations, settled), count, consecutive=True)

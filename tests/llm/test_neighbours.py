@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import PandasCogroupedOps
 
 from tallylake.llm.graph_search import Search, nearest_neighbours
 from tallylake.llm.neighbour_graph import NeighbourGraph, build_graph, usable_vectors
@@ -58,6 +59,46 @@ def test_a_search_that_falls_short_at_the_widest_beam_ends_exactly(spark):
     assert len(found) == 600 * 5 and recall(found, rows, 5) == 1
 
 
+def test_blocks_are_not_sent_the_whole_table_again_and_again(spark, monkeypatch):
+    received, apply = spark.sparkContext.accumulator(0), PandasCogroupedOps.applyInArrow
+
+    def measured(groups, function, schema):
+        def counting(left, right):
+            received.add(left.nbytes + right.nbytes)
+            return function(left, right)
+
+        return apply(groups, counting, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", measured)
+    points = np.random.default_rng(2).normal(size=(2_000, 512)).astype("f4")
+    rows = list(enumerate(points.tolist()))
+    vectors = documents(spark, rows, EMBEDDING)
+    graph = build_graph(vectors)
+    building = received.value / points.nbytes
+    found = nearest_neighbours(graph, vectors.where("vec_id % 20 = 0")).collect()
+    searching = received.value / points.nbytes - building
+    assert len(found) == 100 * 20 and recall(found, rows, 20) >= 0.99
+    assert 0 < building < 5 and 0 < searching < 10, (building, searching)
+
+
+def test_many_queries_among_popular_vectors_whose_products_overflow_floats(spark):
+    chance = np.random.default_rng(3)
+    rows = list(enumerate((1e30 * chance.normal(size=(1_500, 8)) * chance.lognormal(size=(1_500, 1))).tolist()))
+    vectors = documents(spark, rows, EMBEDDING)
+    found = nearest_neighbours(build_graph(vectors), vectors.where("vec_id % 4 = 0"), 5, Search(checked_queries=20))
+    found = found.collect()
+    assert len(found) == 375 * 5 and recall(found, rows, 5) >= 0.99
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_new_queries_rank_vectors_that_single_precision_cannot_tell_apart(spark, kind):
+    schema, step = f"vec_id long, embedding array<{kind}>", 2.0**-40
+    graph = build_graph(documents(spark, [(vec_id, [1.0, vec_id * step]) for vec_id in range(30)], schema))
+    found = nearest_neighbours(graph, documents(spark, [(100, [1.0, 1.0, 7.0]), (101, [1.0, -1.0])], schema), k=2)
+    expected = [(100, 1, 29, 1 + 29 * step), (100, 2, 28, 1 + 28 * step), (101, 1, 0, 1.0), (101, 2, 1, 1 - step)]
+    assert_rows(found, expected)
+
+
 def test_awkward_vectors_copies_and_ties(spark):
     unusable = list(enumerate([None, [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], []], 50))
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0]), (3, [0.0, 1.0]), (4, [-1.0, 3.0]), (None, [9.0, 9.0])]
