@@ -15,6 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,27 +102,33 @@ def choose_matches(holders: np.ndarray, counts: np.ndarray, overlaps: np.ndarray
     return matches[np.argmin(np.where(matches <= overlaps[:, None], costs, np.inf), axis=1)]
 
 
+def _rare_to_common(postings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of each set's distinct shingles in order, and their number per set, without a sorted copy of them."""
+    order = pc.sort_indices(postings, [(name, "ascending") for name in ("set_id", "holders", "key")]).to_numpy()
+    new_set, new_key = (begins_run(postings[name].to_numpy()[order]) for name in ("set_id", "key"))
+    distinct = new_set | new_key
+    return order[distinct], run_lengths(new_set[distinct])
+
+
 def _order_sets(postings: pa.Table, percent: int) -> pa.Table:
     """One row for each set that shares enough shingles to have a link, with those shingles from rare to common.
 
     Shingles that no other set holds come first in the order and match nothing, so only their number is kept.
     """
-    postings = postings.sort_by([("set_id", "ascending"), ("holders", "ascending"), ("key", "ascending")])
-    set_ids, keys, holders, sizes = (postings[name].to_numpy() for name in ("set_id", "key", "holders", "size"))
-    rows = np.flatnonzero(begins_run(set_ids, keys))
-    counts = run_lengths(begins_run(set_ids[rows]))
+    rows, counts = _rare_to_common(postings)
     firsts = rows[bounds_of(counts)[:-1]]
-    overlaps = _least_overlap(sizes[firsts], percent)
+    overlaps = _least_overlap(postings["size"].to_numpy()[firsts], percent)
     enough = counts >= overlaps
     rows, firsts, counts, overlaps = rows[np.repeat(enough, counts)], firsts[enough], counts[enough], overlaps[enough]
-    shortest = counts - overlaps + 1
+    matches = choose_matches(postings["holders"].to_numpy()[rows], counts, overlaps)
+    keys, shortest = postings["key"].to_numpy()[rows], counts - overlaps + 1
     return pa.table(
         {
             **{name: postings[name].take(firsts) for name in ("set_id", "size", "copies")},
             "shared": counts,
-            "matches": choose_matches(holders[rows], counts, overlaps),
-            "prefix": to_lists(keys[rows[ranges(bounds_of(counts)[:-1], shortest)]], shortest),
-            "shingles": to_blobs(keys[rows], counts),
+            "matches": matches,
+            "prefix": to_lists(keys[ranges(bounds_of(counts)[:-1], shortest)], shortest),
+            "shingles": to_blobs(keys, counts),
         }
     )
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallylake.llm.arrays import begins_run, bounds_of, mix, owners_of, run_lengths, run_sums
 from tallylake.llm.runtime import broadcast_if_small, discard, map_groups, ship_library, store
 from tallylake.llm.words import Words, ngrams, text_slices
+from tallylake.llm.workers import run_step
 
 _KINDS = np.arange(256, dtype=np.uint64)
 _KINDS[ord("a") : ord("z") + 1] = _KINDS[128:] = ord("a")
@@ -146,6 +147,6 @@ def with_scores(docs: DataFrame, weights: np.ndarray, name: str = "score") -> Da
             yield run_sums(shared.value[indexes] * values, counts)
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(_probability(np.concatenate([np.empty(0), *margins(texts)])))
+        return pa.array(_probability(np.concatenate([np.empty(0), *run_step(margins, texts)])))
 
     return docs.withColumn(name, F.arrow_udf(score, "double")(F.col("text").cast("string")))

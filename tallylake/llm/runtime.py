@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallylake.llm.workers import run_step
 from tallylake.session import default_settings
 from tallylake.sizing import MIB
 from tallylake.sources.folders import qualified, release, scratch_folder, write_once
@@ -51,7 +52,7 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` for a function of this library."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches), schema)
+    return rows.mapInArrow(lambda batches: run_step(function, batches), schema)
 
 
 def map_groups(
@@ -59,7 +60,7 @@ def map_groups(
 ) -> DataFrame:
     """`applyInArrow` for a function of this library. The caller sees to it that groups are of bounded size."""
     ship_library(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
+    return rows.groupBy(*keys).applyInArrow(lambda group: run_step(function, group), schema)
 
 
 def map_cogroups(
@@ -68,7 +69,7 @@ def map_cogroups(
     """`map_groups` for the groups of two tables with the same key. One table may derive from the other."""
     ship_library(left.sparkSession)
     apart = right.toDF(*right.columns)
-    return left.groupBy(key).cogroup(apart.groupBy(key)).applyInArrow(lambda a, b: function(a, b), schema)
+    return left.groupBy(key).cogroup(apart.groupBy(key)).applyInArrow(lambda a, b: run_step(function, a, b), schema)
 
 
 def store(rows: DataFrame) -> DataFrame:

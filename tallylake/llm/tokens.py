@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -13,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tallylake.llm.arrays import bounds_of, locate, ranges, run_sums
 from tallylake.llm.words import hash_spans, is_space, text_bytes
+from tallylake.llm.workers import step_cache
 
 _REMEMBERED_WORDS, _REMEMBERED_IDS = 2**21, 2**23
 _WORDS_PER_CALL = 256
@@ -64,7 +64,8 @@ class Encoder:
         cuts[origins - 1] = False
         cuts[origins] = True
         bounds = np.flatnonzero(cuts)
-        if self._used >= _REMEMBERED_IDS:
+        # Growing would copy all remembered ids, so they are forgotten while there is still room for one per byte.
+        if self._used + len(data) > _REMEMBERED_IDS:
             self._keys[:], self._used = 0, 0
 
         keys = hash_spans(data, bounds[:-1], bounds[1:])
@@ -94,12 +95,12 @@ class Encoder:
             counts = np.diff(np.searchsorted(bounds_of(self._widths[ids]), bounds))
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._ids):
-            self._ids = np.resize(self._ids, self._used)
+            self._ids = np.pad(self._ids[:start], (0, len(ids)))
         self._ids[start : self._used] = ids
         return np.column_stack((start + bounds_of(counts)[:-1], counts))
 
 
-@lru_cache(maxsize=1)
+@step_cache
 def encoder_for(description: str) -> Encoder:
-    """The worker's encoder for the content of a tokenizer file. Its memory, of fixed size, serves task after task."""
+    """The worker's encoder for the content of a tokenizer file. Its memory, of fixed size, serves a step's tasks."""
     return Encoder(description)
