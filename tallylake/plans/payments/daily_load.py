@@ -18,7 +18,7 @@ from tallylake.plans.payments import model
 from tallylake.plans.payments.feed import JsonFeed, TableFeed
 from tallylake.plans.payments.loader import DailyLoader, DayStatus, read_state
 from tallylake.plans.payments.settlement import settle
-from tallylake.session import run_together
+from tallylake.session import cached
 from tallylake.sources.buckets import buckets_for
 from tallylake.sources.folders import release, work_folder
 from tallylake.sources.inputs import input_path, read_input
@@ -65,18 +65,29 @@ class _InterruptedLoader(DailyLoader):
 
 
 def _check_replay(loader: DailyLoader, feed: TableFeed, day: date) -> None:
-    """Load a day again, and fail if the log grows or any of that day's transactions changes."""
+    """Load a day again, and fail if the log grows or any of that day's transactions changes.
+
+    A committed folder never changes. Of those that the replay leaves in place, the log's therefore need no counting,
+    and the state's are searched for the day's transactions once, for both sides of the comparison.
+    """
     delivered = feed.deliveries.where(F.col("dt") == day)
+    log, state = loader.log, loader.state.stored
+    old_log, old_state = set(log.head.folders), set(state.head.folders)
+    loader.load(feed, [day], replay=True)
+    new_log, new_state = set(log.head.folders), set(state.head.folders)
 
-    def state_rows() -> tuple[int, int]:
-        return fingerprint(loader.state.merge(with_keys(loader.state.stored.read(), delivered, model.KEY)))
+    def state_rows(folders: set[Folder]) -> DataFrame:
+        return with_keys(state.read_folders(sorted(folders)), delivered, model.KEY)
 
-    def contents() -> list:
-        return run_together(loader.spark, loader.log.read().count, state_rows)
+    def contents(kept: DataFrame, log_folders: set[Folder], state_folders: set[Folder]) -> tuple:
+        log_rows = log.read_folders(log_folders).count() if log_folders else 0
+        rows = kept.union(state_rows(state_folders)) if state_folders else kept
+        return log_rows, fingerprint(loader.state.merge(rows))
 
-    before = contents()
-    loader.load(feed, [day], replay=True)
-    require_equal(f"log and state after a replay of {day}", contents(), before)
+    with cached(state_rows(old_state & new_state)) as kept:
+        before = contents(kept, old_log - new_log, old_state - new_state)
+        after = contents(kept, new_log - old_log, new_state - old_state)
+    require_equal(f"log and state after a replay of {day}", after, before)
 
 
 @job

@@ -9,12 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallylake import schemas
-from tallylake.plans.payments import daily_load, merges
-from tallylake.plans.payments.feed import JsonFeed, screen_lines
+from tallylake.errors import AuditError
+from tallylake.operators.audits import fingerprint
+from tallylake.plans.payments import daily_load, merges, model
+from tallylake.plans.payments.feed import JsonFeed, TableFeed, screen_lines
 from tallylake.plans.payments.loader import DailyLoader, DayStatus, read_state
 from tallylake.plans.payments.refunds import refund_loaded
 from tallylake.plans.payments.settlement import settle
 from tallylake.session import small_frame
+from tallylake.sources import parquet
 from tallylake.statements import statement_of
 from tests.support import (
     assert_matches_sql,
@@ -28,6 +31,7 @@ from tests.support import (
     shuffled_scans,
     utc,
     write_feed,
+    write_inputs,
 )
 
 DELIVERIES = [
@@ -57,6 +61,11 @@ def feed(spark, tmp_path) -> JsonFeed:
     return JsonFeed(spark, write_feed(tmp_path / "feed", DELIVERIES))
 
 
+@pytest.fixture
+def table_feed(spark) -> TableFeed:
+    return TableFeed(frame_of(spark, DELIVERIES, schemas.DELIVERY))
+
+
 def payouts(state) -> list[tuple]:
     return rows_of(settle(state), "merchant_id", "net_payout")
 
@@ -203,3 +212,47 @@ def test_an_attached_log_keeps_its_bank_columns_and_its_events(spark, root, feed
 def test_recovery_does_not_depend_on_where_the_load_stopped(spark, odd_dir, stop_day):
     recovered = daily_load.daily_load_restart(spark, odd_dir, stop_day=january(stop_day))
     assert_matches_sql(recovered, odd_dir, statement_of(daily_load.daily_load_restart))
+
+
+def test_recovery_with_null_keys_and_repeated_rows(spark, tmp_path):
+    logged = delivery(1, "e0", "t0", "COMPLETED", "01T08:00")
+    bare = {"dt": january(2), "event_id": "e2", "transaction_id": "t1"}
+    data_dir = write_inputs(
+        tmp_path / "data",
+        event_log=[logged, logged, {"event_id": "keyless"}],
+        transaction_state=[{"transaction_id": "t0", "status": "COMPLETED"}, {"transaction_id": ""}],
+        payment_events=[DELIVERIES[0], bare, bare, delivery(2, "e3", None, "FAILED", "02T09:00")],
+    )
+    recovered = daily_load.daily_load_restart(spark, data_dir, stop_day=january(2))
+    expected = [("", None, 0), ("t0", "COMPLETED", 2), ("t1", None, 2)]
+    assert_rows(recovered.select("transaction_id", "status", "log_rows"), expected)
+
+
+def test_a_replay_is_checked_with_one_scan_of_the_state_and_none_of_the_log(spark, root, table_feed, monkeypatch):
+    loader = DailyLoader(spark, root, buckets=2)
+    loader.load(table_feed)
+    scanned, plans, read = [], [], parquet.read_parquet
+    monkeypatch.setattr(parquet, "read_parquet", lambda *given: scanned.extend(given[1]) or read(*given))
+    monkeypatch.setattr(daily_load, "fingerprint", lambda rows: plans.append(plan_of(rows)) or fingerprint(rows))
+
+    daily_load._check_replay(loader, table_feed, january(4))
+    assert sorted(scanned) == sorted(folder.path for folder in loader.state.stored.head.folders)
+    assert ["InMemoryTableScan" in plan for plan in plans] == [True, True]
+
+
+@pytest.mark.parametrize("compacting", [False, True])
+def test_only_a_replay_that_changes_the_state_or_the_log_is_refused(spark, root, table_feed, monkeypatch, compacting):
+    loader = DailyLoader(spark, root, buckets=2)
+    loader.load(table_feed)
+    if compacting:
+        loader.state.max_folders = 1
+    daily_load._check_replay(loader, table_feed, january(4))
+    assert ("compact" in [each.operation for each in loader.state.stored.versions()]) == compacting
+
+    altered = TableFeed(frame_of(spark, [delivery(4, "e7", "t1", "FAILED", "04T10:00")], schemas.DELIVERY))
+    with pytest.raises(AuditError):
+        daily_load._check_replay(loader, altered, january(4))
+
+    monkeypatch.setattr(model, "events_to_log", lambda log, deliveries, *_: deliveries)
+    with pytest.raises(AuditError):
+        daily_load._check_replay(loader, table_feed, january(4))
