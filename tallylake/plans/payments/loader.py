@@ -190,7 +190,7 @@ class DailyLoader:
             _, (upserts, effects) = run_together(
                 self.spark,
                 lambda: self._write_log(screened, days, tally),
-                lambda: self._prepare_upserts(accepted(screened)),
+                lambda: self._prepare_upserts(accepted(screened), _accepted_lines(tally, days)),
             )
         for day in days:
             lines = (tally[day].lines, tally[day].rejected) if day in tally else (0, 0)
@@ -203,39 +203,42 @@ class DailyLoader:
 
     def _write_log(self, screened: DataFrame, days: Sequence[date], tally: dict[date, Row]) -> None:
         """Quarantine faulty lines and log unseen events."""
-        first_bank_day = min((day for day, figures in tally.items() if figures.with_bank_fields), default=None)
         run_together(
             self.spark,
             lambda: self.quarantine.replace_parts(faulty(screened), "dt", map(str, days)),
-            lambda: self._log_events(accepted(screened), days, first_bank_day),
+            lambda: self._log_events(accepted(screened), days, tally),
         )
 
-    def _log_events(self, events: DataFrame, days: Sequence[date], first_bank_day: date | None) -> None:
+    def _log_events(self, events: DataFrame, days: Sequence[date], tally: dict[date, Row]) -> None:
         """The log gains the bank columns just before the first day that fills them, whichever day that is."""
+        first_bank_day = min((day for day, figures in tally.items() if figures.with_bank_fields), default=None)
         widened = add_columns(self.log.head.schema, schemas.BANK_FIELDS)
         if first_bank_day is not None and widened != self.log.head.schema:
-            self._append_unseen(events, [day for day in days if day < first_bank_day])
+            self._append_unseen(events, [day for day in days if day < first_bank_day], tally)
             self.log.evolve(widened)
             days = [day for day in days if day >= first_bank_day]
-        self._append_unseen(events, days)
+        self._append_unseen(events, days, tally)
 
-    def _append_unseen(self, events: DataFrame, days: Sequence[date]) -> None:
+    def _append_unseen(self, events: DataFrame, days: Sequence[date], tally: dict[date, Row]) -> None:
         """Each day's commit also notes how many events the day has logged, so that a stop loses no count."""
         if not days:
             return
-        unseen = model.events_to_log(self.log, events.where(F.col("dt").between(min(days), max(days))))
+        batch = events.where(F.col("dt").between(min(days), max(days)))
+        unseen = model.events_to_log(self.log, batch, _accepted_lines(tally, days))
         parts = self.log.write_parts(unseen.select(*self.log.head.schema.names, "dt"), "dt", gather=False)
         added = self.log.count_parts(parts.values())
         for day, folder in parts.items():
             counts = self.log.head.properties["events_per_day"]
             self.log.add(folder, events_per_day={**counts, day: counts.get(day, 0) + added[day]})
 
-    def _prepare_upserts(self, events: DataFrame) -> tuple[dict[str, Folder], dict[date, tuple[int, int]]]:
+    def _prepare_upserts(
+        self, events: DataFrame, batch_rows: int
+    ) -> tuple[dict[str, Folder], dict[date, tuple[int, int]]]:
         """Write each day's winners to an uncommitted folder, and count its transactions and the unknown among them."""
         stored = self.state.stored
         parts = stored.write_parts(model.as_state(model.daily_winners(events), "dt", "event_id"), "dt")
 
-        known = rows_near(stored, events).select(*model.KEY).distinct().withColumn("known", F.lit(True))
+        known = rows_near(stored, events, batch_rows).select(*model.KEY).distinct().withColumn("known", F.lit(True))
         delivered = stored.read_buckets(parts.values()).select(*model.KEY, "dt").join(known, list(model.KEY), "left")
         is_new = F.isnull("known") & (F.row_number().over(Window.partitionBy(*model.KEY).orderBy("dt")) == 1)
         counts = delivered.withColumn("new", is_new).groupBy("dt").agg(F.count("*"), F.count_if("new"))
@@ -262,3 +265,8 @@ def _tally(screened: DataFrame) -> dict[date, Row]:
         F.count_if(has_bank_field).alias("with_bank_fields"),
     )
     return {row.dt: row for row in per_day.collect()}
+
+
+def _accepted_lines(tally: dict[date, Row], days: Sequence[date]) -> int:
+    """The number of lines that load on some days of a `_tally`, which lacks a day that has only blank lines."""
+    return sum(tally[day].lines - tally[day].rejected for day in days if day in tally)

@@ -98,11 +98,14 @@ def unlogged_events(log: DataFrame, deliveries: DataFrame) -> DataFrame:
     return unmatched(first_deliveries(deliveries), log, ["event_id"])
 
 
-def events_to_log(log: VersionedTable, deliveries: DataFrame) -> DataFrame:
-    """`unlogged_events` for a log that is bucketed by event, and so is not shuffled. They are left in its buckets."""
+def events_to_log(log: VersionedTable, deliveries: DataFrame, batch_rows: int | None = None) -> DataFrame:
+    """`unlogged_events` for a log that is bucketed by event, and so is not shuffled. They are left in its buckets.
+
+    `batch_rows` is the number of deliveries, if it is known.
+    """
     firsts = dealt_like(log, first_deliveries(deliveries))
     if not log.head.folders:
         return firsts
     # Catalyst would move an anti join below the dealing, and then shuffle the log to match the batch.
-    logged = rows_near(log, deliveries).select("event_id", F.lit(True).alias("logged"))
+    logged = rows_near(log, deliveries, batch_rows).select("event_id", F.lit(True).alias("logged"))
     return firsts.join(logged, "event_id", "left").where("logged IS NULL").drop("logged")

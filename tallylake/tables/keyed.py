@@ -16,14 +16,17 @@ def dealt_like(table: VersionedTable, rows: DataFrame) -> DataFrame:
     return table.buckets.deal(rows) if table.buckets else rows
 
 
-def rows_near(table: VersionedTable, batch: DataFrame) -> DataFrame:
+def rows_near(table: VersionedTable, batch: DataFrame, batch_rows: int | None = None) -> DataFrame:
     """Stored rows in their buckets, among them all that have a key of the batch.
 
     The keys of a small batch are pushed into the scan, which then opens only their buckets and skips most of those.
+    A caller that has counted the batch passes `batch_rows`, so that a large one is not read just to learn its size.
     """
     stored = table.read_buckets(table.head.folders)
     if not table.buckets or not table.head.folders:
         return stored
     key, most = table.buckets.key, _ROWS_PER_BUCKET * table.buckets.number
+    if batch_rows is not None and batch_rows > most:
+        return stored
     keys = [row[0] for row in batch.select(key).take(most + 1)]
     return stored if len(keys) > most else stored.where(F.col(key).isin(keys))

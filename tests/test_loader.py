@@ -184,6 +184,27 @@ def test_a_load_shuffles_neither_the_stored_log_nor_the_state(spark, root, feed,
     assert "Exchange" not in plan_of(read_state(spark, root))
 
 
+def test_only_a_small_batch_is_read_for_its_keys(spark, root, feed, write_plans, monkeypatch):
+    loader = DailyLoader(spark, root, buckets=3)
+    loader.load(feed)
+    frames, probed = type(spark.range(0)), []
+    take = frames.take
+    monkeypatch.setattr(frames, "take", lambda frame, rows: probed.extend(frame.columns) or take(frame, rows))
+
+    write_feed(Path(feed.root), [delivery(5, "e8", "t1", "FAILED", "05T10:00")] * 20)
+    assert loader.load(feed) == [DayStatus(january(5), "loaded", 20, 0, 1, 0, 1)]
+    assert probed == []
+
+    # Neither rejected nor blank lines make a batch large.
+    keyless = [delivery(6, "e0", None, "FAILED", "06T10:00")] * 20
+    write_feed(Path(feed.root), [*keyless, delivery(6, "e9", "t9", "FAILED", "06T10:00")])
+    Path(feed.root, "dt=2026-01-07").mkdir()
+    Path(feed.root, "dt=2026-01-07", "events.jsonl").write_text("\n" * 20)
+    assert loader.load(feed) == [DayStatus(january(6), "loaded", 21, 20, 1, 1, 0), DayStatus(january(7), "loaded")]
+    assert sorted(probed) == ["event_id", "transaction_id"]
+    assert any("EqualTo(event_id,e9)" in plan for plan in write_plans)
+
+
 def test_an_unreadable_day_stops_the_load_or_is_passed_over_and_can_be_made_up(spark, root, feed):
     damaged = Path(feed.root, "dt=2026-01-02", "more.jsonl.gz")
     damaged.write_text("not gzip")
