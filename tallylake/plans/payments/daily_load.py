daily_event_log_load: parse the feed once for both runs

Symptom: The second run, which proves that loading again adds nothing, read and parsed every JSON line again.
Evidence: With 391,846 lines, two identical parsing stages took 10 CPU seconds each, about half of the job's CPU; the first run's cache was dropped just before the second rebuilt it.
Fix: Hold that one cache across both runs and hand its rows to load_log; each run still tallies, quarantines, deduplicates and joins with the stored log, and the row counts are still compared.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 792 -> 618 s, shuffle 1.76 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 4.45 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2715 -> 1952 s, shuffle 10.35 -> 10.35 GB, spill 0.00 -> 0.00 GB, read 35.95 -> 26.95 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 729 -> 586 s, shuffle 1.76 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 4.44 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -114,9 +114,11 @@ def daily_event_log_load(spark: SparkSession, data_dir: str, *, output: str | No
     """Build the event log from the daily JSON files, prove that a second run adds nothing, and return the log."""
     loader = _loader(spark, data_dir, output, "payment_lines")
     with _json_feed(spark, data_dir) as feed:
-        loader.load_log(feed, feed.days)
-        first_run = loader.log.read().count()
-        loader.load_log(feed, feed.days)
+        days = feed.days
+        with feed.screened(days) as screened:
+            loader.load_log(feed, days, screened)
+            first_run = loader.log.read().count()
+            loader.load_log(feed, days, screened)
     log = loader.log.read()
     require_equal("log rows after a second run", log.count(), first_run)
     return conform(log, schemas.EVENT)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import nullcontext
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -161,10 +162,13 @@ class DailyLoader:
             self._record(statuses)
         return sorted(statuses.values())
 
-    def load_log(self, feed: Feed, days: Sequence[date]) -> None:
-        """Do only the first half of a load: quarantine and log some days, and leave the state alone."""
-        with feed.screened(days) as screened:
-            self._write_log(screened, days, _tally(screened))
+    def load_log(self, feed: Feed, days: Sequence[date], screened: DataFrame | None = None) -> None:
+        """Do only the first half of a load: quarantine and log some days, and leave the state alone.
+
+        A caller that is inside `feed.screened(days)` passes those rows, so that the days are not parsed again.
+        """
+        with feed.screened(days) if screened is None else nullcontext(screened) as rows:
+            self._write_log(rows, days, _tally(rows))
 
     def report(self) -> DataFrame:
         """The stored status of each day's last attempt."""

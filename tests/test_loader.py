@@ -54,6 +54,17 @@ STATUSES = [
     DayStatus(january(4), "loaded", 1, 0, 1, 0, 1),
 ]
 PAYOUTS = [("m1", 0.0), ("m2", -40.0), ("m3", -55.0)]
+# Made up for the tests: a repeated line, a changed redelivery, lines without a key or damaged, and a day of blanks.
+ODD_LINES = [
+    (1, '{"event_id": "e1", "transaction_id": "t1", "status": "COMPLETED"}'),
+    (1, '{"event_id": "e1", "transaction_id": "t1", "status": "COMPLETED"}'),
+    (1, '{"event_id": "e2", "transaction_id": null}'),
+    (2, '{"event_id": "e1", "transaction_id": "t1", "status": null}'),
+    (2, '{"event_id": "", "transaction_id": "", "routing_details": "R1"}'),
+    (3, '{"transaction_id": "t2"}'),
+    (3, "timeout"),
+    (4, " "),
+]
 
 
 @pytest.fixture
@@ -66,6 +77,11 @@ def table_feed(spark) -> TableFeed:
     return TableFeed(frame_of(spark, DELIVERIES, schemas.DELIVERY))
 
 
+@pytest.fixture
+def odd_lines_dir(tmp_path) -> str:
+    return write_inputs(tmp_path / "data", payment_lines=[{"dt": january(n), "line": line} for n, line in ODD_LINES])
+
+
 def payouts(state) -> list[tuple]:
     return rows_of(settle(state), "merchant_id", "net_payout")
 
@@ -229,6 +245,31 @@ def test_an_attached_log_keeps_its_bank_columns_and_its_events(spark, root, feed
     assert [day.events_logged for day in loader.load(feed)] == [4, 1, 0]
 
 
+def test_both_runs_of_the_log_load_share_one_reading_of_the_feed(spark, root, odd_lines_dir, write_plans, monkeypatch):
+    readings, read = [], JsonFeed.read
+    monkeypatch.setattr(JsonFeed, "read", lambda *given: readings.append(read(*given)) or readings[-1])
+    log = daily_load.daily_event_log_load(spark, odd_lines_dir, output=root)
+    assert_rows(log.select("event_id", "status", "routing_details"), [("e1", "COMPLETED", None), ("", None, "R1")])
+
+    quarantine = DailyLoader(spark, root).quarantine
+    assert [each.operation for each in quarantine.versions()] == ["create", "replace", "replace"]
+    assert rows_of(quarantine.read(), "reason") == [("no_event_id",), ("no_transaction_id",), ("not_json_object",)]
+    assert len(readings) == 1 and not readings[0].is_cached
+    assert {"InMemoryTableScan" in plan for plan in write_plans if "from_json" in plan} == {True}
+
+
+def test_a_second_run_that_logs_events_again_is_refused(spark, odd_lines_dir, monkeypatch):
+    monkeypatch.setattr(model, "events_to_log", lambda log, deliveries, *_: deliveries)
+    with pytest.raises(AuditError, match="found 8, expected 4"):
+        daily_load.daily_event_log_load(spark, odd_lines_dir)
+
+
+def test_the_log_can_be_loaded_without_the_state(spark, root, feed):
+    loader = DailyLoader(spark, root, buckets=2)
+    loader.load_log(feed, [january(1)])
+    assert (loader.log.read().count(), loader.loaded_days) == (4, set())
+
+
 @pytest.mark.parametrize("stop_day", [1, 11])
 def test_recovery_does_not_depend_on_where_the_load_stopped(spark, odd_dir, stop_day):
     recovered = daily_load.daily_load_restart(spark, odd_dir, stop_day=january(stop_day))
