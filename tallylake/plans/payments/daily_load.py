@@ -117,11 +117,10 @@ def daily_event_log_load(spark: SparkSession, data_dir: str, *, output: str | No
         days = feed.days
         with feed.screened(days) as screened:
             loader.load_log(feed, days, screened)
-            first_run = loader.log.read().count()
+            first_run = loader.log.count()
             loader.load_log(feed, days, screened)
-    log = loader.log.read()
-    require_equal("log rows after a second run", log.count(), first_run)
-    return conform(log, schemas.EVENT)
+    require_equal("log rows after a second run", loader.log.count(), first_run)
+    return conform(loader.log.read(), schemas.EVENT)
 
 
 @job

@@ -9,8 +9,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections import Counter
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from itertools import groupby
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +22,7 @@ from pyspark.sql.types import DataType, DateType, IntegralType, LongType, String
 from tallylake.functions.times import utc_clock, utc_date, utc_hour
 from tallylake.operators.schema import as_stored, under_current_names
 from tallylake.schemas import columns
-from tallylake.session import default_settings
+from tallylake.session import default_settings, session_with
 from tallylake.sizing import MIB, estimated_bytes, widen_shuffles
 from tallylake.sources.buckets import Buckets
 from tallylake.sources.folders import written_parts
@@ -31,6 +33,8 @@ _PLAIN_NAME = r"[a-z0-9-][a-z0-9_.-]{0,63}"
 _NOT_ALPHANUMERIC = r"[^A-Za-z0-9]"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _HASH_PARTITION_BYTES, _MIN_HASH_PARTITIONS, _MAX_HASH_PARTITIONS = 256 * MIB, 8, 8192
+# Only Spark's DataSource V2 reader can answer a count from the row counts in Parquet footers.
+_FOOTER_COUNTS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
 def folder_name(text: str) -> str:
@@ -142,13 +146,22 @@ def write_parts(
     return {name.removeprefix(f"{_PART}="): f"{path}/{name}" for name in written_parts(rows.sparkSession, path)}
 
 
-def count_parts(scan: DataFrame) -> dict[str, int]:
-    """The number of rows under each label in a scan of such subfolders. Only the files' footers are read."""
-    files = scan.groupBy("_metadata.file_path").count()
-    return dict(files.groupBy(F.regexp_extract("file_path", f".*/{_PART}=([^/]*)/", 1)).sum("count").collect())
+def count_parts(spark: SparkSession, paths: Sequence[str]) -> dict[str, int]:
+    """The number of rows under each label in such subfolders. Only the files' footers are read."""
+    footers, counts = session_with(spark, _FOOTER_COUNTS), Counter()
+    labels = StructType().add(_PART, StringType())
+    for write, parts in groupby(sorted(paths), key=lambda path: path.rpartition("/")[0]):
+        for label, rows in _read(footers, list(parts), labels, basePath=write).groupBy(_PART).count().collect():
+            counts[label or _NULL_PARTITION] += rows
+    return dict(counts)
 
 
-def _read(spark: SparkSession, paths: Sequence[str], schema: StructType, **options: bool) -> DataFrame:
+def count_rows(spark: SparkSession, paths: Sequence[str], schema: StructType) -> int:
+    """The number of rows that `read_parquet` would give. Only the files' footers are read."""
+    return read_parquet(session_with(spark, _FOOTER_COUNTS), paths, schema).count() if paths else 0
+
+
+def _read(spark: SparkSession, paths: Sequence[str], schema: StructType, **options: bool | str) -> DataFrame:
     """By default Spark lists each folder in a task of its own, which takes longer than the listing."""
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
     with default_settings(spark, listing):

@@ -15,7 +15,7 @@ from tallylake.operators.dedupe import latest_per_key
 from tallylake.operators.schema import rename_columns
 from tallylake.sizing import MIB
 from tallylake.sources.buckets import Buckets
-from tallylake.sources.parquet import PartitionField
+from tallylake.sources.parquet import PartitionField, folder_name
 from tallylake.tables import maintenance
 from tallylake.tables.changes import delete_rows, update_rows
 from tallylake.tables.history import TrackedTable
@@ -196,6 +196,30 @@ def test_parts_are_replaced_by_label_until_they_are_mixed(spark, table, tmp_path
         parted.replace_parts(spark.range(3), "id")
 
 
+def test_parts_are_counted_from_their_footers(spark, table, monkeypatch):
+    parts = table.write_parts(spark.range(10).selectExpr("id", "id % 3 AS batch"), "batch")
+    frames, plans = type(spark.range(0)), []
+    collect = frames.collect
+    monkeypatch.setattr(frames, "collect", lambda frame: plans.append(plan_of(frame)) or collect(frame))
+
+    assert table.count_parts([parts["0"], parts["2"]]) == {"0": 4, "2": 3}
+    assert ["PushedAggregation: [COUNT(*)]" in plan for plan in plans] == [True]
+    assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
+
+
+def test_counts_hold_for_odd_labels_repeated_rows_and_empty_writes(spark, tmp_path):
+    labels = ["007", "007", "7", "", None, "A/b"]
+    rows = spark.range(1).select(F.lit(None).cast("long").alias("id"), F.explode(F.lit(labels)).alias("name"))
+    table = VersionedTable.create(spark, str(tmp_path / "odd=path"), rows.schema)
+    assert (table.count(), table.count_parts([])) == (0, {})
+    assert table.partition_by(PartitionField("id", "value")).append(rows.limit(0)).count() == 0
+
+    parts = [*table.write_parts(rows, "name").values(), *table.partition_by().write_parts(rows, "name").values()]
+    expected = {"007": 4, "7": 2, folder_name(""): 2, "__HIVE_DEFAULT_PARTITION__": 2, folder_name("A/b"): 2}
+    assert table.count_parts(parts) == expected
+    assert table.add(*parts).append(rows.limit(0)).count() == table.read().count() == 12
+
+
 def test_the_newest_version_is_found_after_any_number_of_commits(spark, root, table):
     for number in range(2, 19):
         table.commit("nothing")
